@@ -1,0 +1,71 @@
+"""Checks on the keyed tables: what they hold, and whether it is what they should hold."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from airtally.operators.keyed import latest_per_key
+from airtally.operators.messages import count_messages
+from airtally.operators.offsets import committed
+from airtally.operators.ranking import first_rows
+from airtally.records import COUNT_KEY, LOG_ORDER
+
+
+def summary(table: DataFrame, name: str, keys: Sequence[str], amount: str) -> DataFrame:
+    """One row: whether the table is empty, its size, and its row with the smallest key."""
+    totals = table.agg(F.count("*").alias("row_count"), F.min(F.struct(*keys, amount)).alias("row"))
+    first, is_empty = F.col("row"), F.col("row_count") == 0
+    first_key = F.concat_ws("|", *(first[key].cast("string") for key in keys))
+    return totals.select(
+        F.lit(name).alias("table_name"),
+        is_empty.alias("is_empty"),
+        "row_count",
+        F.when(~is_empty, first_key).alias("first_key"),
+        first[amount].alias("first_amount"),
+    )
+
+
+def least_played(counts: DataFrame, limit: int = 20) -> DataFrame:
+    """The entries with the lowest known counts."""
+    known = counts.dropna(subset="play_count")
+    return first_rows(known, ["play_count", *COUNT_KEY], limit, "list_position")
+
+
+def differences(stored: DataFrame, mirror: DataFrame) -> DataFrame:
+    """The keys that only one of two count tables has, or on whose count they disagree."""
+
+    def side(counts: DataFrame, name: str) -> DataFrame:
+        count = F.col("play_count").alias(f"{name}_count")
+        return counts.select(*COUNT_KEY, count, F.lit(True).alias(f"in_{name}"))
+
+    difference = (
+        F.when(F.col("in_mirror").isNull(), "only_stored")
+        .when(F.col("in_stored").isNull(), "only_mirror")
+        .when(~F.col("stored_count").eqNullSafe(F.col("mirror_count")), "count_differs")
+    )
+    return (
+        side(stored, "stored")
+        .join(side(mirror, "mirror"), list(COUNT_KEY), "full")
+        .select(*COUNT_KEY, "stored_count", "mirror_count", difference.alias("difference"))
+        .dropna(subset="difference")
+    )
+
+
+def audit(counts: DataFrame, offsets: DataFrame, messages: DataFrame) -> DataFrame:
+    """The keys whose stored count is not that of their latest message up to the stored offsets."""
+    written = count_messages(committed(messages, offsets)).select(
+        *COUNT_KEY, *LOG_ORDER, F.col("play_count").alias("expected_count")
+    )
+    stored, expected = F.col("stored_count"), F.col("expected_count")
+    finding = (
+        F.when(stored.isNull(), "missing")
+        .when(stored < expected, "lower")
+        .when(stored > expected, "higher")
+    )
+    return (
+        latest_per_key(written, COUNT_KEY, LOG_ORDER)
+        .join(counts.withColumnRenamed("play_count", "stored_count"), list(COUNT_KEY), "left")
+        .select(*COUNT_KEY, expected, stored, finding.alias("finding"))
+        .dropna(subset="finding")
+    )
