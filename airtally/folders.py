@@ -132,13 +132,16 @@ class BatchFolders:
         self.keep = keep
         self._written: list[Folder] = []
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: int) -> bool:
+        """Store a batch unless it is there already; tell whether it had to be stored."""
         target = self._folder_of(batch_id)
-        if target.write_once(rows.select(*self.schema.names)) and self.keep is not None:
+        is_new = target.write_once(rows.select(*self.schema.names))
+        if is_new and self.keep is not None:
             self._written.append(target)
             if len(self._written) > self.keep:
                 files, location = _resolve(self._written.pop(0))
                 files.delete(location, True)
+        return is_new
 
     def read(self, batch_id: int) -> DataFrame:
         return self._folder_of(batch_id).read(self.schema)

@@ -2,6 +2,9 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+WIDE_INTEGER = DecimalType(28, 0)
 
 
 def key_text(*columns: Column | str) -> Column:
@@ -21,4 +24,4 @@ def wide_sum(amount: Column) -> Column:
     Amounts from a message log are not to be trusted. With a plain sum, one absurd message would
     fail its batch again after every restart.
     """
-    return F.sum(amount.cast("decimal(28, 0)"))
+    return F.sum(amount.cast(WIDE_INTEGER))

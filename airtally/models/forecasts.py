@@ -30,6 +30,7 @@ _PERIODS = {
 }
 _WEEKS = ["week_1", "week_2", "week_3", "week_4"]
 _HISTORY = ["last_days", *_WEEKS]
+_SCOPES = {"song": SONG, "radio": ("radio",)}
 
 
 def forecast_plays(events: DataFrame, cutoff: datetime, training_weeks: int = 3) -> DataFrame:
@@ -39,10 +40,9 @@ def forecast_plays(events: DataFrame, cutoff: datetime, training_weeks: int = 3)
     not decide the fit, and its square estimates the median, which has the least absolute error.
     Without history to learn from, the prediction is the average.
     """
-    baseline = sum(F.col(week) for week in _WEEKS) / len(_WEEKS)
+    baseline = _recent_plays() / len(_WEEKS)
     examples, totals = materialize_with_totals(
-        _period_counts(events, SONG, cutoff, training_weeks).where(baseline > 0),
-        known=F.count_if(_is_known()),
+        _period_counts(events, SONG, cutoff, training_weeks), known=F.count_if(_is_known())
     )
     predicted = baseline
     if totals["known"] > len(_HISTORY):
@@ -64,12 +64,9 @@ def predict_drops(events: DataFrame, cutoff: datetime, training_weeks: int = 3)
     the station's own activity. Without both outcomes to learn from, it gives their smoothed rate.
     """
     counts = materialize(_period_counts(events, RADIO_SONG, cutoff, training_weeks))
-    examples, signals = counts.where(F.col("week_1") > 0), [*_HISTORY, "days_idle"]
-    for scope, keys in {"song": SONG, "radio": ("radio",)}.items():
-        trend = {f"{scope}_{period}": F.sum(period) for period in ("last_days", "week_1", "week_2")}
-        sums = counts.groupBy(*keys, "weeks_back").agg(*(c.alias(n) for n, c in trend.items()))
-        examples = lookup(examples, sums, [*keys, "weeks_back"])
-        signals += trend
+    examples = counts.where(F.col("week_1") > 0)
+    for scope, keys in _SCOPES.items():
+        examples = lookup(examples, _trend(counts, scope, keys), [*keys, "weeks_back"])
 
     dropped = F.col("next_week") == 0
     examples, totals = materialize_with_totals(
@@ -77,9 +74,8 @@ def predict_drops(events: DataFrame, cutoff: datetime, training_weeks: int = 3)
     )
     probability = F.lit((totals["drops"] + 1) / (totals["known"] + 2))
     if 0 < totals["drops"] < totals["known"]:
-        features = [F.log1p(signal) for signal in signals]
-        log_odds = _fit(LogisticRegression(regParam=1e-3, maxIter=25), examples, features, dropped)
-        probability = 1 / (1 + F.exp(-log_odds))
+        learner = LogisticRegression(regParam=1e-3, maxIter=25)
+        probability = 1 / (1 + F.exp(-_fit(learner, examples, _drop_features(), dropped)))
     return examples.where(~_is_known()).select(
         *RADIO_SONG,
         F.col("week_1").alias("recent_plays"),
@@ -96,28 +92,53 @@ def _period_counts(
     events: DataFrame, keys: Sequence[str], cutoff: datetime, training_weeks: int
 ) -> DataFrame:
     """Plays in each of the periods, and days since the last play, per key and `weeks_back`."""
+    day = F.col("day")
+
+    def as_of(weeks_back: int) -> Column:
+        today = -7 * weeks_back
+        return F.struct(
+            F.lit(weeks_back).alias("weeks_back"),
+            (today - 1 - F.max(F.when(day < today, day))).alias("days_idle"),
+            *(
+                F.count_if(day.between(today + first, today + last)).alias(period)
+                for period, (first, last) in _PERIODS.items()
+            ),
+        )
+
     earliest = cutoff - (training_weeks + len(_WEEKS)) * WEEK
-    daily = (
+    return (
         events.dropna(subset=keys)
         .where((F.col("aired_at") >= earliest) & (F.col("aired_at") < cutoff + WEEK))
         .withColumn("day", floor_div(micros_between(F.lit(cutoff), "aired_at"), micros(DAY)))
-        .groupBy(*keys, "day")
-        .count()
+        .groupBy(*keys)
+        .agg(F.array(*map(as_of, range(training_weeks + 1))).alias("views"))
+        .select(*keys, F.inline("views"))
+        .where(_recent_plays() > 0)
     )
-    day = F.col("day") + 7 * F.col("weeks_back")
-    return (
-        daily.withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(training_weeks))))
-        .groupBy(*keys, "weeks_back")
-        .agg(
-            *(
-                F.sum(F.when(day.between(*days), F.col("count")).otherwise(0)).alias(period)
-                for period, days in _PERIODS.items()
-            ),
-            F.min(F.when(day < 0, -day - 1)).alias("days_idle"),
-        )
+
+
+def _recent_plays() -> Column:
+    return sum(F.col(week) for week in _WEEKS)
+
+
+def _trend(counts: DataFrame, scope: str, keys: Sequence[str]) -> DataFrame:
+    """For a song or a station: its plays, its playlist entries, and the share it lost last week."""
+    listed, was_listed = F.col("week_1") > 0, F.col("week_2") > 0
+    churn = (F.count_if(was_listed & ~listed) + 1) / (F.count_if(was_listed) + 2)
+    return counts.groupBy(*keys, "weeks_back").agg(
+        *(F.sum(period).alias(f"{scope}_{period}") for period in _HISTORY),
+        F.count_if(listed).alias(f"{scope}_entries"),
+        churn.alias(f"{scope}_churn"),
     )
 
 
+def _drop_features() -> list[Column]:
+    plays_overdue = F.col("days_idle") * F.col("week_1") / 7
+    trends = [f"{scope}_{name}" for scope in _SCOPES for name in (*_HISTORY, "entries")]
+    amounts = [*_HISTORY, _recent_plays(), "days_idle", plays_overdue, *trends]
+    return [*map(F.log1p, amounts), *(F.col(f"{scope}_churn") for scope in _SCOPES)]
+
+
 def _fit(
     learner: LinearRegression | LogisticRegression,
     examples: DataFrame,

@@ -1,94 +1,67 @@
 """Artists that resemble each other, learned from where and next to whom they are played.
 
-An artist's contexts are the stations that play it and the artists that it is played next to.
-Implicit-feedback ALS factorises the table of artists and contexts (Hu, Koren and Volinsky, 2008),
-so that artists with like contexts get like vectors. An artist is then compared with all those that
-any station has put directly before or after it. There are no more such pairs than events.
+An artist's contexts are the stations that play it and the artists that it is played next to, and
+artists with like contexts get like vectors. An artist is then compared with all those that any
+station has put directly before or after it. There are no more such pairs than there are events.
 """
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.folders import materialize, materialize_with_totals, no_rows
+from airtally.folders import materialize
 from airtally.functions.times import DAY, period_number
+from airtally.operators.embedding import cosine, embed
 from airtally.operators.keyed import lookup
-from airtally.operators.ranking import number_rows, top_per_group
+from airtally.operators.ranking import top_per_group
 from airtally.operators.sequences import with_neighbours
-from airtally.records import DOUBLE, INT, LONG, TEXT, record
 
-NEIGHBOUR = record(
-    artist=TEXT, neighbour_rank=INT, similar_artist=TEXT, similarity=DOUBLE, segues=LONG
-)
 
-_RATINGS_PER_BLOCK = 1_000_000
-_LEAST_BLOCKS = 4
-
-
-def similar_artists(
-    events: DataFrame, neighbours: int = 5, dimensions: int = 16, iterations: int = 5
-) -> DataFrame:
+def similar_artists(events: DataFrame, neighbours: int = 5) -> DataFrame:
     """Each artist's nearest ones by the cosine of their vectors, and their `segues` either way."""
-    airings = events.select("radio", "aired_at", "artist").dropna().distinct()
-    adjacent, totals = materialize_with_totals(_adjacent_artists(airings), pairs=F.count("*"))
-    if not totals["pairs"]:
-        return no_rows(events.sparkSession, NEIGHBOUR)
-
-    blocks = max(totals["pairs"] // _RATINGS_PER_BLOCK, _LEAST_BLOCKS)
-    learner = ALS(
-        rank=dimensions,
-        maxIter=iterations,
-        implicitPrefs=True,
-        alpha=5.0,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=7,
-    )
-    vectors = materialize(_artist_vectors(airings, adjacent, learner))
+    contexts = materialize(_contexts(events))
+    vectors = materialize(embed(materialize(_weighted(contexts))))
     scored = (
-        adjacent.join(vectors, "artist")
+        contexts.where(F.col("kind") == "artist")
+        .select("artist", F.col("name").alias("similar_artist"), F.col("count").alias("segues"))
+        .join(vectors.toDF("artist", "own"), "artist")
         .join(vectors.toDF("similar_artist", "other"), "similar_artist")
-        .withColumn("similarity", F.round(_dot("vector", "other"), 6))
-        .drop("vector", "other")
+        .withColumn("similarity", F.round(cosine("own", "other"), 6))
+        .drop("own", "other")
     )
     order = [F.desc("similarity"), "similar_artist"]
-    return top_per_group(scored, ["artist"], order, neighbours, "neighbour_rank").to(NEIGHBOUR)
+    return top_per_group(scored, ["artist"], order, neighbours, "neighbour_rank").select(
+        "artist", "neighbour_rank", "similar_artist", "similarity", "segues"
+    )
 
 
-def _adjacent_artists(airings: DataFrame) -> DataFrame:
+def _contexts(events: DataFrame) -> DataFrame:
+    """How often each artist aired on or beside each `name`, whose `kind` is radio or artist."""
+    airings = events.select("radio", "aired_at", "artist").dropna().distinct()
     day = period_number("aired_at", DAY)
-    linked = with_neighbours(airings, "artist", ["radio"], ["aired_at", "artist"], day)
+    kinds = {"radio": "radio", "previous": "artist", "following": "artist"}
+    around = [F.struct(F.lit(k).alias("kind"), F.col(c).alias("name")) for c, k in kinds.items()]
+    is_itself = (F.col("kind") == "artist") & (F.col("name") == F.col("artist"))
     return (
-        linked.select("artist", F.explode(F.array("previous", "following")).alias("similar_artist"))
-        .where(F.col("artist") != F.col("similar_artist"))
-        .groupBy("artist", "similar_artist")
-        .agg(F.count("*").alias("segues"))
+        with_neighbours(airings, "artist", ["radio"], ["aired_at", "artist"], day)
+        .select("artist", F.inline(F.array(*around)))
+        .where(F.col("name").isNotNull() & ~is_itself)
+        .groupBy("artist", "kind", "name")
+        .count()
     )
 
 
-def _artist_vectors(airings: DataFrame, adjacent: DataFrame, learner: ALS) -> DataFrame:
-    """A `vector` of length 1 for each artist."""
-    on_stations = airings.groupBy("artist", "radio").count().withColumn("kind", F.lit("radio"))
-    beside_artists = adjacent.withColumn("kind", F.lit("artist"))
-    contexts = materialize(
-        on_stations.union(beside_artists).toDF("artist", "name", "count", "kind")
-    )
-    names = contexts.select("kind", "name").union(contexts.select(F.lit("artist"), "artist"))
-    ids = number_rows(names.distinct(), ["kind", "name"], "item")
-    artist_ids = ids.where(F.col("kind") == "artist").select("name", "item").toDF("artist", "user")
-    ratings = (
-        contexts.join(ids, ["kind", "name"])
-        .join(artist_ids, "artist")
-        .select("user", "item", F.log1p("count").alias("rating"))
-    )
-    factors = learner.fit(ratings).userFactors.toDF("user", "vector")
-    length = F.greatest(F.sqrt(_dot("vector", "vector")), F.lit(1e-30))
-    unit = F.transform("vector", lambda value: value / F.col("length"))
-    return lookup(factors.withColumn("length", length), artist_ids, ["user"]).select(
-        "artist", unit.alias("vector")
-    )
-
+def _weighted(contexts: DataFrame) -> DataFrame:
+    """Weigh each context by how much more or less often than by chance the artist occurs in it.
 
-def _dot(left: str, right: str) -> Column:
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    Plain counts would make everyone resemble the hits, which are played everywhere.
+    """
+    margins = {"of_artist": ["kind", "artist"], "of_name": ["kind", "name"], "of_all": ["kind"]}
+    rows = contexts
+    for total, keys in margins.items():
+        rows = lookup(rows, contexts.groupBy(*keys).agg(F.sum("count").alias(total)), keys)
+    lift = (F.col("count") / F.col("of_artist")) / (F.col("of_name") / F.col("of_all"))
+    return rows.select(
+        F.col("artist").alias("item"),
+        F.concat_ws(":", "kind", "name").alias("context"),
+        (F.log(lift) * F.log1p("count")).alias("weight"),
+    )

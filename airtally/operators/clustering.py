@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.folders import materialize, materialize_with_totals
+from airtally.session import cached
 
 _PROJECTED_DIMENSIONS = 256
 _SEED = 7
@@ -34,15 +35,13 @@ def rough_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("dimension", "sum"))).alias("sums"))
         .select("item", array_to_vector(coordinates).alias("features"))
         .sortWithinPartitions("item")
-        .persist()
     )
-    try:
+    with cached(vectors):
         if clusters < 2 or not vectors.count():
             return materialize(vectors.select("item", F.lit(0).alias("cluster")))
-        model = KMeans(k=clusters, seed=_SEED, predictionCol="cluster").fit(vectors)
+        # The block solver fails if there are fewer distinct profiles than clusters.
+        model = KMeans(k=clusters, seed=_SEED, predictionCol="cluster", solver="row").fit(vectors)
         return materialize(model.transform(vectors).select("item", "cluster"))
-    finally:
-        vectors.unpersist()
 
 
 def k_means(profiles: DataFrame, clusters: int, unsettled_share: float = 0.01) -> DataFrame:

@@ -17,7 +17,7 @@ from airtally.reports.event_quality import manifest
 from airtally.sources.events import EventFiles
 from airtally.sources.replay import Replay, Timetable
 from airtally.sources.tables import Tables
-from airtally.stores.indexes import FileIndex
+from airtally.stores.indexes import EVENT_DOCUMENTS, FileIndex
 from airtally.stores.tables import FileTable
 from airtally.stores.topics import FileTopic
 from airtally.streaming import producers
@@ -207,7 +207,7 @@ def index_broadcasts_once(
 ) -> DataFrame:
     """Index all live events under stable ids, so that each has one document however often it came."""
     out = output_folder(spark, out_dir)
-    index = FileTable(out / "index", producers.EVENT_DOCUMENTS)
+    index = FileTable(out / "index", EVENT_DOCUMENTS)
     events = Tables(spark, data_dir).feed.stream()
     drain(producers.index_events_once(events, index, out / "checkpoints/index_once"))
     return index.read().select("doc_id", *RADIO_SONG, "aired_at", "all_artists", "landed_at")

@@ -1,5 +1,6 @@
 """Each building block of the application on its own, for trying it out and for timing it."""
 
+from decimal import Decimal
 from functools import reduce
 
 import pandas as pd
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.folders import BatchFolders
+from airtally.functions.keys import WIDE_INTEGER
 from airtally.operators import messages
 from airtally.operators.conform import conform
 from airtally.operators.counts import by_artist, count_plays, least_played_first
@@ -24,7 +26,7 @@ from airtally.streaming import consumers, producers, sinks
 from airtally.streaming.app import AirplayApp
 from airtally.streaming.folds import fold_by_key
 from airtally.streaming.queries import drain
-from airtally.streaming.totals import additive_totals
+from airtally.streaming.totals import ADDITIVE_TOTALS, additive_totals
 
 ship_with_tasks(__name__)
 
@@ -137,15 +139,16 @@ def stateful_artist_totals(
     """Keep additive totals per artist with a Python state function, as a custom rule would."""
     out = output_folder(spark, out_dir)
     counts = messages.count_messages(Tables(spark, data_dir).topic(topic).stream())
-    totals = fold_by_key(
-        counts.select("artist", "play_count"),
+    sums = fold_by_key(
+        counts.select("artist", F.col("play_count").cast(WIDE_INTEGER)),
         key="artist",
-        state_schema=record(play_total=LONG),
-        initial=(seed,),
+        state_schema=record(total=WIDE_INTEGER),
+        initial=(Decimal(seed),),
         step=_add_counts,
         combine=_sum_per_artist,
     )
-    table = FileTable(out / "totals", Layout(ARTIST_TOTAL, ("artist",)))
+    totals = sums.select("artist", F.col("total").try_cast(LONG).alias("play_total"))
+    table = FileTable(out / "totals", ADDITIVE_TOTALS)
     drain(sinks.upsert_into(totals, table, out / "checkpoints/folded_totals"))
     return table.read()
 
@@ -276,5 +279,5 @@ def _sum_per_artist(counts: pd.DataFrame) -> pd.DataFrame:
     return counts.groupby("artist", as_index=False).sum()
 
 
-def _add_counts(state: tuple[int], counts: pd.DataFrame) -> tuple[int]:
-    return (state[0] + int(counts["play_count"].sum()),)
+def _add_counts(state: tuple[Decimal], counts: pd.DataFrame) -> tuple[Decimal]:
+    return (state[0] + counts["play_count"].sum(),)

@@ -7,9 +7,15 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.folders import Folder, no_rows
-from airtally.records import EVENT
+from airtally.records import DOCUMENT, EVENT, TEXT, TIME, record
+from airtally.stores.tables import Layout
 from airtally.streaming.queries import Stream
 
+# An index with one document per event, which follows the event's last delivery.
+EVENT_DOCUMENTS = Layout(
+    record(DOCUMENT, landed_at=TIME), ("doc_id",), record(landed_at=TIME, all_artists=TEXT)
+)
+
 # JSON would otherwise cut times to milliseconds.
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -45,7 +51,7 @@ class ElasticsearchIndex:
     """An Elasticsearch index, through elasticsearch-hadoop.
 
     `sink` lets the index assign ids, so a replayed batch adds its documents again. `upsert`
-    writes under the ids in `doc_id`, which makes the index usable as a keyed table.
+    writes `EVENT_DOCUMENTS` under their own ids, which makes the index usable as a keyed table.
     """
 
     spark: SparkSession
@@ -63,7 +69,8 @@ class ElasticsearchIndex:
 
     def upsert(self, rows: DataFrame) -> None:
         options = {**self._options(), "es.mapping.id": "doc_id"}
-        rows.write.format(self.connector).options(**options).mode("append").save()
+        latest = EVENT_DOCUMENTS.winners(rows)
+        latest.write.format(self.connector).options(**options).mode("append").save()
 
     def _options(self) -> dict[str, str]:
         return {

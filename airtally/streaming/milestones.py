@@ -1,62 +1,61 @@
 """Announcements for artists whose running play count reaches a power of ten."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.folders import BatchFolders, Folder
-from airtally.functions.times import HOUR, period_number
+from airtally.functions.times import DAY, period_number
 from airtally.operators.keyed import lookup
-from airtally.operators.sequences import with_sum_before
 from airtally.records import LONG, TEXT, TIME, record
+from airtally.session import cached
 from airtally.stores.tables import FileTable, Layout
-from airtally.streaming.queries import Stream, for_each_batch
+from airtally.streaming.queries import Stream
 from airtally.streaming.sinks import with_batch_id
 
 MILESTONE = record(artist=TEXT, milestone=LONG, reached_at=TIME)
 
 _MILESTONES = [10**power for power in range(1, 19)]
-_RUNNING_COUNTS = Layout(record(artist=TEXT, plays_before=LONG, plays=LONG), ("artist",))
+_RUNNING_COUNTS = Layout(record(artist=TEXT, before=LONG, after=LONG), ("artist",))
 
 
 def announce_milestones(events: DataFrame, announcements: Folder, checkpoint: Folder) -> Stream:
     """Append each `MILESTONE` once, from events that arrive in order of landing.
 
     The state is a table in the checkpoint, with every artist's count before and after the last
-    batch that touched it. A replayed batch thus finds the count that it started from. Only the
-    artists that pass a milestone need their landings put in order, an hour at a time.
+    batch that touched it. A replayed batch thus finds the count that it started from. Daily counts
+    tell on which day a milestone is passed, and only that day's landings are put in order.
     """
     state = FileTable(checkpoint / "running_counts", _RUNNING_COUNTS)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        in_this_batch = F.col("batch_id") == batch_id
-        start = F.coalesce(F.when(in_this_batch, F.col("plays_before")), "plays", F.lit(0))
-        counts = (
-            batch.groupBy("artist")
-            .count()
-            .join(state.read_versioned(), "artist", "left")
-            .select("artist", start.alias("plays_before"), (start + F.col("count")).alias("plays"))
-        )
-        state.upsert(with_batch_id(counts, batch_id))
-
-        passes_one = F.size(_milestones_between(F.col("plays_before"), F.col("plays"))) > 0
-        passing = state.read_versioned().where(in_this_batch & passes_one)
-        reached = _when_reached(batch, passing.select("artist", "plays_before"))
-        BatchFolders(announcements, MILESTONE).write(reached, batch_id)
-
-    return for_each_batch(events.select("artist", "landed_at").dropna(), update, checkpoint)
-
-
-def _when_reached(events: DataFrame, starts: DataFrame) -> DataFrame:
-    landings = lookup(events, starts, ["artist"]).groupBy(*starts.columns, "landed_at").count()
-    hour = period_number("landed_at", HOUR)
-    running = with_sum_before(landings, "count", "earlier", ["artist"], "landed_at", hour)
-    before = F.col("plays_before") + F.col("earlier")
-    return running.select(
-        "artist",
-        F.explode(_milestones_between(before, before + F.col("count"))).alias("milestone"),
-        F.col("landed_at").alias("reached_at"),
+        replayed = F.col("batch_id") == batch_id
+        start = F.coalesce(F.when(replayed, F.col("before")), "after", F.lit(0))
+        daily = lookup(batch.groupBy("artist", "day").count(), state.read_versioned(), ["artist"], "left")
+        with cached(_running(daily.withColumn("before", start), ["artist"], "day")) as days:
+            passing = days.where(F.size(_passed()) > 0).drop("after")
+            landings = lookup(batch, passing, ["artist", "day"]).groupBy(*passing.columns, "landed_at")
+            reached = _running(landings.count(), ["artist", "day"], "landed_at").withColumns(
+                {"milestone": F.explode(_passed()), "reached_at": F.col("landed_at")}
+            )
+            BatchFolders(announcements, MILESTONE).write(reached, batch_id)
+            counts = days.groupBy("artist").agg(
+                F.min("before").alias("before"), F.max("after").alias("after")
+            )
+            state.upsert(with_batch_id(counts, batch_id))
+
+    landed = events.dropna(subset="artist").select(
+        "artist", "landed_at", period_number("landed_at", DAY).alias("day")
     )
+    return Stream(landed.writeStream.foreachBatch(update), checkpoint)
 
 
-def _milestones_between(before: Column, after: Column) -> Column:
-    return F.filter(F.lit(_MILESTONES), lambda mark: (before < mark) & (mark <= after))
+def _running(steps: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """From each step's `count` and the total `before` its key: the totals before and after it."""
+    after = F.col("before") + F.sum("count").over(Window.partitionBy(*keys).orderBy(order))
+    return steps.select(*keys, order, (after - F.col("count")).alias("before"), after.alias("after"))
+
+
+def _passed() -> Column:
+    """The milestones above `before` and up to `after`: one for each digit that the count gains."""
+    before, after = (F.length(F.col(name).cast("string")) for name in ("before", "after"))
+    return F.slice(F.lit(_MILESTONES), before, after - before)

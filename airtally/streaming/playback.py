@@ -5,40 +5,42 @@ from collections.abc import Sequence
 from airtally.functions.times import DAY
 from airtally.session import default_settings
 from airtally.sources.replay import Replay, Timetable
-from airtally.streaming.queries import Stream, drain
+from airtally.streaming.queries import Stream, drain, running
 
 # Far longer than any window or allowed lateness.
 _QUIET_AFTER_END = 365 * DAY
 
+# While more is to come, the next delivery's batch applies the new watermark anyway.
+_NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 def play_back(
     replays: Sequence[Replay], stages: Sequence[Stream], close_after: Timetable | None = None
 ) -> None:
-    """Land the deliveries in order, and after each drain the `stages` one after the other.
+    """Land the deliveries in order, and after each let the `stages` catch up one after the other.
 
-    The stages stop between deliveries and restart from their checkpoints, as under a schedule.
-    With `close_after`, the feeds are announced to have ended, which closes all open windows.
+    The stages stop before the last delivery, and restart from their checkpoints to drain it. With
+    `close_after`, the feeds are then also announced to have ended, which closes all open windows.
     """
 
     def land(number: int) -> None:
         for replay in replays:
             replay.land(number)
 
-    def drain_stages() -> None:
-        for stage in stages:
-            drain(stage)
-
     numbers = sorted({number for replay in replays for number in replay.pending()})
-    # While more is to come, the next delivery's batch applies the new watermark anyway.
-    no_idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    with default_settings(stages[0].checkpoint.spark, no_idle_batches):
-        for number in numbers[:-1]:
-            land(number)
-            drain_stages()
+    if len(numbers) > 1:
+        land(numbers[0])
+        spark = stages[0].checkpoint.spark
+        with default_settings(spark, _NO_IDLE_BATCHES), running(stages) as queries:
+            for number in numbers[:-1]:
+                land(number)
+                for query in queries:
+                    query.processAllAvailable()
     if numbers:
         land(numbers[-1])
     if close_after is not None:
         # At different times, so that a join of two feeds cannot match their announcements.
         for index, replay in enumerate(replays, start=1):
             replay.announce_end(close_after, index * _QUIET_AFTER_END)
-    drain_stages()
+    for stage in stages:
+        drain(stage)

@@ -9,19 +9,14 @@ from airtally.functions.text import is_blank
 from airtally.functions.times import interval_text, utc_date
 from airtally.operators.counts import by_artist, count_plays
 from airtally.operators.messages import encode_counts
-from airtally.records import DOCUMENT, EVENT, RADIO_SONG, TEXT, TIME, record
+from airtally.records import EVENT, RADIO_SONG
 from airtally.stores.indexes import DocumentIndex
-from airtally.stores.tables import KeyedTable, Layout
+from airtally.stores.tables import KeyedTable
 from airtally.stores.topics import Topic
 from airtally.streaming.event_time import ALLOWED_LATENESS
 from airtally.streaming.queries import Stream
 from airtally.streaming.sinks import append_to
 
-# An index with one document per event, which follows the event's last delivery.
-EVENT_DOCUMENTS = Layout(
-    record(DOCUMENT, landed_at=TIME), ("doc_id",), record(landed_at=TIME, all_artists=TEXT)
-)
-
 _SPLITS_PER_ARCHIVE_FILE = 8
 
 

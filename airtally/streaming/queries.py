@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airtally.folders import Folder
-from airtally.session import default_settings
+from airtally.session import cached, default_settings
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -28,14 +28,15 @@ class Stream:
     @property
     def name(self) -> str:
         """The checkpoint's name, with a suffix that tells copies of one job apart."""
-        return f"{self.checkpoint.name}-{crc32(self.checkpoint.path.encode()):08x}"
+        return f"{self.checkpoint.name}_{crc32(self.checkpoint.path.encode()):08x}"
 
     def start(self, **trigger) -> StreamingQuery:
         """Start with the given `DataStreamWriter.trigger`; by default batches run back to back."""
         spark = self.checkpoint.spark
         writer = self.writer.trigger(**(trigger or {"processingTime": "0 seconds"}))
+        writer = writer.queryName(self.name).option("checkpointLocation", self.checkpoint.path)
         with default_settings(spark, _state_settings(spark)):
-            return writer.start(queryName=self.name, checkpointLocation=self.checkpoint.path)
+            return writer.start()
 
 
 def for_each_batch(
@@ -48,16 +49,18 @@ def for_each_batch(
     """
 
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.write.format("noop").mode("append").save()
+        with cached(batch):
+            evaluate(batch)
             handle(batch, batch_id)
-        finally:
-            batch.unpersist()
 
     return Stream(rows.writeStream.outputMode(mode).foreachBatch(handle_cached), checkpoint)
 
 
+def evaluate(batch: DataFrame) -> None:
+    """Compute every partition of a micro-batch, which is what makes Spark commit its state."""
+    batch.select().write.format("noop").mode("append").save()
+
+
 @contextmanager
 def running(streams: Sequence[Stream], **trigger) -> Iterator[list[StreamingQuery]]:
     """Run `streams` side by side during the block. None of them outlives it."""

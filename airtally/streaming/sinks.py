@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airtally.folders import BatchFolders, Folder
 from airtally.stores.tables import KeyedTable
 from airtally.stores.writers import RecordWriter
-from airtally.streaming.queries import Stream, for_each_batch
+from airtally.streaming.queries import Stream, evaluate, for_each_batch
 
 PREVIEW_ROWS = 20
 
@@ -39,9 +39,10 @@ def keep_batches(rows: DataFrame, batches: BatchFolders, checkpoint: Folder, mod
     """Store what each batch emits in `mode` (append, update or complete), for inspection."""
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        batches.write(with_batch_id(batch, batch_id), batch_id)
+        if not batches.write(with_batch_id(batch, batch_id), batch_id):
+            evaluate(batch)
 
-    return for_each_batch(rows, keep, checkpoint, mode)
+    return Stream(rows.writeStream.outputMode(mode).foreachBatch(keep), checkpoint)
 
 
 def show_batches(
