@@ -65,10 +65,10 @@ def build_app(spark: SparkSession, options: argparse.Namespace) -> AirplayApp:
         EventFiles(Folder(spark, path), options.files_per_batch, columns)
         for path in (options.archive, options.feed)
     )
-    home = Folder(spark, options.home)
-    app = AirplayApp.on_files(archive, feed, options.artist, options.topic, home, options.partitions)
+    home, partitions = Folder(spark, options.home), options.partitions
+    app = AirplayApp.on_files(archive, feed, options.artist, options.topic, home, partitions)
     if options.kafka:
-        app = replace(app, topic=KafkaTopic(spark, options.kafka, options.topic, options.partitions))
+        app = replace(app, topic=KafkaTopic(spark, options.kafka, options.topic, partitions))
     if options.cassandra:
         counts = CassandraTable(
             spark, options.cassandra, options.counts_table, COUNTS, {"play_count": "count"}
@@ -94,7 +94,7 @@ def parse_parameters(job: Callable, assignments: Sequence[str]) -> dict[str, obj
     for assignment in assignments:
         name, equals, text = assignment.partition("=")
         if not equals or name not in known:
-            raise SystemExit(f"{job.__name__} takes NAME=VALUE for: {', '.join(known) or 'nothing'}")
+            raise SystemExit(f"{job.__name__} takes NAME=VALUE with a name from {list(known)}")
         try:
             values[name] = _parse_like(known[name], text)
         except ValueError as error:

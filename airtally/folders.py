@@ -65,10 +65,6 @@ class Folder:
         names = sorted(entry.getPath().getName() for entry in files.listStatus(location))
         return [self / name for name in names if not name.startswith((".", "_"))]
 
-    def file_count(self) -> int:
-        files, location = _resolve(self)
-        return len(files.listStatus(location)) if files.exists(location) else 0
-
     def move_to(self, target: Folder) -> None:
         files, location = _resolve(self)
         if not files.rename(location, _resolve(target)[1]):

@@ -1,4 +1,7 @@
-"""Stable identities for rows, and sums that cannot overflow on the way."""
+"""Complete keys, stable identities for rows, and sums that cannot overflow on the way."""
+
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,6 +10,11 @@ from pyspark.sql.types import DecimalType
 WIDE_INTEGER = DecimalType(28, 0)
 
 
+def present(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this reaches the Parquet scan."""
+    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+
+
 def key_text(*columns: Column | str) -> Column:
     """One text per combination of values. Null and empty text stay apart."""
     return F.to_json(F.array(*columns))

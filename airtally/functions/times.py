@@ -25,7 +25,7 @@ def interval_text(span: timedelta) -> str:
 
 
 def floor_div(number: Column, divisor: int) -> Column:
-    """Exact integer division that rounds down, also below zero."""
+    """Exact integer division towards the lower number, also below zero."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.folders import Folder, materialize
+from airtally.functions.keys import present
 from airtally.records import EVENT_IDENTITY, LANDED_EVENT
 
 
@@ -11,7 +12,7 @@ def missing_events(feed: DataFrame, archived: DataFrame) -> DataFrame:
     """The first landed row of each feed event that is not `archived`, and its `feed_rows`."""
     identity = list(EVENT_IDENTITY)
     rest = [name for name in LANDED_EVENT.names if name not in (*identity, "landed_at")]
-    complete = feed.dropna(subset=identity)
+    complete = feed.where(present(*identity))
     events = complete.groupBy(*identity).agg(
         F.min(F.struct("landed_at", *rest)).alias("first"), F.count("*").alias("feed_rows")
     )

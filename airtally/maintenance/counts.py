@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.keys import present
 from airtally.operators.counts import count_plays
 from airtally.operators.messages import encode_counts
 from airtally.operators.ranking import number_rows
@@ -19,7 +20,7 @@ def backfill(table: FileTable, events: DataFrame) -> DataFrame:
     """
     keys = list(COUNT_KEY)
     before = table.read_versioned()
-    recounts = count_plays(events.dropna(subset=keys))
+    recounts = count_plays(events.where(present(*keys)))
     next_revision = F.coalesce("revision", F.lit(0)) + 1
     table.upsert(
         recounts.join(before.drop("play_count"), keys, "left").withColumn("revision", next_revision)
@@ -47,7 +48,7 @@ def backfill(table: FileTable, events: DataFrame) -> DataFrame:
 
 
 def republish(counts: DataFrame, topic: FileTopic, snapshot: str) -> None:
-    """Publish every count as a keyless message to partition 0, in key order, once per `snapshot`."""
+    """Publish the counts without keys to partition 0, in key order, once per `snapshot`."""
     if topic.has_published(snapshot):
         return
     start = topic.next_offsets().get(0, 0)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.folders import Folder, no_rows
+from airtally.functions.keys import present
 from airtally.functions.times import utc_date
 from airtally.records import DATE, LONG, TEXT, record
 
@@ -42,7 +43,7 @@ class DailyCounts:
         done = self._refreshes()
         if delivery in done:
             return
-        plays = events.dropna(subset="aired_at").select(
+        plays = events.where(present("aired_at")).select(
             utc_date("aired_at").alias("air_date"), "radio", "artist", F.lit(1).alias("plays")
         )
         affected = self.read().join(plays.select("air_date").distinct(), "air_date", "semi")

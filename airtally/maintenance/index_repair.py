@@ -30,7 +30,8 @@ def repair_index(documents: DataFrame, events: DataFrame, repaired: Folder) -> D
     )
     is_indexed = F.col("documents") > 0
     kept = matched.where(is_indexed).select(*EVENT_IDENTITY, "document.*")
-    added = _with_unused_ids(matched.where(~is_indexed).select(*EVENT_IDENTITY, "event.*"), documents)
+    missed = matched.where(~is_indexed).select(*EVENT_IDENTITY, "event.*")
+    added = _with_unused_ids(missed, documents)
     repaired.write_once(kept.unionByName(added).select(*DOCUMENT.names))
     return matched.select(
         *EVENT_IDENTITY,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.folders import Folder
+from airtally.functions.keys import present
 from airtally.functions.times import utc_week
 from airtally.records import BINARY, DATE, EVENT_IDENTITY, LONG, SONG, TEXT, record
 
@@ -19,7 +20,7 @@ _GRAINS = ["radio_week", "radio", "week", "all"]
 class SongSketches:
     """Sketches that merge, so any coarser total is found without reading an event again.
 
-    With 2**14 registers a sketch takes 8 KB at most and has a standard error of 0.8%.
+    With 2**14 registers a sketch takes 16 KB at most and has a standard error of 0.8%.
     """
 
     folder: Folder
@@ -28,7 +29,7 @@ class SongSketches:
     def add(self, events: DataFrame, delivery: str) -> None:
         """Store one sketch per station and week of a delivery, once per name."""
         sketches = (
-            events.dropna(subset=EVENT_IDENTITY)
+            events.where(present(*EVENT_IDENTITY))
             .groupBy("radio", utc_week("aired_at").alias("week_start"))
             .agg(
                 F.count("*").alias("plays"),

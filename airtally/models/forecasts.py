@@ -8,16 +8,17 @@ together with the rows to predict, which have `weeks_back` 0.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.folders import materialize, materialize_with_totals
+from airtally.functions.keys import present
 from airtally.functions.times import DAY, WEEK, floor_div, micros, micros_between
 from airtally.operators.keyed import lookup
 from airtally.records import RADIO_SONG, SONG
+from airtally.session import cached
 
 # The periods that are counted, as first and last day; day 0 starts the week to predict.
 _PERIODS = {
@@ -47,7 +48,7 @@ def forecast_plays(events: DataFrame, cutoff: datetime, training_weeks: int = 3)
     predicted = baseline
     if totals["known"] > len(_HISTORY):
         features = [F.sqrt(period) for period in _HISTORY]
-        root = _fit(LinearRegression(regParam=1e-4), examples, features, F.sqrt("next_week"))
+        root = _fit("gaussian", examples, features, F.sqrt("next_week"))
         predicted = F.pow(F.greatest(root, F.lit(0.0)), 2)
     return examples.where(~_is_known()).select(
         *SONG,
@@ -74,8 +75,7 @@ def predict_drops(events: DataFrame, cutoff: datetime, training_weeks: int = 3)
     )
     probability = F.lit((totals["drops"] + 1) / (totals["known"] + 2))
     if 0 < totals["drops"] < totals["known"]:
-        learner = LogisticRegression(regParam=1e-3, maxIter=25)
-        probability = 1 / (1 + F.exp(-_fit(learner, examples, _drop_features(), dropped)))
+        probability = 1 / (1 + F.exp(-_fit("binomial", examples, _drop_features(), dropped)))
     return examples.where(~_is_known()).select(
         *RADIO_SONG,
         F.col("week_1").alias("recent_plays"),
@@ -107,7 +107,7 @@ def _period_counts(
 
     earliest = cutoff - (training_weeks + len(_WEEKS)) * WEEK
     return (
-        events.dropna(subset=keys)
+        events.where(present(*keys))
         .where((F.col("aired_at") >= earliest) & (F.col("aired_at") < cutoff + WEEK))
         .withColumn("day", floor_div(micros_between(F.lit(cutoff), "aired_at"), micros(DAY)))
         .groupBy(*keys)
@@ -139,22 +139,16 @@ def _drop_features() -> list[Column]:
     return [*map(F.log1p, amounts), *(F.col(f"{scope}_churn") for scope in _SCOPES)]
 
 
-def _fit(
-    learner: LinearRegression | LogisticRegression,
-    examples: DataFrame,
-    features: Sequence[Column],
-    label: Column,
-) -> Column:
+def _fit(family: str, examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
     """Train on the known examples, and give the linear predictor as an expression.
 
     The weights are rounded, so that the order in which tasks add up cannot show in predictions.
     """
-    model = learner.fit(
-        examples.where(_is_known()).select(
-            array_to_vector(F.array(*features)).alias("features"),
-            label.cast("double").alias("label"),
-        )
+    training = examples.where(_is_known()).select(
+        array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label")
     )
+    with cached(training):
+        model = GeneralizedLinearRegression(family=family, regParam=1e-4).fit(training)
     weights = [round(float(weight), 6) for weight in model.coefficients]
     terms = (weight * feature for weight, feature in zip(weights, features))
     return sum(terms, F.lit(round(model.intercept, 6)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.folders import materialize
+from airtally.functions.keys import present
 from airtally.operators.clustering import k_means
 from airtally.operators.keyed import lookup
 
@@ -13,7 +14,7 @@ def station_profiles(events: DataFrame) -> DataFrame:
 
     The root gives every profile length 1, and keeps a few hit artists from deciding all distances.
     """
-    counts = events.select("radio", "artist").dropna().groupBy("radio", "artist").count()
+    counts = events.where(present("radio", "artist")).groupBy("radio", "artist").count()
     totals = counts.groupBy("radio").agg(F.sum("count").alias("plays"))
     return lookup(counts, totals, ["radio"]).select(
         F.col("radio").alias("item"),

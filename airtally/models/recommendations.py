@@ -7,10 +7,11 @@ played. This takes one ranking per format, instead of a score for every station
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.folders import materialize
+from airtally.functions.keys import present
 from airtally.functions.times import DAY, micros, micros_between
 from airtally.models.formats import station_profiles
 from airtally.operators.clustering import rough_clusters
@@ -31,7 +32,7 @@ def recommend_songs(
     half_life: timedelta = 3 * DAY,
 ) -> DataFrame:
     """Ranked suggestions for every station, learned only from what aired before `cutoff`."""
-    history = events.dropna(subset=EVENT_IDENTITY).where(F.col("aired_at") < cutoff)
+    history = events.where(present(*EVENT_IDENTITY)).where(F.col("aired_at") < cutoff)
     stations = rough_clusters(station_profiles(history), formats).toDF("radio", "format")
     freshness = F.sum(F.pow(0.5, micros_between("aired_at", F.lit(cutoff)) / micros(half_life)))
     played = materialize(
@@ -57,11 +58,12 @@ def with_outcome(suggested: DataFrame, events: DataFrame, cutoff: datetime) -> D
 
 def _format_scores(played: DataFrame, formats: int) -> DataFrame:
     """A `score` for every song in every format."""
-    scores = (
-        F.sum(F.col("rotation") * F.when(F.col("format") == own, 1).otherwise(_OTHER_FORMATS_WEIGHT))
-        for own in range(formats)
-    )
-    songs = played.groupBy(*SONG).agg(F.array(*(F.round(s, 9) for s in scores)).alias("scores"))
+
+    def score_in(own: int) -> Column:
+        weight = F.when(F.col("format") == own, 1).otherwise(_OTHER_FORMATS_WEIGHT)
+        return F.round(F.sum(F.col("rotation") * weight), 9)
+
+    songs = played.groupBy(*SONG).agg(F.array(*map(score_in, range(formats))).alias("scores"))
     return songs.select(*SONG, F.posexplode("scores").alias("format", "score"))
 
 

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.folders import materialize
-from airtally.functions.times import DAY, period_number
+from airtally.functions.keys import present
+from airtally.functions.times import HOUR, period_number
 from airtally.operators.embedding import cosine, embed
 from airtally.operators.keyed import lookup
 from airtally.operators.ranking import top_per_group
 from airtally.operators.sequences import with_neighbours
+from airtally.records import AIRING
 
 
 def similar_artists(events: DataFrame, neighbours: int = 5) -> DataFrame:
@@ -36,13 +38,13 @@ def similar_artists(events: DataFrame, neighbours: int = 5) -> DataFrame:
 
 def _contexts(events: DataFrame) -> DataFrame:
     """How often each artist aired on or beside each `name`, whose `kind` is radio or artist."""
-    airings = events.select("radio", "aired_at", "artist").dropna().distinct()
-    day = period_number("aired_at", DAY)
+    airings = events.where(present(*AIRING)).select(*AIRING).distinct()
+    hour = period_number("aired_at", HOUR)
     kinds = {"radio": "radio", "previous": "artist", "following": "artist"}
     around = [F.struct(F.lit(k).alias("kind"), F.col(c).alias("name")) for c, k in kinds.items()]
     is_itself = (F.col("kind") == "artist") & (F.col("name") == F.col("artist"))
     return (
-        with_neighbours(airings, "artist", ["radio"], ["aired_at", "artist"], day)
+        with_neighbours(airings, "artist", ["radio"], ["aired_at", "artist"], hour)
         .select("artist", F.inline(F.array(*around)))
         .where(F.col("name").isNotNull() & ~is_itself)
         .groupBy("artist", "kind", "name")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.folders import materialize
+from airtally.functions.keys import present
 from airtally.operators.components import with_roots
 from airtally.operators.keyed import lookup
 from airtally.records import SONG, TEXT
@@ -40,7 +41,7 @@ def song_identities(events: DataFrame, dominance: int = 10) -> DataFrame:
     with a blank artist or title name no song, and are left out.
     """
     spellings = materialize(
-        events.dropna(subset=SONG)
+        events.where(present(*SONG))
         .groupBy(*SONG)
         .agg(F.count("*").alias("plays"))
         .withColumn("key", F.struct(_name_key("artist"), _name_key("title")))

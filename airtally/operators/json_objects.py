@@ -2,16 +2,15 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
-from airtally.records import BOOLEAN, LONG, TEXT, record
+from airtally.records import BOOLEAN, TEXT, record
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
-_COMPACT_VALUES = {TEXT: r'"[^"\\\x00-\x1F]*+"', LONG: "(?:0|-?[1-9][0-9]{0,17})"}
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 
@@ -29,19 +28,15 @@ def with_json_object(
     `from_json` stops at the end of the first value and ignores what follows. Nesting the text in
     a larger document makes it read to the end, so that trailing bytes are an error as well.
     """
-    column = F.col(name)
-    document = F.concat(F.lit('{"objects":['), column, F.lit('],"complete":true}'))
+    document = F.concat(F.lit('{"objects":['), text, F.lit('],"complete":true}'))
     schema = record(objects=ArrayType(shape), complete=BOOLEAN, error=TEXT)
-    parsed = F.from_json(document, schema, _STRICT)
-    if isinstance(shape, StructType) and all(map(_can_be_compact, shape)):
-        cut = F.struct(F.array(_cut_compact(column, shape)), F.lit(True), F.lit(None)).cast(schema)
-        parsed = F.when(column.rlike(_compact_pattern(shape)), cut).otherwise(parsed)
-    sound = column["complete"] & column["error"].isNull() & (F.size(column["objects"]) == 1)
+    parsed = F.col(name)
+    sound = parsed["complete"] & parsed["error"].isNull() & (F.size(parsed["objects"]) == 1)
     # Filters cannot be pushed through explode, so they share one parse instead of repeating it.
     return (
-        rows.withColumn(name, text)
+        rows.withColumn(name, F.from_json(document, schema, _STRICT))
         .withColumn(name, F.explode(F.array(parsed)))
-        .withColumn(name, F.when(sound, F.get(column["objects"], 0)))
+        .withColumn(name, F.when(sound, F.get(parsed["objects"], 0)))
     )
 
 
@@ -66,34 +61,6 @@ def explode_field_types(rows: DataFrame, text: Column) -> DataFrame:
     )
 
 
-def _can_be_compact(field: StructField) -> bool:
-    return field.dataType in _COMPACT_VALUES and field.name.isidentifier()
-
-
-def _compact_pattern(schema: StructType) -> str:
-    """Matches what `to_json` mostly writes: just these fields, in order, with nothing escaped.
-
-    Such text can be cut apart at its quotes, which is several times as fast as parsing it.
-    """
-    fields = ",".join(f'"{field.name}":{_COMPACT_VALUES[field.dataType]}' for field in schema)
-    return rf"\A\{{{fields}\}}\z"
-
-
-def _cut_compact(text: Column, schema: StructType) -> Column:
-    def after_quote(number: int) -> Column:
-        return F.substring_index(F.substring_index(text, '"', number + 1), '"', -1)
-
-    values, quotes = [], 0
-    for field in schema:
-        if field.dataType == TEXT:
-            values.append(after_quote(quotes + 3))
-            quotes += 4
-        else:
-            values.append(F.btrim(after_quote(quotes + 2), F.lit(":,}")).try_cast(LONG))
-            quotes += 2
-    return F.struct(*values)
-
-
 def _json_type(value: Column) -> Column:
     return (
         F.when(value.isNull(), "null")

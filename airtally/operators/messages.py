@@ -1,14 +1,12 @@
 """Rows to JSON messages and back."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airtally.functions.keys import key_text
+from airtally.functions.keys import key_text, present
 from airtally.operators.json_objects import utf8_text, with_json_object
 from airtally.records import COUNT_PAYLOAD, RADIO_SONG, TEXT, record
 
@@ -43,9 +41,9 @@ def decode(messages: DataFrame, schema: StructType = COUNT_PAYLOAD) -> DataFrame
     return with_json_object(messages, "payload", utf8_text(F.col("msg_value")), schema)
 
 
-def is_valid(schema: StructType = COUNT_PAYLOAD, payload: str = "payload") -> Column:
+def is_valid(schema: StructType = COUNT_PAYLOAD) -> Column:
     """Whether a decoded message has every field of `schema`."""
-    return reduce(and_, (F.col(payload)[name].isNotNull() for name in schema.names))
+    return present(*(f"payload.`{name}`" for name in schema.names))
 
 
 def keep_valid(decoded: DataFrame) -> DataFrame:

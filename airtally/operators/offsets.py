@@ -4,6 +4,8 @@ An offset table has one row per topic and partition, however long the log is. Sp
 finds it small enough to broadcast, and the joins here do not shuffle the messages.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,17 @@ def highest_offsets(messages: DataFrame) -> DataFrame:
     return messages.groupBy(*LOG_PARTITION).agg(F.max("msg_offset").alias("last_offset"))
 
 
+def offsets_before(messages: DataFrame, time: datetime) -> DataFrame:
+    """The offsets to resume after, so that every message from `time` on is read again.
+
+    Times do not always rise with offsets, so this goes back to the lowest offset at or after
+    `time`. A partition without such a message stays at its end.
+    """
+    first_wanted = F.min(F.when(F.col("msg_ts") >= time, F.col("msg_offset")))
+    last_offset = F.coalesce(first_wanted - 1, F.max("msg_offset"))
+    return messages.groupBy(*LOG_PARTITION).agg(last_offset.alias("last_offset"))
+
+
 def with_last_offset(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Add the `last_offset` stored for each row's partition, or null."""
     return rows.join(stored, list(LOG_PARTITION), "left")

@@ -1,92 +1,107 @@
-"""Weighted PageRank."""
+"""Weighted PageRank.
+
+Scores travel in two steps: from nodes to relays, and from relays to nodes. A node's own edges all
+leave from one relay. Other relays stand for many-to-many links, whose pairs are thus never listed:
+bundles, and the jump from anywhere to anywhere. An iteration is two joins and two sums with nothing
+to fetch in between, so several iterations run as one query and share the shuffle of the graph.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.folders import materialize, materialize_with_totals
 from airtally.operators.keyed import lookup
 
+_ITERATIONS_PER_QUERY = 5
+
 
 @dataclass(frozen=True)
 class Graph:
     """A directed graph: `edges` with `src`, `dst` and `weight`, and optionally bundles of edges.
 
     `bundles` has the columns `bundle`, `node` and `sends`. A bundle stands for an edge of weight
-    1 from each node that sends to each that does not, without listing these pairs.
+    1 from each node that sends to each that does not.
     """
 
     edges: DataFrame
     bundles: DataFrame | None = None
 
-    def reversed(self) -> Graph:
-        edges = self.edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
-        if self.bundles is None:
-            return Graph(edges)
-        return Graph(edges, self.bundles.withColumn("sends", ~F.col("sends")))
-
     def without_loops(self) -> Graph:
         """Drop the edges from a node to itself; those in bundles are offset by negative ones."""
         edges = self.edges.where(F.col("src") != F.col("dst"))
         if self.bundles is None:
             return Graph(edges)
         loops = self.bundles.groupBy("bundle", "node").count().where(F.col("count") == 2)
-        offsets = loops.groupBy(F.col("node").alias("src"), F.col("node").alias("dst")).agg(
-            (-F.count("*")).alias("weight")
-        )
-        return Graph(edges.unionByName(materialize(offsets)), self.bundles)
+        return Graph(edges.union(_links(loops, "node", "node", F.lit(-1))), self.bundles)
 
-    def send(self, amounts: DataFrame) -> DataFrame:
-        """Send each `node`'s `amount`, times the weight, along its edges. Gives what arrives."""
-        arrivals = self.edges.join(amounts.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), (F.col("amount") * F.col("weight")).alias("amount")
-        )
-        if self.bundles is None:
-            return arrivals
-        sent = self.bundles.where("sends").join(amounts, "node")
-        pooled = sent.groupBy("bundle").agg(F.sum("amount").alias("amount"))
-        received = lookup(self.bundles.where(~F.col("sends")), pooled, ["bundle"])
-        return arrivals.unionByName(received.select("node", "amount"))
+    def through_relays(self) -> tuple[DataFrame, DataFrame]:
+        """The same graph as links into relays and links out of them."""
+        own, one = F.concat(F.lit("node "), "src"), F.lit(1)
+        inward = _links(self.edges, "src", own, one).distinct()
+        outward = _links(self.edges, own, "dst", "weight")
+        if self.bundles is not None:
+            shared, sends = F.concat(F.lit("bundle "), "bundle"), F.col("sends")
+            inward = inward.union(_links(self.bundles.where(sends), "node", shared, one))
+            outward = outward.union(_links(self.bundles.where(~sends), shared, "node", one))
+        return inward, outward
 
 
 def page_rank(nodes: DataFrame, graph: Graph, iterations: int, damping: float) -> DataFrame:
     """Each `node`'s `score` after a fixed number of iterations, and its total `weight_in`.
 
     Scores start equal and sum to 1. A node without outgoing weight shares its score among all.
-    The graph is read in every iteration, so its tables should be stored ones.
+    The nodes and the graph are read several times, so they should be stored tables.
     """
-    ones = nodes.select("node", F.lit(1).alias("amount"))
-    weights = _sum_per_node(
-        nodes.select("node"),
-        graph.send(ones).withColumnRenamed("amount", "weight_in"),
-        graph.reversed().send(ones).withColumnRenamed("amount", "weight_out"),
+    inward, outward = graph.through_relays()
+    weights, totals = materialize_with_totals(_weights(nodes, inward, outward), nodes=F.count("*"))
+    size, leads_on = max(totals["nodes"], 1), F.col("weight_out") > 0
+
+    anywhere = F.lit("anywhere")
+    jumping = F.when(leads_on, 1 - damping).otherwise(1.0)
+    following = inward.join(weights.where(leads_on), F.col("src") == F.col("node"))
+    inward = materialize(
+        _links(following, "src", "dst", damping / F.col("weight_out")).union(
+            _links(weights, "node", anywhere, jumping)
+        )
     )
-    dead_end = F.col("weight_out") == 0
-    weights, totals = materialize_with_totals(
-        weights, nodes=F.count("*"), dead_ends=F.count_if(dead_end)
+    outward = materialize(outward.union(_links(weights, anywhere, "node", F.lit(1 / size))))
+
+    scores = weights.select("node", F.lit(1 / size).alias("amount"))
+    for iteration in range(1, iterations + 1):
+        scores = _send(_send(scores, inward), outward)
+        if iteration % _ITERATIONS_PER_QUERY == 0:
+            scores = materialize(scores)
+    return scores.toDF("node", "score").join(weights.drop("weight_out"), "node")
+
+
+def _links(
+    rows: DataFrame, src: Column | str, dst: Column | str, weight: Column | str
+) -> DataFrame:
+    return rows.select(src, dst, weight).toDF("src", "dst", "weight")
+
+
+def _send(amounts: DataFrame, links: DataFrame) -> DataFrame:
+    """Send each `node`'s `amount`, times the weight, along its links, and sum what arrives."""
+    return (
+        lookup(links, amounts.toDF("src", "amount"), ["src"])
+        .groupBy(F.col("dst").alias("node"))
+        .agg(F.sum(F.col("amount") * F.col("weight")).alias("amount"))
     )
-    size = max(totals["nodes"], 1)
-    scores, stranded = weights.withColumn("score", F.lit(1 / size)), totals["dead_ends"] / size
-    per_weight = (F.col("score") / F.col("weight_out")).alias("amount")
-    for _ in range(iterations):
-        arrivals = graph.send(scores.where(~dead_end).select("node", per_weight))
-        score = (1 - damping + damping * stranded) / size + damping * F.col("amount")
-        scores, totals = materialize_with_totals(
-            _sum_per_node(weights, arrivals).withColumn("score", score).drop("amount"),
-            stranded=F.sum(F.when(dead_end, F.col("score"))),
-        )
-        stranded = totals["stranded"] or 0.0
-    return scores.select("node", "score", "weight_in")
 
 
-def _sum_per_node(first: DataFrame, *others: DataFrame) -> DataFrame:
-    """Sum every column of the tables per `node`; what a node has no value for is 0."""
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    values = [name for name in first.columns if name != "node"]
-    return first.groupBy("node").agg(
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in values)
+def _weights(nodes: DataFrame, inward: DataFrame, outward: DataFrame) -> DataFrame:
+    """Each node's `weight_in` and `weight_out`: what it gets if all send 1, forth and back."""
+    forth = back = nodes.select("node", F.lit(1).alias("amount"))
+    for links in (inward, outward):
+        forth = _send(forth, links)
+    for links in (outward, inward):
+        back = _send(back, _links(links, "dst", "src", "weight"))
+    return (
+        nodes.join(forth.toDF("node", "weight_in"), "node", "left")
+        .join(back.toDF("node", "weight_out"), "node", "left")
+        .fillna(0, ["weight_in", "weight_out"])
     )

@@ -24,9 +24,8 @@ def hops_from(members: DataFrame, origin: str) -> DataFrame:
         .distinct()
     ]
     for hops in count(1):
-        entered = (
-            members.join(levels[-1], "node", "semi").groupBy("group").agg(F.min("node").alias("via"))
-        )
+        frontier = members.join(levels[-1], "node", "semi")
+        entered = frontier.groupBy("group").agg(F.min("node").alias("via"))
         # Links go both ways, so a step can only lead back into the last two levels.
         recent = reduce(DataFrame.unionByName, levels[-2:])
         level, totals = materialize_with_totals(

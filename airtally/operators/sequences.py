@@ -1,7 +1,7 @@
 """Ordered work per key, for keys that may be too large for one task.
 
 A window over a key sorts all of its rows in one task. These operators cut each key's rows into
-buckets of the ordering, such as days or offset ranges, and work on the buckets in parallel. Only
+buckets of the ordering, such as hours or offset ranges, and work on the buckets in parallel. Only
 a row or two per bucket then meet to carry results across the borders.
 
 `bucket` must never decrease along `order`.
@@ -13,7 +13,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.times import DAY, interval_text, micros, micros_between, period_number
+from airtally.functions.keys import present
+from airtally.functions.times import HOUR, interval_text, micros, micros_between, period_number
 from airtally.operators.keyed import lookup
 
 
@@ -25,15 +26,15 @@ def with_neighbours(
     local = rows.withColumn("_bucket", bucket).withColumns(
         {"previous": F.lag(value).over(inside), "following": F.lead(value).over(inside)}
     )
-    at_border = F.col("previous").isNull() | F.col("following").isNull()
-    across = Window.partitionBy(*keys).orderBy(*order)
-    stitched = local.where(at_border).withColumns(
+    # The first and last rows of all buckets now meet in one group. The others stay in theirs.
+    unless_at_border = F.when(present("previous", "following"), F.col("_bucket"))
+    stitched = local.withColumn("_bucket", unless_at_border).withColumns(
         {
-            "previous": F.coalesce("previous", F.lag(value).over(across)),
-            "following": F.coalesce("following", F.lead(value).over(across)),
+            "previous": F.coalesce("previous", F.lag(value).over(inside)),
+            "following": F.coalesce("following", F.lead(value).over(inside)),
         }
     )
-    return local.where(~at_border).unionByName(stitched).drop("_bucket")
+    return stitched.drop("_bucket")
 
 
 def with_sum_before(
@@ -54,7 +55,7 @@ def with_max_before(
 
 
 def sessionize(
-    rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta, bucket_length: timedelta = DAY
+    rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta, bucket_length: timedelta = HOUR
 ) -> DataFrame:
     """Merge each key's rows that follow one another within `gap`, a pause of just `gap` included.
 
@@ -68,6 +69,8 @@ def sessionize(
     near_border = (F.unix_micros("first_at") - bucket_start <= micros(gap)) | (
         F.unix_micros("last_at") - bucket_start >= micros(bucket_length - gap)
     )
+    # Null-safe, or the optimizer derives a filter for one branch and they cannot share a shuffle.
+    near_border = near_border.eqNullSafe(True)
     in_order = Window.partitionBy(*keys).orderBy("first_at")
     after_pause = micros_between(F.lag("last_at").over(in_order), "first_at") > micros(gap)
     joined = (

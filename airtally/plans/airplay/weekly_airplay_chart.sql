@@ -15,4 +15,5 @@ WITH songs AS (
 SELECT c.*, p.chart_position AS previous_position,
        count(*) OVER (PARTITION BY c.artist, c.title ORDER BY c.week_start) AS weeks_on_chart
 FROM chart AS c
-LEFT JOIN chart AS p ON p.artist = c.artist AND p.title = c.title AND p.week_start = c.week_start - 7
+LEFT JOIN chart AS p
+    ON p.artist = c.artist AND p.title = c.title AND p.week_start = c.week_start - 7

@@ -126,11 +126,12 @@ def restart_counts_from_checkpoint(
         emitted.append(updates.read_all().withColumn("restarted", F.lit(run == 1)))
 
     # Counts only rise, so a key's highest count is its last.
+    before_stop = F.when(F.col("restarted"), 0).otherwise(F.col("play_count"))
     return (
         DataFrame.union(*emitted)
         .groupBy(*RADIO_SONG)
         .agg(
-            F.max(F.when(F.col("restarted"), 0).otherwise(F.col("play_count"))).alias("count_at_stop"),
+            F.max(before_stop).alias("count_at_stop"),
             F.max("play_count").alias("play_count"),
             F.bool_or("restarted").alias("emitted_again"),
         )
@@ -159,7 +160,7 @@ def artist_total_update_trace(
     seed: int = 1,
     deliveries: int = DELIVERIES,
 ) -> DataFrame:
-    """Follow the additive artist total from batch to batch while the archive lands and is published.
+    """Follow the additive artist total batch by batch, as the archive lands and is published.
 
     `added` is what a batch added. It exceeds the new plays, because the counts are cumulative.
     """
@@ -171,12 +172,14 @@ def artist_total_update_trace(
     topic = FileTopic(out / "topic", TOPIC)
     trace = BatchFolders(out / "trace", record(record(batch_id=LONG), ARTIST_TOTAL))
     totals = additive_totals(messages.count_messages(topic.stream()), seed)
+    checkpoints = out / "checkpoints"
     stages = [
-        producers.publish_counts(replay.stream(), artist, topic, out / "checkpoints/publish_counts"),
-        keep_batches(totals, trace, out / "checkpoints/trace_totals", "update"),
+        producers.publish_counts(replay.stream(), artist, topic, checkpoints / "publish_counts"),
+        keep_batches(totals, trace, checkpoints / "trace_totals", "update"),
     ]
     play_back([replay], stages)
-    before = F.lag("play_total", default=seed).over(Window.partitionBy("artist").orderBy("batch_id"))
+    in_order = Window.partitionBy("artist").orderBy("batch_id")
+    before = F.lag("play_total", default=seed).over(in_order)
     return trace.read_all().withColumn("added", F.col("play_total") - before)
 
 
@@ -205,7 +208,7 @@ def index_artist_broadcasts(
 def index_broadcasts_once(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Index all live events under stable ids, so that each has one document however often it came."""
+    """Index all live events under stable ids, one document each however often they came."""
     out = output_folder(spark, out_dir)
     index = FileTable(out / "index", EVENT_DOCUMENTS)
     events = Tables(spark, data_dir).feed.stream()

@@ -1,14 +1,11 @@
 """Each building block of the application on its own, for trying it out and for timing it."""
 
-from decimal import Decimal
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.folders import BatchFolders
-from airtally.functions.keys import WIDE_INTEGER
 from airtally.operators import messages
 from airtally.operators.conform import conform
 from airtally.operators.counts import by_artist, count_plays, least_played_first
@@ -17,19 +14,16 @@ from airtally.operators.offsets import highest_offsets, unread
 from airtally.plans.defaults import ARTIST, TOPIC, output_folder
 from airtally.records import ARTIST_TOTAL, EVENT, LOG_PARTITION, LONG, PLAY_COUNT, record
 from airtally.reports import store_checks
-from airtally.session import ship_with_tasks
 from airtally.sources.tables import Tables
 from airtally.stores.indexes import FileIndex
 from airtally.stores.tables import COUNTS, OFFSETS, FileTable, Layout
 from airtally.stores.topics import FileTopic
 from airtally.streaming import consumers, producers, sinks
 from airtally.streaming.app import AirplayApp
-from airtally.streaming.folds import fold_by_key
+from airtally.streaming.folds import folded_totals
 from airtally.streaming.queries import drain
 from airtally.streaming.totals import ADDITIVE_TOTALS, additive_totals
 
-ship_with_tasks(__name__)
-
 _POSITION = (*LOG_PARTITION, "msg_offset")
 
 
@@ -134,22 +128,17 @@ def watermarked_events(
 
 
 def stateful_artist_totals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, topic: str = TOPIC, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    topic: str = TOPIC,
+    seed: int = 1,
 ) -> DataFrame:
     """Keep additive totals per artist with a Python state function, as a custom rule would."""
     out = output_folder(spark, out_dir)
     counts = messages.count_messages(Tables(spark, data_dir).topic(topic).stream())
-    sums = fold_by_key(
-        counts.select("artist", F.col("play_count").cast(WIDE_INTEGER)),
-        key="artist",
-        state_schema=record(total=WIDE_INTEGER),
-        initial=(Decimal(seed),),
-        step=_add_counts,
-        combine=_sum_per_artist,
-    )
-    totals = sums.select("artist", F.col("total").try_cast(LONG).alias("play_total"))
     table = FileTable(out / "totals", ADDITIVE_TOTALS)
-    drain(sinks.upsert_into(totals, table, out / "checkpoints/folded_totals"))
+    drain(sinks.upsert_into(folded_totals(counts, seed), table, out / "checkpoints/folded_totals"))
     return table.read()
 
 
@@ -273,11 +262,3 @@ def _drained(rows: DataFrame, out_dir: str | None) -> DataFrame:
     out = output_folder(rows.sparkSession, out_dir)
     drain(sinks.append_to(rows, out / "rows", out / "checkpoints/append_rows"))
     return (out / "rows").read(record(rows.schema))
-
-
-def _sum_per_artist(counts: pd.DataFrame) -> pd.DataFrame:
-    return counts.groupby("artist", as_index=False).sum()
-
-
-def _add_counts(state: tuple[Decimal], counts: pd.DataFrame) -> tuple[Decimal]:
-    return (state[0] + counts["play_count"].sum(),)

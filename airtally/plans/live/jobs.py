@@ -39,7 +39,7 @@ def stream_hourly_radio_plays(
     out = output_folder(spark, out_dir)
     replay, timetable = _replay(Tables(spark, data_dir).feed.read(), deliveries, out)
     hours = _emitted(event_time.hourly_plays(replay.stream(), artist), [replay], timetable, out)
-    untimely = replay.stream().where(~event_time.is_timely())
+    untimely = event_time.untimely(replay.stream())
     drain(append_to(untimely, out / "set_aside", out / "checkpoints/set_aside"))
     return hours
 
@@ -144,7 +144,9 @@ def _replay(events: DataFrame, deliveries: int, out: Folder) -> tuple[Replay, Ti
     return Replay(events, timetable.delivery(), out / "replay"), timetable
 
 
-def _emitted(rows: DataFrame, replays: list[Replay], timetable: Timetable, out: Folder) -> DataFrame:
+def _emitted(
+    rows: DataFrame, replays: list[Replay], timetable: Timetable, out: Folder
+) -> DataFrame:
     """All that an append-mode stream emits from the start of the replays to their announced end."""
     stream = append_to(rows, out / "emitted", out / "checkpoints/emit")
     play_back(replays, [stream], close_after=timetable)

@@ -1,11 +1,13 @@
 """From count messages to tables and totals, and what the log says about itself."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.maintenance.log_compaction import write_compacted
 from airtally.operators import messages
-from airtally.operators.offsets import start_positions
+from airtally.operators.offsets import offsets_before, start_positions
 from airtally.plans.defaults import TOPIC, output_folder
 from airtally.records import LOG_PARTITION
 from airtally.reports import log_health
@@ -89,7 +91,11 @@ def quarantine_malformed_messages(
 
 
 def artist_totals_additive(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, topic: str = TOPIC, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    topic: str = TOPIC,
+    seed: int = 1,
 ) -> DataFrame:
     """Keep a total per artist that starts at `seed` and adds the count of every message."""
     out = output_folder(spark, out_dir)
@@ -111,7 +117,11 @@ def artist_totals_cumulative(
 
 
 def artist_totals_from_saved_state(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, topic: str = TOPIC, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    topic: str = TOPIC,
+    seed: int = 1,
 ) -> DataFrame:
     """Continue the saved additive totals with the messages after the stored offsets, and save."""
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
@@ -135,6 +145,13 @@ def starting_offsets_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_positions(tables.stored_offsets(), tables.log())
 
 
+def rewind_offsets_to_time(
+    spark: SparkSession, data_dir: str, time: datetime = datetime(2025, 1, 20, tzinfo=UTC)
+) -> DataFrame:
+    """Give the offset table with which a new consumer reads everything again from a time on."""
+    return offsets_before(Tables(spark, data_dir).log(), time)
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each partition's stored offset trails the log, or that it lies outside it."""
     tables = Tables(spark, data_dir)
@@ -152,6 +169,13 @@ def count_history_with_deltas(spark: SparkSession, data_dir: str, topic: str = T
     return log_health.count_history(Tables(spark, data_dir).topic(topic).read())
 
 
+def keys_split_across_partitions(
+    spark: SparkSession, data_dir: str, topic: str = TOPIC
+) -> DataFrame:
+    """List the keys that were sent to several partitions, where an old count can outrank a new."""
+    return log_health.split_keys(Tables(spark, data_dir).topic(topic).read())
+
+
 def topic_health_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track volume, malformed messages and resends per partition and hour."""
     return log_health.hourly_health(Tables(spark, data_dir).log())

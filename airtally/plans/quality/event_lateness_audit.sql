@@ -1,5 +1,6 @@
 WITH lags AS (
-    SELECT radio, greatest(0, max(epoch_us(aired_at)) OVER landed_earlier - epoch_us(aired_at)) AS lag
+    SELECT radio,
+           greatest(0, max(epoch_us(aired_at)) OVER landed_earlier - epoch_us(aired_at)) AS lag
     FROM {{feed_utc}}
     WHERE aired_at <= landed_at
     WINDOW landed_earlier AS (ORDER BY epoch_us(landed_at)

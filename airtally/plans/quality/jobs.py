@@ -21,6 +21,12 @@ def artist_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_quality.spelling_variants(Tables(spark, data_dir).archive.read())
 
 
+def missing_archive_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the dates that a station's archive skips, and what the live feed has for them."""
+    tables = Tables(spark, data_dir)
+    return event_quality.missing_days(tables.archive.read(), tables.feed.read())
+
+
 def event_lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far live events trail the newest seen, to choose the allowed lateness."""
     return event_quality.lateness(Tables(spark, data_dir).feed.read())

@@ -48,6 +48,12 @@ def audit_store_against_log(spark: SparkSession, data_dir: str, topic: str = TOP
     return store_checks.audit(tables.stored_counts(), tables.stored_offsets(), messages)
 
 
+def index_coverage_by_hour(spark: SparkSession, data_dir: str, artist: str = ARTIST) -> DataFrame:
+    """Compare an artist's index with the archive hour by hour, to date its outages and replays."""
+    tables = Tables(spark, data_dir)
+    return store_checks.index_coverage(tables.documents(), by_artist(tables.archive.read(), artist))
+
+
 def backfill_counts_from_archive(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

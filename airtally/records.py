@@ -81,6 +81,7 @@ ARTIST_TOTAL = record(artist=TEXT, play_total=LONG)
 
 SONG = ("artist", "title")
 RADIO_SONG = ("radio", "artist", "title")
+AIRING = ("radio", "aired_at", "artist")
 EVENT_IDENTITY = ("radio", "artist", "title", "aired_at")
 COUNT_KEY = ("radio", "title", "artist")
 LOG_PARTITION = ("topic", "partition_id")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.functions.keys import present
 from airtally.functions.text import credited_names
 from airtally.functions.times import utc_date
 from airtally.operators.counts import count_plays
@@ -25,7 +26,7 @@ def share_per_radio(events: DataFrame, artist: str) -> DataFrame:
     """Every station's plays of `artist`, their share of its airplay, and its rank by them."""
     is_artist = F.col("artist") == artist
     radios = (
-        events.dropna(subset="radio")
+        events.where(present("radio"))
         .groupBy("radio")
         .agg(
             F.count("*").alias("total_plays"),
@@ -38,7 +39,7 @@ def share_per_radio(events: DataFrame, artist: str) -> DataFrame:
 
 
 def rollup(events: DataFrame) -> DataFrame:
-    """Plays and distinct titles by station and artist, by either, and in all; `grain` says which."""
+    """Plays and distinct titles by station and artist, by either, and in all (the `grain`)."""
     counts = count_plays(events)
     measures = [
         F.coalesce(F.sum("play_count"), F.lit(0)).alias("plays"),
@@ -77,7 +78,7 @@ def daypart_profile(events: DataFrame) -> DataFrame:
     parts = {name: hour.between(*hours) for name, hours in DAYPARTS.items()}
     parts["unknown"] = hour.isNull()
     return (
-        events.dropna(subset="artist")
+        events.where(present("artist"))
         .groupBy("artist", real_hour)
         .count()
         .groupBy("artist")
@@ -91,13 +92,15 @@ def daypart_profile(events: DataFrame) -> DataFrame:
     )
 
 
-def spikes(events: DataFrame, least_plays: int = 5, least_lift: int = 3, days: int = 7) -> DataFrame:
+def spikes(
+    events: DataFrame, least_plays: int = 5, least_lift: int = 3, days: int = 7
+) -> DataFrame:
     """The dates on which an artist had `least_lift` times its average of the `days` before.
 
-    The first `days` dates of the data have no full history and are not judged.
+    The first `days` dates of the data have no full history and are left out.
     """
     daily = (
-        events.dropna(subset=["artist", "aired_at"])
+        events.where(present("artist", "aired_at"))
         .groupBy("artist", utc_date("aired_at").alias("air_date"))
         .agg(F.count("*").alias("plays"))
     )

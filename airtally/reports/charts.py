@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.functions.keys import present
 from airtally.functions.times import utc_week
 from airtally.operators.ranking import top_per_group
 from airtally.records import EVENT_IDENTITY, RADIO_SONG, SONG
@@ -12,7 +13,7 @@ _WEEK_BEFORE = (-7, -7)
 
 def top_songs(events: DataFrame, places: int = 10) -> DataFrame:
     """Each station's most played songs, and the share of its airplay that they add up to."""
-    used = events.dropna(subset=RADIO_SONG)
+    used = events.where(present(*RADIO_SONG))
     songs = used.groupBy(*RADIO_SONG).agg(F.count("*").alias("plays"))
     best = top_per_group(songs, ["radio"], [F.desc("plays"), *SONG], places, "song_rank")
     so_far = F.sum("plays").over(Window.partitionBy("radio").orderBy("song_rank"))
@@ -24,7 +25,7 @@ def top_songs(events: DataFrame, places: int = 10) -> DataFrame:
 def weekly_chart(events: DataFrame, places: int = 40) -> DataFrame:
     """The weekly chart over all stations, with last week's place and the weeks charted so far."""
     songs = (
-        events.dropna(subset=["aired_at", *SONG])
+        events.where(present("aired_at", *SONG))
         .groupBy(utc_week("aired_at").alias("week_start"), *SONG)
         .agg(F.count("*").alias("plays"), F.count_distinct("radio").alias("radios"))
     )
@@ -45,7 +46,7 @@ def weekly_chart(events: DataFrame, places: int = 40) -> DataFrame:
 def playlist_changes(events: DataFrame) -> DataFrame:
     """Per station and week: the songs kept, added and dropped, and those it never played before."""
     entries = (
-        events.dropna(subset=EVENT_IDENTITY)
+        events.where(present(*EVENT_IDENTITY))
         .select(*RADIO_SONG, utc_week("aired_at").alias("week_start"))
         .distinct()
     )

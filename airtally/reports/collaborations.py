@@ -1,6 +1,8 @@
 """The network of artists who are credited together."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.folders import materialize
@@ -12,24 +14,20 @@ from airtally.operators.paths import hops_from
 def groups(events: DataFrame) -> DataFrame:
     """Every credited name with the group that shared credits connect it to."""
     # Linking each name to one name of its line-up connects as much as linking all pairs would.
-    links = materialize(
-        _line_ups(events)
-        .withColumn("src", F.array_min("names"))
-        .select("src", F.explode("names").alias("dst"))
-    )
+    links = materialize(_credits(events, F.array_min).toDF("src", "dst"))
     names = links.select(F.col("dst").alias("node")).distinct()
     return connected_components(names, links).toDF("credited_name", "group_label", "group_size")
 
 
 def hops(events: DataFrame, artist: str) -> DataFrame:
     """The names that shared credits lead to from `artist`: in how many steps, and through whom."""
-    members = (
-        _line_ups(events)
-        .withColumn("group", F.unhex(F.sha2(F.to_json(F.sort_array("names")), 256)))
-        .select("group", F.explode("names").alias("node"))
-    )
-    return hops_from(members, artist).toDF("credited_name", "hops", "via_name")
+    members = _credits(events, lambda names: F.unhex(F.sha2(F.to_json(F.sort_array(names)), 256)))
+    paths = hops_from(members.toDF("group", "node"), artist)
+    return paths.toDF("credited_name", "hops", "via_name")
 
 
-def _line_ups(events: DataFrame) -> DataFrame:
-    return events.select("artist", "all_artists").distinct().select(credited_names().alias("names"))
+def _credits(events: DataFrame, label: Callable[[Column], Column]) -> DataFrame:
+    """For each name in each distinct line-up: the `label` of all its names, and that name."""
+    line_ups = events.select("artist", "all_artists").distinct()
+    labelled = line_ups.withColumn("line_up", label(credited_names()))
+    return labelled.select("line_up", F.explode(credited_names()))

@@ -2,9 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.functions.keys import present
 from airtally.functions.text import fold_spelling, is_blank
 from airtally.functions.times import (
     HOUR,
@@ -35,7 +36,8 @@ def quality_per_radio(events: DataFrame, late_after: timedelta = 48 * HOUR) -> D
         "late_rows": delay > micros(late_after),
     }
     distinct = events.groupBy(*EVENT.names).agg(
-        F.count("*").alias("copies"), *(F.count_if(test).alias(name) for name, test in faults.items())
+        F.count("*").alias("copies"),
+        *(F.count_if(test).alias(name) for name, test in faults.items()),
     )
     return distinct.groupBy("radio").agg(
         F.sum("copies").alias("total_rows"),
@@ -49,8 +51,8 @@ def clock_offsets(events: DataFrame) -> DataFrame:
     fields = ("air_year", "air_month", "air_day", "air_hour", "air_minute")
     wall_clock = F.try_make_timestamp(*fields, F.lit(0), F.lit("UTC"))
     shift = period_number(wall_clock, MINUTE) - period_number("aired_at", MINUTE)
-    plausible = F.col("air_year").between(1900, 2100)
-    shifts = events.dropna(subset="radio").groupBy("radio", F.when(plausible, shift).alias("shift"))
+    if_plausible = F.when(F.col("air_year").between(1900, 2100), shift)
+    shifts = events.where(present("radio")).groupBy("radio", if_plausible.alias("shift"))
 
     known = F.col("shift").isNotNull()
     usable = F.when(known, F.col("count")).otherwise(0)
@@ -69,7 +71,7 @@ def clock_offsets(events: DataFrame) -> DataFrame:
 def spelling_variants(events: DataFrame) -> DataFrame:
     """Artist spellings that differ only in case or spacing, each with the most played of them."""
     spellings = (
-        events.dropna(subset="artist")
+        events.where(present("artist"))
         .groupBy(F.col("artist").alias("spelling"))
         .agg(F.count("*").alias("plays"))
         .withColumn("folded", fold_spelling("spelling"))
@@ -87,7 +89,7 @@ def spelling_variants(events: DataFrame) -> DataFrame:
 def lateness(events: DataFrame) -> DataFrame:
     """Per station, how far events trail the newest time of airing that had landed before them.
 
-    That is the lag by which a watermark judges them, so it shows what a given allowance drops.
+    That is the lag that a watermark goes by, so it shows what a given allowance drops.
     """
     used = events.where(F.col("aired_at") <= F.col("landed_at"))
     landings = used.groupBy("landed_at").agg(F.max("aired_at").alias("newest"))
@@ -113,7 +115,7 @@ def delay_quantiles(events: DataFrame, accuracy: int = 1000) -> DataFrame:
     delay = micros_between("aired_at", "landed_at") / micros(SECOND)
     shares = [percent / 100 for percent in _DELAY_PERCENTILES]
     groups = (
-        events.dropna(subset="aired_at")
+        events.where(present("aired_at"))
         .rollup("radio")
         .agg(
             F.when(F.grouping("radio") == 1, "all").otherwise("radio").alias("grain"),
@@ -128,6 +130,33 @@ def delay_quantiles(events: DataFrame, accuracy: int = 1000) -> DataFrame:
     return groups.select("grain", "radio", "event_count", *percentiles)
 
 
+def missing_days(archive: DataFrame, feed: DataFrame) -> DataFrame:
+    """The runs of UTC dates that a station's archive skips, with the feed's events in them.
+
+    A run with `feed_events` points to lost daily files. One without may be time off air.
+    """
+
+    def daily(events: DataFrame) -> DataFrame:
+        dated = events.where(present("radio", "aired_at"))
+        return dated.groupBy("radio", utc_date("aired_at").alias("air_date")).count()
+
+    # Both the window and the join see one row per station and date.
+    date = F.col("air_date")
+    next_date = F.lead(date).over(Window.partitionBy("radio").orderBy(date))
+    first, last = F.col("first_missing"), F.col("last_missing")
+    runs = (
+        daily(archive)
+        .select("radio", (date + 1).alias("first_missing"), (next_date - 1).alias("last_missing"))
+        .where(first <= last)
+    )
+    live = daily(feed).withColumnRenamed("radio", "live_radio")
+    return (
+        runs.join(live, [F.col("radio") == F.col("live_radio"), date.between(first, last)], "left")
+        .groupBy(*runs.columns)
+        .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("feed_events"))
+    )
+
+
 def manifest(archived: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Events and their time span per station and date, and one row for the quarantine, if used."""
     size = F.count("*").alias("event_count")

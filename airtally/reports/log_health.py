@@ -8,14 +8,14 @@ from airtally.operators.json_objects import explode_field_types, utf8_text
 from airtally.operators.messages import count_messages, decode, is_valid, keep_valid
 from airtally.operators.offsets import is_unread, with_last_offset
 from airtally.operators.sequences import with_neighbours
-from airtally.records import LOG_ORDER, LOG_PARTITION, RADIO_SONG
+from airtally.records import LOG_ORDER, LOG_PARTITION, PLAY_COUNT, RADIO_SONG
 
 # The JSON type that each field of a count message is declared to have.
 _DECLARED_TYPES = {"radio": "string", "artist": "string", "title": "string", "count": "integer"}
 
 
 def lag(messages: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per partition, the messages that wait after the stored offset, and whether it fits the log."""
+    """Per partition, what waits after the stored offset, and whether that offset fits the log."""
     retained = (
         with_last_offset(messages, stored)
         .groupBy(*LOG_PARTITION)
@@ -42,8 +42,8 @@ def lag(messages: DataFrame, stored: DataFrame) -> DataFrame:
 def lost_ranges(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """The runs of offsets that the log lacks, and how many of them the consumer had yet to read."""
     positions = messages.select(*LOG_PARTITION, "msg_offset")
-    linked = with_neighbours(positions, "msg_offset", LOG_PARTITION, ["msg_offset"], _offset_range())
     offset, before = F.col("msg_offset"), F.coalesce("previous", "last_offset")
+    linked = with_neighbours(positions, offset, LOG_PARTITION, ["msg_offset"], _offset_range())
     unread_from = F.least(F.greatest(before, "last_offset"), offset - 1)
     return (
         with_last_offset(linked, stored)
@@ -60,7 +60,7 @@ def lost_ranges(messages: DataFrame, stored: DataFrame) -> DataFrame:
 
 def count_history(messages: DataFrame) -> DataFrame:
     """Every valid count message with its change from the one before it about the same key."""
-    counts = count_messages(messages).select("partition_id", "msg_offset", *RADIO_SONG, "play_count")
+    counts = count_messages(messages).select("partition_id", "msg_offset", *PLAY_COUNT.names)
     count, previous = F.col("play_count"), F.col("previous")
     kind = (
         F.when(previous.isNull(), "first")
@@ -116,6 +116,25 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     )
 
 
+def split_keys(messages: DataFrame) -> DataFrame:
+    """The keys that a topic has in several partitions, whose offsets say nothing about order.
+
+    An upsert keeps `count_by_offset`. If `count_by_time`, from the key's newest message, is
+    another, the stored count is likely to be stale.
+    """
+    keys = (
+        count_messages(messages)
+        .groupBy(*RADIO_SONG)
+        .agg(
+            F.count_distinct("partition_id").alias("partitions"),
+            F.count("*").alias("messages"),
+            F.max_by("play_count", F.struct(*LOG_ORDER)).alias("count_by_offset"),
+            F.max_by("play_count", F.struct("msg_ts", *LOG_ORDER)).alias("count_by_time"),
+        )
+    )
+    return keys.where(F.col("partitions") > 1)
+
+
 def _offset_range() -> Column:
     """Buckets of 65,536 offsets, which spread even a single busy partition over many tasks."""
     return F.shiftright("msg_offset", 16)

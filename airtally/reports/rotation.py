@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.folders import materialize
-from airtally.functions.times import DAY, MINUTE, SECOND, WEEK, micros, micros_between, period_number
+from airtally.functions.keys import present
+from airtally.functions.times import (
+    HOUR,
+    MINUTE,
+    SECOND,
+    WEEK,
+    micros,
+    micros_between,
+    period_number,
+)
 from airtally.operators.keyed import lookup
 from airtally.operators.sequences import sessionize, with_neighbours, with_sum_before
 from airtally.records import EVENT_IDENTITY, RADIO_SONG, SONG
@@ -14,7 +23,7 @@ from airtally.records import EVENT_IDENTITY, RADIO_SONG, SONG
 
 def actual_plays(events: DataFrame, gap: timedelta = 4 * MINUTE) -> DataFrame:
     """Merge a station's reports of one song that follow each other within `gap` into one play."""
-    plays = sessionize(events.dropna(subset=EVENT_IDENTITY), RADIO_SONG, "aired_at", gap)
+    plays = sessionize(events.where(present(*EVENT_IDENTITY)), RADIO_SONG, "aired_at", gap)
     return plays.withColumnsRenamed(
         {"first_at": "started_at", "last_at": "last_report_at", "events": "reports"}
     )
@@ -26,11 +35,11 @@ def rotation_intervals(events: DataFrame) -> DataFrame:
     The exact median keeps one counter per distinct gap. The gaps of a song add up to no more than
     the period covered, which bounds how many different ones there are, whatever the row count.
     """
-    airings = events.select(*EVENT_IDENTITY).dropna().distinct()
-    day = period_number("aired_at", DAY)
+    airings = events.where(present(*EVENT_IDENTITY)).select(*EVENT_IDENTITY).distinct()
+    hour = period_number("aired_at", HOUR)
     gaps = (
-        with_neighbours(airings, "aired_at", RADIO_SONG, ["aired_at"], day)
-        .dropna(subset="previous")
+        with_neighbours(airings, "aired_at", RADIO_SONG, ["aired_at"], hour)
+        .where(present("previous"))
         .withColumn("gap", micros_between("previous", "aired_at"))
     )
     return gaps.groupBy(*RADIO_SONG).agg(
@@ -44,7 +53,7 @@ def rotation_intervals(events: DataFrame) -> DataFrame:
 def spread(events: DataFrame) -> DataFrame:
     """Where each song had its premiere, and how quickly other stations took it up."""
     debuts = materialize(
-        events.dropna(subset=EVENT_IDENTITY)
+        events.where(present(*EVENT_IDENTITY))
         .groupBy(*RADIO_SONG)
         .agg(F.min("aired_at").alias("debut_at"))
         .groupBy(*SONG, "debut_at")
@@ -55,8 +64,8 @@ def spread(events: DataFrame) -> DataFrame:
         F.min_by("radio", "debut_at").alias("premiere_radio"),
         F.sum("debuts").alias("radios"),
     )
-    day = period_number("debut_at", DAY)
-    running = with_sum_before(debuts, "debuts", "earlier", SONG, "debut_at", day)
+    hour = period_number("debut_at", HOUR)
+    running = with_sum_before(debuts, "debuts", "earlier", SONG, "debut_at", hour)
     in_first_week = micros_between("premiere_at", "debut_at") < micros(WEEK)
     half_reached = 2 * (F.col("earlier") + F.col("debuts")) >= F.col("radios")
     return (

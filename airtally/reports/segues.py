@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.folders import materialize, materialize_with_totals
-from airtally.functions.times import DAY, MINUTE, micros, micros_between, period_number
+from airtally.functions.keys import present
+from airtally.functions.times import HOUR, MINUTE, micros, micros_between, period_number
 from airtally.operators.page_rank import Graph, page_rank
 from airtally.operators.sequences import with_neighbours
+from airtally.records import AIRING
 
 
 def segue_rank(
     events: DataFrame, within: timedelta = 10 * MINUTE, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Artists by PageRank over their segues, with the number of segues that lead to each."""
-    airings = events.select("radio", "aired_at", "artist").dropna()
+    airings = events.where(present(*AIRING)).select(*AIRING)
     artists = materialize(airings.select(F.col("artist").alias("node")).distinct())
     ranks = page_rank(artists, segue_graph(airings.distinct(), within), iterations, damping)
     return ranks.toDF("artist", "score", "segues_in")
@@ -30,8 +32,8 @@ def segue_graph(airings: DataFrame, within: timedelta) -> Graph:
     instants = airings.groupBy("radio", "aired_at").agg(
         F.when(F.count("*") <= 2, F.array(F.min("artist"), F.max("artist"))).alias("artists")
     )
-    day = period_number("aired_at", DAY)
-    linked = with_neighbours(instants, F.struct("aired_at", "artists"), ["radio"], ["aired_at"], day)
+    instant, hour = F.struct("aired_at", "artists"), period_number("aired_at", HOUR)
+    linked = with_neighbours(instants, instant, ["radio"], ["aired_at"], hour)
     is_plain = F.col("artists").isNotNull() & F.col("following.artists").isNotNull()
     bundle = F.struct("radio", "aired_at", F.col("following.aired_at").alias("next_at"))
     steps, totals = materialize_with_totals(
@@ -55,10 +57,11 @@ def segue_graph(airings: DataFrame, within: timedelta) -> Graph:
 
 
 def _bundle_members(steps: DataFrame, airings: DataFrame) -> DataFrame:
+    name = F.concat_ws(" ", F.unix_micros("bundle.aired_at"), "bundle.radio")
     sides = F.create_map(F.lit(True), "bundle.aired_at", F.lit(False), "bundle.next_at")
     return (
         steps.where(F.col("bundle").isNotNull())
         .select("bundle", "bundle.radio", F.explode(sides).alias("sends", "aired_at"))
         .join(airings, ["radio", "aired_at"])
-        .select("bundle", F.col("artist").alias("node"), "sends")
+        .select(name.alias("bundle"), F.col("artist").alias("node"), "sends")
     )

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.keys import present
 from airtally.operators.overlap_groups import overlap_groups
 from airtally.operators.similar_sets import similar_sets
 from airtally.records import EVENT_IDENTITY, RADIO_SONG, SONG
@@ -12,7 +13,7 @@ from airtally.records import EVENT_IDENTITY, RADIO_SONG, SONG
 
 def similar_playlists(events: DataFrame, threshold: float = 0.4) -> DataFrame:
     """Pairs of stations that share at least `threshold` of the songs that either plays."""
-    playlists = events.dropna(subset=RADIO_SONG).select("radio", F.struct(*SONG))
+    playlists = events.where(present(*RADIO_SONG)).select("radio", F.struct(*SONG))
     pairs = similar_sets(playlists.toDF("item", "element"), threshold)
     return pairs.toDF("radio_a", "radio_b", "shared_songs", "similarity")
 
@@ -21,6 +22,6 @@ def simulcasts(
     events: DataFrame, least_shared: int = 20, least_share: Fraction = Fraction(3, 10)
 ) -> DataFrame:
     """Every station with the network of those that air the same songs at the same instants."""
-    airings = events.dropna(subset=EVENT_IDENTITY).select("radio", F.struct("aired_at", *SONG))
+    airings = events.where(present(*EVENT_IDENTITY)).select("radio", F.struct("aired_at", *SONG))
     networks = overlap_groups(airings.toDF("node", "element"), least_shared, least_share)
     return networks.toDF("radio", "airings", "network_label", "network_size")

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.keys import present
+from airtally.functions.times import utc_hour
 from airtally.operators.keyed import latest_per_key
 from airtally.operators.messages import count_messages
 from airtally.operators.offsets import committed
 from airtally.operators.ranking import first_rows
-from airtally.records import COUNT_KEY, LOG_ORDER
+from airtally.records import COUNT_KEY, EVENT_IDENTITY, LOG_ORDER
 
 
 def summary(table: DataFrame, name: str, keys: Sequence[str], amount: str) -> DataFrame:
@@ -28,7 +30,7 @@ def summary(table: DataFrame, name: str, keys: Sequence[str], amount: str) -> Da
 
 def least_played(counts: DataFrame, limit: int = 20) -> DataFrame:
     """The entries with the lowest known counts."""
-    known = counts.dropna(subset="play_count")
+    known = counts.where(present("play_count"))
     return first_rows(known, ["play_count", *COUNT_KEY], limit, "list_position")
 
 
@@ -48,7 +50,7 @@ def differences(stored: DataFrame, mirror: DataFrame) -> DataFrame:
         side(stored, "stored")
         .join(side(mirror, "mirror"), list(COUNT_KEY), "full")
         .select(*COUNT_KEY, "stored_count", "mirror_count", difference.alias("difference"))
-        .dropna(subset="difference")
+        .where(present("difference"))
     )
 
 
@@ -67,5 +69,24 @@ def audit(counts: DataFrame, offsets: DataFrame, messages: DataFrame) -> DataFra
         latest_per_key(written, COUNT_KEY, LOG_ORDER)
         .join(counts.withColumnRenamed("play_count", "stored_count"), list(COUNT_KEY), "left")
         .select(*COUNT_KEY, expected, stored, finding.alias("finding"))
-        .dropna(subset="finding")
+        .where(present("finding"))
+    )
+
+
+def index_coverage(documents: DataFrame, events: DataFrame) -> DataFrame:
+    """Per UTC hour of airing: the distinct `events`, those not indexed, and surplus documents.
+
+    An hour that misses all its events was an outage, and one with many duplicates a replay.
+    """
+    indexed = documents.select(*EVENT_IDENTITY, F.lit(True).alias("indexed"))
+    matched = (
+        indexed.union(events.select(*EVENT_IDENTITY, F.lit(False)))
+        .groupBy(*EVENT_IDENTITY)
+        .agg(F.count_if("indexed").alias("copies"), F.bool_or(~F.col("indexed")).alias("archived"))
+    )
+    return matched.groupBy(utc_hour("aired_at").alias("hour_start")).agg(
+        F.count_if("archived").alias("events"),
+        F.count_if(F.col("copies") == 0).alias("not_indexed"),
+        F.count_if(~F.col("archived")).alias("not_archived"),
+        F.sum(F.greatest(F.col("copies") - 1, F.lit(0))).alias("duplicates"),
     )

@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtally.folders import Folder
@@ -46,13 +45,9 @@ class EventFiles:
         rows = self.folder.stream(self._file_schema(), self.files_per_batch, nested=False)
         return self._renamed(rows)
 
-    def _file_name(self, column: str) -> str:
-        return self.file_columns.get(column, column)
-
     def _file_schema(self) -> StructType:
-        return record(**{self._file_name(column.name): column.dataType for column in LANDED_EVENT})
+        return record(**{self.file_columns.get(c.name, c.name): c.dataType for c in LANDED_EVENT})
 
     def _renamed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(
-            *(F.col(self._file_name(name)).alias(name) for name in LANDED_EVENT.names)
-        )
+        ours = {theirs: name for name, theirs in self.file_columns.items()}
+        return rows.withColumnsRenamed(ours).select(*LANDED_EVENT.names)

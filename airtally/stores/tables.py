@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,13 +70,13 @@ class FileTable:
 
     An upsert only appends its rows, so it costs as much as the change and not as much as the
     table. Reading picks each key's highest version, which makes retries and the order of writes
-    irrelevant. Once `compact_after` files have been added, the current rows are carried over
-    into a new generation folder. Older generations stay, for readers that are still on them.
+    irrelevant. After `compact_after` upserts, the current rows are carried over into a new
+    generation folder. Older generations stay, for readers that are still on them.
     """
 
     folder: Folder
     layout: Layout
-    compact_after: int = 2000
+    compact_after: int = 50
 
     def read(self) -> DataFrame:
         return self.read_versioned().select(*self.layout.row.names)
@@ -91,12 +92,15 @@ class FileTable:
         return self
 
     def upsert(self, rows: DataFrame) -> None:
-        if self._changes().file_count() >= self.compact_after:
-            self.compact()
-        self.layout.winners(rows).write.mode("append").parquet(self._changes().path)
+        self._compact_if_due()
+        self.layout.winners(rows).write.parquet((self._changes() / uuid4().hex).path)
 
     def record_writer(self) -> ParquetRecordWriter:
-        """A writer that upserts single records of `layout.versioned_row` from the executors."""
+        """A writer that upserts single records of `layout.versioned_row` from the executors.
+
+        It adds to the present generation, so it must not be used past the next compaction.
+        """
+        self._compact_if_due()
         return ParquetRecordWriter(self._changes().create().uri, self.layout.versioned_row)
 
     def compact(self) -> None:
@@ -104,6 +108,10 @@ class FileTable:
         number = int(self._generation().name.removeprefix("generation-"))
         self._write_generation(number + 1, self.read_versioned())
 
+    def _compact_if_due(self) -> None:
+        if len(self._changes().children()) >= self.compact_after:
+            self.compact()
+
     def _write_generation(self, number: int, rows: DataFrame) -> None:
         generation = self.folder / f"generation-{number:08d}"
         generation.create_once(lambda draft: rows.write.parquet((draft / "base").path))

@@ -89,7 +89,7 @@ class KafkaTopic:
         partitions = self.spark.range(self.partitions).select(
             F.lit(self.name).alias("topic"), F.col("id").alias("partition_id")
         )
-        own = stored.where((F.col("topic") == self.name) & (F.col("partition_id") < self.partitions))
+        own = stored.join(partitions, partitions.columns, "semi")
         positions = offsets.start_positions(own, partitions).first()
         return positions["start_at_stored" if reread_last else "start_after_stored"]
 

@@ -1,7 +1,7 @@
 """Windows, sessions and joins on the time of airing, with state that a watermark bounds.
 
 Which rows Spark drops as late depends on where batches happen to end. So these operators first
-keep only timely rows, judged by each row's own landing time. If rows arrive in order of landing,
+keep only timely rows, going by each row's own landing time. If rows arrive in order of landing,
 a timely row is never behind the watermark, and the results are the same for any batching.
 """
 
@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.keys import present
 from airtally.functions.times import (
     HOUR,
     MINUTE,
@@ -37,6 +38,11 @@ def timely(events: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFra
     return events.where(is_timely(lateness)).withWatermark("aired_at", interval_text(lateness))
 
 
+def untimely(events: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
+    """The events that `timely` leaves out, for a side output."""
+    return events.where(~is_timely(lateness))
+
+
 def distinct_events(events: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
     """Each timely event once, as soon as no further copy of it can be timely.
 
@@ -47,7 +53,9 @@ def distinct_events(events: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -
     return copies.agg(F.max("all_artists").alias("all_artists"))
 
 
-def hourly_plays(events: DataFrame, artist: str, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
+def hourly_plays(
+    events: DataFrame, artist: str, lateness: timedelta = ALLOWED_LATENESS
+) -> DataFrame:
     """Timely plays per station and UTC hour, in all and by `artist`."""
     hours = timely(events, lateness).groupBy(F.window("aired_at", interval_text(HOUR)), "radio")
     return hours.agg(*_plays(artist)).select(
@@ -63,7 +71,7 @@ def music_sessions(
 ) -> DataFrame:
     """Each station's stretches of timely events in which no pause is longer than `gap`."""
     return (
-        timely(events.dropna(subset="radio"), lateness)
+        timely(events.where(present("radio")), lateness)
         .groupBy("radio", F.session_window("aired_at", interval_text(gap)))
         .agg(
             F.min("aired_at").alias("started_at"),
@@ -90,15 +98,16 @@ def confirm_reports(
     near the border of a slot enters the next one too.
     """
     slot = max(10 * tolerance, MINUTE)
-    reports = timely(feed.dropna(subset=RADIO_SONG), feed_lateness).select(
+    reports = timely(feed.where(present(*RADIO_SONG)), feed_lateness).select(
         *RADIO_SONG,
         period_number("aired_at", slot).alias("slot"),
         F.col("aired_at").alias("feed_aired_at"),
     )
     reach = [F.unix_micros("aired_at") + sign * micros(tolerance) for sign in (-1, 1)]
-    filed = timely(archive.dropna(subset=RADIO_SONG), archive_lateness).select(
+    slots = F.sequence(*(floor_div(end, micros(slot)) for end in reach))
+    filed = timely(archive.where(present(*RADIO_SONG)), archive_lateness).select(
         *(F.col(name).alias(f"archive_{name}") for name in EVENT_IDENTITY),
-        F.explode(F.sequence(*(floor_div(end, micros(slot)) for end in reach))).alias("archive_slot"),
+        F.explode(slots).alias("archive_slot"),
         F.col("landed_at").alias("confirmed_at"),
     )
     same_key = [F.col(name) == F.col(f"archive_{name}") for name in (*RADIO_SONG, "slot")]
@@ -110,4 +119,5 @@ def confirm_reports(
 
 
 def _plays(artist: str) -> list[Column]:
-    return [F.count("*").alias("plays"), F.count_if(F.col("artist") == artist).alias("artist_plays")]
+    is_artist = F.col("artist") == artist
+    return [F.count("*").alias("plays"), F.count_if(is_artist).alias("artist_plays")]

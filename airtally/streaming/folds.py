@@ -1,13 +1,17 @@
 """Per-key state with a caller's own update rule, for what no built-in aggregate expresses."""
 
 from collections.abc import Callable, Iterator
+from decimal import Decimal
 from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from airtally.functions.keys import WIDE_INTEGER
+from airtally.records import LONG, record
 from airtally.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -41,3 +45,16 @@ def fold_by_key(
     return rows.groupBy(key).applyInPandasWithState(
         advance, output_schema, state_schema, "update", GroupStateTimeout.NoTimeout
     )
+
+
+def folded_totals(counts: DataFrame, seed: int = 0) -> DataFrame:
+    """The additive total per artist written as a fold, to start a rule of one's own from."""
+    sums = fold_by_key(
+        counts.select("artist", F.col("play_count").cast(WIDE_INTEGER)),
+        key="artist",
+        state_schema=record(total=WIDE_INTEGER),
+        initial=(Decimal(seed),),
+        step=lambda state, chunk: (state[0] + chunk["play_count"].sum(),),
+        combine=lambda chunk: chunk.groupby("artist", as_index=False).sum(),
+    )
+    return sums.select("artist", F.col("total").try_cast(LONG).alias("play_total"))

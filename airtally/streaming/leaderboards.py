@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.folders import BatchFolders, Folder
+from airtally.functions.keys import present
 from airtally.functions.times import HOUR, MINUTE, interval_text
 from airtally.operators.frequent import COUNTERS, add_to_summary, frequent_items
 from airtally.operators.ranking import top_per_group
@@ -41,7 +42,7 @@ class TrendingArtists:
         """The stream that updates the boards. The watermark frees the state of closed windows."""
         window = F.window("aired_at", interval_text(self.length), interval_text(self.step))
         counts = (
-            timely(events.dropna(subset="artist"), self.lateness)
+            timely(events.where(present("artist")), self.lateness)
             .groupBy(window, "artist")
             .agg(F.count("*").alias("plays"))
             .select(F.col("window.start").alias("window_start"), "artist", "plays")
@@ -83,7 +84,8 @@ class HeavyRotation:
             summary = add_to_summary(summaries.read(batch_id - 1), songs, SONG, 4 * self.one_in)
             summaries.write(summary, batch_id)
 
-        return Stream(events.select(*SONG).dropna().writeStream.foreachBatch(add), checkpoint)
+        plays = events.where(present(*SONG)).select(*SONG)
+        return Stream(plays.writeStream.foreachBatch(add), checkpoint)
 
     def read(self) -> DataFrame:
         return frequent_items(self._summaries().read_latest(), self.one_in).select(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.folders import BatchFolders, Folder
+from airtally.functions.keys import present
 from airtally.functions.times import DAY, period_number
 from airtally.operators.keyed import lookup
 from airtally.records import LONG, TEXT, TIME, record
@@ -14,6 +15,7 @@ from airtally.streaming.sinks import with_batch_id
 
 MILESTONE = record(artist=TEXT, milestone=LONG, reached_at=TIME)
 
+_ARTIST_DAY = ["artist", "day"]
 _MILESTONES = [10**power for power in range(1, 19)]
 _RUNNING_COUNTS = Layout(record(artist=TEXT, before=LONG, after=LONG), ("artist",))
 
@@ -30,29 +32,33 @@ def announce_milestones(events: DataFrame, announcements: Folder, checkpoint: Fo
     def update(batch: DataFrame, batch_id: int) -> None:
         replayed = F.col("batch_id") == batch_id
         start = F.coalesce(F.when(replayed, F.col("before")), "after", F.lit(0))
-        daily = lookup(batch.groupBy("artist", "day").count(), state.read_versioned(), ["artist"], "left")
+        daily = batch.groupBy(*_ARTIST_DAY).count().join(state.read_versioned(), "artist", "left")
         with cached(_running(daily.withColumn("before", start), ["artist"], "day")) as days:
-            passing = days.where(F.size(_passed()) > 0).drop("after")
-            landings = lookup(batch, passing, ["artist", "day"]).groupBy(*passing.columns, "landed_at")
-            reached = _running(landings.count(), ["artist", "day"], "landed_at").withColumns(
-                {"milestone": F.explode(_passed()), "reached_at": F.col("landed_at")}
-            )
-            BatchFolders(announcements, MILESTONE).write(reached, batch_id)
+            BatchFolders(announcements, MILESTONE).write(_reached(batch, days), batch_id)
             counts = days.groupBy("artist").agg(
                 F.min("before").alias("before"), F.max("after").alias("after")
             )
             state.upsert(with_batch_id(counts, batch_id))
 
-    landed = events.dropna(subset="artist").select(
+    landed = events.where(present("artist")).select(
         "artist", "landed_at", period_number("landed_at", DAY).alias("day")
     )
     return Stream(landed.writeStream.foreachBatch(update), checkpoint)
 
 
+def _reached(events: DataFrame, days: DataFrame) -> DataFrame:
+    passing = days.where(F.size(_passed()) > 0).drop("after")
+    landings = lookup(events, passing, _ARTIST_DAY).groupBy(*passing.columns, "landed_at").count()
+    return _running(landings, _ARTIST_DAY, "landed_at").select(
+        "artist", F.explode(_passed()).alias("milestone"), F.col("landed_at").alias("reached_at")
+    )
+
+
 def _running(steps: DataFrame, keys: list[str], order: str) -> DataFrame:
     """From each step's `count` and the total `before` its key: the totals before and after it."""
     after = F.col("before") + F.sum("count").over(Window.partitionBy(*keys).orderBy(order))
-    return steps.select(*keys, order, (after - F.col("count")).alias("before"), after.alias("after"))
+    before = after - F.col("count")
+    return steps.select(*keys, order, before.alias("before"), after.alias("after"))
 
 
 def _passed() -> Column:

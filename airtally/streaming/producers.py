@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.folders import Folder
-from airtally.functions.keys import event_id
+from airtally.functions.keys import event_id, present
 from airtally.functions.text import is_blank
 from airtally.functions.times import interval_text, utc_date
 from airtally.operators.counts import by_artist, count_plays
@@ -46,8 +46,8 @@ def index_artist_events(
 
 def index_events_once(events: DataFrame, index: KeyedTable, checkpoint: Folder) -> Stream:
     """Upsert events under ids made from their identity, so that no replay duplicates them."""
-    documents = events.withColumn("doc_id", event_id())
-    return Stream(documents.writeStream.foreachBatch(lambda rows, _: index.upsert(rows)), checkpoint)
+    writer = events.withColumn("doc_id", event_id()).writeStream
+    return Stream(writer.foreachBatch(lambda rows, _: index.upsert(rows)), checkpoint)
 
 
 def songs_without_count(events: DataFrame, counts: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def songs_without_count(events: DataFrame, counts: DataFrame) -> DataFrame:
     Counting comes first, so that the join meets each key once per batch, however busy it is.
     """
     first_landing = F.min("landed_at").alias("first_landed_at")
-    seen = count_plays(events.dropna(subset=RADIO_SONG), first_landing)
+    seen = count_plays(events.where(present(*RADIO_SONG)), first_landing)
     unknown = seen.join(counts, list(RADIO_SONG), "anti")
     return unknown.select(*RADIO_SONG, "first_landed_at", F.col("play_count").alias("plays"))
 

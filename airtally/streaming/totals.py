@@ -91,13 +91,13 @@ class SavedTotals:
         drain(upsert_into(sums, progress, checkpoint))
 
         added = progress.read()
-        start = F.coalesce(F.max("play_total"), F.when(F.count("messages_added") == 0, seed))
+        total = F.coalesce(F.max("play_total"), F.lit(seed)) + F.coalesce(F.sum("amount"), F.lit(0))
         totals = (
             self.totals()
             .unionByName(added, allowMissingColumns=True)
             .groupBy("artist")
             .agg(
-                (start + F.coalesce(F.sum("amount"), F.lit(0))).try_cast("long").alias("play_total"),
+                total.try_cast("long").alias("play_total"),
                 F.coalesce(F.sum("messages"), F.lit(0)).alias("messages_added"),
             )
         )

@@ -43,7 +43,7 @@ def payload(count, radio="alpha", artist=ARTIST, title="one") -> bytes:
     return json.dumps({"radio": radio, "artist": artist, "title": title, "count": count}).encode()
 
 
-def message(offset: int, value: bytes | None, partition=0, topic=TOPIC, key=None, time=START) -> dict:
+def message(offset, value, partition=0, topic=TOPIC, key=None, time=START) -> dict:
     return dict(zip(records.MESSAGE.names, (key, value, topic, partition, offset, time, 0)))
 
 

@@ -24,7 +24,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path | str) -> Non
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     got, wanted = _rows(actual), _rows(expected)
-    extra, missing = (sorted(rows.elements(), key=_exact_part) for rows in (got - wanted, wanted - got))
+    extra = sorted((got - wanted).elements(), key=_exact_part)
+    missing = sorted((wanted - got).elements(), key=_exact_part)
     assert len(extra) == len(missing), f"extra: {extra[:3]}, missing: {missing[:3]}"
     for row, expected_row in zip(extra, missing):
         assert _exact_part(row) == _exact_part(expected_row), f"{row} is not {expected_row}"

@@ -76,7 +76,8 @@ def test_page_rank_treats_a_bundle_as_all_of_its_edges(spark):
 
 def test_similar_sets_are_exact_and_nearly_complete(spark):
     chance = random.Random(4)
-    sets = {f"s{n:03}": set(chance.sample(range(n % 9 * 40, n % 9 * 40 + 50), 30)) for n in range(90)}
+    pools = [range(start, start + 50) for start in range(0, 360, 40)]
+    sets = {f"s{n:03}": set(chance.sample(pools[n % 9], 30)) for n in range(90)}
     sets |= {f"copy{n:02}": sets["s000"] for n in range(30)}
     sets |= {"edge1": {-1, -2, -3}, "edge2": {-1, -2, -4, -5}, "single": {-9}}
     truth = {

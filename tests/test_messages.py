@@ -45,7 +45,8 @@ def test_every_message_is_decoded_or_rejected_as_a_strict_parser_would(spark):
     rejected = rows_of(messages.rejected(messages.decode(log)), "msg_offset", "reason")
     verdicts = {offset: tuple(fields) for offset, *fields in passed} | dict(rejected)
     assert len(passed) + len(rejected) == len(values)
-    assert [(v, verdicts[n]) for n, v in enumerate(values) if verdicts[n] != strictly_parsed(v)] == []
+    for offset, value in enumerate(values):
+        assert verdicts[offset] == strictly_parsed(value), value
 
 
 @settings(max_examples=8, deadline=None, database=None)

@@ -20,7 +20,7 @@ from airtally.sources.tables import Tables
 from tests.builders import START, at, event, frame, rows_of
 from tests.compare import assert_matches_sql, duck
 
-SUGGESTION_CUTOFF = datetime(2025, 1, 13, tzinfo=UTC)
+SUGGESTED_AT = datetime(2025, 1, 13, tzinfo=UTC)
 LEARNING_JOBS = [name for name, job in catalog.jobs().items() if ".learning." in job.__module__]
 
 
@@ -60,7 +60,7 @@ def test_suggestions_are_ranked_songs_that_are_new_to_the_station(spark, run, an
     before, after = defaultdict(set), defaultdict(set)
     events = Tables(spark, any_dir).archive.read().select(*EVENT_IDENTITY).dropna()
     for radio, artist, title, aired_at in rows_of(events):
-        (before if aired_at < SUGGESTION_CUTOFF else after)[radio].add((artist, title))
+        (before if aired_at < SUGGESTED_AT else after)[radio].add((artist, title))
     catalogue = set().union(*before.values())
     found = rows_of(run("station_song_recommendations", any_dir))
     assert {row[0] for row in found} <= set(before)
@@ -72,7 +72,8 @@ def test_suggestions_are_ranked_songs_that_are_new_to_the_station(spark, run, an
         assert list(later) == [song in after[radio] for song in songs]
 
     if len(before) >= 30:
-        by_chance = [len(after[r] & (catalogue - p)) / len(catalogue - p) for r, p in before.items()]
+        candidates = {radio: catalogue - played for radio, played in before.items()}
+        by_chance = [len(after[radio] & songs) / len(songs) for radio, songs in candidates.items()]
         assert np.mean([row[-1] for row in found]) >= 6 * np.mean(by_chance)
 
 
@@ -114,7 +115,7 @@ def test_drop_predictions_rank_well_and_beat_any_constant(run, sample_dir):
     [
         ("next_week_plays_forecast", forecast_plays, START, (*SONG, "predicted_plays")),
         ("playlist_drop_prediction", predict_drops, START, (*RADIO_SONG, "drop_probability")),
-        ("station_song_recommendations", recommend_songs, SUGGESTION_CUTOFF, (*RADIO_SONG, "score")),
+        ("station_song_recommendations", recommend_songs, SUGGESTED_AT, (*RADIO_SONG, "score")),
     ],
 )
 def test_nothing_after_the_cutoff_is_learned_from(
@@ -136,7 +137,8 @@ def test_similar_artists_recover_planted_genres(spark):
     for station in range(24):
         for turn in range(150):
             genre = chance.choice([genres[station % 4]] * 8 + genres)
-            rows.append(event(at(minutes=4 * turn), f"r{station}", f"{genre} {chance.randrange(12)}"))
+            artist = f"{genre} {chance.randrange(12)}"
+            rows.append(event(at(minutes=4 * turn), f"r{station}", artist))
     found = rows_of(similar_artists(frame(spark, LANDED_EVENT, rows)))
     assert [rank for _, rank, *_ in found] == [1, 2, 3, 4, 5] * 48
     assert all(artist != other and -1 <= cosine <= 1 for artist, _, other, cosine, _ in found)

@@ -30,7 +30,8 @@ ROWS = [(key, step, value) for key, steps in STEPS.items() for step, value in st
 
 @pytest.fixture
 def steps(spark):
-    return table(spark, "key string, step long, value long", random.Random(1).sample(ROWS, len(ROWS)))
+    shuffled = random.Random(1).sample(ROWS, len(ROWS))
+    return table(spark, "key string, step long, value long", shuffled)
 
 
 def test_rows_are_numbered_across_ranges_without_gaps(steps):

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.operators.keyed import lookup
@@ -11,8 +12,9 @@ from airtally.plans import catalog
 
 @pytest.fixture
 def plan_of(spark, data_root, capsys):
-    def explain(job) -> str:
-        rows = catalog.jobs()[job](spark, str(data_root / "sf0.001")) if isinstance(job, str) else job
+    def explain(rows: DataFrame | str) -> str:
+        if isinstance(rows, str):
+            rows = catalog.jobs()[rows](spark, str(data_root / "sf0.001"))
         capsys.readouterr()
         rows.explain("formatted")
         return capsys.readouterr().out

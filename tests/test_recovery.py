@@ -11,7 +11,7 @@ from airtally.operators.messages import count_messages
 from airtally.plans import catalog
 from airtally.plans.defaults import ARTIST
 from airtally.plans.message_log import jobs as log_jobs
-from airtally.records import STORED_OFFSET
+from airtally.records import MESSAGE, STORED_COUNT, STORED_OFFSET
 from airtally.sources.tables import Tables
 from airtally.stores.indexes import EVENT_DOCUMENTS
 from airtally.stores.tables import COUNTS, OFFSETS, FileTable
@@ -19,7 +19,6 @@ from airtally.streaming import consumers, producers
 from airtally.streaming.app import AirplayApp
 from airtally.streaming.queries import drain, for_each_batch, run_until_stopped, running
 from airtally.streaming.sinks import show_batches
-from airtally.streaming.totals import additive_totals
 from tests.builders import (
     SCHEMAS,
     crash_before_commit,
@@ -117,6 +116,16 @@ def test_a_checkpoint_wins_over_the_offset_table(spark, data, out):
     assert read_offsets(out / "new", stored=2) == [(3,)]
 
 
+def test_a_missing_offset_table_means_earliest(spark, tmp_path):
+    log = frame(spark, MESSAGE, [message(5, payload(3))])
+    log.write.parquet(str(tmp_path / "topic_messages.parquet"))
+    frame(spark, STORED_COUNT, []).write.parquet(str(tmp_path / "stored_counts.parquet"))
+    positions = log_jobs.starting_offsets_spec(spark, str(tmp_path))
+    assert rows_of(positions) == [("test", 1, "earliest", "earliest")]
+    counts = log_jobs.resume_upsert_from_stored_offsets(spark, str(tmp_path))
+    assert rows_of(counts, "play_count") == [(3,)]
+
+
 def test_additive_and_cumulative_totals_batch_by_batch(spark, data, out):
     seen = []
     for offset, count in enumerate((2, 5, 6)):
@@ -150,7 +159,8 @@ def test_every_message_is_either_passed_or_quarantined(spark, awkward_dir, out):
 def test_indexing_again_without_a_checkpoint_adds_no_documents(spark, awkward_dir, out):
     index, results = FileTable(out / "index", EVENT_DOCUMENTS), []
     for checkpoint in (out / "first", out / "second"):
-        drain(producers.index_events_once(Tables(spark, awkward_dir).feed.stream(), index, checkpoint))
+        feed = Tables(spark, awkward_dir).feed.stream()
+        drain(producers.index_events_once(feed, index, checkpoint))
         results.append(rows_of(index.read()))
     assert results[0] == results[1]
 

@@ -76,7 +76,8 @@ def test_published_counts_are_gapless_ordered_and_never_doubled(spark, data, out
     data.land("broadcasts", [event(), event(artist="someone else")])
     publish()
 
-    sent = rows_of(count_messages(topic.read()), "partition_id", "msg_offset", "title", "play_count")
+    published = count_messages(topic.read())
+    sent = rows_of(published, "partition_id", "msg_offset", "title", "play_count")
     assert len(sent) == 23
     assert [count for *_, title, count in sent if title == "one"] == [2, 5, 6]
     assert len({partition for partition, _, title, _ in sent if title == "one"}) == 1
