@@ -1,10 +1,12 @@
-"""One row per key: choosing it, and joining it back to many rows."""
+"""Working by key when some keys are far more frequent than others."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.folders import materialize_with_totals
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Each key's row with the highest `version` columns, null being lowest.
@@ -27,3 +29,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def split_off_busy_keys(
+    rows: DataFrame, keys: Sequence[str], most_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that have at most `most_rows`, and those of the others, if any.
+
+    The first part can take the cheap way through a window per key, and leave the costlier ways of
+    spreading a key over tasks to the few that need them.
+    """
+    sizes = rows.groupBy(*keys).count()
+    busy, totals = materialize_with_totals(
+        sizes.where(F.col("count") > most_rows).select(*keys), keys=F.count("*")
+    )
+    if not totals["keys"]:
+        return rows, None
+    return lookup(rows, busy, keys, "anti"), lookup(rows, busy, keys, "semi")

@@ -35,7 +35,7 @@ def overlap_groups(members: DataFrame, least_shared: int, least_share: Fraction)
     shared = materialize(_shared_elements(members.join(nodes, "node")))
     links = materialize(_links_to_largest_holders(shared))
 
-    grouped = shared.join(with_roots(nodes.select("node"), links), "node")
+    grouped = shared.join(materialize(with_roots(nodes.select("node"), links)), "node")
     crossing, totals = materialize_with_totals(_across_groups(grouped), rows=F.count("*"))
     if totals["rows"]:
         links = links.union(_remaining_links(crossing))

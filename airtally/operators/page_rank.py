@@ -15,26 +15,28 @@ from pyspark.sql import functions as F
 
 from airtally.folders import materialize, materialize_with_totals
 from airtally.operators.keyed import lookup
+from airtally.session import default_settings
 
 _ITERATIONS_PER_QUERY = 5
 
+# Scores are few beside the links that they fan out over, so their size understates the work.
+_KEEP_SCORES_SPREAD = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+
 
 @dataclass(frozen=True)
 class Graph:
-    """A directed graph: `edges` with `src`, `dst` and `weight`, and optionally bundles of edges.
+    """A directed graph: `edges` with `src`, `dst` and `weight`, and bundles of edges.
 
     `bundles` has the columns `bundle`, `node` and `sends`. A bundle stands for an edge of weight
     1 from each node that sends to each that does not.
     """
 
     edges: DataFrame
-    bundles: DataFrame | None = None
+    bundles: DataFrame
 
     def without_loops(self) -> Graph:
         """Drop the edges from a node to itself; those in bundles are offset by negative ones."""
         edges = self.edges.where(F.col("src") != F.col("dst"))
-        if self.bundles is None:
-            return Graph(edges)
         loops = self.bundles.groupBy("bundle", "node").count().where(F.col("count") == 2)
         return Graph(edges.union(_links(loops, "node", "node", F.lit(-1))), self.bundles)
 
@@ -43,18 +45,18 @@ class Graph:
         own, one = F.concat(F.lit("node "), "src"), F.lit(1)
         inward = _links(self.edges, "src", own, one).distinct()
         outward = _links(self.edges, own, "dst", "weight")
-        if self.bundles is not None:
-            shared, sends = F.concat(F.lit("bundle "), "bundle"), F.col("sends")
-            inward = inward.union(_links(self.bundles.where(sends), "node", shared, one))
-            outward = outward.union(_links(self.bundles.where(~sends), shared, "node", one))
-        return inward, outward
+        shared, sends = F.concat(F.lit("bundle "), "bundle"), F.col("sends")
+        return (
+            inward.union(_links(self.bundles.where(sends), "node", shared, one)),
+            outward.union(_links(self.bundles.where(~sends), shared, "node", one)),
+        )
 
 
 def page_rank(nodes: DataFrame, graph: Graph, iterations: int, damping: float) -> DataFrame:
     """Each `node`'s `score` after a fixed number of iterations, and its total `weight_in`.
 
     Scores start equal and sum to 1. A node without outgoing weight shares its score among all.
-    The nodes and the graph are read several times, so they should be stored tables.
+    The graph is read several times, so its tables should be stored ones.
     """
     inward, outward = graph.through_relays()
     weights, totals = materialize_with_totals(_weights(nodes, inward, outward), nodes=F.count("*"))
@@ -71,10 +73,11 @@ def page_rank(nodes: DataFrame, graph: Graph, iterations: int, damping: float) -
     outward = materialize(outward.union(_links(weights, anywhere, "node", F.lit(1 / size))))
 
     scores = weights.select("node", F.lit(1 / size).alias("amount"))
-    for iteration in range(1, iterations + 1):
-        scores = _send(_send(scores, inward), outward)
-        if iteration % _ITERATIONS_PER_QUERY == 0:
-            scores = materialize(scores)
+    with default_settings(nodes.sparkSession, _KEEP_SCORES_SPREAD):
+        for iteration in range(1, iterations + 1):
+            scores = _send(_send(scores, inward), outward)
+            if iteration % _ITERATIONS_PER_QUERY == 0:
+                scores = materialize(scores)
     return scores.toDF("node", "score").join(weights.drop("weight_out"), "node")
 
 
@@ -95,11 +98,8 @@ def _send(amounts: DataFrame, links: DataFrame) -> DataFrame:
 
 def _weights(nodes: DataFrame, inward: DataFrame, outward: DataFrame) -> DataFrame:
     """Each node's `weight_in` and `weight_out`: what it gets if all send 1, forth and back."""
-    forth = back = nodes.select("node", F.lit(1).alias("amount"))
-    for links in (inward, outward):
-        forth = _send(forth, links)
-    for links in (outward, inward):
-        back = _send(back, _links(links, "dst", "src", "weight"))
+    forth = _send(inward.groupBy("dst").sum("weight"), outward)
+    back = _send(outward.groupBy("src").sum("weight"), _links(inward, "dst", "src", "weight"))
     return (
         nodes.join(forth.toDF("node", "weight_in"), "node", "left")
         .join(back.toDF("node", "weight_out"), "node", "left")

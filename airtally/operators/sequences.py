@@ -13,10 +13,20 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.folders import materialize
 from airtally.functions.keys import present
-from airtally.functions.times import HOUR, interval_text, micros, micros_between, period_number
+from airtally.functions.times import (
+    HOUR,
+    floor_div,
+    interval_text,
+    micros,
+    micros_between,
+    period_number,
+)
 from airtally.operators.keyed import lookup
 
+_REACHES_PER_BUCKET = 20
+
 
 def with_neighbours(
     rows: DataFrame, value: Column | str, keys: Sequence[str], order: Sequence[str], bucket: Column
@@ -37,6 +47,25 @@ def with_neighbours(
     return stitched.drop("_bucket")
 
 
+def with_next_within(
+    rows: DataFrame, value: Column, keys: Sequence[str], time: str, reach: timedelta
+) -> DataFrame:
+    """Add `following`: the `value` of the key's next row, if that comes within `reach`.
+
+    With a limited reach nothing needs stitching. Each bucket is lent the rows just past its end.
+    """
+    length = micros(_REACHES_PER_BUCKET * reach)
+    own, earlier = (floor_div(F.unix_micros(time) - back, length) for back in (0, micros(reach)))
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(time)
+    in_reach = micros_between(time, F.lead(time).over(inside)) <= micros(reach)
+    return (
+        rows.withColumn("_bucket", F.explode(F.sequence(earlier, own)))
+        .withColumn("following", F.when(in_reach, F.lead(value).over(inside)))
+        .where(F.col("_bucket") == own)
+        .drop("_bucket")
+    )
+
+
 def with_sum_before(
     rows: DataFrame, value: str, name: str, keys: Sequence[str], order: str, bucket: Column
 ) -> DataFrame:
@@ -54,6 +83,20 @@ def with_max_before(
     return parts.select(*rows.columns, F.greatest("_inside", "_carried").alias(name))
 
 
+def median_and_range(rows: DataFrame, keys: Sequence[str], value: str, bucket: Column) -> DataFrame:
+    """Each key's `count` and the `min`, exact `median` and `max` of its non-null `value`."""
+    ties = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("_ties")))
+    totals = ties.groupBy(*keys).agg(F.sum("_ties").alias("count"))
+    ranked = lookup(with_sum_before(ties, "_ties", "_below", keys, value, bucket), totals, keys)
+    below, size = F.col("_below"), F.col("count")
+    in_the_middle = (2 * below <= size) & (2 * (below + F.col("_ties")) >= size)
+    return ranked.groupBy(*keys, "count").agg(
+        F.min(value).alias("min"),
+        F.avg(F.when(in_the_middle, F.col(value))).alias("median"),
+        F.max(value).alias("max"),
+    )
+
+
 def sessionize(
     rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta, bucket_length: timedelta = HOUR
 ) -> DataFrame:

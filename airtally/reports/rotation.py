@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.folders import materialize
@@ -16,8 +16,13 @@ from airtally.functions.times import (
     micros_between,
     period_number,
 )
-from airtally.operators.keyed import lookup
-from airtally.operators.sequences import sessionize, with_neighbours, with_sum_before
+from airtally.operators.keyed import lookup, split_off_busy_keys
+from airtally.operators.sequences import (
+    median_and_range,
+    sessionize,
+    with_neighbours,
+    with_sum_before,
+)
 from airtally.records import EVENT_IDENTITY, RADIO_SONG, SONG
 
 
@@ -29,25 +34,21 @@ def actual_plays(events: DataFrame, gap: timedelta = 4 * MINUTE) -> DataFrame:
     )
 
 
-def rotation_intervals(events: DataFrame) -> DataFrame:
+def rotation_intervals(events: DataFrame, busy_above: int = 50_000) -> DataFrame:
     """The shortest, median and longest wait between a station's airings of a song.
 
-    The exact median keeps one counter per distinct gap. The gaps of a song add up to no more than
-    the period covered, which bounds how many different ones there are, whatever the row count.
+    A station's song with more than `busy_above` reports is measured by many tasks, hour by hour.
     """
-    airings = events.where(present(*EVENT_IDENTITY)).select(*EVENT_IDENTITY).distinct()
-    hour = period_number("aired_at", HOUR)
-    gaps = (
-        with_neighbours(airings, "aired_at", RADIO_SONG, ["aired_at"], hour)
-        .where(present("previous"))
-        .withColumn("gap", micros_between("previous", "aired_at"))
-    )
-    return gaps.groupBy(*RADIO_SONG).agg(
-        (F.count("*") + 1).alias("airings"),
-        (F.min("gap") / micros(SECOND)).alias("min_gap_seconds"),
-        (F.median("gap") / micros(SECOND)).alias("median_gap_seconds"),
-        (F.max("gap") / micros(SECOND)).alias("max_gap_seconds"),
+    reports = events.where(present(*EVENT_IDENTITY)).select(*EVENT_IDENTITY)
+    quiet, busy = split_off_busy_keys(reports, RADIO_SONG, busy_above)
+    gaps = _gaps_of_quiet_songs(quiet)
+    if busy is not None:
+        gaps = gaps.union(_gaps_of_busy_songs(busy))
+    in_seconds = (
+        (F.col(name) / micros(SECOND)).alias(f"{name}_gap_seconds")
+        for name in ("min", "median", "max")
     )
+    return gaps.select(*RADIO_SONG, (F.col("count") + 1).alias("airings"), *in_seconds)
 
 
 def spread(events: DataFrame) -> DataFrame:
@@ -76,3 +77,24 @@ def spread(events: DataFrame) -> DataFrame:
             F.min(F.when(half_reached, F.col("debut_at"))).alias("half_reached_at"),
         )
     )
+
+
+def _gaps_of_quiet_songs(reports: DataFrame) -> DataFrame:
+    previous = F.lag("aired_at").over(Window.partitionBy(*RADIO_SONG).orderBy("aired_at"))
+    gaps = reports.withColumn("gap", micros_between(previous, "aired_at")).where(F.col("gap") > 0)
+    return gaps.groupBy(*RADIO_SONG).agg(
+        F.count("*").alias("count"),
+        F.min("gap").alias("min"),
+        F.median("gap").alias("median"),
+        F.max("gap").alias("max"),
+    )
+
+
+def _gaps_of_busy_songs(reports: DataFrame) -> DataFrame:
+    hour = period_number("aired_at", HOUR)
+    gaps = (
+        with_neighbours(reports.distinct(), "aired_at", RADIO_SONG, ["aired_at"], hour)
+        .where(present("previous"))
+        .withColumn("gap", micros_between("previous", "aired_at"))
+    )
+    return median_and_range(gaps, RADIO_SONG, "gap", bucket=F.floor(F.sqrt("gap")))

@@ -5,11 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.folders import materialize, materialize_with_totals
+from airtally.folders import materialize
 from airtally.functions.keys import present
-from airtally.functions.times import HOUR, MINUTE, micros, micros_between, period_number
+from airtally.functions.times import MINUTE
+from airtally.operators.keyed import lookup
 from airtally.operators.page_rank import Graph, page_rank
-from airtally.operators.sequences import with_neighbours
+from airtally.operators.sequences import with_next_within
 from airtally.records import AIRING
 
 
@@ -18,50 +19,40 @@ def segue_rank(
 ) -> DataFrame:
     """Artists by PageRank over their segues, with the number of segues that lead to each."""
     airings = events.where(present(*AIRING)).select(*AIRING)
-    artists = materialize(airings.select(F.col("artist").alias("node")).distinct())
-    ranks = page_rank(artists, segue_graph(airings.distinct(), within), iterations, damping)
+    artists = airings.select(F.col("artist").alias("node")).distinct()
+    ranks = page_rank(artists, segue_graph(airings, within), iterations, damping)
     return ranks.toDF("artist", "score", "segues_in")
 
 
 def segue_graph(airings: DataFrame, within: timedelta) -> Graph:
     """Link every artist of an instant to every other artist of the station's next instant.
 
-    An instant nearly always has one or two artists, and then the segues are counted as edges. If
-    a stuck clock puts many on one instant, they form a bundle, so their pairs are never listed.
+    An instant nearly always has a single artist, and such segues are counted as edges. Where
+    several share one, perhaps thousands under a stuck clock, the two instants form a bundle.
     """
-    instants = airings.groupBy("radio", "aired_at").agg(
-        F.when(F.count("*") <= 2, F.array(F.min("artist"), F.max("artist"))).alias("artists")
-    )
-    instant, hour = F.struct("aired_at", "artists"), period_number("aired_at", HOUR)
-    linked = with_neighbours(instants, instant, ["radio"], ["aired_at"], hour)
-    is_plain = F.col("artists").isNotNull() & F.col("following.artists").isNotNull()
+    sole_artist = F.when(F.min("artist") == F.max("artist"), F.min("artist"))
+    instants = airings.groupBy("radio", "aired_at").agg(sole_artist.alias("artist"))
+    instant = F.struct("aired_at", "artist")
+    linked = with_next_within(instants, instant, ["radio"], "aired_at", within)
     bundle = F.struct("radio", "aired_at", F.col("following.aired_at").alias("next_at"))
-    steps, totals = materialize_with_totals(
-        linked.where(micros_between("aired_at", "following.aired_at") <= micros(within))
+    steps = materialize(
+        linked.where(present("following"))
         .groupBy(
-            F.col("artists").alias("before"),
-            F.col("following.artists").alias("after"),
-            F.when(~is_plain, bundle).alias("bundle"),
+            F.col("artist").alias("src"),
+            F.col("following.artist").alias("dst"),
+            F.when(~present("artist", "following.artist"), bundle).alias("bundle"),
         )
-        .count(),
-        bundles=F.count("bundle"),
-    )
-    edges = materialize(
-        steps.withColumn("src", F.explode(F.array_distinct("before")))
-        .withColumn("dst", F.explode(F.array_distinct("after")))
-        .groupBy("src", "dst")
-        .agg(F.sum("count").alias("weight"))
+        .agg(F.count("*").alias("weight"))
     )
-    bundles = materialize(_bundle_members(steps, airings)) if totals["bundles"] else None
+    edges = steps.where(present("src", "dst")).drop("bundle")
+    bundles = materialize(_members(steps.where(present("bundle")), airings))
     return Graph(edges, bundles).without_loops()
 
 
-def _bundle_members(steps: DataFrame, airings: DataFrame) -> DataFrame:
+def _members(bundles: DataFrame, airings: DataFrame) -> DataFrame:
     name = F.concat_ws(" ", F.unix_micros("bundle.aired_at"), "bundle.radio")
-    sides = F.create_map(F.lit(True), "bundle.aired_at", F.lit(False), "bundle.next_at")
-    return (
-        steps.where(F.col("bundle").isNotNull())
-        .select("bundle", "bundle.radio", F.explode(sides).alias("sends", "aired_at"))
-        .join(airings, ["radio", "aired_at"])
-        .select(name.alias("bundle"), F.col("artist").alias("node"), "sends")
-    )
+    times = F.create_map(F.lit(True), "bundle.aired_at", F.lit(False), "bundle.next_at")
+    sides = bundles.select(name, "bundle.radio", F.explode(times))
+    sides = sides.toDF("bundle", "radio", "sends", "aired_at")
+    members = lookup(airings, sides, ["radio", "aired_at"])
+    return members.select("bundle", F.col("artist").alias("node"), "sends").distinct()

@@ -82,6 +82,8 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": start,
             "failOnDataLoss": "false",
+            # Cuts a busy partition's offsets into ranges, instead of giving it to one task.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self.options,
         }
 

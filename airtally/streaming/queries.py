@@ -35,7 +35,7 @@ class Stream:
         spark = self.checkpoint.spark
         writer = self.writer.trigger(**(trigger or {"processingTime": "0 seconds"}))
         writer = writer.queryName(self.name).option("checkpointLocation", self.checkpoint.path)
-        with default_settings(spark, _state_settings(spark)):
+        with default_settings(spark, _stream_settings(spark)):
             return writer.start()
 
 
@@ -88,8 +88,8 @@ def run_until_stopped(*streams: Stream, **trigger) -> None:
             continue
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Defaults for stateful queries. A checkpoint keeps those that it was first started with."""
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults for a query. A checkpoint keeps the state settings that it was started with."""
     context = spark.sparkContext
     partitions = context.defaultParallelism
     if not context.master.startswith("local"):
@@ -101,4 +101,6 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Merge a busy key's events into sessions before they are shuffled.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        # A cached micro-batch lives too briefly to repay its compression.
+        "spark.sql.inMemoryColumnarStorage.compressed": "false",
     }

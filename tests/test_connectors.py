@@ -61,6 +61,7 @@ def test_kafka_subscribes_at_the_stored_offsets(
         "subscribe": "test",
         "startingOffsets": start,
         "failOnDataLoss": "false",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
         "path": out.path,
     }
     assert rows_of(topic.read()) == [(None, b"v", "test", 1, 60, at(), 0)]

@@ -3,6 +3,8 @@
 import pytest
 
 from airtally.plans import catalog
+from airtally.reports.rotation import rotation_intervals
+from airtally.sources.tables import Tables
 from tests.compare import assert_matches_sql
 
 
@@ -31,6 +33,11 @@ def test_job_copes_with_empty_tables(spark, data, name):
     assert_matches_sql(catalog.jobs()[name](spark, data.path), catalog.sql(name), data.path)
 
 
+def test_busy_songs_get_the_same_intervals_as_quiet_ones(spark, any_dir):
+    intervals = rotation_intervals(Tables(spark, any_dir).archive.read(), busy_above=3)
+    assert_matches_sql(intervals, catalog.sql("song_rotation_intervals"), any_dir)
+
+
 def test_a_missing_table_is_an_error_not_an_empty_result(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="stored_counts"):
         catalog.jobs()["least_played_preview"](spark, str(tmp_path))
