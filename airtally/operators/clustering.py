@@ -7,7 +7,7 @@ Lloyd's iteration can then finish the work in the full space.
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.folders import materialize, materialize_with_totals
@@ -21,10 +21,6 @@ def rough_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
     """Each `item`'s `cluster`, numbered from 0, by k-means on its hashed features."""
     code = F.xxhash64("feature")
     signed = F.when(code < 0, -F.col("weight")).otherwise(F.col("weight"))
-    coordinates = F.transform(
-        F.sequence(F.lit(0), F.lit(_PROJECTED_DIMENSIONS - 1)),
-        lambda dimension: F.coalesce(F.col("sums")[dimension], F.lit(0.0)),
-    )
     # Rounded sums and a fixed order of rows make the result independent of the input's layout.
     tasks = profiles.sparkSession.sparkContext.defaultParallelism
     vectors = (
@@ -32,8 +28,8 @@ def rough_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
         .agg(F.round(F.sum(signed), 9).alias("sum"))
         .repartition(tasks, "item")
         .groupBy("item")
-        .agg(F.map_from_entries(F.collect_list(F.struct("dimension", "sum"))).alias("sums"))
-        .select("item", array_to_vector(coordinates).alias("features"))
+        .agg(F.sort_array(F.collect_list(F.struct("dimension", "sum"))).alias("sums"))
+        .select("item", array_to_vector(_with_zeros(F.col("sums"))).alias("features"))
         .sortWithinPartitions("item")
     )
     with cached(vectors):
@@ -63,6 +59,20 @@ def k_means(profiles: DataFrame, clusters: int, unsettled_share: float = 0.01) -
         labels = placed.select("item", cluster.alias("cluster"))
 
 
+def _with_zeros(sums: Column) -> Column:
+    """All coordinates of a projection, from the sorted `dimension` and `sum` of those it has."""
+
+    def zeros(number: Column) -> Column:
+        return F.array_repeat(F.lit(0.0), number.cast("int"))
+
+    def up_to(entry: Column, index: Column) -> Column:
+        filled = F.coalesce(F.get(sums, index - 1)["dimension"] + 1, F.lit(0))
+        return F.concat(zeros(entry["dimension"] - filled), F.array(entry["sum"]))
+
+    trailing = _PROJECTED_DIMENSIONS - 1 - F.element_at(sums, -1)["dimension"]
+    return F.concat(F.flatten(F.transform(sums, up_to)), zeros(trailing))
+
+
 def _with_distances(profiles: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the `distance` to the mean of the item's own cluster, and the `nearest` mean."""
     sizes = dict(labels.groupBy("cluster").count().collect()) or {0: 1}

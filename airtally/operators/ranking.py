@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from airtally.folders import materialize
 from airtally.operators.keyed import lookup
+from airtally.session import shuffle_width
 
 Order = Sequence[Column | str]
 
@@ -53,10 +54,8 @@ def top_per_group(
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return candidates.withColumn(name, rank).where(F.col(name) <= limit)
 
-    settings = rows.sparkSession.conf
-    if limit > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salts = int(settings.get("spark.sql.shuffle.partitions"))
-        rows = top(rows, [*group, F.pmod(F.xxhash64(*rows.columns), F.lit(salts))])
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = top(rows, [*group, F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_width(rows)))])
     return top(rows, group)
 
 

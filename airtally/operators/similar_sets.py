@@ -5,21 +5,32 @@ Leskovec, Rajaraman and Ullman, "Mining of Massive Datasets", chapter 3, for the
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.folders import materialize
 from airtally.operators.keyed import lookup
+from airtally.records import LONG, record
+from airtally.session import ship_with_tasks, shuffle_width
+
+ship_with_tasks(__name__)
 
 _HASHES_PER_BAND = 4
-_ITEMS_PER_TILE = 500
+_ELEMENTS_PER_PART = 100_000
+_ITEMS_PER_TILE = 200
+_SEED = 7
+_EVERY_OTHER_BIT = 0x5555555555555555
 
 # A candidate is measured unless its estimate is this many standard errors below the threshold.
 _ESTIMATE_MARGIN = 4.5
 
 
-def similar_sets(members: DataFrame, threshold: float, miss_rate: float = 0.01) -> DataFrame:
+def similar_sets(members: DataFrame, threshold: float, miss_rate: float = 0.005) -> DataFrame:
     """The pairs `item_a` < `item_b` whose `similarity` is at least `threshold`.
 
     `shared` and `similarity` are exact. A pair just at the threshold is missed with probability
@@ -33,7 +44,7 @@ def similar_sets(members: DataFrame, threshold: float, miss_rate: float = 0.01)
     sizes = copies.where(F.col("item") == F.col("original")).select("item", "size")
 
     bands = math.ceil(math.log(miss_rate) / math.log1p(-(threshold**_HASHES_PER_BAND)))
-    signatures = materialize(_band_minima(members.join(sizes, "item", "semi"), bands))
+    signatures = materialize(_band_minima(members.join(sizes, "item"), bands))
     likely = _plausible(_sharing_a_band(signatures), signatures, threshold, bands)
     measured = _measure(likely, members, sizes).where(F.col("similarity") >= threshold)
     itself = sizes.select("item", "item", "size", F.lit(1.0))
@@ -49,29 +60,49 @@ def _with_original(members: DataFrame) -> DataFrame:
 
 
 def _band_minima(members: DataFrame, bands: int) -> DataFrame:
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    minima = (F.min(F.xxhash64("code", "band", F.lit(row))) for row in range(_HASHES_PER_BAND))
-    coded = members.select("item", F.xxhash64("element").alias("code"))
-    # Keep an item's rows together, but no closer than they already are, so big sets stay spread.
+    """The `minima` of each item and `band`. A large set is hashed in parts, which then merge."""
+    code = F.xxhash64("element")
+    part = F.pmod(code, F.ceil(F.col("size") / _ELEMENTS_PER_PART))
+    rows = {f"row_{row}": LONG for row in range(_HASHES_PER_BAND)}
+    schema = record(item=members.schema["item"].dataType, band=LONG, **rows)
     return (
-        coded.repartition(tasks, "item", F.spark_partition_id())
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        members.select("item", code.alias("code"), part.alias("part"))
+        .repartition(shuffle_width(members), "item", "part")
+        .sortWithinPartitions("item")
+        .mapInArrow(partial(_hash_sorted_sets, bands, schema.names), schema)
         .groupBy("item", "band")
-        .agg(F.array(*minima).alias("minima"))
+        .agg(F.array(*map(F.min, rows)).alias("minima"))
     )
 
 
+def _hash_sorted_sets(
+    bands: int, names: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Multiplying by an odd number permutes the 64-bit codes; each hash has its own."""
+    factors = np.random.RandomState(_SEED).randint(2**63, size=bands * _HASHES_PER_BAND) | 1
+    for batch in filter(len, batches):
+        items, codes = batch["item"].dictionary_encode(), batch["code"].to_numpy()
+        starts = np.flatnonzero(np.diff(items.indices.to_numpy(), prepend=-1))
+        minima = np.array([np.minimum.reduceat(codes * factor, starts) for factor in factors])
+        band, item = np.divmod(np.arange(bands * len(starts)), len(starts))
+        rows = minima.reshape(_HASHES_PER_BAND, -1)
+        yield pa.record_batch([items.dictionary.take(item), band, *rows], names=names)
+
+
 def _sharing_a_band(signatures: DataFrame) -> DataFrame:
     """The pairs that agree on a whole band. A crowded bucket is split over tasks in tiles."""
     entries = signatures.select("item", F.xxhash64("minima").alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
     entries = lookup(entries, shared, ["bucket"])
     tiles = F.ceil(F.col("count") / _ITEMS_PER_TILE)
-    left = entries.select("bucket", F.pmod(F.xxhash64("item"), tiles), "item")
-    right = entries.select("bucket", F.explode(F.sequence(F.lit(0), tiles - 1)), "item")
+
+    def side(name: str, tile: Column) -> DataFrame:
+        placed = entries.select("bucket", tile.alias("tile"), F.col("item").alias(name))
+        return placed.repartition(shuffle_width(placed), "bucket", "tile")
+
     return (
-        left.toDF("bucket", "tile", "item_a")
-        .join(right.toDF("bucket", "tile", "item_b"), ["bucket", "tile"])
+        side("item_a", F.pmod(F.xxhash64("item"), tiles))
+        .join(side("item_b", F.explode(F.sequence(F.lit(0), tiles - 1))), ["bucket", "tile"])
         .where(F.col("item_a") < F.col("item_b"))
         .select("item_a", "item_b")
         .distinct()
@@ -79,11 +110,28 @@ def _sharing_a_band(signatures: DataFrame) -> DataFrame:
 
 
 def _plausible(pairs: DataFrame, signatures: DataFrame, threshold: float, bands: int) -> DataFrame:
-    hashes = bands * _HASHES_PER_BAND
-    least = hashes * threshold - _ESTIMATE_MARGIN * math.sqrt(hashes * threshold * (1 - threshold))
-    whole = signatures.groupBy("item").agg(F.flatten(F.collect_list("minima")).alias("minima"))
-    agreeing = F.size(F.array_intersect("minima_a", "minima_b"))
-    return _on_both_sides(pairs, whole).where(agreeing >= least).select("item_a", "item_b")
+    """The pairs whose signatures agree well enough to be worth measuring.
+
+    Two bits of each minimum suffice for that (Li and König, "b-Bit Minwise Hashing", 2010), so a
+    band takes one byte, and a pair carries a few hundred bytes through the join.
+    """
+    minima = F.col("minima")
+    byte = sum(F.xxhash64(minima[row]).bitwiseAND(3) * 4**row for row in range(_HASHES_PER_BAND))
+    digests = (
+        signatures.withColumn("byte", byte)
+        .groupBy("item", F.expr("band div 8").alias("word"))
+        .agg(F.expr("bit_or(shiftleft(byte, 8 * (band % 8)))").alias("bits"))
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("digest"))
+    )
+    differing = F.aggregate(
+        F.zip_with("digest_a", "digest_b", lambda a, b: a.bitwiseXOR(b)),
+        F.lit(0),
+        lambda n, x: n + F.bit_count(x.bitwiseOR(F.shiftright(x, 1)).bitwiseAND(_EVERY_OTHER_BIT)),
+    )
+    hashes, chance = bands * _HASHES_PER_BAND, 0.75 * (1 - threshold)
+    most = hashes * chance + _ESTIMATE_MARGIN * math.sqrt(hashes * chance * (1 - chance))
+    return _on_both_sides(pairs, digests).where(differing <= most).select("item_a", "item_b")
 
 
 def _measure(pairs: DataFrame, members: DataFrame, sizes: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from airtally.folders import Folder
 from airtally.operators import offsets
 from airtally.records import MESSAGE
+from airtally.session import shuffle_width
 from airtally.streaming.queries import Stream, for_each_batch
 
 # Kafka's timestamp type for times that the log set on arrival.
@@ -151,7 +152,8 @@ class FileTopic:
         def first_free_offset() -> str:
             used = offsets.highest_offsets(self.read())
             if consumed is not None:
-                used = used.unionByName(consumed.where(F.col("topic") == self.name))
+                written = F.col("partition_id").between(0, self.partitions - 1)
+                used = used.unionByName(consumed.where((F.col("topic") == self.name) & written))
             highest = used.agg(F.max("last_offset")).first()[0]
             return str(0 if highest is None else max(highest + 1, 0))
 
@@ -186,8 +188,7 @@ class _FilePublisher:
         # Each partition is numbered in several lanes, so that even a single one is spread over
         # the cluster. Only the size of each lane is gathered here.
         partitions = self.topic.partitions
-        tasks = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        lanes = partitions * max(tasks // partitions, 1)
+        lanes = partitions * max(shuffle_width(messages) // partitions, 1)
         routing_hash = F.xxhash64(F.coalesce("msg_key", "msg_value"))
         routed = messages.withColumn("lane", F.pmod(routing_hash, F.lit(lanes)))
         sizes = dict(routed.groupBy("lane").count().collect())

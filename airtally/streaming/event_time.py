@@ -3,6 +3,7 @@
 Which rows Spark drops as late depends on where batches happen to end. So these operators first
 keep only timely rows, going by each row's own landing time. If rows arrive in order of landing,
 a timely row is never behind the watermark, and the results are the same for any batching.
+A watermark starts at 1970, so events have to be younger than that.
 """
 
 from datetime import timedelta

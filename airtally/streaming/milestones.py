@@ -25,7 +25,8 @@ def announce_milestones(events: DataFrame, announcements: Folder, checkpoint: Fo
 
     The state is a table in the checkpoint, with every artist's count before and after the last
     batch that touched it. A replayed batch thus finds the count that it started from. Daily counts
-    tell on which day a milestone is passed, and only that day's landings are put in order.
+    tell on which day a milestone is passed, and only that day's landings are put in order. These
+    are one row per file, however many of the events are the artist's.
     """
     state = FileTable(checkpoint / "running_counts", _RUNNING_COUNTS)
 

@@ -10,6 +10,7 @@ from airtally.functions.times import interval_text, utc_date
 from airtally.operators.counts import by_artist, count_plays
 from airtally.operators.messages import encode_counts
 from airtally.records import EVENT, RADIO_SONG
+from airtally.session import shuffle_width
 from airtally.stores.indexes import DocumentIndex
 from airtally.stores.tables import KeyedTable
 from airtally.stores.topics import Topic
@@ -84,7 +85,7 @@ def archive_feed(
     layout = {"station": station_folder(), "air_date": utc_date("aired_at")}
     # A folder normally gets one file per batch, but no task gets more than a few input splits.
     split_group = F.floor(F.spark_partition_id() / _SPLITS_PER_ARCHIVE_FILE)
-    tasks = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_width(feed)
     sound = feed.where(reason.isNull()).withColumns(layout).repartition(tasks, *layout, split_group)
     unsound = feed.withColumn("reason", reason).where(F.col("reason").isNotNull())
     return (

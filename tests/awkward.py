@@ -13,10 +13,10 @@ LONGEST = 2**63 - 1
 
 # The last two sort differently by code point than by UTF-16 unit.
 RADIOS = ["alpha", "Alpha", "a/b=c %41", "101.5", "__HIVE_DEFAULT_PARTITION__", "r" * 300, " ", ""]
-RADIOS += [None, "～ fm", "\U0001f4fb fm"]
-ARTISTS = [ARTIST] * 5 + [ARTIST.upper(), f" {ARTIST}", ARTIST.replace(" ", " \t"), "A, B"]
-ARTISTS += ["Zoé", "Zoé", "ZOÉ", "", " ", "\t", None]
-TITLES = ["one", "Velvet velvet_HARBOR", "MAÑANA", "mañana", 'it\'s "x" \\ \n\x1f\x7f']
+RADIOS += [None, "\uff5e fm", "\U0001f4fb fm"]
+ARTISTS = [ARTIST] * 5 + [ARTIST.upper(), f" {ARTIST}", ARTIST.replace(" ", "\u00a0\t"), "A, B"]
+ARTISTS += ["Zoé", "Zoe\u0301", "ZOÉ", "", " ", "\t", None]
+TITLES = ["one", "Velvet velvet_HARBOR", "MAÑANA", "man\u0303ana", 'it\'s "x" \\ \n\x1f\x7f']
 TITLES += ["\U0001f3b6", "la " * 500 + "harbor", "", None]
 CREDITS = [None, "", ",", f"{ARTIST}, Guest ,Guest,", "Guest, Friend", "A, B", " Loner "]
 
@@ -83,7 +83,7 @@ def write_awkward_folder(root: Path, seed: int = 1) -> DataFolder:
             stored_offset(None, 1),
             stored_offset(3, 2),
             stored_offset(2**41, 10),
-            stored_offset(5, 11),
+            stored_offset(LONGEST, 11),
             stored_offset(None, 0, topic='quo"ted'),
         ],
         "saved_artist_totals": [
@@ -161,8 +161,11 @@ def _patterned_archive() -> list[dict]:
         for radio, span in spans.items()
         for n in span
     ]
-    before_1970 = event(datetime(1969, 12, 28, 23, 59, 59, 999_999, UTC), landed_at=at())
-    return [*chain, *stuck_clock, *relays, before_1970]
+    wrong_years = [
+        event(datetime(year, 12, 28, 23, 59, 59, 999_999, UTC), landed_at=at())
+        for year in (1, 1582, 1969, 9999)
+    ]
+    return [*chain, *stuck_clock, *relays, *wrong_years]
 
 
 def _confirmations(chance: random.Random, feed: list[dict]) -> list[dict]:

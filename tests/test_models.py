@@ -150,7 +150,7 @@ def test_spellings_versions_and_typos_resolve_to_one_song(spark):
     songs = [
         [
             ("Zoé Marlowe", "Paper Lantern’s Glow"),
-            (" ZOÉ  MARLOWE", "paper lantern's glow"),
+            (" ZOE\u0301\u00a0 MARLOWE", "paper lantern's glow"),
             ("Zoe Marlowe feat. Guest", "Paper Lanterns Glow (Radio Edit)"),
             ("Zoé Marlowe", "Paper Lantern’s Glow - Live at the Mill"),
             ("Zoé Marlowe", "Paper Latnern’s Glow"),

@@ -60,6 +60,12 @@ def test_reports_use_neither_python_nor_cross_joins(plan_of, name):
     assert not re.search("Python|InPandas|InArrow|Cartesian|NestedLoop", plan_of(name))
 
 
+def test_both_halves_of_a_session_search_share_one_shuffle(spark, data_root, plan_of):
+    plays = catalog.jobs()["collapse_repeated_reports"](spark, str(data_root / "sf0.001"))
+    plays.collect()
+    assert "ReusedExchange" in plan_of(plays)
+
+
 def test_a_frequent_key_is_split_when_its_own_aggregate_is_joined_back(spark, configure, plan_of):
     configure(
         {
