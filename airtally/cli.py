@@ -117,8 +117,11 @@ def _parse_like(default: object, text: str) -> object:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in catalog.jobs().items():
-        print(f"{name}({', '.join(_parameters(job))})\n    {inspect.getdoc(job).splitlines()[0]}")
+    entries = (
+        f"{name}({', '.join(_parameters(job))})\n    {inspect.getdoc(job).splitlines()[0]}\n"
+        for name, job in catalog.jobs().items()
+    )
+    print("".join(entries), end="")
 
 
 def _run_job(options: argparse.Namespace) -> None:

@@ -1,17 +1,17 @@
 """Running streams over replayed events, one delivery at a time."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from airtally.functions.times import DAY
-from airtally.session import default_settings
 from airtally.sources.replay import Replay, Timetable
 from airtally.streaming.queries import Stream, drain, running
 
 # Far longer than any window or allowed lateness.
 _QUIET_AFTER_END = 365 * DAY
 
-# While more is to come, the next delivery's batch applies the new watermark anyway.
-_NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# A batch without data applies a new watermark. Until the end, the next delivery's does so anyway.
+_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 def play_back(
@@ -30,8 +30,7 @@ def play_back(
     numbers = sorted({number for replay in replays for number in replay.pending()})
     if len(numbers) > 1:
         land(numbers[0])
-        spark = stages[0].checkpoint.spark
-        with default_settings(spark, _NO_IDLE_BATCHES), running(stages) as queries:
+        with running([_with_idle_batches(stage, False) for stage in stages]) as queries:
             for number in numbers[:-1]:
                 land(number)
                 for query in queries:
@@ -43,4 +42,8 @@ def play_back(
         for index, replay in enumerate(replays, start=1):
             replay.announce_end(close_after, index * _QUIET_AFTER_END)
     for stage in stages:
-        drain(stage)
+        drain(_with_idle_batches(stage, close_after is not None))
+
+
+def _with_idle_batches(stage: Stream, wanted: bool) -> Stream:
+    return replace(stage, settings={**stage.settings, _IDLE_BATCHES: str(wanted).lower()})

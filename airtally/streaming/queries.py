@@ -1,15 +1,16 @@
 """Starting, draining and stopping streaming queries."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from threading import Lock
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airtally.folders import Folder
-from airtally.session import cached, default_settings
+from airtally.session import cached, changed_settings, default_settings
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -17,13 +18,20 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _LEAST_CLUSTER_PARTITIONS = 200
 _POLL_SECONDS = 1
 
+# A query copies the session's settings as it starts, so two must not start at the same time.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Stream:
-    """A streaming query that is ready to start, and the folder in which it keeps its progress."""
+    """A streaming query that is ready to start, and the folder in which it keeps its progress.
+
+    `settings` apply to this query alone, whatever the session says.
+    """
 
     writer: DataStreamWriter
     checkpoint: Folder
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def name(self) -> str:
@@ -35,7 +43,8 @@ class Stream:
         spark = self.checkpoint.spark
         writer = self.writer.trigger(**(trigger or {"processingTime": "0 seconds"}))
         writer = writer.queryName(self.name).option("checkpointLocation", self.checkpoint.path)
-        with default_settings(spark, _stream_settings(spark)):
+        defaults = _stream_settings(spark)
+        with _STARTING, default_settings(spark, defaults), changed_settings(spark, self.settings):
             return writer.start()
 
 

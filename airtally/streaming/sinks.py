@@ -1,6 +1,7 @@
 """General destinations for a stream. All of them tolerate a batch being run again."""
 
 from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from airtally.streaming.queries import Stream, evaluate, for_each_batch
 
 PREVIEW_ROWS = 20
 
+# Keeps a heading with its table when several streams are shown.
+_PRINTING = Lock()
+
 
 def append_to(
     rows: DataFrame, folder: Folder, checkpoint: Folder, partition_by: Sequence[str] = ()
@@ -51,8 +55,9 @@ def show_batches(
     """Print the first rows of each batch. Spark's console sink would fetch all of them first."""
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        print(f"{checkpoint.name}, batch {batch_id}")
-        batch.show(limit)
+        with _PRINTING:
+            print(f"{checkpoint.name}, batch {batch_id}")
+            batch.show(limit)
 
     return for_each_batch(rows, show, checkpoint, mode)
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from airtally.folders import Folder
-from airtally.session import build_session, default_settings
+from airtally.session import build_session, changed_settings
 from tests.awkward import write_awkward_folder
 from tests.builders import DataFolder
 
@@ -58,7 +58,7 @@ def out(spark, tmp_path) -> Folder:
 def configure(spark):
     """Apply session settings until the end of the test."""
     with ExitStack() as stack:
-        yield lambda settings: stack.enter_context(default_settings(spark, settings))
+        yield lambda settings: stack.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture

@@ -1,5 +1,7 @@
 """Every job that has SQL gives what DuckDB makes of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from airtally.plans import catalog
@@ -9,30 +11,21 @@ from tests.compare import assert_matches_sql
 
 
 @pytest.mark.parametrize("name", [name for name in catalog.jobs() if catalog.has_sql(name)])
-def test_job_matches_its_sql(spark, any_dir, name):
-    assert_matches_sql(catalog.jobs()[name](spark, any_dir), catalog.sql(name), any_dir)
+def test_job_matches_its_sql(spark, data_root, awkward_dir, data, name):
+    """On realistic, awkward and empty tables, all at once: copies of a job must not interfere."""
+
+    def compare(data_dir: str) -> None:
+        try:
+            assert_matches_sql(catalog.jobs()[name](spark, data_dir), catalog.sql(name), data_dir)
+        except Exception as error:
+            error.add_note(f"data folder: {data_dir}")
+            raise
+
+    with ThreadPoolExecutor() as threads:
+        list(threads.map(compare, [str(data_root / "sf0.01"), awkward_dir, data.path]))
     assert not spark.streams.active
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "airplay_app_end_to_end",
-        "airplay_rollup",
-        "archive_feed_by_radio_and_date",
-        "batch_play_count_report",
-        "collaboration_hops_from_artist",
-        "play_count_changelog",
-        "refresh_daily_counts",
-        "simulcast_networks",
-        "stored_table_summary",
-        "stream_music_sessions",
-    ],
-)
-def test_job_copes_with_empty_tables(spark, data, name):
-    assert_matches_sql(catalog.jobs()[name](spark, data.path), catalog.sql(name), data.path)
-
-
 def test_busy_songs_get_the_same_intervals_as_quiet_ones(spark, any_dir):
     intervals = rotation_intervals(Tables(spark, any_dir).archive.read(), busy_above=3)
     assert_matches_sql(intervals, catalog.sql("song_rotation_intervals"), any_dir)

@@ -51,6 +51,12 @@ def test_other_batch_boundaries_give_the_same_result(spark, awkward_dir, name):
     assert_matches_sql(result, catalog.sql(name), awkward_dir)
 
 
+def test_windows_close_even_if_the_session_has_idle_batches_off(spark, data, configure):
+    configure({"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+    data.land("live_broadcasts", [event()])
+    assert rows_of(stream_hourly_radio_plays(spark, data.path)) == [(at(), "alpha", 1, 1)]
+
+
 def test_copies_in_different_batches_are_one_event_that_is_then_forgotten(feed, deliver, out):
     distinct = event_time.distinct_events(feed)
     stream = append_to(distinct, out / "rows", out / "checkpoint")
