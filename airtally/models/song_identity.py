@@ -8,15 +8,17 @@ turn and grouping on what is left, so no song is compared with an artist's whole
 
 import unicodedata
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from airtally.folders import materialize
 from airtally.functions.keys import present
 from airtally.operators.components import with_roots
 from airtally.operators.keyed import lookup
-from airtally.records import SONG, TEXT
+from airtally.records import LONG, SONG, TEXT
 from airtally.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -32,6 +34,8 @@ _GUEST_CREDIT = r"(?s)[\s(\[](?:feat\.?|ft\.|featuring)\s.*"
 # In shorter names, one character more or less is more likely another name than an error.
 _SHORTEST_CORRECTED = 8
 
+_HASH_BASE = 6364136223846793005
+
 
 def song_identities(events: DataFrame, dominance: int = 10) -> DataFrame:
     """One row per spelling, with its `song_id`, the song's most played spelling and its plays.
@@ -85,7 +89,7 @@ def _name_key(column: str) -> Column:
 
 def _corrections(keys: DataFrame, dominance: int) -> DataFrame:
     """Link each likely typing error, as `src`, to the most played key that it could stand for."""
-    shapes = (
+    shapes = materialize(
         _shapes(keys, "title", "artist")
         .union(_shapes(keys, "artist", "title"))
         .select("shape", F.struct("plays", "node").alias("own"))
@@ -105,12 +109,21 @@ def _shapes(keys: DataFrame, varied: str, fixed: str) -> DataFrame:
     Two keys have a `shape` in common if they differ by a character added, dropped, replaced or
     moved. Digits belong to the shape, because "Part 1" is no misspelling of "Part 2".
     """
-    name, gap = F.col("key")[varied], F.col("gap")
-    shortened = F.concat(F.substr(name, F.lit(1), gap), F.substr(name, gap + 2))
-    digits = F.regexp_replace(name, r"\P{N}+", "")
+    name = F.col("key")[varied]
+    context = F.xxhash64(F.lit(varied), F.col("key")[fixed], F.regexp_replace(name, r"\P{N}+", ""))
+    remainders = F.pandas_udf(lambda names: names.map(_hash_deletions), ArrayType(LONG))
     return (
         keys.where(F.length(name) >= _SHORTEST_CORRECTED)
-        .withColumn("context", F.concat_ws("\n", F.lit(varied), F.col("key")[fixed], digits))
-        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(name))))
-        .withColumn("shape", F.unhex(F.md5(F.concat_ws("\n", "context", shortened))))
+        .withColumn("context", context)
+        .withColumn("remainder", F.explode(remainders(name)))
+        .withColumn("shape", F.struct("context", "remainder"))
     )
+
+
+def _hash_deletions(name: str) -> np.ndarray:
+    """Polynomial hashes of `name` without each character, and of all of it, in linear time."""
+    codes = np.fromiter(map(ord, name), dtype=np.int64)
+    powers = np.cumprod(np.full(len(codes), _HASH_BASE, dtype=np.int64))
+    before_gap = np.cumsum(codes * powers)
+    after_gap = np.cumsum((codes[1:] * powers[:-1])[::-1])[::-1]
+    return np.concatenate([[0], before_gap]) + np.concatenate([after_gap, [0, 0]])

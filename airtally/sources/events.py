@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtally.folders import Folder
@@ -29,25 +30,30 @@ class EventFiles:
     """Parquet files of `LANDED_EVENT` rows, flat or in `column=value` folders.
 
     `file_columns` maps our column names to those in the files, such as `SCRAPER_COLUMNS`.
+    With `landing_from_files`, `landed_at` is the time at which a row's file was last modified.
+    That is the order in which a stream takes files, so it is what event-time jobs need.
     """
 
     folder: Folder
     files_per_batch: int | None = FILES_PER_BATCH
     file_columns: Mapping[str, str] = field(default_factory=dict)
+    landing_from_files: bool = False
 
     def read(self) -> DataFrame:
         """All events that are there now."""
         reader = self.folder.spark.read.schema(self._file_schema())
-        return self._renamed(reader.parquet(self.folder.path))
+        return self._as_events(reader.parquet(self.folder.path))
 
     def stream(self) -> DataFrame:
         """The events of present and future files, oldest files first."""
         rows = self.folder.stream(self._file_schema(), self.files_per_batch, nested=False)
-        return self._renamed(rows)
+        return self._as_events(rows)
 
     def _file_schema(self) -> StructType:
         return record(**{self.file_columns.get(c.name, c.name): c.dataType for c in LANDED_EVENT})
 
-    def _renamed(self, rows: DataFrame) -> DataFrame:
+    def _as_events(self, rows: DataFrame) -> DataFrame:
+        if self.landing_from_files:
+            rows = rows.withColumn("landed_at", F.col("_metadata.file_modification_time"))
         ours = {theirs: name for name, theirs in self.file_columns.items()}
         return rows.withColumnsRenamed(ours).select(*LANDED_EVENT.names)

@@ -1,16 +1,19 @@
 """Reading, binding and replaying events."""
 
+import os
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from airtally.functions.times import utc_date, utc_hour, utc_week
 from airtally.operators.conform import SchemaMismatch, conform, typed_broadcasts
-from airtally.records import LANDED_EVENT, PLAY_COUNT, TYPED_BROADCAST
+from airtally.records import EVENT, LANDED_EVENT, PLAY_COUNT, TYPED_BROADCAST
 from airtally.sources.events import SCRAPER_COLUMNS, EventFiles
 from airtally.sources.replay import Replay, Timetable
 from airtally.sources.tables import Tables
+from airtally.streaming.event_time import timely
 from airtally.streaming.queries import drain, for_each_batch
 from airtally.streaming.sinks import append_to
 from tests.builders import at, event, frame, rows_of, table
@@ -54,6 +57,16 @@ def test_scraper_files_in_partition_folders_read_as_events(spark, out):
         assert rows_of(found.drop("landed_at")) == rows_of(events.drop("landed_at"))
 
 
+def test_landing_times_can_be_taken_from_the_files(spark, out):
+    frame(spark, EVENT, [event()]).write.parquet((out / "events").path)
+    for file in Path(out.path).rglob("*.parquet"):
+        os.utime(file, (0, at(minutes=3).timestamp()))
+    files = EventFiles(out / "events", landing_from_files=True)
+    drain(append_to(timely(files.stream()), out / "streamed", out / "checkpoint"))
+    for found in (files.read(), (out / "streamed").read(LANDED_EVENT)):
+        assert rows_of(found, "aired_at", "landed_at") == [(at(), at(minutes=3))]
+
+
 def test_a_batch_takes_no_more_files_than_allowed(spark, out):
     frame(spark, LANDED_EVENT, [event()] * 5).write.option("maxRecordsPerFile", 1).parquet(
         (out / "events").path

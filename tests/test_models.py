@@ -161,6 +161,8 @@ def test_spellings_versions_and_typos_resolve_to_one_song(spark):
         [("Zoé Marlowe", "Night Suite Part 2")],
         [("Zoé Marlowe", "Rain"), ("Zoé Marlowe", "RAIN")],
         [("Zoé Marlowe", "Ruin")],
+        [("Medley", "la " * 30_000 + "finale"), ("Medley", "la " * 30_000 + "finael")],
+        [("Medley", "la " * 30_000 + "encore")],
         [("Zoé Marlowe", "Rain (Alive Again)")],
         [("Zoé Marlowe", "\U0001f3b6")],
         [("Zoé Marlowe", "\U0001f4fb")],
