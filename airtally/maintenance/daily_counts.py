@@ -1,5 +1,6 @@
 """A table of daily play counts that is refreshed one delivery at a time."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -27,8 +28,10 @@ class DailyCounts:
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The counts now or after delivery `as_of`, with the `delivery` that last wrote them."""
-        current = {}
-        for delivery, refresh in self._refreshes().items():
+        refreshes, current = self._refreshes(), {}
+        if as_of is not None and as_of not in refreshes:
+            raise KeyError(f"no delivery named {as_of} has been added")
+        for delivery, refresh in refreshes.items():
             current |= {day.name: day.path for day in refresh.children()}
             if delivery == as_of:
                 break
@@ -40,6 +43,8 @@ class DailyCounts:
 
     def refresh(self, events: DataFrame, delivery: str) -> None:
         """Add a delivery's events, unless one of that name has been added before."""
+        if not re.fullmatch(r"[\w.-]+", delivery):
+            raise ValueError(f"{delivery!r} cannot be part of a folder name")
         done = self._refreshes()
         if delivery in done:
             return

@@ -36,7 +36,7 @@ class SongSketches:
                 F.hll_sketch_agg(F.xxhash64(*SONG), self.register_bits).alias("songs"),
             )
         )
-        (self.folder / delivery).write_once(sketches)
+        (self.folder / f"delivery-{delivery}").write_once(sketches)
 
     def breadth(self) -> DataFrame:
         """Exact plays and estimated distinct songs by station and week, by either, and in all."""

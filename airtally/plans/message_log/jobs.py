@@ -84,9 +84,9 @@ def quarantine_malformed_messages(
     """Part the log into decoded and rejected messages, and list the rejected with their reason."""
     out = output_folder(spark, out_dir)
     received = Tables(spark, data_dir).stream_log()
-    checkpoint = out / "checkpoints/sort_out_malformed"
-    drain(consumers.sort_out_malformed(received, out / "passed", out / "quarantine", checkpoint))
-    rejected = (out / "quarantine").read(consumers.REJECTED_MESSAGE)
+    passed, quarantine = out / "passed", out / "quarantine"
+    drain(*consumers.sort_out_malformed(received, passed, quarantine, out / "checkpoints"))
+    rejected = quarantine.read(consumers.REJECTED_MESSAGE)
     return rejected.select(*_POSITION, "reason", _value_bytes())
 
 

@@ -2,15 +2,25 @@
 
 from pyspark.sql import DataFrame
 
-from airtally.folders import BatchFolders, Folder
+from airtally.folders import Folder
 from airtally.operators import messages as codec
+from airtally.operators.keyed import latest_per_key
 from airtally.operators.offsets import highest_offsets
-from airtally.records import COUNT_PAYLOAD, MESSAGE, STORED_OFFSET, TEXT, record
+from airtally.records import (
+    COUNT_KEY,
+    COUNT_PAYLOAD,
+    LOG_PARTITION,
+    MESSAGE,
+    STORED_OFFSET,
+    TEXT,
+    record,
+)
+from airtally.session import cached
 from airtally.stores.tables import COUNTS, KeyedTable
 from airtally.stores.topics import Topic
 from airtally.stores.writers import RecordWriter
-from airtally.streaming.queries import Stream, for_each_batch
-from airtally.streaming.sinks import write_records
+from airtally.streaming.queries import Stream
+from airtally.streaming.sinks import append_to, write_records
 
 DECODED_MESSAGE = record(MESSAGE, payload=COUNT_PAYLOAD)
 REJECTED_MESSAGE = record(MESSAGE, reason=TEXT)
@@ -39,11 +49,13 @@ def store_counts(
     """
 
     def store(batch: DataFrame, _: int) -> None:
-        counts.upsert(batch)
-        offsets.upsert(highest_offsets(batch))
+        # Both writes need only a key's last message in each partition, so only that is cached.
+        with cached(latest_per_key(batch, [*COUNT_KEY, *LOG_PARTITION], ["msg_offset"])) as last:
+            counts.upsert(last)
+            offsets.upsert(highest_offsets(last))
 
     valid = codec.count_messages(messages).drop("msg_key", "msg_value", "msg_ts", "ts_type")
-    return for_each_batch(valid, store, checkpoint)
+    return Stream(valid.writeStream.foreachBatch(store), checkpoint)
 
 
 def store_counts_one_by_one(
@@ -63,12 +75,11 @@ def track_offsets(messages: DataFrame, offsets: KeyedTable, checkpoint: Folder)
 
 
 def sort_out_malformed(
-    messages: DataFrame, passed: Folder, quarantine: Folder, checkpoint: Folder
-) -> Stream:
-    """Send every message either to `passed`, decoded, or to `quarantine`, with the reason."""
-
-    def sort_out(decoded: DataFrame, batch_id: int) -> None:
-        BatchFolders(passed, DECODED_MESSAGE).write(codec.keep_valid(decoded), batch_id)
-        BatchFolders(quarantine, REJECTED_MESSAGE).write(codec.rejected(decoded), batch_id)
-
-    return for_each_batch(codec.decode(messages), sort_out, checkpoint)
+    messages: DataFrame, passed: Folder, quarantine: Folder, checkpoints: Folder
+) -> tuple[Stream, Stream]:
+    """Append every message once: to `passed`, decoded, or else to `quarantine`, with the reason."""
+    decoded = codec.decode(messages)
+    return (
+        append_to(codec.keep_valid(decoded), passed, checkpoints / "pass_messages"),
+        append_to(codec.rejected(decoded), quarantine, checkpoints / "quarantine_messages"),
+    )

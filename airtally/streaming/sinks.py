@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airtally.folders import BatchFolders, Folder
 from airtally.stores.tables import KeyedTable
 from airtally.stores.writers import RecordWriter
-from airtally.streaming.queries import Stream, evaluate, for_each_batch
+from airtally.streaming.queries import Stream, evaluate
 
 PREVIEW_ROWS = 20
 
@@ -57,9 +57,10 @@ def show_batches(
     def show(batch: DataFrame, batch_id: int) -> None:
         with _PRINTING:
             print(f"{checkpoint.name}, batch {batch_id}")
-            batch.show(limit)
+            # A sort looks at every row, so Spark commits the state of all and not just the shown.
+            batch.orderBy(F.monotonically_increasing_id()).show(limit)
 
-    return for_each_batch(rows, show, checkpoint, mode)
+    return Stream(rows.writeStream.outputMode(mode).foreachBatch(show), checkpoint)
 
 
 def with_batch_id(batch: DataFrame, batch_id: int) -> DataFrame:

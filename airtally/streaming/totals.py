@@ -15,9 +15,10 @@ from airtally.functions.keys import wide_sum
 from airtally.operators.keyed import lookup
 from airtally.operators.messages import count_messages
 from airtally.records import ARTIST_TOTAL, LOG_PARTITION, LONG, STORED_OFFSET, record
+from airtally.session import cached
 from airtally.stores.tables import COUNTS, OFFSETS, FileTable, KeyedTable, Layout
 from airtally.stores.topics import Topic
-from airtally.streaming.queries import Stream, drain, for_each_batch
+from airtally.streaming.queries import Stream, drain
 from airtally.streaming.sinks import upsert_into, with_batch_id
 
 ADDITIVE_TOTALS = Layout(ARTIST_TOTAL, ("artist",))
@@ -40,15 +41,16 @@ def keep_cumulative_totals(counts: DataFrame, totals: KeyedTable, checkpoint: Fo
     latest = FileTable(checkpoint / "latest_counts", COUNTS)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        latest.upsert(batch)
-        touched = lookup(latest.read(), batch.select("artist").distinct(), ["artist"], "semi")
-        sums = touched.groupBy("artist").agg(
-            wide_sum(F.col("play_count")).try_cast("long").alias("play_total"),
-            F.count("*").alias("radio_titles"),
-        )
-        totals.upsert(with_batch_id(sums, batch_id))
+        with cached(COUNTS.winners(batch)) as changes:
+            latest.upsert(changes)
+            touched = lookup(latest.read(), changes.select("artist").distinct(), ["artist"], "semi")
+            sums = touched.groupBy("artist").agg(
+                wide_sum(F.col("play_count")).try_cast("long").alias("play_total"),
+                F.count("*").alias("radio_titles"),
+            )
+            totals.upsert(with_batch_id(sums, batch_id))
 
-    return for_each_batch(COUNTS.bind(counts), update, checkpoint)
+    return Stream(counts.writeStream.foreachBatch(update), checkpoint)
 
 
 @dataclass(frozen=True)
@@ -91,7 +93,9 @@ class SavedTotals:
         drain(upsert_into(sums, progress, checkpoint))
 
         added = progress.read()
-        total = F.coalesce(F.max("play_total"), F.lit(seed)) + F.coalesce(F.sum("amount"), F.lit(0))
+        is_saved = F.count("messages_added") > 0
+        start = F.when(is_saved, F.max("play_total")).otherwise(seed)
+        total = start + F.coalesce(F.sum("amount"), F.lit(0))
         totals = (
             self.totals()
             .unionByName(added, allowMissingColumns=True)

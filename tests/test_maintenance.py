@@ -1,5 +1,7 @@
 """Upkeep jobs write what they report, and a second run changes nothing."""
 
+import pytest
+
 from airtally.functions.keys import event_id
 from airtally.maintenance.archive import merge_feed
 from airtally.maintenance.counts import backfill, republish
@@ -68,6 +70,13 @@ def test_a_refresh_rewrites_only_its_dates_and_only_once(spark, out):
     assert "air_date=2025-01-20" in untouched
 
 
+def test_unusable_and_unknown_delivery_names_are_refused(spark, out):
+    with pytest.raises(ValueError, match="folder name"):
+        DailyCounts(out).refresh(frame(spark, LANDED_EVENT, [event()]), "2025/01/20")
+    with pytest.raises(KeyError, match="monday"):
+        DailyCounts(out).read(as_of="monday")
+
+
 def test_a_repaired_index_needs_no_further_repair(spark, awkward_dir, out):
     tables = Tables(spark, awkward_dir)
     documents, events = tables.documents(), tables.archive.read()
