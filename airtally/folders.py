@@ -131,7 +131,7 @@ class BatchFolders:
     def write(self, rows: DataFrame, batch_id: int) -> bool:
         """Store a batch unless it is there already; tell whether it had to be stored."""
         target = self._folder_of(batch_id)
-        is_new = target.write_once(rows.select(*self.schema.names))
+        is_new = target.write_once(rows.to(self.schema))
         if is_new and self.keep is not None:
             self._written.append(target)
             if len(self._written) > self.keep:

@@ -110,10 +110,10 @@ def artist_totals_cumulative(
 ) -> DataFrame:
     """Keep each artist's true number of plays: the sum of the latest counts of its keys."""
     out = output_folder(spark, out_dir)
-    table = FileTable(out / "totals", totals.CUMULATIVE_TOTALS)
+    plays = totals.CumulativeTotals(out / "totals")
     counts = messages.count_messages(Tables(spark, data_dir).topic(topic).stream())
-    drain(totals.keep_cumulative_totals(counts, table, out / "checkpoints/cumulative_totals"))
-    return table.read()
+    drain(plays.follow(counts, out / "checkpoints/cumulative_totals"))
+    return plays.read()
 
 
 def artist_totals_from_saved_state(

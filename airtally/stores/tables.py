@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from airtally import records
 from airtally.folders import Folder
-from airtally.operators.keyed import latest_per_key
+from airtally.operators.keyed import latest_per_key, lookup
 from airtally.records import LONG, record
 from airtally.stores.writers import ParquetRecordWriter
 
@@ -81,9 +81,12 @@ class FileTable:
     def read(self) -> DataFrame:
         return self.read_versioned().select(*self.layout.row.names)
 
-    def read_versioned(self) -> DataFrame:
-        """The current rows together with their version columns."""
-        return self.layout.winners(self._generation().read(self.layout.versioned_row))
+    def read_versioned(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows with their version columns; of all keys, or of those in `only`."""
+        rows, keys = self._generation().read(self.layout.versioned_row), self.layout.keys
+        if only is not None:
+            rows = lookup(rows, only.select(*keys).distinct(), keys, "semi")
+        return self.layout.winners(rows)
 
     def start_from(self, rows: DataFrame) -> "FileTable":
         """Create the table with `rows` in it, unless it exists already."""

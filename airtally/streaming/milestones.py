@@ -33,7 +33,8 @@ def announce_milestones(events: DataFrame, announcements: Folder, checkpoint: Fo
     def update(batch: DataFrame, batch_id: int) -> None:
         replayed = F.col("batch_id") == batch_id
         start = F.coalesce(F.when(replayed, F.col("before")), "after", F.lit(0))
-        daily = batch.groupBy(*_ARTIST_DAY).count().join(state.read_versioned(), "artist", "left")
+        daily = batch.groupBy(*_ARTIST_DAY).count()
+        daily = daily.join(state.read_versioned(only=batch), "artist", "left")
         with cached(_running(daily.withColumn("before", start), ["artist"], "day")) as days:
             BatchFolders(announcements, MILESTONE).write(_reached(batch, days), batch_id)
             counts = days.groupBy("artist").agg(

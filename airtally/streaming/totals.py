@@ -10,21 +10,32 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.folders import Folder
-from airtally.functions.keys import wide_sum
-from airtally.operators.keyed import lookup
+from airtally.folders import BatchFolders, Folder
+from airtally.functions.keys import WIDE_INTEGER, wide_sum
 from airtally.operators.messages import count_messages
-from airtally.records import ARTIST_TOTAL, LOG_PARTITION, LONG, STORED_OFFSET, record
+from airtally.records import (
+    ARTIST_TOTAL,
+    COUNT_KEY,
+    LOG_ORDER,
+    LOG_PARTITION,
+    LONG,
+    STORED_OFFSET,
+    TEXT,
+    record,
+)
 from airtally.session import cached
-from airtally.stores.tables import COUNTS, OFFSETS, FileTable, KeyedTable, Layout
+from airtally.stores.tables import COUNTS, OFFSETS, FileTable, Layout
 from airtally.stores.topics import Topic
 from airtally.streaming.queries import Stream, drain
 from airtally.streaming.sinks import upsert_into, with_batch_id
 
 ADDITIVE_TOTALS = Layout(ARTIST_TOTAL, ("artist",))
-CUMULATIVE_TOTALS = Layout(record(ARTIST_TOTAL, radio_titles=LONG), ("artist",))
 SAVED_TOTAL = record(ARTIST_TOTAL, messages_added=LONG)
 
+_CUMULATIVE_TOTALS = Layout(
+    record(artist=TEXT, play_total=WIDE_INTEGER, radio_titles=LONG), ("artist",)
+)
+
 
 def additive_totals(counts: DataFrame, seed: int = 0) -> DataFrame:
     """`seed` plus every `play_count` so far, per artist; use the result in update mode."""
@@ -32,25 +43,38 @@ def additive_totals(counts: DataFrame, seed: int = 0) -> DataFrame:
     return counts.groupBy("artist").agg(total.try_cast("long").alias("play_total"))
 
 
-def keep_cumulative_totals(counts: DataFrame, totals: KeyedTable, checkpoint: Folder) -> Stream:
-    """After each batch, upsert the true play totals of the artists that it touched.
+@dataclass(frozen=True)
+class CumulativeTotals:
+    """Each artist's true number of plays, and the number of keys that it is made of."""
 
-    The state is the latest count of every key. It is a table in the checkpoint rather than one
-    value per artist, because a popular artist's keys would not fit a single value.
-    """
-    latest = FileTable(checkpoint / "latest_counts", COUNTS)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(COUNTS.winners(batch)) as changes:
-            latest.upsert(changes)
-            touched = lookup(latest.read(), changes.select("artist").distinct(), ["artist"], "semi")
-            sums = touched.groupBy("artist").agg(
-                wide_sum(F.col("play_count")).try_cast("long").alias("play_total"),
-                F.count("*").alias("radio_titles"),
-            )
-            totals.upsert(with_batch_id(sums, batch_id))
+    folder: Folder
+
+    def follow(self, counts: DataFrame, checkpoint: Folder) -> Stream:
+        """The stream that upserts the totals of the artists that each batch touches.
 
-    return Stream(counts.writeStream.foreachBatch(update), checkpoint)
+        The state is a table in the checkpoint with every key's latest count. A total moves by how
+        much the batch's keys differ from that, so a popular artist's other keys are not summed
+        again. New totals are recorded before anything is changed, and a replay reuses that record.
+        """
+        latest = FileTable(checkpoint / "latest_counts", COUNTS)
+        recorded = BatchFolders(checkpoint / "new_totals", _CUMULATIVE_TOTALS.row, keep=10)
+
+        def update(batch: DataFrame, batch_id: int) -> None:
+            with cached(COUNTS.winners(batch)) as changes:
+                steps = _steps(changes, latest.read_versioned(only=changes))
+                before = self._table().read_versioned(only=changes).select(steps.columns)
+                totals = steps.union(before).groupBy("artist").sum("play_total", "radio_titles")
+                recorded.write(totals.toDF(*steps.columns), batch_id)
+                self._table().upsert(with_batch_id(recorded.read(batch_id), batch_id))
+                latest.upsert(changes)
+
+        return Stream(counts.writeStream.foreachBatch(update), checkpoint)
+
+    def read(self) -> DataFrame:
+        return self._table().read().withColumn("play_total", F.col("play_total").try_cast(LONG))
+
+    def _table(self) -> FileTable:
+        return FileTable(self.folder, _CUMULATIVE_TOTALS)
 
 
 @dataclass(frozen=True)
@@ -116,3 +140,12 @@ class SavedTotals:
 
     def _latest(self) -> Folder:
         return self.folder.children()[-1]
+
+
+def _steps(changes: DataFrame, known: DataFrame) -> DataFrame:
+    """What each key in `changes` adds to its artist's totals, given the `known` latest counts."""
+    row = F.struct(*LOG_ORDER, F.col("play_count").cast(WIDE_INTEGER).alias("play_count"))
+    matched = changes.join(known.select(*COUNT_KEY, row.alias("known")), list(COUNT_KEY), "left")
+    gain = F.greatest(row, "known")["play_count"] - F.coalesce("known.play_count", F.lit(0))
+    is_new = F.col("known").isNull().cast(LONG)
+    return matched.select("artist", gain.alias("play_total"), is_new.alias("radio_titles"))

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from airtally.operators.messages import count_messages
 from airtally.plans import catalog
@@ -81,6 +82,42 @@ def test_a_crash_between_two_deliveries_does_not_show(spark, awkward_dir, data,
     assert_matches_sql(job(spark, data.path, out.path), catalog.sql(name), data.path)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "airplay_app_rerun_without_checkpoints",
+        "artist_totals_cumulative",
+        "artist_totals_from_saved_state",
+        "play_count_changelog",
+        "refresh_daily_counts",
+        "republish_stored_counts",
+        "restart_counts_from_checkpoint",
+        "stream_play_milestones",
+        "stream_station_silence_alerts",
+    ],
+)
+def test_a_job_that_keeps_failing_between_writes_ends_right(
+    spark, awkward_dir, out, monkeypatch, name
+):
+    write = DataFrameWriter.parquet
+
+    def write_while_allowed(*arguments, **options):
+        if next(allowance, None) is None:
+            raise OSError("lost the disk")
+        write(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_while_allowed)
+    for writes in range(1, 20):
+        allowance = iter(range(writes))
+        try:
+            result = catalog.jobs()[name](spark, awkward_dir, out.path)
+            break
+        except (OSError, StreamingQueryException) as error:
+            assert "lost the disk" in str(error)
+    assert writes > 1
+    assert_matches_sql(result, catalog.sql(name), awkward_dir)
+
+
 @pytest.mark.parametrize("failing", ["counts", "offsets"])
 def test_offsets_are_never_ahead_of_the_counts(spark, data, out, failing):
     data.land("topic_messages", [message(4, payload(9)), message(7, payload(3)), message(8, b"?")])
