@@ -5,22 +5,27 @@ artists with like contexts get like vectors. An artist is then compared with all
 station has put directly before or after it. There are no more such pairs than there are events.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.folders import materialize
 from airtally.functions.keys import present
-from airtally.functions.times import HOUR, period_number
+from airtally.functions.times import HOUR
 from airtally.operators.embedding import cosine, embed
 from airtally.operators.keyed import lookup
 from airtally.operators.ranking import top_per_group
-from airtally.operators.sequences import with_neighbours
 from airtally.records import AIRING
+from airtally.reports.segues import clear_segues
+
 
+def similar_artists(events: DataFrame, neighbours: int = 5, within: timedelta = HOUR) -> DataFrame:
+    """Each artist's nearest ones by the cosine of their vectors, and their `segues` either way.
 
-def similar_artists(events: DataFrame, neighbours: int = 5) -> DataFrame:
-    """Each artist's nearest ones by the cosine of their vectors, and their `segues` either way."""
-    contexts = materialize(_contexts(events))
+    Two artists are next to each other if one follows the other `within` the given time.
+    """
+    contexts = materialize(_contexts(events, within))
     vectors = materialize(embed(materialize(_weighted(contexts))))
     scored = (
         contexts.where(F.col("kind") == "artist")
@@ -36,19 +41,19 @@ def similar_artists(events: DataFrame, neighbours: int = 5) -> DataFrame:
     )
 
 
-def _contexts(events: DataFrame) -> DataFrame:
+def _contexts(events: DataFrame, within: timedelta) -> DataFrame:
     """How often each artist aired on or beside each `name`, whose `kind` is radio or artist."""
-    airings = events.where(present(*AIRING)).select(*AIRING).distinct()
-    hour = period_number("aired_at", HOUR)
-    kinds = {"radio": "radio", "previous": "artist", "following": "artist"}
-    around = [F.struct(F.lit(k).alias("kind"), F.col(c).alias("name")) for c, k in kinds.items()]
-    is_itself = (F.col("kind") == "artist") & (F.col("name") == F.col("artist"))
-    return (
-        with_neighbours(airings, "artist", ["radio"], ["aired_at", "artist"], hour)
-        .select("artist", F.inline(F.array(*around)))
-        .where(F.col("name").isNotNull() & ~is_itself)
-        .groupBy("artist", "kind", "name")
-        .count()
+    airings = events.where(present(*AIRING)).select(*AIRING)
+    on_stations = airings.groupBy("artist", F.col("radio").alias("name")).count()
+    either_way = F.explode(F.create_map("src", "dst", "dst", "src")).alias("artist", "name")
+    beside_artists = (
+        clear_segues(airings, within)
+        .select(either_way, "weight")
+        .groupBy("artist", "name")
+        .agg(F.sum("weight").alias("count"))
+    )
+    return on_stations.withColumn("kind", F.lit("radio")).unionByName(
+        beside_artists.withColumn("kind", F.lit("artist"))
     )
 
 

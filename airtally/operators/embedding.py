@@ -35,7 +35,8 @@ def embed(weights: DataFrame, refinements: int = 1) -> DataFrame:
 
 def cosine(one: str, other: str) -> Column:
     """The similarity of two vectors that `embed` made."""
-    return F.expr(" + ".join(f"{one}[{n}] * {other}[{n}]" for n in range(_DIMENSIONS)))
+    products = F.zip_with(one, other, lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 def _direction_per(rows: DataFrame, key: str) -> DataFrame:

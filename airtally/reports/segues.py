@@ -30,13 +30,24 @@ def segue_graph(airings: DataFrame, within: timedelta) -> Graph:
     An instant nearly always has a single artist, and such segues are counted as edges. Where
     several share one, perhaps thousands under a stuck clock, the two instants form a bundle.
     """
+    steps = materialize(_steps(airings, within))
+    edges = steps.where(present("src", "dst")).drop("bundle")
+    bundles = materialize(_members(steps.where(present("bundle")), airings))
+    return Graph(edges, bundles).without_loops()
+
+
+def clear_segues(airings: DataFrame, within: timedelta) -> DataFrame:
+    """How often, as `weight`, `dst` followed another artist `src`, each alone at its instant."""
+    return _steps(airings, within).where(F.col("src") != F.col("dst")).drop("bundle")
+
+
+def _steps(airings: DataFrame, within: timedelta) -> DataFrame:
     sole_artist = F.when(F.min("artist") == F.max("artist"), F.min("artist"))
     instants = airings.groupBy("radio", "aired_at").agg(sole_artist.alias("artist"))
-    instant = F.struct("aired_at", "artist")
-    linked = with_next_within(instants, instant, ["radio"], "aired_at", within)
     bundle = F.struct("radio", "aired_at", F.col("following.aired_at").alias("next_at"))
-    steps = materialize(
-        linked.where(present("following"))
+    return (
+        with_next_within(instants, F.struct("aired_at", "artist"), ["radio"], "aired_at", within)
+        .where(present("following"))
         .groupBy(
             F.col("artist").alias("src"),
             F.col("following.artist").alias("dst"),
@@ -44,9 +55,6 @@ def segue_graph(airings: DataFrame, within: timedelta) -> Graph:
         )
         .agg(F.count("*").alias("weight"))
     )
-    edges = steps.where(present("src", "dst")).drop("bundle")
-    bundles = materialize(_members(steps.where(present("bundle")), airings))
-    return Graph(edges, bundles).without_loops()
 
 
 def _members(bundles: DataFrame, airings: DataFrame) -> DataFrame:

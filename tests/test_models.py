@@ -145,6 +145,18 @@ def test_similar_artists_recover_planted_genres(spark):
     assert np.mean([artist[:4] == other[:4] for artist, _, other, *_ in found]) >= 0.95
 
 
+def test_similar_artists_share_their_stations_in_weeks_not_shown(spark, sample_dir):
+    events = Tables(spark, sample_dir).archive.read()
+    is_shown = F.col("aired_at") < SUGGESTED_AT
+    later = events.where(~is_shown).select("artist", "radio").dropna().toPandas()
+    plays = later.groupby(["artist", "radio"]).size().unstack(fill_value=0)
+    profiles = np.sqrt(plays.div(plays.sum(axis=1), axis=0))
+    likeness = profiles @ profiles.T
+    pairs = rows_of(similar_artists(events.where(is_shown)), "artist", "similar_artist")
+    found = [likeness.at[pair] for pair in pairs if set(pair) <= set(likeness.index)]
+    assert np.mean(found) >= 3 * likeness.values.mean()
+
+
 def test_spellings_versions_and_typos_resolve_to_one_song(spark):
     # Made-up songs, misspelled on purpose. Each inner list is one song; the first is played most.
     songs = [
