@@ -13,7 +13,7 @@ from airtally.operators.keyed import latest_per_key
 from airtally.operators.offsets import highest_offsets, unread
 from airtally.plans.defaults import ARTIST, TOPIC, output_folder
 from airtally.records import ARTIST_TOTAL, EVENT, LOG_PARTITION, LONG, PLAY_COUNT, record
-from airtally.reports import store_checks
+from airtally.reports import store_health
 from airtally.sources.tables import Tables
 from airtally.stores.indexes import FileIndex
 from airtally.stores.tables import COUNTS, OFFSETS, FileTable, Layout
@@ -106,7 +106,7 @@ def max_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether the saved artist totals are empty, how many there are and which is first."""
     totals = Tables(spark, data_dir).saved_totals()
-    return store_checks.summary(totals, "saved_artist_totals", ["artist"], "play_total")
+    return store_health.summary(totals, "saved_artist_totals", ["artist"], "play_total")
 
 
 def sort_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def sort_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str, artist: str = ARTIST) -> DataFrame:
     """Give the 20 least played of an artist's counts, without sorting all of them."""
-    return store_checks.least_played(count_plays(filter_artist(spark, data_dir, artist)))
+    return store_health.least_played(count_plays(filter_artist(spark, data_dir, artist)))
 
 
 def watermarked_events(

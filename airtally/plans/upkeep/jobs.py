@@ -13,8 +13,8 @@ from airtally.operators.counts import by_artist
 from airtally.operators.keyed import lookup
 from airtally.plans.defaults import ARTIST, TOPIC, output_folder
 from airtally.records import COUNT_KEY, EVENT_IDENTITY, LOG_PARTITION
-from airtally.reports import store_checks
-from airtally.reports.store_checks import summary
+from airtally.reports import store_health
+from airtally.reports.store_health import summary
 from airtally.sources.tables import Tables
 from airtally.stores.tables import COUNTS, FileTable
 from airtally.stores.topics import FileTopic
@@ -32,26 +32,26 @@ def stored_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def least_played_preview(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """Give the least played entries of the stored count table."""
-    return store_checks.least_played(Tables(spark, data_dir).stored_counts(), limit)
+    return store_health.least_played(Tables(spark, data_dir).stored_counts(), limit)
 
 
 def compare_count_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys on which the two count tables disagree."""
     tables = Tables(spark, data_dir)
-    return store_checks.differences(tables.stored_counts(), tables.mirror_counts())
+    return store_health.differences(tables.stored_counts(), tables.mirror_counts())
 
 
 def audit_store_against_log(spark: SparkSession, data_dir: str, topic: str = TOPIC) -> DataFrame:
     """List the stored counts that are not what the log says up to the stored offsets."""
     tables = Tables(spark, data_dir)
     messages = tables.topic(topic).read()
-    return store_checks.audit(tables.stored_counts(), tables.stored_offsets(), messages)
+    return store_health.audit(tables.stored_counts(), tables.stored_offsets(), messages)
 
 
 def index_coverage_by_hour(spark: SparkSession, data_dir: str, artist: str = ARTIST) -> DataFrame:
     """Compare an artist's index with the archive hour by hour, to date its outages and replays."""
     tables = Tables(spark, data_dir)
-    return store_checks.index_coverage(tables.documents(), by_artist(tables.archive.read(), artist))
+    return store_health.index_coverage(tables.documents(), by_artist(tables.archive.read(), artist))
 
 
 def backfill_counts_from_archive(

@@ -1,4 +1,4 @@
-"""Checks on the keyed tables: what they hold, and whether it is what they should hold."""
+"""The state of the tables and the index: what they hold, and whether they should."""
 
 from collections.abc import Sequence
 
