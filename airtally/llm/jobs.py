@@ -9,13 +9,21 @@ from collections.abc import Mapping
 from pathlib import Path
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.llm.bpe import BytePairCodec
 from airtally.llm.documents import lower_ascii
 from airtally.llm.exact_dedup import exact_duplicate_groups
 from airtally.llm.line_dedup import drop_frequent_lines
+from airtally.llm.max_score import quantised, top_k
+from airtally.llm.minhash import MinHash
+from airtally.llm.near_dedup import near_duplicate_groups
+from airtally.llm.packing import PackingRule, cut_into_pieces, pack
+from airtally.llm.randomness import RandomnessModel, labelled_samples
+from airtally.llm.secret_scan import RANDOM, SecretScanner
+from airtally.llm.substring_dedup import drop_repeated_passages
+from airtally.llm.toxicity import ToxicityModel
 from airtally.llm.url_filter import judge_urls
 from airtally.sources.tables import Tables
 
@@ -70,6 +78,77 @@ def bpe_round_trip(
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connect the documents whose three-word shingles are 85% alike; the smallest id stays."""
+    minhash = MinHash(shingle_words=3, similarity=0.85)
+    return near_duplicate_groups(_documents(spark, data_dir), minhash)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's secrets as `kind:start:end`, with totals of those of known form."""
+    docs = _documents(spark, data_dir)
+    scanner = SecretScanner(spark, RandomnessModel.train(labelled_samples(docs)))
+
+    def number_of(kind: str) -> Column:
+        of_kind = F.filter("found", lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    of_known_form = F.filter("found", lambda span: span["kind"] != RANDOM)
+    return docs.select("doc_id", scanner.spans("text").alias("found")).select(
+        "doc_id",
+        *map(number_of, ("assign", "access", "hex")),
+        F.sha2(listed(of_known_form), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, find the five others with the highest quantised product."""
+    embeddings = Tables(spark, data_dir).as_written("embeddings")
+    vectors = embeddings.select("vec_id", quantised("embedding", 256).alias("vector"))
+    return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Score every document for toxicity. A third of the labels is held out, to test the scores."""
+    docs, labels = _documents(spark, data_dir), Tables(spark, data_dir).as_written("labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = ToxicityModel.train(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Place all documents in as few sequences of 4096 tokens as best fit can."""
+    return packing_layout(_documents(spark, data_dir), tokenizer_file)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every passage of 200 bytes or more that occurs twice, its first occurrence too."""
+    cleaned = drop_repeated_passages(_documents(spark, data_dir), window=200, keep_first=False)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def packing_layout(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Where each piece of `docs` goes, with a checksum in place of its tokens."""
+    rule = PackingRule(tokens=4096)
+    tokenizer = tokenizer_file or installed_tokenizer("word_bpe_49k.json")
+    pieces = cut_into_pieces(docs, tokenizer, end_id=1, max_tokens=rule.tokens)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"), rule)
+
+
 def installed_tokenizer(name: str) -> Path:
     """A vocabulary file in the folder that the environment variable `TOKENIZER_DIR` names."""
     if "TOKENIZER_DIR" not in os.environ:
