@@ -1,10 +1,12 @@
 """Strict parsing of JSON objects from untrusted bytes."""
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from airtally.records import BOOLEAN, TEXT, record
+from airtally.records import TEXT, record
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -13,6 +15,8 @@ _STRICT = {
 }
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
+_SEAL_FIELD = "_seal"
+_SEAL = token_hex(8)
 
 
 def utf8_text(value: Column) -> Column:
@@ -26,17 +30,23 @@ def with_json_object(
     """Add `text` parsed as `shape`; null unless it is exactly one JSON object that fits `shape`.
 
     `from_json` stops at the end of the first value and ignores what follows. Nesting the text in
-    a larger document makes it read to the end, so that trailing bytes are an error as well.
+    an array makes it read to the end, so that trailing bytes are an error as well. The array starts
+    and ends with a seal that no sender can know, so a text that closes the array is noticed.
     """
-    document = F.concat(F.lit('{"objects":['), text, F.lit('],"complete":true}'))
-    schema = record(objects=ArrayType(shape), complete=BOOLEAN, error=TEXT)
+    seal = f'{{"{_SEAL_FIELD}":"{_SEAL}"}}'
+    document = F.concat(F.lit(f'{{"objects":[{seal},'), text, F.lit(f",{seal}]}}"))
+    is_struct = isinstance(shape, StructType)
+    element = record(shape, **{_SEAL_FIELD: TEXT}) if is_struct else shape
+    schema = record(objects=ArrayType(element), error=TEXT)
     parsed = F.col(name)
-    sound = parsed["complete"] & parsed["error"].isNull() & (F.size(parsed["objects"]) == 1)
+    first, found, last = (F.get(parsed["objects"], place) for place in range(3))
+    sealed = (first[_SEAL_FIELD] == _SEAL) & (last[_SEAL_FIELD] == _SEAL)
+    sound = sealed & parsed["error"].isNull()
     # Filters cannot be pushed through explode, so they share one parse instead of repeating it.
     return (
         rows.withColumn(name, F.from_json(document, schema, _STRICT))
         .withColumn(name, F.explode(F.array(parsed)))
-        .withColumn(name, F.when(sound, F.get(parsed["objects"], 0)))
+        .withColumn(name, F.when(sound, found.dropFields(_SEAL_FIELD) if is_struct else found))
     )
 
 

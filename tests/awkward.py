@@ -35,6 +35,11 @@ BROKEN_VALUES = [
     payload(1) + payload(2),
     payload(1) + b"," + payload(2),
     payload(1) + b"]}",
+    payload(1) + b'],"x":[',
+    payload(1) + b'],"x":[{}',
+    payload(1) + b'],"complete":true} junk',
+    payload(1) + b',{"_seal":"0"}]} junk',
+    b'{}],"objects":[{},' + payload(1),
     payload(1).replace(b'"', b"'"),
     payload(1).replace(b"one", b"\xc3"),
     payload(1).replace(b"one", b"line\nbreak"),
@@ -57,6 +62,7 @@ UNUSUAL_VALUES = [
     b' {\n"count" : -0 ,\t"title":"\\u006fne","artist":"x","r\\u0061dio":"alpha"}\r\n',
     b'{"extra":{"count":"no","radio":[1,{"a":"}"}]},"":null,"s":"s",' + payload(3)[1:],
     payload(4, radio=12, title=True),
+    b'{"_seal":[1],"error":2,' + payload(5, title="sealed")[1:],
     payload(LONGEST, artist="huge"),
     payload(LONGEST, artist="huge", title="two"),
     payload(-LONGEST, artist="huge"),
