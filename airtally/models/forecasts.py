@@ -34,22 +34,27 @@ _HISTORY = ["last_days", *_WEEKS]
 _SCOPES = {"song": SONG, "radio": ("radio",)}
 
 
-def forecast_plays(events: DataFrame, cutoff: datetime, training_weeks: int = 3) -> DataFrame:
+def forecast_plays(events: DataFrame, cutoff: datetime) -> DataFrame:
     """Predicted plays of each song of the last four weeks, beside their average and the truth.
 
-    The regression works on square roots. Counts vary about equally on that scale, so a few hits do
-    not decide the fit, and its square estimates the median, which has the least absolute error.
-    Without history to learn from, the prediction is the average.
+    A regression over every week before the cutoff learns how a week departs from that average. It
+    works on square roots. Counts vary about equally on that scale, so a few hits do not decide the
+    fit, and its square estimates the median, which has the least absolute error. The fewer examples
+    there are, the less of the learned departure is applied.
     """
     baseline = _recent_plays() / len(_WEEKS)
+    counts = materialize(_period_counts(events, SONG, cutoff))
     examples, totals = materialize_with_totals(
-        _period_counts(events, SONG, cutoff, training_weeks), known=F.count_if(_is_known())
+        lookup(counts, _completeness(counts), ["weeks_back"]),
+        known=F.sum(F.when(_is_known(), F.col("weight"))),
     )
     predicted = baseline
-    if totals["known"] > len(_HISTORY):
+    if totals["known"]:
         features = [F.sqrt(period) for period in _HISTORY]
-        root = _fit("gaussian", examples, features, F.sqrt("next_week"))
-        predicted = F.pow(F.greatest(root, F.lit(0.0)), 2)
+        root = _fit("gaussian", examples, features, F.sqrt("next_week"), F.col("weight"))
+        trust = totals["known"] / (totals["known"] + len(features))
+        blend = round(trust, 6) * (root - F.sqrt(baseline)) + F.sqrt(baseline)
+        predicted = F.pow(F.greatest(blend, F.lit(0.0)), 2)
     return examples.where(~_is_known()).select(
         *SONG,
         baseline.alias("baseline_plays"),
@@ -63,8 +68,11 @@ def predict_drops(events: DataFrame, cutoff: datetime, training_weeks: int = 3)
 
     A logistic regression weighs the song's history on the station, its trend on all stations and
     the station's own activity. Without both outcomes to learn from, it gives their smoothed rate.
+    Its labelled examples are bounded to the playlists of the last `training_weeks` weeks.
     """
-    counts = materialize(_period_counts(events, RADIO_SONG, cutoff, training_weeks))
+    needed = events.where(F.col("aired_at") >= cutoff - (training_weeks + len(_WEEKS)) * WEEK)
+    counts = _period_counts(needed, RADIO_SONG, cutoff)
+    counts = materialize(counts.where(F.col("weeks_back") <= training_weeks))
     examples = counts.where(F.col("week_1") > 0)
     for scope, keys in _SCOPES.items():
         examples = lookup(examples, _trend(counts, scope, keys), [*keys, "weeks_back"])
@@ -75,7 +83,8 @@ def predict_drops(events: DataFrame, cutoff: datetime, training_weeks: int = 3)
     )
     probability = F.lit((totals["drops"] + 1) / (totals["known"] + 2))
     if 0 < totals["drops"] < totals["known"]:
-        probability = 1 / (1 + F.exp(-_fit("binomial", examples, _drop_features(), dropped)))
+        log_odds = _fit("binomial", examples, _drop_features(), dropped, F.lit(1.0))
+        probability = 1 / (1 + F.exp(-log_odds))
     return examples.where(~_is_known()).select(
         *RADIO_SONG,
         F.col("week_1").alias("recent_plays"),
@@ -88,35 +97,41 @@ def _is_known() -> Column:
     return F.col("weeks_back") > 0
 
 
-def _period_counts(
-    events: DataFrame, keys: Sequence[str], cutoff: datetime, training_weeks: int
-) -> DataFrame:
+def _period_counts(events: DataFrame, keys: Sequence[str], cutoff: datetime) -> DataFrame:
     """Plays in each of the periods, and days since the last play, per key and `weeks_back`."""
-    day = F.col("day")
-
-    def as_of(weeks_back: int) -> Column:
-        today = -7 * weeks_back
-        return F.struct(
-            F.lit(weeks_back).alias("weeks_back"),
-            (today - 1 - F.max(F.when(day < today, day))).alias("days_idle"),
+    day_number = floor_div(micros_between(F.lit(cutoff), "aired_at"), micros(DAY))
+    daily = (
+        events.where(present(*keys) & (F.col("aired_at") < cutoff + WEEK))
+        .groupBy(*keys, day_number.alias("day"))
+        .count()
+    )
+    # A day lies in the week to predict of one view, and in the history of the four after it.
+    own_view = -floor_div(F.col("day"), 7)
+    views = F.explode(F.sequence(F.greatest(own_view - len(_WEEKS), F.lit(0)), own_view))
+    day = F.col("day") + 7 * F.col("weeks_back")
+    return (
+        daily.withColumn("weeks_back", views)
+        .groupBy(*keys, "weeks_back")
+        .agg(
+            (-1 - F.max(F.when(day < 0, day))).alias("days_idle"),
             *(
-                F.count_if(day.between(today + first, today + last)).alias(period)
-                for period, (first, last) in _PERIODS.items()
+                F.sum(F.when(day.between(*days), F.col("count")).otherwise(0)).alias(period)
+                for period, days in _PERIODS.items()
             ),
         )
-
-    earliest = cutoff - (training_weeks + len(_WEEKS)) * WEEK
-    return (
-        events.where(present(*keys))
-        .where((F.col("aired_at") >= earliest) & (F.col("aired_at") < cutoff + WEEK))
-        .withColumn("day", floor_div(micros_between(F.lit(cutoff), "aired_at"), micros(DAY)))
-        .groupBy(*keys)
-        .agg(F.array(*map(as_of, range(training_weeks + 1))).alias("views"))
-        .select(*keys, F.inline("views"))
         .where(_recent_plays() > 0)
     )
 
 
+def _completeness(counts: DataFrame) -> DataFrame:
+    """A `weight` per `weeks_back`, which is near 0 if the archive lacks one of its five weeks.
+
+    Where the archive begins, every song seems to be new, and that must not be learned as a trend.
+    """
+    weeks = [F.sum(week) + 1 for week in ("next_week", *_WEEKS)]
+    return counts.groupBy("weeks_back").agg((F.least(*weeks) / F.greatest(*weeks)).alias("weight"))
+
+
 def _recent_plays() -> Column:
     return sum(F.col(week) for week in _WEEKS)
 
@@ -139,16 +154,21 @@ def _drop_features() -> list[Column]:
     return [*map(F.log1p, amounts), *(F.col(f"{scope}_churn") for scope in _SCOPES)]
 
 
-def _fit(family: str, examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
+def _fit(
+    family: str, examples: DataFrame, features: Sequence[Column], label: Column, weight: Column
+) -> Column:
     """Train on the known examples, and give the linear predictor as an expression.
 
-    The weights are rounded, so that the order in which tasks add up cannot show in predictions.
+    The factors are rounded, so that the order in which tasks add up cannot show in predictions.
     """
     training = examples.where(_is_known()).select(
-        array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label")
+        array_to_vector(F.array(*features)).alias("features"),
+        label.cast("double").alias("label"),
+        weight.alias("weight"),
     )
     with cached(training):
-        model = GeneralizedLinearRegression(family=family, regParam=1e-4).fit(training)
-    weights = [round(float(weight), 6) for weight in model.coefficients]
-    terms = (weight * feature for weight, feature in zip(weights, features))
+        learner = GeneralizedLinearRegression(family=family, regParam=1e-4, weightCol="weight")
+        model = learner.fit(training)
+    factors = [round(float(factor), 6) for factor in model.coefficients]
+    terms = (factor * feature for factor, feature in zip(factors, features))
     return sum(terms, F.lit(round(model.intercept, 6)))

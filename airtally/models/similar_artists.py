@@ -1,8 +1,7 @@
 """Artists that resemble each other, learned from where and next to whom they are played.
 
-An artist's contexts are the stations that play it and the artists that it is played next to, and
-artists with like contexts get like vectors. An artist is then compared with all those that any
-station has put directly before or after it. There are no more such pairs than there are events.
+An artist's contexts are the stations that play it and the artists that it is played next to.
+Artists with like contexts get like vectors, and each is listed with the nearest others.
 """
 
 from datetime import timedelta
@@ -10,47 +9,45 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.folders import materialize
+from airtally.folders import materialize, materialize_with_totals
 from airtally.functions.keys import present
 from airtally.functions.times import HOUR
-from airtally.operators.embedding import cosine, embed
+from airtally.operators.embedding import embed
 from airtally.operators.keyed import lookup
-from airtally.operators.ranking import top_per_group
+from airtally.operators.neighbours import nearest_neighbours
+from airtally.operators.sequences import with_next_within
 from airtally.records import AIRING
-from airtally.reports.segues import clear_segues
+
+_KINDS = ("radio", "artist")
 
 
 def similar_artists(events: DataFrame, neighbours: int = 5, within: timedelta = HOUR) -> DataFrame:
-    """Each artist's nearest ones by the cosine of their vectors, and their `segues` either way.
+    """For every artist that a station has played, the nearest by the cosine of their vectors."""
+    nearest = nearest_neighbours(artist_vectors(events, within), neighbours)
+    return nearest.toDF("artist", "neighbour_rank", "similar_artist", "similarity")
+
+
+def artist_vectors(events: DataFrame, within: timedelta = HOUR) -> DataFrame:
+    """The `vector` of each artist as `item`.
 
-    Two artists are next to each other if one follows the other `within` the given time.
+    Two artists are next to each other if one follows the other `within` the given time. Those that
+    share an instant follow one another by name.
     """
-    contexts = materialize(_contexts(events, within))
-    vectors = materialize(embed(materialize(_weighted(contexts))))
-    scored = (
-        contexts.where(F.col("kind") == "artist")
-        .select("artist", F.col("name").alias("similar_artist"), F.col("count").alias("segues"))
-        .join(vectors.toDF("artist", "own"), "artist")
-        .join(vectors.toDF("similar_artist", "other"), "similar_artist")
-        .withColumn("similarity", F.round(cosine("own", "other"), 6))
-        .drop("own", "other")
-    )
-    order = [F.desc("similarity"), "similar_artist"]
-    return top_per_group(scored, ["artist"], order, neighbours, "neighbour_rank").select(
-        "artist", "neighbour_rank", "similar_artist", "similarity", "segues"
-    )
+    return materialize(embed(materialize(_weighted(_contexts(events, within)))))
 
 
 def _contexts(events: DataFrame, within: timedelta) -> DataFrame:
     """How often each artist aired on or beside each `name`, whose `kind` is radio or artist."""
-    airings = events.where(present(*AIRING)).select(*AIRING)
-    on_stations = airings.groupBy("artist", F.col("radio").alias("name")).count()
-    either_way = F.explode(F.create_map("src", "dst", "dst", "src")).alias("artist", "name")
+    plays = events.where(present("radio", "artist"))
+    on_stations = plays.groupBy("artist", F.col("radio").alias("name")).count()
+    airings = plays.where(present("aired_at")).select(*AIRING).distinct()
+    either_way = F.create_map("artist", "following", "following", "artist")
     beside_artists = (
-        clear_segues(airings, within)
-        .select(either_way, "weight")
+        with_next_within(airings, F.col("artist"), ["radio"], "aired_at", within)
+        .where(F.col("artist") != F.col("following"))
+        .select(F.explode(either_way).alias("artist", "name"))
         .groupBy("artist", "name")
-        .agg(F.sum("weight").alias("count"))
+        .count()
     )
     return on_stations.withColumn("kind", F.lit("radio")).unionByName(
         beside_artists.withColumn("kind", F.lit("artist"))
@@ -62,11 +59,13 @@ def _weighted(contexts: DataFrame) -> DataFrame:
 
     Plain counts would make everyone resemble the hits, which are played everywhere.
     """
-    margins = {"of_artist": ["kind", "artist"], "of_name": ["kind", "name"], "of_all": ["kind"]}
+    sums = {kind: F.sum(F.when(F.col("kind") == kind, F.col("count"))) for kind in _KINDS}
+    contexts, totals = materialize_with_totals(contexts, **sums)
+    of_all = F.when(F.col("kind") == "radio", totals["radio"] or 1).otherwise(totals["artist"] or 1)
     rows = contexts
-    for total, keys in margins.items():
+    for total, keys in {"of_artist": ["kind", "artist"], "of_name": ["kind", "name"]}.items():
         rows = lookup(rows, contexts.groupBy(*keys).agg(F.sum("count").alias(total)), keys)
-    lift = (F.col("count") / F.col("of_artist")) / (F.col("of_name") / F.col("of_all"))
+    lift = (F.col("count") / F.col("of_artist")) / (F.col("of_name") / of_all)
     return rows.select(
         F.col("artist").alias("item"),
         F.concat_ws(":", "kind", "name").alias("context"),

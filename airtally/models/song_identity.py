@@ -1,12 +1,14 @@
 """One identity for all the ways in which stations type a song.
 
 Spellings are first reduced to a key that ignores case, spacing, punctuation, Latin accents, guest
-credits and version notes. A rare key is then taken for a typing error of a much more played one
-if one slip of the hand turns it into that. Such neighbours are found by deleting each character in
-turn and grouping on what is left, so no song is compared with an artist's whole catalogue.
+credits and version notes. Keys that one slip of the hand turns into each other are found by
+deleting each character in turn and grouping on what is left, so no song is compared with an
+artist's whole catalogue. The less played key is taken for a typing error if the evidence is for it.
 """
 
+import math
 import unicodedata
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -18,7 +20,7 @@ from airtally.folders import materialize
 from airtally.functions.keys import present
 from airtally.operators.components import with_roots
 from airtally.operators.keyed import lookup
-from airtally.records import LONG, SONG, TEXT
+from airtally.records import DOUBLE, LONG, RADIO_SONG, SONG, TEXT
 from airtally.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -29,31 +31,49 @@ _VERSION_NOTE = (
     rf"[(\[][^()\[\]]*\b(?:{_VERSION_WORDS})\b[^()\[\]]*[)\]]"
     rf"|\s-\s[^-]*\b(?:{_VERSION_WORDS})\b[^-]*$"
 )
-_GUEST_CREDIT = r"(?s)[\s(\[](?:feat\.?|ft\.|featuring)\s.*"
 
-# In shorter names, one character more or less is more likely another name than an error.
-_SHORTEST_CORRECTED = 8
+# A guest credit in brackets, or one that runs up to the next bracket, dash or number of a part.
+# Without its full stop, "feat" opens a credit only in an artist's name: in a title it is a word.
+_BRACKETED_CREDIT = r"[(\[]\s*(?:feat|ft|featuring)[.\s][^()\[\]]*[)\]]?"
+_UP_TO_NEXT_PART = r"\s.*?(?=[(\[]|\s-\s|\b(?:part|pt|vol|no)\.?\s*(?:\d|[ivx]+\b)|$)"
+_GUEST_CREDIT = {
+    "artist": rf"(?s){_BRACKETED_CREDIT}|\s(?:feat\.?|ft\.?|featuring){_UP_TO_NEXT_PART}",
+    "title": rf"(?s){_BRACKETED_CREDIT}|\s(?:feat\.|ft\.|featuring){_UP_TO_NEXT_PART}",
+}
+
+# Log odds that a difference is a slip rather than another word. Initials are rarely mistyped.
+_SLIP_ODDS = {"moved": 1.0, "added_or_dropped": -1.0, "replaced": -1.5, "initial": -8.0}
 
 _HASH_BASE = 6364136223846793005
 
 
-def song_identities(events: DataFrame, dominance: int = 10) -> DataFrame:
+def song_identities(events: DataFrame, min_evidence: float = 0.0) -> DataFrame:
     """One row per spelling, with its `song_id`, the song's most played spelling and its plays.
 
-    A key is corrected only to one with `dominance` times its plays. `match` tells how a spelling
-    relates to the canonical one: it is 'canonical', has the 'same_key', or is a 'typo'. Spellings
-    with a blank artist or title name no song, and are left out.
+    A key is corrected if the log odds of a typing error exceed `min_evidence`. They rise with the
+    likelihood of that kind of slip, the length of the name, and the lead of the other key in plays
+    and stations. They fall if stations keep playing both keys, and so evidently tell them apart.
+
+    `match` tells how a spelling relates to the canonical one: it is 'canonical', has the
+    'same_key', or is a 'typo'. Spellings with a blank artist or title name no song, and are left
+    out.
     """
+    by_station = materialize(events.where(present(*SONG)).groupBy(*RADIO_SONG).count())
     spellings = materialize(
-        events.where(present(*SONG))
-        .groupBy(*SONG)
-        .agg(F.count("*").alias("plays"))
+        by_station.groupBy(*SONG)
+        .agg(F.sum("count").alias("plays"))
         .withColumn("key", F.struct(_name_key("artist"), _name_key("title")))
     ).where((F.col("key.artist") != "") & (F.col("key.title") != ""))
     spellings = spellings.withColumn("node", F.sha2(F.to_json("key"), 256))
-    keys = spellings.groupBy("node", "key").agg(F.sum("plays").alias("plays"))
+    uses = materialize(
+        by_station.join(spellings, list(SONG))
+        .groupBy("node", "key", "radio")
+        .agg(F.sum("count").alias("plays"))
+    )
 
-    rooted = with_roots(spellings, _corrections(keys, dominance))
+    corrections = _with_evidence(_suspects(uses), uses).where(F.col("evidence") > min_evidence)
+    likeliest = F.max(F.struct("evidence", "dst"))["dst"].alias("dst")
+    rooted = with_roots(spellings, corrections.groupBy("src").agg(likeliest))
     most_played = F.min(F.struct(-F.col("plays"), *SONG, "node")).alias("best")
     songs = rooted.groupBy("root").agg(most_played, F.sum("plays").alias("song_plays"))
     is_best = (F.col("artist") == F.col("best.artist")) & (F.col("title") == F.col("best.title"))
@@ -79,7 +99,8 @@ def _decompose(names: pd.Series) -> pd.Series:
 
 def _name_key(column: str) -> Column:
     folded = F.pandas_udf(_decompose, TEXT)(column)
-    bare = F.regexp_replace(F.regexp_replace(folded, _VERSION_NOTE, " "), _GUEST_CREDIT, " ")
+    unversioned = F.regexp_replace(folded, _VERSION_NOTE, " ")
+    bare = F.regexp_replace(unversioned, _GUEST_CREDIT[column], " ")
     unaccented = F.regexp_replace(bare, r"(?<=[a-z])\p{M}+|['’]", "")
     worded = F.trim(F.regexp_replace(unaccented, r"[^\p{L}\p{M}\p{N}]+", " "))
     # A name made of symbols or of a version note alone keeps them.
@@ -87,20 +108,65 @@ def _name_key(column: str) -> Column:
     return F.coalesce(F.nullif(worded, F.lit("")), spaced).alias(column)
 
 
-def _corrections(keys: DataFrame, dominance: int) -> DataFrame:
-    """Link each likely typing error, as `src`, to the most played key that it could stand for."""
+def _suspects(uses: DataFrame) -> DataFrame:
+    """Each key, as `own`, beside the most played `leader` of every shape that it shares."""
+    keys = materialize(
+        uses.groupBy("node", "key").agg(F.sum("plays").alias("plays"), F.count("*").alias("radios"))
+    )
     shapes = materialize(
         _shapes(keys, "title", "artist")
         .union(_shapes(keys, "artist", "title"))
-        .select("shape", F.struct("plays", "node").alias("own"))
+        .select("shape", "plays", "node")
     )
-    leaders = shapes.groupBy("shape").agg(F.max("own").alias("leader"), F.count("*").alias("keys"))
-    return (
+    leaders = shapes.groupBy("shape").agg(
+        F.max(F.struct("plays", "node")).alias("leader"), F.count("*").alias("keys")
+    )
+    pairs = (
         lookup(shapes, leaders.where(F.col("keys") > 1), ["shape"])
-        .where(F.col("leader.plays") >= dominance * F.col("own.plays"))
-        .groupBy(F.col("own.node").alias("src"))
-        .agg(F.max("leader")["node"].alias("dst"))
+        .where(F.col("leader.plays") > F.col("plays"))
+        .select(F.col("node").alias("src"), F.col("leader.node").alias("dst"))
+        .distinct()
+    )
+    facts = keys.select("node", F.struct("key", "plays", "radios"))
+    both = pairs.join(facts.toDF("src", "own"), "src").join(facts.toDF("dst", "leader"), "dst")
+    return materialize(both)
+
+
+def _with_evidence(suspects: DataFrame, uses: DataFrame) -> DataFrame:
+    own_uses = uses.select(F.col("node").alias("src"), "radio", "plays")
+    leader_uses = uses.select(F.col("node").alias("dst"), "radio")
+    side_by_side = (
+        suspects.select("src", "dst")
+        .join(own_uses, "src")
+        .join(leader_uses, ["dst", "radio"], "semi")
+        .groupBy("src", "dst")
+        .agg(F.sum(F.col("plays") - 1).alias("repeats"))
     )
+    own, leader = F.col("own"), F.col("leader")
+    keys = own["key"], leader["key"]
+    in_title = keys[0]["title"] != keys[1]["title"]
+    names = (F.when(in_title, key["title"]).otherwise(key["artist"]) for key in keys)
+    slip = F.pandas_udf(lambda typed, meant: typed.combine(meant, _slip_odds), DOUBLE)(*names)
+    lead = F.log(leader["plays"] / own["plays"] * leader["radios"] / own["radios"]) / 2
+    told_apart = 4 * F.coalesce("repeats", F.lit(0)) / own["plays"]
+    compared = suspects.join(side_by_side, ["src", "dst"], "left")
+    return compared.select("src", "dst", (slip + lead - told_apart).alias("evidence"))
+
+
+def _slip_odds(typed: str, meant: str) -> float:
+    """Log odds from the spellings alone. Short names are more often near each other by chance."""
+    start = len(commonprefix([typed, meant]))
+    end = len(commonprefix([typed[start:][::-1], meant[start:][::-1]]))
+    ours, theirs = typed[start : len(typed) - end], meant[start : len(meant) - end]
+    if sorted(ours) == sorted(theirs):
+        kind = "moved"
+    elif len(ours) > 1 or len(theirs) > 1:
+        return -math.inf
+    elif start == 0 or meant[start - 1] == " ":
+        kind = "initial"
+    else:
+        kind = "replaced" if ours and theirs else "added_or_dropped"
+    return _SLIP_ODDS[kind] + math.log(min(len(typed), len(meant), 16) / 8)
 
 
 def _shapes(keys: DataFrame, varied: str, fixed: str) -> DataFrame:
@@ -113,8 +179,7 @@ def _shapes(keys: DataFrame, varied: str, fixed: str) -> DataFrame:
     context = F.xxhash64(F.lit(varied), F.col("key")[fixed], F.regexp_replace(name, r"\P{N}+", ""))
     remainders = F.pandas_udf(lambda names: names.map(_hash_deletions), ArrayType(LONG))
     return (
-        keys.where(F.length(name) >= _SHORTEST_CORRECTED)
-        .withColumn("context", context)
+        keys.withColumn("context", context)
         .withColumn("remainder", F.explode(remainders(name)))
         .withColumn("shape", F.struct("context", "remainder"))
     )

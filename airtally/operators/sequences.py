@@ -52,11 +52,12 @@ def with_next_within(
 ) -> DataFrame:
     """Add `following`: the `value` of the key's next row, if that comes within `reach`.
 
-    With a limited reach nothing needs stitching. Each bucket is lent the rows just past its end.
+    Rows of one instant follow each other by `value`. With a limited reach nothing needs stitching:
+    each bucket is lent the rows just past its end.
     """
     length = micros(_REACHES_PER_BUCKET * reach)
     own, earlier = (floor_div(F.unix_micros(time) - back, length) for back in (0, micros(reach)))
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(time)
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(time, value)
     in_reach = micros_between(time, F.lead(time).over(inside)) <= micros(reach)
     return (
         rows.withColumn("_bucket", F.explode(F.sequence(earlier, own)))

@@ -36,10 +36,13 @@ def next_week_plays_forecast(
 
 
 def playlist_drop_prediction(
-    spark: SparkSession, data_dir: str, cutoff: datetime = _LAST_WEEK
+    spark: SparkSession, data_dir: str, cutoff: datetime = _LAST_WEEK, training_weeks: int = 3
 ) -> DataFrame:
-    """Predict which of its current songs each station will not play in the week from the cutoff."""
-    return forecasts.predict_drops(Tables(spark, data_dir).archive.read(), cutoff)
+    """Predict which of its current songs each station will not play in the week from the cutoff.
+
+    The classifier learns from what was dropped in the last `training_weeks` weeks.
+    """
+    return forecasts.predict_drops(Tables(spark, data_dir).archive.read(), cutoff, training_weeks)
 
 
 def similar_artists_from_airplay(

@@ -36,11 +36,6 @@ def segue_graph(airings: DataFrame, within: timedelta) -> Graph:
     return Graph(edges, bundles).without_loops()
 
 
-def clear_segues(airings: DataFrame, within: timedelta) -> DataFrame:
-    """How often, as `weight`, `dst` followed another artist `src`, each alone at its instant."""
-    return _steps(airings, within).where(F.col("src") != F.col("dst")).drop("bundle")
-
-
 def _steps(airings: DataFrame, within: timedelta) -> DataFrame:
     sole_artist = F.when(F.min("artist") == F.max("artist"), F.min("artist"))
     instants = airings.groupBy("radio", "aired_at").agg(sole_artist.alias("artist"))

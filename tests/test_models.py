@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from airtally.models.forecasts import forecast_plays, predict_drops
 from airtally.models.recommendations import recommend_songs
-from airtally.models.similar_artists import similar_artists
+from airtally.models.similar_artists import artist_vectors, similar_artists
 from airtally.models.song_identity import song_identities
+from airtally.operators.neighbours import nearest_neighbours
 from airtally.plans import catalog
 from airtally.records import EVENT_IDENTITY, LANDED_EVENT, RADIO_SONG, SONG
 from airtally.sources.tables import Tables
-from tests.builders import START, at, event, frame, rows_of
+from tests.builders import START, at, event, frame, rows_of, table
 from tests.compare import assert_matches_sql, duck
 
 SUGGESTED_AT = datetime(2025, 1, 13, tzinfo=UTC)
@@ -131,6 +132,14 @@ def test_without_history_the_forecasts_fall_back(spark):
     assert rows_of(predict_drops(events, START), "drop_probability") == [(0.5,)]
 
 
+def test_the_forecast_learns_from_weeks_long_ago(spark):
+    recent = [event(at(days=-1), title="new")] * 16
+    one_week_hits = [event(at(weeks=-week), title=f"hit {week}") for week in range(20, 60)] * 16
+    forecast = forecast_plays(frame(spark, LANDED_EVENT, recent + one_week_hits), START)
+    ((baseline, predicted),) = rows_of(forecast, "baseline_plays", "predicted_plays")
+    assert baseline == 4 and predicted < 0.1
+
+
 def test_similar_artists_recover_planted_genres(spark):
     chance, genres = random.Random(8), ["folk", "jazz", "punk", "soul"]
     rows = [event(None), event(radio=None), event(artist=None), event(radio="one hit", artist="x")]
@@ -140,11 +149,32 @@ def test_similar_artists_recover_planted_genres(spark):
             artist = f"{genre} {chance.randrange(12)}"
             rows.append(event(at(minutes=4 * turn), f"r{station}", artist))
     found = rows_of(similar_artists(frame(spark, LANDED_EVENT, rows)))
-    assert [rank for _, rank, *_ in found] == [1, 2, 3, 4, 5] * 48
-    assert all(artist != other and -1 <= cosine <= 1 for artist, _, other, cosine, _ in found)
+    assert [rank for _, rank, *_ in found] == [1, 2, 3, 4, 5] * 50
+    assert all(artist != other and -1 <= cosine <= 1 for artist, _, other, cosine in found)
     assert np.mean([artist[:4] == other[:4] for artist, _, other, *_ in found]) >= 0.95
 
 
+def test_nearly_all_of_the_nearest_artists_are_found(spark, data_root):
+    vectors = artist_vectors(Tables(spark, str(data_root / "sf0.1")).archive.read())
+    names, matrix = zip(*rows_of(vectors))
+    cosines = np.array(matrix) @ np.array(matrix).T - 3 * np.eye(len(names))
+    fifth_best = dict(zip(names, np.sort(cosines)[:, -5]))
+    found = rows_of(nearest_neighbours(vectors, 5))
+    assert len(found) == 5 * len(names)
+    assert np.mean([cosine >= fifth_best[name] - 1e-6 for name, *_, cosine in found]) >= 0.95
+
+
+def test_a_crowd_with_one_vector_is_searched_in_tiles(spark):
+    rows = [(f"same {n:04}", [1.0, 0.0]) for n in range(2500)] + [("other", [0.6, 0.8])]
+    found = rows_of(nearest_neighbours(table(spark, "item string, vector array<double>", rows), 2))
+    assert len(found) == 2 * len(rows)
+    assert found[:3] == [
+        ("other", 1, "same 0000", 0.6),
+        ("other", 2, "same 0001", 0.6),
+        ("same 0000", 1, "same 0001", 1.0),
+    ]
+
+
 def test_similar_artists_share_their_stations_in_weeks_not_shown(spark, sample_dir):
     events = Tables(spark, sample_dir).archive.read()
     is_shown = F.col("aired_at") < SUGGESTED_AT
@@ -188,6 +218,29 @@ def test_spellings_versions_and_typos_resolve_to_one_song(spark):
     )
 
 
+def test_only_the_credit_goes_and_evidence_decides_on_typing_errors(spark):
+    # Made-up titles, some misspelled on purpose: two spellings with their plays, and the verdict.
+    cases = [
+        ("Night Suite (feat. Guest) Part 1", 1, "Night Suite (feat. Guest) Part 2", 1, False),
+        ("Night Suite feat. Guest Part 1", 1, "Night Suite Part 1", 1, True),
+        ("Night Suite [ft. Guest]", 1, "Night Suite featuring A & B (Live)", 1, True),
+        ("A Feat of Clay", 1, "A Feat of Strength", 1, False),
+        ("Harbro", 1, "Harbor", 50, True),
+        ("Paper Latnern", 1, "Paper Lantern", 2, True),
+        ("Paper Lantorn", 1, "Paper Lantern", 9, True),
+        ("Morning Night", 1, "Morning Light", 1000, False),
+        ("Trial", 9, "Trail", 50, False),
+    ]
+    rows = [
+        event(artist=f"Band {number}", title=title)
+        for number, (one, plays, other, other_plays, _) in enumerate(cases)
+        for title in [one] * plays + [other] * other_plays
+    ]
+    songs = song_identities(frame(spark, LANDED_EVENT, rows)).groupBy("artist")
+    merged = rows_of(songs.agg(F.count_distinct("song_id") == 1))
+    assert [is_one for _, is_one in merged] == [case[-1] for case in cases]
+
+
 def test_resolved_songs_account_for_all_their_plays(run, any_dir):
     found = run("resolve_song_identities", any_dir).toPandas()
     assert not found.duplicated(list(SONG)).any() and found["song_id"].nunique() < len(found)
