@@ -38,18 +38,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return lookup(rooted, components, ["root"]).drop("root")
 
 
-def with_roots(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def with_roots(nodes: DataFrame, edges: DataFrame, edges_per_task: int = 250_000) -> DataFrame:
     """Add `root`: some node of each node's component, the same for all of its nodes."""
     merges = []
-    remaining = edges.select("src", "dst").distinct()
+    remaining = edges.select("src", "dst")
     for attempt in count():
+        remaining = _in_full_tasks(remaining, edges_per_task)
         merged, totals = materialize_with_totals(
             _merge_targets(remaining, attempt), disputed=F.count_if("disputed")
         )
         merges.append(merged.select("node", "root"))
         if not totals["disputed"]:
             break
-        remaining = materialize(_contract(remaining, merges[-1]))
+        remaining = _contract(remaining, merges[-1])
 
     roots = merges.pop()
     for earlier in reversed(merges):
@@ -57,6 +58,12 @@ def with_roots(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return _follow(nodes.withColumn("root", F.col("node")), "root", roots)
 
 
+def _in_full_tasks(edges: DataFrame, edges_per_task: int) -> DataFrame:
+    """Store the edges, and read them with fewer tasks as they dwindle, to keep chains whole."""
+    stored, totals = materialize_with_totals(edges, edges=F.count("*"))
+    return stored.coalesce(totals["edges"] // edges_per_task + 1)
+
+
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """The `root` to merge each node into, and whether tasks `disputed` it.
 

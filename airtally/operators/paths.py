@@ -1,40 +1,102 @@
-"""Shortest paths between nodes that are linked by belonging to the same group."""
+"""Shortest paths between nodes that are linked by belonging to the same group.
 
-from functools import reduce
+In each pass the groups are dealt into parts of bounded size. A task searches its part breadth first
+from all distances known so far, as far as the part's own groups lead, and the best proposal for
+each node wins. A pass thus gains at least one hop. Groups that can tell nothing new are dropped, so
+what remains fits ever fewer parts, and the long thin ends of a network take many hops per pass.
+"""
+
+from collections import defaultdict
+from heapq import heappop, heappush
 from itertools import count
+from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.folders import materialize, materialize_with_totals
+from airtally.folders import materialize_with_totals
+from airtally.operators.components import with_roots
 from airtally.operators.keyed import lookup
+from airtally.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
+# Most searches end sooner. Those that do not are worth ridding of what they can never reach.
+_PRUNE_AFTER_PASSES = 6
 
-def hops_from(members: DataFrame, origin: str) -> DataFrame:
-    """Breadth-first search from `origin` over `members`, which pairs a `group` with a `node`.
+
+def hops_from(members: DataFrame, origin: str, part_size: int = 200_000) -> DataFrame:
+    """Search from `origin` over `members`, which pairs a `group` with a `node`.
 
     Gives each reachable `node` with its least number of `hops`, and `via`, the smallest node that
-    is one hop nearer and shares a group with it. Each step goes from nodes to groups and on to
-    nodes, so a group costs as much as its size, not as much as its pairs.
+    is one hop nearer and shares a group with it. A group costs as much as its size, not as much as
+    its pairs. A task holds whole groups with about `part_size` members between them.
     """
-    members = materialize(members)
-    levels = [
-        members.where(F.col("node") == origin)
-        .select("node", F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via"))
-        .distinct()
-    ]
-    for hops in count(1):
-        frontier = members.join(levels[-1], "node", "semi")
-        entered = frontier.groupBy("group").agg(F.min("node").alias("via"))
-        # Links go both ways, so a step can only lead back into the last two levels.
-        recent = reduce(DataFrame.unionByName, levels[-2:])
-        level, totals = materialize_with_totals(
-            lookup(members, entered, ["group"])
-            .groupBy("node")
-            .agg(F.lit(hops).alias("hops"), F.min("via").alias("via"))
-            .join(recent, "node", "anti"),
-            nodes=F.count("*"),
-        )
-        if not totals["nodes"]:
-            return reduce(DataFrame.unionByName, levels)
-        levels.append(level)
+    start = F.when(F.col("node") == origin, 0).alias("hops")
+    remaining, left = _stored(members.select("group", "node", start))
+    no_via = F.lit(None).cast("string").alias("via")
+    reached = remaining.where(F.col("hops") == 0).select("node", "hops", no_via).distinct()
+    for passes in count(1):
+        if not left:
+            return reached
+        part = F.pmod(F.xxhash64(F.lit(passes), "group"), F.lit(ceil(left / part_size)))
+        in_parts = remaining.withColumn("part", part).groupBy("part")
+        proposals = in_parts.applyInArrow(_search, "node string, hops int, via string")
+        reached, nearest_change = _merged(reached, proposals)
+        if nearest_change is None or left <= part_size:
+            return reached
+        remaining = _open_groups(remaining, reached, nearest_change)
+        if passes == _PRUNE_AFTER_PASSES:
+            remaining = _connected_to_reached(_stored(remaining)[0])
+        remaining, left = _stored(remaining)
+
+
+def _stored(members: DataFrame) -> tuple[DataFrame, int]:
+    stored, totals = materialize_with_totals(members, rows=F.count("*"))
+    return stored, totals["rows"]
+
+
+def _merged(reached: DataFrame, proposals: DataFrame) -> tuple[DataFrame, int | None]:
+    """The best way to each node, and the least of the distances that have changed."""
+    both = reached.withColumn("old", F.col("hops")).unionByName(proposals, allowMissingColumns=True)
+    best = both.groupBy("node").agg(
+        F.min(F.struct("hops", "via")).alias("best"), F.min("old").alias("old")
+    )
+    changed = F.when(~F.col("best.hops").eqNullSafe(F.col("old")), F.col("best.hops"))
+    stored, totals = materialize_with_totals(best, nearest=F.min(changed))
+    return stored.select("node", "best.*"), totals["nearest"]
+
+
+def _open_groups(members: DataFrame, reached: DataFrame, nearest_change: int) -> DataFrame:
+    """Without the groups that were entered from a node nearer than any change: they are done."""
+    known = members.drop("hops").join(reached.drop("via"), "node", "left")
+    done = known.where(F.col("hops") < nearest_change).select("group").distinct()
+    return lookup(known, done, ["group"], "anti")
+
+
+def _connected_to_reached(members: DataFrame) -> DataFrame:
+    leaders = members.groupBy("group").agg(F.min("node").alias("dst"))
+    links = lookup(members, leaders, ["group"]).select(F.col("node").alias("src"), "dst")
+    rooted = with_roots(members, links)
+    entered = rooted.where(F.col("hops").isNotNull()).select("root").distinct()
+    return lookup(rooted, entered, ["root"], "semi").drop("root")
+
+
+def _search(part: pa.Table) -> pa.Table:
+    """Nodes are taken by hops and then name, so the first to enter a group is its best `via`."""
+    groups_of, nodes_in, known = defaultdict(list), defaultdict(list), set()
+    for group, node, hops in zip(*(part[name].to_pylist() for name in ("group", "node", "hops"))):
+        groups_of[node].append(group)
+        nodes_in[group].append(node)
+        if hops is not None:
+            known.add((hops, node))
+    queue, found = sorted(known), {}
+    while queue:
+        hops, via = heappop(queue)
+        for node in (n for group in groups_of.pop(via, ()) for n in nodes_in.pop(group, ())):
+            if node in groups_of and node not in found:
+                found[node] = {"node": node, "hops": hops + 1, "via": via}
+                heappush(queue, (hops + 1, node))
+    schema = pa.schema({"node": pa.string(), "hops": pa.int32(), "via": pa.string()})
+    return pa.Table.from_pylist(list(found.values()), schema)

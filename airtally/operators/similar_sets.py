@@ -13,14 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.folders import materialize
+from airtally.folders import materialize, materialize_with_totals
 from airtally.operators.keyed import lookup
 from airtally.records import LONG, record
 from airtally.session import ship_with_tasks, shuffle_width
 
 ship_with_tasks(__name__)
 
-_HASHES_PER_BAND = 4
 _ELEMENTS_PER_PART = 100_000
 _ITEMS_PER_TILE = 200
 _SEED = 7
@@ -29,6 +28,9 @@ _EVERY_OTHER_BIT = 0x5555555555555555
 # A candidate is measured unless its estimate is this many standard errors below the threshold.
 _ESTIMATE_MARGIN = 4.5
 
+# Estimates come from this many hashes of each of this many bands.
+_DIGEST_HASHES, _DIGEST_BANDS = 4, 256
+
 
 def similar_sets(members: DataFrame, threshold: float, miss_rate: float = 0.005) -> DataFrame:
     """The pairs `item_a` < `item_b` whose `similarity` is at least `threshold`.
@@ -36,21 +38,31 @@ def similar_sets(members: DataFrame, threshold: float, miss_rate: float = 0.005)
     `shared` and `similarity` are exact. A pair just at the threshold is missed with probability
     `miss_rate`, and more similar ones far less often. Items with equal sets are searched as one,
     so a large group of copies costs no more than its rows in the result.
+
+    Bands get one hash longer for every thirtyfold growth in items, so the share of unlike pairs
+    that become candidates keeps falling.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
     members = materialize(members.select("item", "element").distinct())
-    copies = materialize(_with_original(members))
+    copies, totals = materialize_with_totals(_with_original(members), items=F.count("*"))
     sizes = copies.where(F.col("item") == F.col("original")).select("item", "size")
 
-    bands = math.ceil(math.log(miss_rate) / math.log1p(-(threshold**_HASHES_PER_BAND)))
-    signatures = materialize(_band_minima(members.join(sizes, "item"), bands))
-    likely = _plausible(_sharing_a_band(signatures), signatures, threshold, bands)
+    bands, band_length = banding(totals["items"], threshold, miss_rate)
+    signatures = materialize(_band_minima(members.join(sizes, "item"), bands, band_length))
+    candidates = _sharing_a_band(signatures, sizes, threshold)
+    likely = _plausible(candidates, signatures, threshold, min(bands, _DIGEST_BANDS))
     measured = _measure(likely, members, sizes).where(F.col("similarity") >= threshold)
     itself = sizes.select("item", "item", "size", F.lit(1.0))
     return _for_all_copies(measured.union(itself), copies)
 
 
+def banding(items: int, threshold: float, miss_rate: float) -> tuple[int, int]:
+    """The number of bands, and of hashes in each."""
+    length = _DIGEST_HASHES + int(math.log(max(items, 1), 30))
+    return math.ceil(math.log(miss_rate) / math.log1p(-(threshold**length))), length
+
+
 def _with_original(members: DataFrame) -> DataFrame:
     """Each item's `size`, and its `original`: the smallest item that has the same set."""
     checksums = (F.bit_xor(F.xxhash64(F.lit(seed), "element")) for seed in range(2))
@@ -59,51 +71,53 @@ def _with_original(members: DataFrame) -> DataFrame:
     return lookup(sets, originals, ["size", "sum"]).drop("sum")
 
 
-def _band_minima(members: DataFrame, bands: int) -> DataFrame:
+def _band_minima(members: DataFrame, bands: int, band_length: int) -> DataFrame:
     """The `minima` of each item and `band`. A large set is hashed in parts, which then merge."""
     code = F.xxhash64("element")
     part = F.pmod(code, F.ceil(F.col("size") / _ELEMENTS_PER_PART))
-    rows = {f"row_{row}": LONG for row in range(_HASHES_PER_BAND)}
+    rows = {f"row_{row}": LONG for row in range(band_length)}
     schema = record(item=members.schema["item"].dataType, band=LONG, **rows)
     return (
         members.select("item", code.alias("code"), part.alias("part"))
         .repartition(shuffle_width(members), "item", "part")
         .sortWithinPartitions("item")
-        .mapInArrow(partial(_hash_sorted_sets, bands, schema.names), schema)
+        .mapInArrow(partial(_hash_sorted_sets, bands, band_length, schema.names), schema)
         .groupBy("item", "band")
         .agg(F.array(*map(F.min, rows)).alias("minima"))
     )
 
 
 def _hash_sorted_sets(
-    bands: int, names: list[str], batches: Iterator[pa.RecordBatch]
+    bands: int, band_length: int, names: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Multiplying by an odd number permutes the 64-bit codes; each hash has its own."""
-    factors = np.random.RandomState(_SEED).randint(2**63, size=bands * _HASHES_PER_BAND) | 1
+    factors = np.random.RandomState(_SEED).randint(2**63, size=bands * band_length) | 1
     for batch in filter(len, batches):
         items, codes = batch["item"].dictionary_encode(), batch["code"].to_numpy()
         starts = np.flatnonzero(np.diff(items.indices.to_numpy(), prepend=-1))
         minima = np.array([np.minimum.reduceat(codes * factor, starts) for factor in factors])
         band, item = np.divmod(np.arange(bands * len(starts)), len(starts))
-        rows = minima.reshape(_HASHES_PER_BAND, -1)
+        rows = minima.reshape(band_length, -1)
         yield pa.record_batch([items.dictionary.take(item), band, *rows], names=names)
 
 
-def _sharing_a_band(signatures: DataFrame) -> DataFrame:
-    """The pairs that agree on a whole band. A crowded bucket is split over tasks in tiles."""
+def _sharing_a_band(signatures: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of like enough size that agree on a whole band. Crowded buckets are tiled."""
     entries = signatures.select("item", F.xxhash64("minima").alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    entries = lookup(entries, shared, ["bucket"])
+    entries = lookup(entries, shared, ["bucket"]).join(sizes, "item")
     tiles = F.ceil(F.col("count") / _ITEMS_PER_TILE)
 
     def side(name: str, tile: Column) -> DataFrame:
-        placed = entries.select("bucket", tile.alias("tile"), F.col("item").alias(name))
+        own = (F.col(column).alias(f"{column}_{name}") for column in ("item", "size"))
+        placed = entries.select("bucket", tile.alias("tile"), *own)
         return placed.repartition(shuffle_width(placed), "bucket", "tile")
 
     return (
-        side("item_a", F.pmod(F.xxhash64("item"), tiles))
-        .join(side("item_b", F.explode(F.sequence(F.lit(0), tiles - 1))), ["bucket", "tile"])
+        side("a", F.pmod(F.xxhash64("item"), tiles))
+        .join(side("b", F.explode(F.sequence(F.lit(0), tiles - 1))), ["bucket", "tile"])
         .where(F.col("item_a") < F.col("item_b"))
+        .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold)
         .select("item_a", "item_b")
         .distinct()
     )
@@ -116,9 +130,10 @@ def _plausible(pairs: DataFrame, signatures: DataFrame, threshold: float, bands:
     band takes one byte, and a pair carries a few hundred bytes through the join.
     """
     minima = F.col("minima")
-    byte = sum(F.xxhash64(minima[row]).bitwiseAND(3) * 4**row for row in range(_HASHES_PER_BAND))
+    byte = sum(F.xxhash64(minima[row]).bitwiseAND(3) * 4**row for row in range(_DIGEST_HASHES))
     digests = (
-        signatures.withColumn("byte", byte)
+        signatures.where(F.col("band") < bands)
+        .withColumn("byte", byte)
         .groupBy("item", F.expr("band div 8").alias("word"))
         .agg(F.expr("bit_or(shiftleft(byte, 8 * (band % 8)))").alias("bits"))
         .groupBy("item")
@@ -129,7 +144,7 @@ def _plausible(pairs: DataFrame, signatures: DataFrame, threshold: float, bands:
         F.lit(0),
         lambda n, x: n + F.bit_count(x.bitwiseOR(F.shiftright(x, 1)).bitwiseAND(_EVERY_OTHER_BIT)),
     )
-    hashes, chance = bands * _HASHES_PER_BAND, 0.75 * (1 - threshold)
+    hashes, chance = bands * _DIGEST_HASHES, 0.75 * (1 - threshold)
     most = hashes * chance + _ESTIMATE_MARGIN * math.sqrt(hashes * chance * (1 - chance))
     return _on_both_sides(pairs, digests).where(differing <= most).select("item_a", "item_b")
 

@@ -14,7 +14,7 @@ from airtally.records import EVENT_IDENTITY, RADIO_SONG, SONG
 def similar_playlists(events: DataFrame, threshold: float = 0.4) -> DataFrame:
     """Pairs of stations that share at least `threshold` of the songs that either plays."""
     playlists = events.where(present(*RADIO_SONG)).select("radio", F.struct(*SONG))
-    pairs = similar_sets(playlists.toDF("item", "element"), threshold)
+    pairs = similar_sets(playlists.toDF("item", "element"), threshold, miss_rate=0.02)
     return pairs.toDF("radio_a", "radio_b", "shared_songs", "similarity")
 
 

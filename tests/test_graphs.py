@@ -7,11 +7,12 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from airtally.operators.components import connected_components
+from airtally.operators import paths
+from airtally.operators.components import connected_components, with_roots
 from airtally.operators.overlap_groups import overlap_groups
 from airtally.operators.page_rank import Graph, page_rank
 from airtally.operators.paths import hops_from
-from airtally.operators.similar_sets import similar_sets
+from airtally.operators.similar_sets import banding, similar_sets
 from tests.builders import rows_of, table
 
 
@@ -37,6 +38,11 @@ def test_components_with_a_long_chain_a_hub_and_loners(spark, spread_out):
     )
     assert rows_of(found) == components_of(nodes, edges)
 
+    scattered = table(spark, "src string, dst string", edges).repartition(8)
+    rooted = with_roots(found, scattered, edges_per_task=50).select("component", "root").distinct()
+    components, roots = zip(*rows_of(rooted))
+    assert len(set(components)) == len(set(roots)) == len(roots)
+
 
 def test_hops_go_through_the_smallest_nearer_node(spark):
     groups = {1: "ozb", 2: "zcd", 3: "bd", 4: "cda", 5: "xy"}
@@ -51,6 +57,28 @@ def test_hops_go_through_the_smallest_nearer_node(spark):
     ]
 
 
+@pytest.mark.parametrize("part_size", [40, 200_000])
+def test_hops_do_not_depend_on_the_parts_and_a_long_chain_takes_few_passes(
+    spark, monkeypatch, part_size
+):
+    chance = random.Random(5)
+    groups = {n: [f"n{chance.randrange(40):03}" for _ in range(3)] for n in range(25)}
+    length = 12 if part_size == 40 else 200
+    groups |= {100 + n: [f"c{n:03}", f"c{n + 1:03}"] for n in range(length)}
+    groups |= {99: ["c000", groups[0][0]]} | {-n: [f"x{n}", f"y{n}"] for n in range(1, 99)}
+    expected, level = {}, {groups[0][1]: None}
+    for hops in range(999):
+        expected |= {node: (node, hops, via) for node, via in level.items()}
+        entered = [(via, group) for group in groups.values() for via in group if via in level]
+        level = {n: via for via, group in sorted(entered)[::-1] for n in group if n not in expected}
+
+    passes, merge = [], paths._merged
+    monkeypatch.setattr(paths, "_merged", lambda *tables: passes.append(1) or merge(*tables))
+    members = memberships(spark, "group int, node string", groups)
+    assert rows_of(hops_from(members, groups[0][1], part_size)) == sorted(expected.values())
+    assert len(passes) <= 7
+
+
 def test_page_rank_treats_a_bundle_as_all_of_its_edges(spark):
     edges = [(0, 1, 3), (1, 1, 5), (1, 2, 1), (2, 0, 2)]
     senders, receivers = [0, 2, 3], [2, 3, 4]
@@ -90,6 +118,16 @@ def test_similar_sets_are_exact_and_nearly_complete(spark):
     assert set(found) <= truth and ("edge1", "edge2", 2, 0.4) in found
 
 
+def test_unlike_sets_are_a_small_and_falling_share_of_the_candidates():
+    def chance(items: int, similarity: float) -> float:
+        bands, length = banding(items, 0.4, 0.02)
+        return 1 - (1 - similarity**length) ** bands
+
+    shares = [chance(items, 0.1) for items in (100, 3_000, 100_000)]
+    assert 0.005 > shares[0] > 3 * shares[1] > 9 * shares[2]
+    assert chance(100_000, 0.4) >= 0.98
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_overlap_groups_find_links_that_no_largest_holder_shows(spark, seed):
     chance = random.Random(seed)
