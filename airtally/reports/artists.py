@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.folders import materialize, materialize_with_totals
 from airtally.functions.keys import present
 from airtally.functions.text import credited_names
 from airtally.functions.times import utc_date
@@ -35,7 +36,7 @@ def share_per_radio(events: DataFrame, artist: str) -> DataFrame:
         )
         .withColumn("airplay_share", F.col("artist_plays") / F.col("total_plays"))
     )
-    return with_rank_by_count(radios, "artist_plays", "radio_rank")
+    return with_rank_by_count(materialize(radios), "artist_plays", "radio_rank")
 
 
 def rollup(events: DataFrame) -> DataFrame:
@@ -99,18 +100,18 @@ def spikes(
 
     The first `days` dates of the data have no full history and are left out.
     """
-    daily = (
+    daily, totals = materialize_with_totals(
         events.where(present("artist", "aired_at"))
         .groupBy("artist", utc_date("aired_at").alias("air_date"))
-        .agg(F.count("*").alias("plays"))
+        .agg(F.count("*").alias("plays")),
+        first_day=F.min(F.unix_date("air_date")),
     )
     # One row per date, so even the most played artist's window is short.
     before = Window.partitionBy("artist").orderBy(F.unix_date("air_date")).rangeBetween(-days, -1)
-    first_date = daily.agg(F.min("air_date")).scalar()
     scaled, prior = F.col("plays") * days, F.col("prior_plays")
     return (
         daily.withColumn("prior_plays", F.coalesce(F.sum("plays").over(before), F.lit(0)))
         .where((F.col("plays") >= least_plays) & (scaled >= least_lift * prior))
-        .where(F.datediff("air_date", first_date) >= days)
+        .where(F.unix_date("air_date") >= (totals["first_day"] or 0) + days)
         .withColumn("lift", F.try_divide(scaled, prior))
     )

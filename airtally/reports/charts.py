@@ -13,11 +13,11 @@ _WEEK_BEFORE = (-7, -7)
 
 def top_songs(events: DataFrame, places: int = 10) -> DataFrame:
     """Each station's most played songs, and the share of its airplay that they add up to."""
-    used = events.where(present(*RADIO_SONG))
-    songs = used.groupBy(*RADIO_SONG).agg(F.count("*").alias("plays"))
+    songs = events.where(present(*RADIO_SONG)).groupBy(*RADIO_SONG).agg(F.count("*").alias("plays"))
+    airplay = songs.groupBy("radio").agg(F.sum("plays").alias("count"))
     best = top_per_group(songs, ["radio"], [F.desc("plays"), *SONG], places, "song_rank")
     so_far = F.sum("plays").over(Window.partitionBy("radio").orderBy("song_rank"))
-    return best.join(used.groupBy("radio").count(), "radio").select(
+    return best.join(airplay, "radio").select(
         "radio", "song_rank", *SONG, "plays", (so_far / F.col("count")).alias("cumulative_share")
     )
 

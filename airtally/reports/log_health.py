@@ -1,11 +1,11 @@
 """The state of the message log: lag, lost offsets, resends and what producers really send."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.times import utc_hour
 from airtally.operators.json_objects import explode_field_types, utf8_text
-from airtally.operators.messages import count_messages, decode, is_valid, keep_valid
+from airtally.operators.messages import count_messages, decode, is_valid
 from airtally.operators.offsets import is_unread, with_last_offset
 from airtally.operators.sequences import with_neighbours
 from airtally.records import LOG_ORDER, LOG_PARTITION, PLAY_COUNT, RADIO_SONG
@@ -79,26 +79,25 @@ def count_history(messages: DataFrame) -> DataFrame:
 def hourly_health(messages: DataFrame) -> DataFrame:
     """Per partition and hour: volume, malformed messages, and valid ones that were sent before."""
     hour_key = [*LOG_PARTITION, "hour_start"]
-    hourly = messages.withColumn("hour_start", utc_hour("msg_ts"))
-    volume = (
-        decode(hourly)
+    hourly = decode(messages.withColumn("hour_start", utc_hour("msg_ts")))
+    values = hourly.groupBy(*hour_key, F.when(is_valid(), F.col("msg_value")).alias("valid")).agg(
+        F.count("*").alias("copies"),
+        F.sum(F.octet_length("msg_value")).alias("bytes"),
+        F.min("msg_offset").alias("offset"),
+    )
+    # Every valid message but the first with its bytes is resent. The window has one row per hour.
+    has_first = F.col("offset") == F.min("offset").over(Window.partitionBy(*LOG_PARTITION, "valid"))
+    malformed, copies = F.col("valid").isNull(), F.col("copies")
+    return (
+        values.withColumn("firsts", has_first.cast("int"))
         .groupBy(*hour_key)
         .agg(
-            F.count("*").alias("messages"),
-            F.coalesce(F.sum(F.octet_length("msg_value")), F.lit(0)).alias("value_bytes"),
-            F.count_if(~is_valid()).alias("malformed"),
+            F.sum(copies).alias("messages"),
+            F.coalesce(F.sum("bytes"), F.lit(0)).alias("value_bytes"),
+            F.sum(F.when(malformed, copies).otherwise(0)).alias("malformed"),
+            F.sum(F.when(malformed, 0).otherwise(copies - F.col("firsts"))).alias("resent"),
         )
     )
-    # Every valid message but the first with its bytes is resent, so only the firsts are needed.
-    firsts = (
-        keep_valid(decode(hourly))
-        .groupBy(*LOG_PARTITION, "msg_value")
-        .agg(F.min_by("hour_start", "msg_offset").alias("hour_start"))
-        .groupBy(*hour_key)
-        .agg(F.count("*").alias("firsts"))
-    )
-    resent = F.col("messages") - F.col("malformed") - F.coalesce("firsts", F.lit(0))
-    return volume.join(firsts, hour_key, "left").select(*volume.columns, resent.alias("resent"))
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
