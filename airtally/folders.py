@@ -6,16 +6,25 @@ checkpoints, `Folder.create_once` counts on a file system that renames folders a
 
 from __future__ import annotations
 
+import json
+import re
 import tempfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
+from functools import cache
+from typing import Any
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+FILES_PER_BATCH = 1000
+
+_NOTE = "_note.json"
 
 
 @dataclass(frozen=True)
@@ -94,6 +103,38 @@ class Folder:
         self.create_once(lambda draft: (draft / choose()).create())
         return self.children()[0].name
 
+    def write_note(self, note: Any) -> None:
+        """Put a JSON value into this folder, where Spark's readers do not see it."""
+        files, location = _resolve(self / _NOTE)
+        with closing(files.create(location)) as file:
+            file.write(json.dumps(note).encode())
+
+    def read_note(self) -> Any:
+        files, location = _resolve(self / _NOTE)
+        with closing(files.open(location)) as file:
+            return json.loads(file.readAllBytes())
+
+    def files_of(self, rows: DataFrame) -> list[str]:
+        """The files under this folder from which `rows` are read, as paths relative to it."""
+        return self.relative(rows.inputFiles())
+
+    def relative(self, uris: Iterable[str]) -> list[str]:
+        """The paths from this folder to files in it, in order. A file's path to itself is empty."""
+        own_length = len(unquote(urlsplit(self.uri).path).rstrip("/"))
+        return sorted(unquote(urlsplit(uri).path)[own_length + 1 :] for uri in uris)
+
+    def paths_of(self, names: Iterable[str]) -> list[str]:
+        """What to give a reader for just these entries, with nothing taken for a wildcard."""
+        paths = ((self / name).path.rstrip("/") for name in names)
+        return [re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path) for path in paths]
+
+    def read_only(self, names: Sequence[str], schema: StructType) -> DataFrame:
+        """The Parquet rows of the given files and sub-folders."""
+        if not names:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema)
+        return reader.parquet(*self.paths_of(names), recursiveFileLookup=True)
+
     def read(self, schema: StructType) -> DataFrame:
         """All Parquet rows at any depth; none if the folder does not exist yet."""
         if not self.exists():
@@ -101,7 +142,11 @@ class Folder:
         return self.spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
 
     def stream(
-        self, schema: StructType, files_per_batch: int | None = None, nested: bool = True
+        self,
+        schema: StructType,
+        files_per_batch: int | None = None,
+        nested: bool = True,
+        options: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """The Parquet rows that are here or arrive later, as a stream.
 
@@ -112,7 +157,27 @@ class Folder:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses the path of a single file, but takes a pattern that matches it.
         source = self.parent / f"{{{self.name}}}" if self.is_file() else self
-        return reader.parquet(source.path)
+        return reader.options(**options or {}).parquet(source.path)
+
+
+class Retention:
+    """Removes outdated folders, but only those that were made through this object."""
+
+    def __init__(self):
+        self._made: list[tuple[int, Folder]] = []
+
+    def write_once(
+        self, folder: Folder, version: int, rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> bool:
+        is_new = folder.write_once(rows, partition_by)
+        if is_new:
+            self._made.append((version, folder))
+        return is_new
+
+    def remove_before(self, oldest_kept: int) -> None:
+        while self._made and self._made[0][0] < oldest_kept:
+            files, location = _resolve(self._made.pop(0)[1])
+            files.delete(location, True)
 
 
 class BatchFolders:
@@ -126,17 +191,15 @@ class BatchFolders:
         self.folder = folder
         self.schema = schema
         self.keep = keep
-        self._written: list[Folder] = []
+        self._retention = Retention()
 
     def write(self, rows: DataFrame, batch_id: int) -> bool:
         """Store a batch unless it is there already; tell whether it had to be stored."""
-        target = self._folder_of(batch_id)
-        is_new = target.write_once(rows.to(self.schema))
-        if is_new and self.keep is not None:
-            self._written.append(target)
-            if len(self._written) > self.keep:
-                files, location = _resolve(self._written.pop(0))
-                files.delete(location, True)
+        target, rows = self._folder_of(batch_id), rows.to(self.schema)
+        if self.keep is None:
+            return target.write_once(rows)
+        is_new = self._retention.write_once(target, batch_id, rows)
+        self._retention.remove_before(batch_id - self.keep + 1)
         return is_new
 
     def read(self, batch_id: int) -> DataFrame:
@@ -159,6 +222,13 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A few rows of numbers and texts as part of the plan, so that no Python worker is needed."""
+    text = json.dumps([dict(zip(schema.names, row)) for row in rows])
+    parsed = F.from_json(F.lit(text), ArrayType(schema))
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """Make a new folder in the cluster's shared space. It is removed when the application ends."""
     folder = (_shared_space(spark) / f"airtally-{purpose}-{uuid4().hex}").create()
@@ -192,11 +262,16 @@ def _shared_space(spark: SparkSession) -> Folder:
     if path is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="airtally-"))
-        path = context.getCheckpointDir()
+        path = local_scratch_space()
     return Folder(spark, path)
 
 
+@cache
+def local_scratch_space() -> str:
+    """Stands in for the shared folder where Spark runs on one machine and none is set."""
+    return "file:" + tempfile.mkdtemp(prefix="airtally-")
+
+
 def _resolve(folder: Folder):
     """Hadoop's file system and path objects for `folder`."""
     location = getattr(folder.spark._jvm, "org.apache.hadoop.fs.Path")(folder.path)

@@ -9,11 +9,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.records import LOG_PARTITION
+from airtally.records import LOG_PARTITION, STORED_OFFSET
 
-# How Kafka's start positions spell "from the beginning": for a whole topic, and for a partition.
+# How Kafka's start positions spell the beginning of a topic, and either end of a partition.
 EARLIEST = "earliest"
 EARLIEST_OFFSET = -2
+LATEST_OFFSET = -1
 
 
 def highest_offsets(messages: DataFrame) -> DataFrame:
@@ -44,8 +45,18 @@ def is_unread(reread_last: bool = False) -> Column:
 
 
 def unread(messages: DataFrame, stored: DataFrame, reread_last: bool = False) -> DataFrame:
-    """The messages that a consumer reads when it resumes from the `stored` offsets."""
-    return with_last_offset(messages, stored).where(is_unread(reread_last)).select(messages.columns)
+    """The messages that a consumer reads when it resumes from the `stored` offsets.
+
+    The offsets become a predicate of plain comparisons, so that the scan skips what has been read.
+    """
+    offset = F.col("msg_offset")
+    conditions = [
+        (F.col("topic") != topic)
+        | (F.col("partition_id") != partition)
+        | (offset >= last if reread_last else offset > last)
+        for topic, partition, last in stored.select(*STORED_OFFSET.names).dropna().collect()
+    ]
+    return messages.where(_all_of(conditions)) if conditions else messages
 
 
 def committed(messages: DataFrame, stored: DataFrame) -> DataFrame:
@@ -76,3 +87,9 @@ def start_positions(stored: DataFrame, partitions: DataFrame) -> DataFrame:
         positions(0).alias("start_at_stored"),
         positions(1).alias("start_after_stored"),
     )
+
+
+def _all_of(conditions: list[Column]) -> Column:
+    """Their conjunction as a balanced tree, which stays shallow for thousands of partitions."""
+    half = len(conditions) // 2
+    return _all_of(conditions[:half]) & _all_of(conditions[half:]) if half else conditions[0]

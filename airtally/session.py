@@ -7,6 +7,8 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+_LEAST_CLUSTER_PARTITIONS = 200
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -55,6 +57,14 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def stream_width(spark: SparkSession) -> int:
+    """The number of parts for a stream's state: as the session says, or to suit the cluster."""
+    context = spark.sparkContext
+    least = 1 if context.master.startswith("local") else _LEAST_CLUSTER_PARTITIONS
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or max(context.defaultParallelism, least))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

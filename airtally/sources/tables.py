@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally import records
-from airtally.folders import Folder
+from airtally.folders import FILES_PER_BATCH, Folder
 from airtally.sources.events import EventFiles
 from airtally.stores.topics import FileTopic
 
@@ -17,36 +17,36 @@ class Tables:
     @property
     def archive(self) -> EventFiles:
         """Events as the stations deliver them in daily files."""
-        return EventFiles(self._table("broadcasts"))
+        return EventFiles(self.location("broadcasts"))
 
     @property
     def feed(self) -> EventFiles:
         """Events as the stations report them live."""
-        return EventFiles(self._table("live_broadcasts"))
+        return EventFiles(self.location("live_broadcasts"))
 
     def topic(self, name: str) -> FileTopic:
         """One topic of the message log."""
-        return FileTopic(self._table("topic_messages"), name)
+        return FileTopic(self.location("topic_messages"), name)
 
     def log(self) -> DataFrame:
         """The retained messages of all topics."""
-        return self._table("topic_messages").read(records.MESSAGE)
+        return self.location("topic_messages").read(records.MESSAGE)
 
     def stream_log(self) -> DataFrame:
         """The present and future messages of all topics."""
-        return self._table("topic_messages").stream(records.MESSAGE)
+        return self.location("topic_messages").stream(records.MESSAGE, FILES_PER_BATCH)
 
     def documents(self) -> DataFrame:
         """An export of the document index."""
-        return self._table("index_documents").read(records.DOCUMENT)
+        return self.location("index_documents").read(records.DOCUMENT)
 
     def stored_counts(self) -> DataFrame:
         """An export of the count table that is written in bulk."""
-        return self._table("stored_counts").read(records.STORED_COUNT)
+        return self.location("stored_counts").read(records.STORED_COUNT)
 
     def mirror_counts(self) -> DataFrame:
         """An export of the count table that is written row by row."""
-        return self._table("mirror_counts").read(records.STORED_COUNT)
+        return self.location("mirror_counts").read(records.STORED_COUNT)
 
     def stored_offsets(self) -> DataFrame:
         """The consumer's position. It alone may be missing, as it is before the first run."""
@@ -54,13 +54,14 @@ class Tables:
 
     def saved_totals(self) -> DataFrame:
         """Per-artist totals as they were saved together with the stored offsets."""
-        return self._table("saved_artist_totals").read(records.ARTIST_TOTAL)
+        return self.location("saved_artist_totals").read(records.ARTIST_TOTAL)
 
     def as_written(self, name: str) -> DataFrame:
         """A table with the schema of its files, in which a missing column is really missing."""
-        return self._folder.spark.read.parquet(self._table(name).path)
+        return self._folder.spark.read.parquet(self.location(name).path)
 
-    def _table(self, name: str) -> Folder:
+    def location(self, name: str) -> Folder:
+        """The file or folder of a table, which must exist."""
         table = self._folder / f"{name}.parquet"
         if not table.exists():
             raise FileNotFoundError(f"no table {name} at {table.path}")

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airtally.folders import Folder, no_rows
 from airtally.records import DOCUMENT, EVENT, TEXT, TIME, record
@@ -19,6 +20,17 @@ EVENT_DOCUMENTS = Layout(
 # JSON would otherwise cut times to milliseconds.
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+_MAY_BE_MISSING = {"es.index.read.missing.as.empty": "true"}
+_BY_ID_AND_VERSION = {
+    "es.mapping.id": "doc_id",
+    "es.mapping.version": "version",
+    "es.mapping.version.type": "external_gte",
+    "es.mapping.exclude": "version",
+}
+
+# Versions must not be negative.
+_VERSION_IN_1970 = 1 << 60
+
 
 class DocumentIndex(Protocol):
     def read(self) -> DataFrame:
@@ -68,9 +80,20 @@ class ElasticsearchIndex:
         return Stream(writer.options(**self._options()), checkpoint)
 
     def upsert(self, rows: DataFrame) -> None:
-        options = {**self._options(), "es.mapping.id": "doc_id"}
-        latest = EVENT_DOCUMENTS.winners(rows)
-        latest.write.format(self.connector).options(**options).mode("append").save()
+        """Write each event's last delivery, with its time of landing as an external version.
+
+        The index would refuse an older version and fail the batch, so those are held back. Only
+        the documents that landed since the batch's first row are read for that.
+        """
+        rows = EVENT_DOCUMENTS.bind(rows)
+        earliest = rows.agg(F.min(F.unix_micros("landed_at"))).first()[0]
+        reader = self.spark.read.format(self.connector).schema(EVENT_DOCUMENTS.row)
+        stored = reader.options(**self._options(), **_MAY_BE_MISSING).load()
+        recent = stored.where(F.col("landed_at") >= F.timestamp_micros(F.lit(earliest or 0)))
+        latest = EVENT_DOCUMENTS.winners(rows.unionByName(recent.join(rows, "doc_id", "semi")))
+        versioned = latest.withColumn("version", F.unix_micros("landed_at") + _VERSION_IN_1970)
+        options = {**self._options(), **_BY_ID_AND_VERSION}
+        versioned.write.format(self.connector).options(**options).mode("append").save()
 
     def _options(self) -> dict[str, str]:
         return {

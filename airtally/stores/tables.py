@@ -5,14 +5,15 @@ from dataclasses import dataclass, field
 from typing import Protocol
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtally import records
-from airtally.folders import Folder
+from airtally.folders import Folder, Retention
 from airtally.operators.keyed import latest_per_key, lookup
 from airtally.records import LONG, record
+from airtally.session import stream_width
 from airtally.stores.writers import ParquetRecordWriter
 
 
@@ -66,65 +67,102 @@ class KeyedTable(Protocol):
 
 @dataclass(frozen=True)
 class FileTable:
-    """A keyed table kept as Parquet files, for one writer at a time.
+    """A keyed table kept as Parquet files, for one bulk writer and any number of record writers.
 
     An upsert only appends its rows, so it costs as much as the change and not as much as the
     table. Reading picks each key's highest version, which makes retries and the order of writes
-    irrelevant. After `compact_after` upserts, the current rows are carried over into a new
-    generation folder. Older generations stay, for readers that are still on them.
+    irrelevant. After `compact_after` upserts, a new generation starts with only the current rows.
+    What this object wrote is removed once it is `keep_generations` old; anything else stays.
+
+    With several `buckets`, rows are filed by a hash of their key, and a read of a few keys opens
+    only their buckets. The number is fixed by the table's first write.
     """
 
     folder: Folder
     layout: Layout
     compact_after: int = 50
+    keep_generations: int = 3
+    buckets: int = 1
+    _retention: Retention = field(default_factory=Retention, repr=False, compare=False)
 
     def read(self) -> DataFrame:
         return self.read_versioned().select(*self.layout.row.names)
 
     def read_versioned(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows with their version columns; of all keys, or of those in `only`."""
-        rows, keys = self._generation().read(self.layout.versioned_row), self.layout.keys
+        parts, keys = self._parts(), self.layout.keys
+        if only is not None and parts and self.buckets > 1:
+            parts = self._in_buckets_of(only, parts)
+        rows = self.folder.read_only(parts, self.layout.versioned_row)
         if only is not None:
             rows = lookup(rows, only.select(*keys).distinct(), keys, "semi")
         return self.layout.winners(rows)
 
     def start_from(self, rows: DataFrame) -> "FileTable":
         """Create the table with `rows` in it, unless it exists already."""
-        if not self.folder.children():
-            self._write_generation(0, self.layout.bind(rows))
+        if not self._parts():
+            self._write(self.layout.bind(rows), f"bases/{0:08d}", 0)
         return self
 
     def upsert(self, rows: DataFrame) -> None:
         self._compact_if_due()
-        self.layout.winners(rows).write.parquet((self._changes() / uuid4().hex).path)
+        generation = self._newest("changes")
+        self._write(self.layout.bind(rows), f"changes/{generation:08d}/{uuid4().hex}", generation)
 
     def record_writer(self) -> ParquetRecordWriter:
-        """A writer that upserts single records of `layout.versioned_row` from the executors.
-
-        It adds to the present generation, so it must not be used past the next compaction.
-        """
+        """A writer that upserts single records of `layout.versioned_row` from the executors."""
         self._compact_if_due()
-        return ParquetRecordWriter(self._changes().create().uri, self.layout.versioned_row)
+        changes = (self.folder / f"changes/{self._newest('changes'):08d}").create().parent
+        return ParquetRecordWriter(changes.uri, self.layout.versioned_row)
 
     def compact(self) -> None:
-        """Start a new generation that holds only the current rows."""
-        number = int(self._generation().name.removeprefix("generation-"))
-        self._write_generation(number + 1, self.read_versioned())
+        """Start a new generation that holds only the current rows.
+
+        Its folder of changes is opened before the old ones are listed. A record writer that adds a
+        file too late for that listing therefore finds the new folder, and adds it there too.
+        """
+        generation = self._newest("changes") + 1
+        (self.folder / f"changes/{generation:08d}").create()
+        self._write(self.read_versioned(), f"bases/{generation:08d}", generation)
+        self._retention.remove_before(generation - self.keep_generations + 1)
 
     def _compact_if_due(self) -> None:
-        if len(self._changes().children()) >= self.compact_after:
+        if sum(part.startswith("changes/") for part in self._parts()) >= self.compact_after:
             self.compact()
 
-    def _write_generation(self, number: int, rows: DataFrame) -> None:
-        generation = self.folder / f"generation-{number:08d}"
-        generation.create_once(lambda draft: rows.write.parquet((draft / "base").path))
+    def _parts(self) -> list[str]:
+        """The newest base, and the changes of its own and later generations."""
+        bases = (self.folder / "bases").children()[-1:]
+        changes = (self.folder / "changes").children()
+        current = [folder for folder in changes if not bases or folder.name >= bases[0].name]
+        return [f"bases/{base.name}" for base in bases] + [
+            f"changes/{folder.name}/{part.name}" for folder in current for part in folder.children()
+        ]
+
+    def _in_buckets_of(self, keys: DataFrame, parts: list[str]) -> list[str]:
+        """Of each part the buckets that `keys` fall into. A record writer's file has all keys."""
+        wanted = [row[0] for row in keys.select(self._bucket()).distinct().collect()]
+        narrowed = (f"{part}/_bucket={bucket}" for part in parts for bucket in wanted)
+        whole = [part for part in parts if part.endswith(".parquet")]
+        return whole + [part for part in narrowed if (self.folder / part).exists()]
+
+    def _write(self, rows: DataFrame, part: str, generation: int) -> None:
+        layout = ["_bucket"] if self.buckets > 1 else []
+        if layout:
+            rows = rows.withColumn("_bucket", self._bucket()).repartition("_bucket")
+        self._retention.write_once(self.folder / part, generation, rows, layout)
+
+    def _bucket(self) -> Column:
+        buckets = int((self.folder / "buckets").remember(lambda: str(self.buckets)))
+        return F.pmod(F.xxhash64(*self.layout.keys), F.lit(buckets))
 
-    def _generation(self) -> Folder:
-        generations = self.folder.children()
-        return generations[-1] if generations else self.folder / f"generation-{0:08d}"
+    def _newest(self, kind: str) -> int:
+        return max((int(folder.name) for folder in (self.folder / kind).children()), default=0)
 
-    def _changes(self) -> Folder:
-        return self._generation() / "changes"
+
+def state_table(folder: Folder, layout: Layout) -> FileTable:
+    """A table from which each batch of a stream reads its own keys, with a bucket per task."""
+    return FileTable(folder, layout, buckets=max(2, stream_width(folder.spark)))
 
 
 @dataclass(frozen=True)
@@ -134,9 +172,8 @@ class CassandraTable:
     `table_columns` maps our column names to the table's where they differ. `constants` stands in
     for columns that the table lacks, such as the topic of an offset table made for one topic.
 
-    Cassandra keeps whatever was written last, so each batch is first reduced to one row per key.
-    If the version is part of the row, as with offsets, rows older than the stored ones are held
-    back too.
+    Cassandra keeps whatever was written last. So the table also has the layout's version columns,
+    and a key is written with the highest version among a batch's rows and its stored one.
     """
 
     spark: SparkSession
@@ -149,19 +186,21 @@ class CassandraTable:
     connector: str = "org.apache.spark.sql.cassandra"
 
     def read(self) -> DataFrame:
-        stored = self.spark.read.format(self.connector).options(**self._options()).load()
-        ours = stored.withColumnsRenamed({v: k for k, v in self.table_columns.items()})
-        filled = ours.withColumns({name: F.lit(value) for name, value in self.constants.items()})
-        return self.layout.bind(filled).select(*self.layout.row.names)
+        return self._stored().select(*self.layout.row.names)
 
     def upsert(self, rows: DataFrame) -> None:
-        layout = self.layout
-        rows = layout.bind(rows)
-        if layout.versioned_row == layout.row:
-            rows = rows.unionByName(self.read().join(rows, list(layout.keys), "semi"))
-        columns = [name for name in layout.row.names if name not in self.constants]
-        theirs = layout.winners(rows).select(columns).withColumnsRenamed(dict(self.table_columns))
+        rows, keys = self.layout.bind(rows), list(self.layout.keys)
+        # An inner join on the whole key is what the connector can turn into direct lookups.
+        known = self._stored().join(rows.select(keys).distinct(), keys)
+        newest = self.layout.winners(rows.unionByName(known)).drop(*self.constants)
+        theirs = newest.withColumnsRenamed(dict(self.table_columns))
         theirs.write.format(self.connector).options(**self._options()).mode("append").save()
 
+    def _stored(self) -> DataFrame:
+        stored = self.spark.read.format(self.connector).options(**self._options()).load()
+        ours = stored.withColumnsRenamed({v: k for k, v in self.table_columns.items()})
+        filled = ours.withColumns({name: F.lit(value) for name, value in self.constants.items()})
+        return self.layout.bind(filled)
+
     def _options(self) -> dict[str, str]:
         return {"keyspace": self.keyspace, "table": self.table, **self.options}

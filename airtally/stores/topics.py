@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airtally.folders import Folder
+from airtally.folders import FILES_PER_BATCH, Folder
 from airtally.operators import offsets
 from airtally.records import MESSAGE
 from airtally.session import shuffle_width
@@ -30,6 +30,8 @@ _KAFKA_COLUMNS = {
 
 
 class Topic(Protocol):
+    name: str
+
     def read(self) -> DataFrame:
         """All retained messages."""
 
@@ -39,6 +41,9 @@ class Topic(Protocol):
         Partitions without a stored offset are read from the start. Lost offsets are skipped.
         """
 
+    def resolve(self, positions: Mapping[int, int]) -> dict[int, int]:
+        """The offsets to subscribe at, for partitions whose `positions` may name their ends."""
+
     def sink(
         self, messages: DataFrame, checkpoint: Folder, consumed: DataFrame | None = None
     ) -> Stream:
@@ -58,6 +63,7 @@ class KafkaTopic:
     partitions: int = 1
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "kafka"
+    messages_per_batch: int = 10_000_000
 
     def read(self) -> DataFrame:
         reader = self.spark.read.format(self.connector)
@@ -66,8 +72,13 @@ class KafkaTopic:
     def stream(self, stored: DataFrame | None = None, reread_last: bool = False) -> DataFrame:
         start = offsets.EARLIEST if stored is None else self._start_text(stored, reread_last)
         reader = self.spark.readStream.format(self.connector)
+        reader = reader.options(maxOffsetsPerTrigger=str(self.messages_per_batch))
         return self._as_messages(reader.options(**self._source_options(start)).load())
 
+    def resolve(self, positions: Mapping[int, int]) -> dict[int, int]:
+        """The connector finds the ends itself, and keeps them with the checkpoint."""
+        return dict(positions)
+
     def sink(
         self, messages: DataFrame, checkpoint: Folder, consumed: DataFrame | None = None
     ) -> Stream:
@@ -92,7 +103,7 @@ class KafkaTopic:
         partitions = self.spark.range(self.partitions).select(
             F.lit(self.name).alias("topic"), F.col("id").alias("partition_id")
         )
-        own = stored.join(partitions, partitions.columns, "semi")
+        own = stored.where(F.col("topic") == self.name)
         positions = offsets.start_positions(own, partitions).first()
         return positions["start_at_stored" if reread_last else "start_after_stored"]
 
@@ -107,20 +118,33 @@ class KafkaTopic:
 class FileTopic:
     """A topic kept as Parquet files, with one sub-folder per publication and one publisher.
 
-    A publication appears at once and only once, so delivery is exactly once, and readers get
-    each partition's messages in order.
+    A publication appears at once and only once, so delivery is exactly once. Readers take a
+    backlog in batches of `files_per_batch`, oldest first, and hand `options` to the file source.
     """
 
     folder: Folder
     name: str
     partitions: int = 1
+    files_per_batch: int = FILES_PER_BATCH
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
         return self.folder.read(MESSAGE).where(F.col("topic") == self.name)
 
     def stream(self, stored: DataFrame | None = None, reread_last: bool = False) -> DataFrame:
-        messages = self.folder.create().stream(MESSAGE).where(F.col("topic") == self.name)
-        return messages if stored is None else offsets.unread(messages, stored, reread_last)
+        log = self.folder.create().stream(MESSAGE, self.files_per_batch, options=self.options)
+        own = F.col("topic") == self.name
+        if stored is None:
+            return log.where(own)
+        return offsets.unread(log.where(own), stored.where(own), reread_last)
+
+    def resolve(self, positions: Mapping[int, int]) -> dict[int, int]:
+        ends = self.next_offsets() if offsets.LATEST_OFFSET in positions.values() else {}
+        return {
+            partition: ends.get(partition, 0) if start == offsets.LATEST_OFFSET else start
+            for partition, start in positions.items()
+            if start != offsets.EARLIEST_OFFSET
+        }
 
     def append(self, messages: DataFrame, label: str) -> None:
         """Add messages that already have a partition and an offset, once per `label`."""

@@ -10,7 +10,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Row
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -65,19 +65,22 @@ class StatementWriter:
 
 
 class ParquetRecordWriter:
-    """Adds a task's records to a shared folder as one file, which stays hidden until complete."""
+    """Adds a task's records as one file to the last sub-folder, by name, of a shared folder.
+
+    The file stays hidden until it is complete. If a later sub-folder has appeared by the time it
+    is in place, that gets a copy.
+    """
 
     def __init__(self, folder_uri: str, schema: StructType, rows_per_group: int = 50_000):
         self.folder_uri = folder_uri
         self.schema = to_arrow_schema(schema)
         self.rows_per_group = rows_per_group
         self._rows: list[Row] = []
-        self._files = self._file = self._draft = self._target = None
+        self._files = self._folder = self._file = self._name = None
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        self._files, folder = FileSystem.from_uri(self.folder_uri)
-        name = f"records-{epoch_id}-{partition_id}-{uuid4().hex}.parquet"
-        self._draft, self._target = f"{folder}/.{name}", f"{folder}/{name}"
+        self._files, self._folder = FileSystem.from_uri(self.folder_uri)
+        self._name = f"records-{epoch_id}-{partition_id}-{uuid4().hex}.parquet"
         self._rows, self._file = [], None
         return True
 
@@ -93,10 +96,26 @@ class ParquetRecordWriter:
             return
         self._file.close()
         if error is None:
-            self._files.move(self._draft, self._target)
+            self._publish()
         else:
             self._files.delete_file(self._draft)
 
+    @property
+    def _draft(self) -> str:
+        return f"{self._folder}/.{self._name}"
+
+    def _target(self) -> str:
+        entries = self._files.get_file_info(FileSelector(self._folder))
+        return f"{max(entry.path for entry in entries if not entry.is_file)}/{self._name}"
+
+    def _publish(self) -> None:
+        placed = self._target()
+        self._files.move(self._draft, placed)
+        while (target := self._target()) != placed:
+            self._files.copy_file(placed, self._draft)
+            self._files.move(self._draft, target)
+            placed = target
+
     def _flush(self) -> None:
         if self._file is None:
             self._file = pq.ParquetWriter(self._draft, self.schema, filesystem=self._files)

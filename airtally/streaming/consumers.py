@@ -1,11 +1,15 @@
 """Streams that start from the message log and end in the stores."""
 
+import json
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
-from airtally.folders import Folder
+from airtally.folders import Folder, small_table
 from airtally.operators import messages as codec
 from airtally.operators.keyed import latest_per_key
-from airtally.operators.offsets import highest_offsets
+from airtally.operators.offsets import EARLIEST, highest_offsets
 from airtally.records import (
     COUNT_KEY,
     COUNT_PAYLOAD,
@@ -39,6 +43,24 @@ def resume(
     return topic.stream(start.read(STORED_OFFSET), reread_last)
 
 
+def subscribe(topics: Sequence[Topic], start: str, checkpoint: Folder) -> DataFrame:
+    """Read several topics together, from `earliest` or from a position like {"t":{"0":23,"1":-1}}.
+
+    A position gives the lowest offset to read in each partition. -2 or no entry means its first
+    message, and -1 what comes after its last. An existing checkpoint keeps its own position.
+    """
+    wanted = {} if start == EARLIEST else json.loads(start)
+
+    def resolved(topic: Topic) -> list[tuple]:
+        positions = {int(number): offset for number, offset in wanted.get(topic.name, {}).items()}
+        return [(topic.name, *position) for position in topic.resolve(positions).items()]
+
+    kept = checkpoint / "start_position"
+    kept.create_once(lambda draft: draft.write_note([row for t in topics for row in resolved(t)]))
+    first_offsets = small_table(checkpoint.spark, kept.read_note(), STORED_OFFSET)
+    return reduce(DataFrame.union, (t.stream(first_offsets, reread_last=True) for t in topics))
+
+
 def store_counts(
     messages: DataFrame, counts: KeyedTable, offsets: KeyedTable, checkpoint: Folder
 ) -> Stream:

@@ -9,7 +9,7 @@ from airtally.functions.times import DAY, period_number
 from airtally.operators.keyed import lookup
 from airtally.records import LONG, TEXT, TIME, record
 from airtally.session import cached
-from airtally.stores.tables import FileTable, Layout
+from airtally.stores.tables import Layout, state_table
 from airtally.streaming.queries import Stream
 from airtally.streaming.sinks import with_batch_id
 
@@ -28,7 +28,7 @@ def announce_milestones(events: DataFrame, announcements: Folder, checkpoint: Fo
     tell on which day a milestone is passed, and only that day's landings are put in order. These
     are one row per file, however many of the events are the artist's.
     """
-    state = FileTable(checkpoint / "running_counts", _RUNNING_COUNTS)
+    state = state_table(checkpoint / "running_counts", _RUNNING_COUNTS)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         replayed = F.col("batch_id") == batch_id

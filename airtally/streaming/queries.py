@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airtally.folders import Folder
-from airtally.session import cached, changed_settings, default_settings
+from airtally.session import cached, changed_settings, default_settings, stream_width
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_LEAST_CLUSTER_PARTITIONS = 200
 _POLL_SECONDS = 1
 
 # A query copies the session's settings as it starts, so two must not start at the same time.
@@ -99,12 +98,8 @@ def run_until_stopped(*streams: Stream, **trigger) -> None:
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     """Defaults for a query. A checkpoint keeps the state settings that it was started with."""
-    context = spark.sparkContext
-    partitions = context.defaultParallelism
-    if not context.master.startswith("local"):
-        partitions = max(partitions, _LEAST_CLUSTER_PARTITIONS)
     return {
-        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.shuffle.partitions": str(stream_width(spark)),
         # Running counts never expire, so their state belongs on disk rather than on the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

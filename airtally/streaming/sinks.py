@@ -1,6 +1,6 @@
 """General destinations for a stream. All of them tolerate a batch being run again."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from threading import Lock
 
 from pyspark.sql import DataFrame
@@ -18,10 +18,15 @@ _PRINTING = Lock()
 
 
 def append_to(
-    rows: DataFrame, folder: Folder, checkpoint: Folder, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    folder: Folder,
+    checkpoint: Folder,
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
 ) -> Stream:
-    """Append each row exactly once to Parquet files in `folder`."""
+    """Append each row exactly once to Parquet files in `folder`. The sink gets the `options`."""
     writer = rows.writeStream.format("parquet").outputMode("append").option("path", folder.path)
+    writer = writer.options(**options or {})
     return Stream(writer.partitionBy(*partition_by) if partition_by else writer, checkpoint)
 
 
@@ -55,10 +60,12 @@ def show_batches(
     """Print the first rows of each batch. Spark's console sink would fetch all of them first."""
 
     def show(batch: DataFrame, batch_id: int) -> None:
+        # A sort looks at every row, so Spark commits the state of all and not just the shown.
+        first = batch.orderBy(F.monotonically_increasing_id()).limit(limit + 1).toArrow()
+        preview = batch.sparkSession.createDataFrame(first, batch.schema)
         with _PRINTING:
             print(f"{checkpoint.name}, batch {batch_id}")
-            # A sort looks at every row, so Spark commits the state of all and not just the shown.
-            batch.orderBy(F.monotonically_increasing_id()).show(limit)
+            preview.show(limit)
 
     return Stream(rows.writeStream.outputMode(mode).foreachBatch(show), checkpoint)
 

@@ -24,7 +24,7 @@ from airtally.records import (
     record,
 )
 from airtally.session import cached
-from airtally.stores.tables import COUNTS, OFFSETS, FileTable, Layout
+from airtally.stores.tables import COUNTS, OFFSETS, FileTable, Layout, state_table
 from airtally.stores.topics import Topic
 from airtally.streaming.queries import Stream, drain
 from airtally.streaming.sinks import upsert_into, with_batch_id
@@ -56,16 +56,17 @@ class CumulativeTotals:
         much the batch's keys differ from that, so a popular artist's other keys are not summed
         again. New totals are recorded before anything is changed, and a replay reuses that record.
         """
-        latest = FileTable(checkpoint / "latest_counts", COUNTS)
+        latest = state_table(checkpoint / "latest_counts", COUNTS)
+        table = self._table()
         recorded = BatchFolders(checkpoint / "new_totals", _CUMULATIVE_TOTALS.row, keep=10)
 
         def update(batch: DataFrame, batch_id: int) -> None:
             with cached(COUNTS.winners(batch)) as changes:
                 steps = _steps(changes, latest.read_versioned(only=changes))
-                before = self._table().read_versioned(only=changes).select(steps.columns)
+                before = table.read_versioned(only=changes).select(steps.columns)
                 totals = steps.union(before).groupBy("artist").sum("play_total", "radio_titles")
                 recorded.write(totals.toDF(*steps.columns), batch_id)
-                self._table().upsert(with_batch_id(recorded.read(batch_id), batch_id))
+                table.upsert(with_batch_id(recorded.read(batch_id), batch_id))
                 latest.upsert(changes)
 
         return Stream(counts.writeStream.foreachBatch(update), checkpoint)
@@ -74,7 +75,7 @@ class CumulativeTotals:
         return self._table().read().withColumn("play_total", F.col("play_total").try_cast(LONG))
 
     def _table(self) -> FileTable:
-        return FileTable(self.folder, _CUMULATIVE_TOTALS)
+        return state_table(self.folder, _CUMULATIVE_TOTALS)
 
 
 @dataclass(frozen=True)

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from airtally.functions.keys import event_id
 from airtally.plans.defaults import ARTIST
-from airtally.records import EVENT, MESSAGE, STORED_OFFSET
+from airtally.records import EVENT, LANDED_EVENT, MESSAGE, STORED_OFFSET
 from airtally.sources.tables import Tables
 from airtally.stores.indexes import ElasticsearchIndex
 from airtally.stores.tables import COUNTS, OFFSETS, CassandraTable
@@ -47,6 +48,7 @@ def options(monkeypatch) -> dict:
         ([stored_offset(5, topic="other")], False, "earliest"),
         ([stored_offset(171)], True, '{"test":{"0":171,"1":-2}}'),
         ([stored_offset(171)], False, '{"test":{"0":172,"1":-2}}'),
+        ([stored_offset(171), stored_offset(9, 5)], False, '{"test":{"0":172,"1":-2,"5":10}}'),
     ],
 )
 def test_kafka_subscribes_at_the_stored_offsets(
@@ -61,6 +63,7 @@ def test_kafka_subscribes_at_the_stored_offsets(
         "subscribe": "test",
         "startingOffsets": start,
         "failOnDataLoss": "false",
+        "maxOffsetsPerTrigger": "10000000",
         "minPartitions": str(spark.sparkContext.defaultParallelism),
         "path": out.path,
     }
@@ -82,12 +85,16 @@ def test_cassandra_is_sent_one_row_per_key_under_its_own_column_names(spark, out
     counts = CassandraTable(
         spark, "ks", "t", COUNTS, {"play_count": "count"}, {}, {"path": out.path}, "parquet"
     )
+    out.write_once(frame(spark, COUNTS.versioned_row, []).withColumnRenamed("play_count", "count"))
     batch = [stored_count(count) | {"msg_offset": offset} for count, offset in ((3, 7), (9, 4))]
     counts.upsert(frame(spark, COUNTS.versioned_row, batch))
     assert options == {"keyspace": "ks", "table": "t", "path": out.path}
-    assert spark.read.parquet(out.path).columns == ["radio", "title", "artist", "count"]
+    assert rows_of(spark.read.parquet(out.path), "count", "msg_offset") == [(3, 7)]
     assert rows_of(counts.read()) == [("alpha", "one", ARTIST, 3)]
 
+    counts.upsert(frame(spark, COUNTS.versioned_row, batch[1:]))
+    assert set(rows_of(counts.read(), "play_count")) == {(3,)}
+
 
 def test_cassandra_is_never_sent_an_older_offset(spark, out):
     table(spark, "partition long, offset long", [(0, 171)]).write.parquet(out.path)
@@ -111,6 +118,13 @@ def test_elasticsearch_is_appended_to_and_created_on_demand(spark, data, out, op
 def test_elasticsearch_upserts_the_last_delivery_of_an_event_by_id(spark, data, out, options):
     data.land("live_broadcasts", [event(landed_at=at(minutes=1)), event()])
     index = ElasticsearchIndex(spark, "node", "plays", {"path": (out / "index").path}, "parquet")
+    (out / "index").create()
     drain(index_events_once(Tables(spark, data.path).feed.stream(), index, out / "checkpoint"))
-    assert options["es.mapping.id"] == "doc_id"
+    assert (options["es.mapping.id"], options["es.mapping.version"]) == ("doc_id", "version")
     assert rows_of(index.read(), "landed_at") == [(at(minutes=1),)]
+
+    for minutes in (0, 2):
+        delivery = frame(spark, LANDED_EVENT, [event(landed_at=at(minutes=minutes))])
+        index.upsert(delivery.withColumn("doc_id", event_id()))
+    sent = rows_of(index.read().distinct(), "version", "landed_at")
+    assert [landed_at for _, landed_at in sent] == [at(minutes=1), at(minutes=2)]

@@ -3,7 +3,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from airtally.folders import BatchFolders, materialize_with_totals, scratch_folder
+from airtally.folders import (
+    BatchFolders,
+    local_scratch_space,
+    materialize_with_totals,
+    scratch_folder,
+)
 from airtally.records import LONG, record
 from airtally.session import default_settings
 from tests.builders import rows_of
@@ -44,7 +49,7 @@ def test_old_batches_are_removed_only_by_whoever_wrote_them(spark, out):
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     stored, totals = materialize_with_totals(spark.range(4), total=F.sum("id"))
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or local_scratch_space()
     assert totals == {"total": 6}
     assert all(shared.removeprefix("file:") in file for file in stored.inputFiles())
 

@@ -14,6 +14,7 @@ from airtally.sources.tables import Tables
 from airtally.stores.tables import COUNTS, OFFSETS, FileTable
 from airtally.stores.topics import FileTopic
 from airtally.stores.writers import StatementWriter
+from airtally.streaming.consumers import store_counts
 from airtally.streaming.producers import publish_counts
 from airtally.streaming.queries import drain
 from tests.builders import (
@@ -53,6 +54,55 @@ def test_compaction_bounds_what_is_read_and_keeps_the_versions(spark, out):
     assert len(table.read().inputFiles()) == 2
 
 
+def test_old_generations_are_removed_only_by_whoever_wrote_them(spark, out):
+    FileTable(out, COUNTS).start_from(versioned(spark, (1, 0, 0)))
+    table = FileTable(out, COUNTS, keep_generations=2)
+    for _ in range(4):
+        table.compact()
+    assert [int(base.name) for base in (out / "bases").children()] == [0, 3, 4]
+    assert rows_of(table.read(), "play_count") == [(1,)]
+
+
+@pytest.mark.parametrize("during_the_write", [False, True])
+def test_a_record_writer_survives_a_compaction(spark, out, during_the_write):
+    table = FileTable(out, COUNTS).start_from(versioned(spark, (1, 0, 0)))
+    writer = table.record_writer()
+    find_target, compactions = writer._target, [table.compact]
+
+    def target_that_is_soon_outdated() -> str:
+        target = find_target()
+        if compactions:
+            compactions.pop()()
+        return target
+
+    writer._target = target_that_is_soon_outdated
+    if not during_the_write:
+        compactions.pop()()
+    writer.open(0, 0)
+    writer.process(Row("alpha", "one", ARTIST, 42, 5, 0, None))
+    writer.close(None)
+    assert rows_of(table.read(), "play_count") == [(42,)]
+
+
+def test_a_read_of_one_key_opens_one_bucket(spark, out):
+    rows = [stored_count(number, title=f"t{number}") for number in range(200)]
+    FileTable(out, COUNTS, buckets=8).start_from(frame(spark, STORED_COUNT, rows))
+    table, key = FileTable(out, COUNTS, buckets=5), frame(spark, STORED_COUNT, rows[7:8])
+    found = table.read_versioned(only=key)
+    assert rows_of(found, "play_count") == [(7,)]
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (1, 8)
+
+
+def test_a_backlog_is_consumed_in_several_batches(spark, data, out):
+    for offset in range(5):
+        data.land("topic_messages", [message(offset, payload(10 + offset))])
+    topic = replace(Tables(spark, data.path).topic("test"), files_per_batch=2)
+    counts, offsets = FileTable(out / "counts", COUNTS), FileTable(out / "offsets", OFFSETS)
+    drain(store_counts(topic.stream(), counts, offsets, out / "checkpoint"))
+    assert len((out / "checkpoint/commits").children()) == 3
+    assert rows_of(counts.read(), "play_count") == [(14,)]
+
+
 def test_offsets_never_go_back(spark, out):
     table = FileTable(out, OFFSETS)
     for offset in (None, 171, 9):
