@@ -1,17 +1,21 @@
-"""The command line: list the ready-made jobs, run one of them, or run the application."""
+"""The command line: list and run the ready-made jobs, and run and look after the application."""
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from airtally.folders import Folder
+from airtally.folders import FILES_PER_BATCH, Folder
+from airtally.maintenance.event_compaction import ROWS_PER_FILE, compact_events
 from airtally.plans import catalog, defaults
+from airtally.reports.inspection import inspect_app
 from airtally.session import build_session
-from airtally.sources.events import FILES_PER_BATCH, SCRAPER_COLUMNS, EventFiles
+from airtally.sources.events import SCRAPER_COLUMNS, EventFiles
 from airtally.stores.indexes import ElasticsearchIndex
 from airtally.stores.tables import COUNTS, OFFSETS, CassandraTable
 from airtally.stores.topics import KafkaTopic
@@ -40,51 +44,79 @@ def build_parser() -> argparse.ArgumentParser:
 
     app = commands.add_parser("app", help="run the five streams of the counting application")
     app.set_defaults(command=_run_app)
-    app.add_argument("--archive", required=True, help="folder of the event files to count")
-    app.add_argument("--feed", required=True, help="folder of the event files to index")
-    app.add_argument("--home", required=True, help="folder for checkpoints and file stores")
-    app.add_argument("--artist", default=defaults.ARTIST)
-    app.add_argument("--topic", default=defaults.TOPIC)
-    app.add_argument("--partitions", type=int, default=1, help="partitions of the topic")
-    app.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
-    app.add_argument("--scraper-columns", action="store_true", help="files have humanDate etc.")
+    _add_locations(app)
     app.add_argument("--once", action="store_true", help="process what is there, then stop")
-    app.add_argument("--kafka", metavar="SERVERS", help="keep the topic on Kafka")
-    app.add_argument("--cassandra", metavar="KEYSPACE", help="keep the tables on Cassandra")
-    app.add_argument("--counts-table", default="play_counts")
-    app.add_argument("--offsets-table", default="consumed_offsets")
-    app.add_argument("--elasticsearch", metavar="NODES", help="keep the index on Elasticsearch")
-    app.add_argument("--index", default="broadcasts")
+    app.add_argument("--board", action="store_true", help="show all counts after every batch")
+
+    check = commands.add_parser("inspect", help="report on the application's files and stores")
+    check.set_defaults(command=_inspect_app, board=False)
+    _add_locations(check)
+
+    compact = commands.add_parser("compact", help="rewrite an event folder's small files")
+    compact.set_defaults(command=_compact_events)
+    compact.add_argument("folder")
+    compact.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    compact.add_argument("--scraper-columns", action="store_true", help="files have humanDate etc.")
     return parser
 
 
+def _add_locations(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--archive", required=True, help="folder of the event files to count")
+    command.add_argument("--feed", required=True, help="folder of the event files to index")
+    command.add_argument("--home", required=True, help="folder for checkpoints and file stores")
+    command.add_argument("--artist", default=defaults.ARTIST)
+    command.add_argument("--topic", default=defaults.TOPIC)
+    command.add_argument("--partitions", type=int, default=1, help="partitions of the topic")
+    command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    command.add_argument("--scraper-columns", action="store_true", help="files have humanDate etc.")
+    command.add_argument("--kafka", metavar="SERVERS", help="keep the topic on Kafka")
+    command.add_argument("--cassandra", metavar="KEYSPACE", help="keep the tables on Cassandra")
+    command.add_argument("--counts-table", default="play_counts")
+    command.add_argument("--offsets-table", default="consumed_offsets")
+    command.add_argument("--elasticsearch", metavar="NODES", help="keep the index on Elasticsearch")
+    command.add_argument("--index", default="broadcasts")
+    for service in ("kafka", "cassandra", "elasticsearch"):
+        command.add_argument(
+            f"--{service}-option",
+            type=_connector_option,
+            action="append",
+            default=[],
+            metavar="NAME=VALUE",
+            help="handed to the connector as it is; may be repeated",
+        )
+
+
+def _connector_option(assignment: str) -> tuple[str, str]:
+    name, equals, value = assignment.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{assignment!r} is not NAME=VALUE")
+    return name, value
+
+
 def build_app(spark: SparkSession, options: argparse.Namespace) -> AirplayApp:
     """The application on files, with each store moved to its service if the options name one."""
-    columns = SCRAPER_COLUMNS if options.scraper_columns else {}
     archive, feed = (
-        EventFiles(Folder(spark, path), options.files_per_batch, columns)
+        EventFiles(Folder(spark, path), options.files_per_batch, _file_columns(options))
         for path in (options.archive, options.feed)
     )
-    home, partitions = Folder(spark, options.home), options.partitions
-    app = AirplayApp.on_files(archive, feed, options.artist, options.topic, home, partitions)
+    home, topic, partitions = Folder(spark, options.home), options.topic, options.partitions
+    app = AirplayApp.on_files(archive, feed, options.artist, topic, home, partitions)
     if options.kafka:
-        app = replace(app, topic=KafkaTopic(spark, options.kafka, options.topic, partitions))
+        given = dict(options.kafka_option)
+        app = replace(app, topic=KafkaTopic(spark, options.kafka, topic, partitions, given))
     if options.cassandra:
-        counts = CassandraTable(
-            spark, options.cassandra, options.counts_table, COUNTS, {"play_count": "count"}
+        given = dict(options.cassandra_option)
+        table = partial(CassandraTable, spark, options.cassandra, options=given)
+        offset_columns = {"partition_id": "partition", "last_offset": "offset"}
+        app = replace(
+            app,
+            counts=table(options.counts_table, COUNTS, {"play_count": "count"}),
+            offsets=table(options.offsets_table, OFFSETS, offset_columns, {"topic": topic}),
         )
-        offsets = CassandraTable(
-            spark,
-            options.cassandra,
-            options.offsets_table,
-            OFFSETS,
-            table_columns={"partition_id": "partition", "last_offset": "offset"},
-            constants={"topic": options.topic},
-        )
-        app = replace(app, counts=counts, offsets=offsets)
     if options.elasticsearch:
-        app = replace(app, index=ElasticsearchIndex(spark, options.elasticsearch, options.index))
-    return app
+        nodes, given = options.elasticsearch, dict(options.elasticsearch_option)
+        app = replace(app, index=ElasticsearchIndex(spark, nodes, options.index, given))
+    return replace(app, with_board=options.board)
 
 
 def parse_parameters(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
@@ -111,6 +143,10 @@ def _parse_like(default: object, text: str) -> object:
     if isinstance(default, datetime):
         time = datetime.fromisoformat(text)
         return time if time.tzinfo else time.replace(tzinfo=UTC)
+    if isinstance(default, bool):
+        return bool(json.loads(text.lower()))
+    if isinstance(default, Mapping):
+        return json.loads(text)
     if isinstance(default, tuple):
         return tuple(text.split(","))
     return text if default is None else type(default)(text)
@@ -140,3 +176,19 @@ def _run_app(options: argparse.Namespace) -> None:
         app.run_once()
     else:
         app.run_until_stopped()
+
+
+def _inspect_app(options: argparse.Namespace) -> None:
+    keys = inspect_app(build_app(build_session(options.master), options))
+    print("Keys by finding")
+    keys.groupBy("finding").count().orderBy("finding").show()
+
+
+def _compact_events(options: argparse.Namespace) -> None:
+    folder = Folder(build_session(options.master), options.folder)
+    store = EventFiles(folder, file_columns=_file_columns(options))
+    compact_events(store, options.rows_per_file).orderBy("air_date").show(PREVIEW_ROWS)
+
+
+def _file_columns(options: argparse.Namespace) -> Mapping[str, str]:
+    return SCRAPER_COLUMNS if options.scraper_columns else {}

@@ -60,5 +60,8 @@ class DailyCounts:
         target = self.folder / f"refresh={len(done):08d}-{delivery}"
         target.write_once(counts.hint("rebalance", "air_date"), partition_by=["air_date"])
 
+    def has(self, delivery: str) -> bool:
+        return delivery in self._refreshes()
+
     def _refreshes(self) -> dict[str, Folder]:
         return {refresh.name.partition("-")[2]: refresh for refresh in self.folder.children()}

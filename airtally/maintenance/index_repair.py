@@ -1,15 +1,39 @@
 """Repair of a document index in which replays doubled some events and outages lost others."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.folders import Folder, materialize
 from airtally.functions.keys import event_id
+from airtally.operators.keyed import lookup
 from airtally.records import DOCUMENT, EVENT, EVENT_IDENTITY
 
 _DETAILS = [name for name in EVENT.names if name not in EVENT_IDENTITY]
 
 
+@dataclass(frozen=True)
+class RepairedIndex:
+    """An index with one document per event, as numbered generations in a folder."""
+
+    folder: Folder
+
+    def read(self) -> DataFrame:
+        return self.folder.read_only([last.name for last in self.folder.children()[-1:]], DOCUMENT)
+
+    def repair(self, exported: DataFrame, events: DataFrame) -> DataFrame:
+        """Write the next generation, and report as `repair_index` does.
+
+        It starts from the last generation, and takes from the `exported` documents of the original
+        index only those of events that are new to it.
+        """
+        current = self.read()
+        documents = current.unionByName(lookup(exported, current, EVENT_IDENTITY, "anti"))
+        generation = self.folder / f"generation-{len(self.folder.children()):08d}"
+        return repair_index(documents, events, generation)
+
+
 def repair_index(documents: DataFrame, events: DataFrame, repaired: Folder) -> DataFrame:
     """Write an index with one document for each event of either input, and report per event.
 
@@ -17,6 +41,8 @@ def repair_index(documents: DataFrame, events: DataFrame, repaired: Folder) -> D
     `kept_doc_id`, null for an added document, the number `removed`, and whether the event is
     `in_archive`.
     """
+    if repaired.exists():
+        raise FileExistsError(f"{repaired.path} already holds an index")
     indexed = documents.select(*EVENT_IDENTITY, F.struct("doc_id", *_DETAILS).alias("document"))
     archived = events.select(*EVENT_IDENTITY, F.struct(*_DETAILS).alias("event"))
     matched = materialize(

@@ -38,6 +38,9 @@ class SongSketches:
         )
         (self.folder / f"delivery-{delivery}").write_once(sketches)
 
+    def has(self, delivery: str) -> bool:
+        return (self.folder / f"delivery-{delivery}").exists()
+
     def breadth(self) -> DataFrame:
         """Exact plays and estimated distinct songs by station and week, by either, and in all."""
         totals = (

@@ -35,6 +35,16 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     return ranges.select((starts[F.col("_range")] + F.col("_row")).alias(name), *rows.columns)
 
 
+def number_rows_per_group(
+    rows: DataFrame, group: Sequence[str], order: Order, name: str
+) -> DataFrame:
+    """Like `number_rows`, but from 0 within each `group`, however large that is."""
+    numbered = number_rows(rows, [*group, *order], name)
+    starts = numbered.groupBy(*group).agg(F.min(name).alias("_start"))
+    placed = lookup(numbered, starts, group)
+    return placed.withColumn(name, F.col(name) - F.col("_start")).drop("_start")
+
+
 def first_rows(rows: DataFrame, order: Order, limit: int, name: str) -> DataFrame:
     """The first `limit` rows in `order`, numbered from 1. Each task passes on only that many."""
     first = rows.orderBy(*order).limit(limit)

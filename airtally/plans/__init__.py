@@ -1,10 +1,10 @@
 """Ready-made jobs over a data folder. Each takes `(spark, data_dir)` and gives a DataFrame.
 
 Jobs that store something also take `out_dir`, for their outputs and checkpoints. Run again with
-the same `out_dir`, such a job continues where it stopped. A job that streams a table then takes in
-its new files; one that replays or copies a table keeps to what its first run found. Without
-`out_dir`, a job works in scratch space that lasts as long as the Spark application. No job writes
-to the data folder.
+the same `out_dir`, such a job continues where it stopped and takes in the files that have landed
+since. A job that depends on the order of landing fails if those are older than what it has seen, or
+if it has closed its last windows; `close=False` leaves them open. Without `out_dir`, a job works in
+scratch space that lasts as long as the Spark application. No job writes to the data folder.
 
 Beside the jobs lie `.sql` files of the same names, which state their results in DuckDB's SQL.
 """

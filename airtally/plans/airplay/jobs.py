@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally.maintenance.song_sketches import SongSketches
 from airtally.plans.defaults import ARTIST, output_folder
 from airtally.reports import artists, charts, rotation, search
+from airtally.sources.intake import take_in
 from airtally.sources.tables import Tables
 
 
@@ -69,8 +70,11 @@ def approx_distinct_songs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store a song sketch per station and week, and estimate playlist breadth from these alone."""
-    sketches = SongSketches(output_folder(spark, out_dir) / "sketches")
-    sketches.add(Tables(spark, data_dir).archive.read(), "archive")
+    archive, out = Tables(spark, data_dir).archive, output_folder(spark, out_dir)
+    sketches = SongSketches(out / "sketches")
+    for lot in take_in(out / "intake", archive.landed_files()):
+        if not sketches.has(lot.name):
+            sketches.add(archive.read_files(*lot.files), lot.name)
     return sketches.breadth()
 
 

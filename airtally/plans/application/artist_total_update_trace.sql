@@ -1,13 +1,12 @@
-WITH landed AS (
-    SELECT radio, artist, title, epoch_us(landed_at) - min(epoch_us(landed_at)) OVER () AS since
-    FROM broadcasts
-), delivered AS (
-    SELECT *, since // (max(since) OVER () // 3 + 1) AS delivery FROM landed
+WITH delivered AS (
+    SELECT radio, artist, title,
+           (rank() OVER (ORDER BY date_trunc('minute', landed_at)) - 1) * 3 // count(*) OVER () AS delivery
+    FROM {{archive_utc}}
+    WHERE artist = 'Quorvel Nimbrath'
 ), published AS (
     SELECT dense_rank() OVER (ORDER BY delivery) - 1 AS batch_id, radio, artist, title,
            sum(count(*)) OVER (PARTITION BY radio, title ORDER BY delivery) AS play_count
     FROM delivered
-    WHERE artist = 'Quorvel Nimbrath'
     GROUP BY delivery, radio, artist, title
 )
 SELECT batch_id, artist,

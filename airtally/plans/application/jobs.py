@@ -1,6 +1,7 @@
 """How often is an artist played on each station? From event files to counts and documents."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,11 +12,11 @@ from airtally.operators import messages
 from airtally.operators.conform import typed_broadcasts
 from airtally.operators.counts import by_artist, count_plays, least_played_first
 from airtally.operators.keyed import latest_per_key
-from airtally.plans.defaults import ARTIST, DELIVERIES, TOPIC, output_folder
+from airtally.plans.defaults import ARTIST, TOPIC, output_folder
 from airtally.records import ARTIST_TOTAL, DATE, LANDED_EVENT, LONG, PLAY_COUNT, RADIO_SONG, record
 from airtally.reports.event_quality import manifest
 from airtally.sources.events import EventFiles
-from airtally.sources.replay import Replay, Timetable
+from airtally.sources.replay import DELIVERIES, ROWS_PER_DELIVERY, Pace, Replay
 from airtally.sources.tables import Tables
 from airtally.stores.indexes import EVENT_DOCUMENTS, FileIndex
 from airtally.stores.tables import FileTable
@@ -115,15 +116,18 @@ def restart_counts_from_checkpoint(
     """Count what landed before a stop, restart for the rest, and compare what both runs emitted."""
     out = output_folder(spark, out_dir)
     after_stop = (F.col("landed_at") >= stop_at).cast("int")
-    events = Tables(spark, data_dir).archive.read().select(*RADIO_SONG, "landed_at")
-    replay = Replay(events, after_stop, out / "replay")
-    emitted = []
-    for run in (0, 1):
-        updates = BatchFolders(out / f"updates/run-{run}", PLAY_COUNT)
-        replay.land(run)
+    archive = Tables(spark, data_dir).archive
+    replay = Replay(out / "replay", [archive], _songs_and_landings, after_stop)
+    runs = [BatchFolders(out / f"updates/run-{run}", PLAY_COUNT) for run in (0, 1)]
+    # What is emitted after the restart belongs to the second run, however often that is resumed.
+    for run in (1,) if runs[1].folder.exists() else (0, 1):
+        for delivery in replay.pending():
+            if delivery.number == run:
+                runs[run].folder.create()
+                replay.land(delivery)
         counts = count_plays(replay.stream())
-        drain(keep_batches(counts, updates, out / "checkpoints/running_counts", "update"))
-        emitted.append(updates.read_all().withColumn("restarted", F.lit(run == 1)))
+        drain(keep_batches(counts, runs[run], out / "checkpoints/running_counts", "update"))
+    emitted = [run.read_all().withColumn("restarted", F.lit(run is runs[1])) for run in runs]
 
     # Counts only rise, so a key's highest count is its last.
     before_stop = F.when(F.col("restarted"), 0).otherwise(F.col("play_count"))
@@ -143,13 +147,15 @@ def play_count_changelog(
 ) -> DataFrame:
     """Feed the archive to the running count week by week, and keep every count that it emits."""
     out = output_folder(spark, out_dir)
-    events = by_artist(Tables(spark, data_dir).archive.read(), artist)
-    weekly = events.select(*RADIO_SONG, utc_week("landed_at").alias("landing_week"))
-    replay = Replay(weekly, F.unix_date("landing_week"), out / "replay")
-    counts = count_plays(replay.stream(), F.max("landing_week").alias("landing_week"))
+    archive, week = Tables(spark, data_dir).archive, utc_week("landed_at")
+    own = partial(_songs_and_landings, artist=artist)
+    replay = Replay(out / "replay", [archive], own, F.unix_date(week))
+    counts = count_plays(replay.stream(), F.max(week).alias("landing_week"))
     changelog = BatchFolders(out / "changelog", record(record(landing_week=DATE), PLAY_COUNT))
-    play_back([replay], [keep_batches(counts, changelog, out / "checkpoints/changelog", "update")])
-    return changelog.read_all()
+    play_back(replay, [keep_batches(counts, changelog, out / "checkpoints/changelog", "update")])
+    # A week that several runs have each seen a part of ends on its highest count.
+    weeks = changelog.read_all().groupBy("landing_week", *RADIO_SONG)
+    return weeks.agg(F.max("play_count").alias("play_count"))
 
 
 def artist_total_update_trace(
@@ -159,16 +165,15 @@ def artist_total_update_trace(
     artist: str = ARTIST,
     seed: int = 1,
     deliveries: int = DELIVERIES,
+    rows_per_delivery: int = ROWS_PER_DELIVERY,
 ) -> DataFrame:
     """Follow the additive artist total batch by batch, as the archive lands and is published.
 
     `added` is what a batch added. It exceeds the new plays, because the counts are cumulative.
     """
     out = output_folder(spark, out_dir)
-    archive = Tables(spark, data_dir).archive.read()
-    timetable = Timetable.covering(archive, deliveries=deliveries)
-    events = by_artist(archive, artist).select(*RADIO_SONG, "landed_at")
-    replay = Replay(events, timetable.delivery(), out / "replay")
+    archive, own = Tables(spark, data_dir).archive, partial(_songs_and_landings, artist=artist)
+    replay = Replay(out / "replay", [archive], own, Pace(deliveries, rows_per_delivery))
     topic = FileTopic(out / "topic", TOPIC)
     trace = BatchFolders(out / "trace", record(record(batch_id=LONG), ARTIST_TOTAL))
     totals = additive_totals(messages.count_messages(topic.stream()), seed)
@@ -177,7 +182,7 @@ def artist_total_update_trace(
         producers.publish_counts(replay.stream(), artist, topic, checkpoints / "publish_counts"),
         keep_batches(totals, trace, checkpoints / "trace_totals", "update"),
     ]
-    play_back([replay], stages)
+    play_back(replay, stages)
     in_order = Window.partitionBy("artist").orderBy("batch_id")
     before = F.lag("play_total", default=seed).over(in_order)
     return trace.read_all().withColumn("added", F.col("play_total") - before)
@@ -230,3 +235,8 @@ def archive_feed_by_radio_and_date(
 def typed_broadcast_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bind the live feed to typed records with time in epoch seconds; fail if it does not fit."""
     return typed_broadcasts(Tables(spark, data_dir).as_written("live_broadcasts"))
+
+
+def _songs_and_landings(events: DataFrame, artist: str | None = None) -> DataFrame:
+    wanted = events if artist is None else by_artist(events, artist)
+    return wanted.select(*RADIO_SONG, "landed_at")

@@ -7,9 +7,6 @@ from airtally.folders import Folder, scratch_folder
 ARTIST = "Quorvel Nimbrath"
 TOPIC = "test"
 
-# The number of deliveries in which a job that depends on the order of landing replays a table.
-DELIVERIES = 3
-
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> Folder:
     return scratch_folder(spark, "job") if out_dir is None else Folder(spark, str(out_dir))

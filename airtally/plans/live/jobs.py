@@ -1,12 +1,18 @@
-"""Streaming analytics. Those that depend on the order of landing run over a replay."""
+"""Streaming analytics. Those that depend on the order of landing run over a replay.
+
+A replay has at least `deliveries` deliveries, and more if one would exceed `rows_per_delivery`.
+With `close`, a job emits its last windows too, after which its output can take no more events.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airtally.folders import Folder
-from airtally.plans.defaults import ARTIST, DELIVERIES, output_folder
-from airtally.records import EVENT_IDENTITY, RADIO_SONG, record
-from airtally.sources.replay import Replay, Timetable
+from airtally.plans.defaults import ARTIST, output_folder
+from airtally.records import AIRING, EVENT, EVENT_IDENTITY, RADIO_SONG, record
+from airtally.sources.events import EventFiles
+from airtally.sources.replay import DELIVERIES, ROWS_PER_DELIVERY, Pace, Replay
 from airtally.sources.tables import Tables
 from airtally.stores.tables import FileTable, Layout
 from airtally.streaming import event_time, silence
@@ -14,18 +20,22 @@ from airtally.streaming.leaderboards import HeavyRotation, TrendingArtists
 from airtally.streaming.milestones import MILESTONE, announce_milestones
 from airtally.streaming.playback import play_back
 from airtally.streaming.producers import songs_without_count
-from airtally.streaming.queries import drain
+from airtally.streaming.queries import Stream, drain
 from airtally.streaming.sinks import append_to, upsert_into
 
 
 def stream_distinct_broadcasts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    rows_per_delivery: int = ROWS_PER_DELIVERY,
+    close: bool = True,
 ) -> DataFrame:
     """Emit each timely live event once, however often it was delivered."""
-    out = output_folder(spark, out_dir)
-    feed = Tables(spark, data_dir).feed.read().select(*EVENT_IDENTITY, "all_artists", "landed_at")
-    replay, timetable = _replay(feed, deliveries, out)
-    return _emitted(event_time.distinct_events(replay.stream()), [replay], timetable, out)
+    out, pace = output_folder(spark, out_dir), Pace(deliveries, rows_per_delivery)
+    replay = _replay([Tables(spark, data_dir).feed], [*EVENT_IDENTITY, "all_artists"], pace, out)
+    return _emitted(event_time.distinct_events(replay.stream()), replay, close, out)
 
 
 def stream_hourly_radio_plays(
@@ -34,14 +44,15 @@ def stream_hourly_radio_plays(
     out_dir: str | None = None,
     artist: str = ARTIST,
     deliveries: int = DELIVERIES,
+    rows_per_delivery: int = ROWS_PER_DELIVERY,
+    close: bool = True,
 ) -> DataFrame:
     """Emit each station's final plays per hour. Events that are not timely go to `set_aside`."""
-    out = output_folder(spark, out_dir)
-    replay, timetable = _replay(Tables(spark, data_dir).feed.read(), deliveries, out)
-    hours = _emitted(event_time.hourly_plays(replay.stream(), artist), [replay], timetable, out)
+    out, pace = output_folder(spark, out_dir), Pace(deliveries, rows_per_delivery)
+    replay = _replay([Tables(spark, data_dir).feed], EVENT.names, pace, out)
     untimely = event_time.untimely(replay.stream())
-    drain(append_to(untimely, out / "set_aside", out / "checkpoints/set_aside"))
-    return hours
+    set_aside = append_to(untimely, out / "set_aside", out / "checkpoints/set_aside")
+    return _emitted(event_time.hourly_plays(replay.stream(), artist), replay, close, out, set_aside)
 
 
 def stream_music_sessions(
@@ -50,70 +61,75 @@ def stream_music_sessions(
     out_dir: str | None = None,
     artist: str = ARTIST,
     deliveries: int = DELIVERIES,
+    rows_per_delivery: int = ROWS_PER_DELIVERY,
+    close: bool = True,
 ) -> DataFrame:
     """Emit each station's stretches of music without a pause of over a quarter of an hour."""
-    out = output_folder(spark, out_dir)
-    feed = Tables(spark, data_dir).feed.read().select("radio", "artist", "aired_at", "landed_at")
-    replay, timetable = _replay(feed, deliveries, out)
-    return _emitted(event_time.music_sessions(replay.stream(), artist), [replay], timetable, out)
+    out, pace = output_folder(spark, out_dir), Pace(deliveries, rows_per_delivery)
+    replay = _replay([Tables(spark, data_dir).feed], AIRING, pace, out)
+    return _emitted(event_time.music_sessions(replay.stream(), artist), replay, close, out)
 
 
 def stream_confirm_feed_in_archive(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    rows_per_delivery: int = ROWS_PER_DELIVERY,
+    close: bool = True,
 ) -> DataFrame:
     """Join the live feed with the archive as both land, to see which reports get confirmed."""
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
-    feed = tables.feed.read().select(*EVENT_IDENTITY, "landed_at")
-    # Until its first report the feed has no watermark, and the join could forget nothing.
-    # So the archive joins in where it can first confirm a report.
-    first_report = feed.agg(F.min("aired_at")).scalar()
-    in_reach = F.col("aired_at") >= first_report - F.lit(event_time.REPORT_TOLERANCE)
-    archive = tables.archive.read().select(feed.columns).where(in_reach)
-
-    timetable = Timetable.covering(feed, archive, deliveries=deliveries)
-    replays = [
-        Replay(feed, timetable.delivery(), out / "replay/feed"),
-        Replay(archive, timetable.delivery(), out / "replay/archive"),
-    ]
-    pairs = event_time.confirm_reports(*(replay.stream() for replay in replays))
-    return _emitted(pairs, replays, timetable, out)
+    pace = Pace(deliveries, rows_per_delivery)
+    replay = _replay([tables.feed, tables.archive], EVENT_IDENTITY, pace, out)
+    pairs = event_time.confirm_reports(replay.stream(0), replay.stream(1))
+    return _emitted(pairs, replay, close, out)
 
 
 def stream_trending_artists(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    rows_per_delivery: int = ROWS_PER_DELIVERY,
 ) -> DataFrame:
     """Keep the five most played artists of every hour that starts on a quarter."""
-    out = output_folder(spark, out_dir)
-    feed = Tables(spark, data_dir).feed.read().select("artist", "aired_at", "landed_at")
-    replay, _ = _replay(feed, deliveries, out)
+    out, pace = output_folder(spark, out_dir), Pace(deliveries, rows_per_delivery)
+    replay = _replay([Tables(spark, data_dir).feed], ["artist", "aired_at"], pace, out)
     boards = TrendingArtists(out / "boards")
-    play_back([replay], [boards.follow(replay.stream(), out / "checkpoints/trending_artists")])
+    play_back(replay, [boards.follow(replay.stream(), out / "checkpoints/trending_artists")])
     return boards.read()
 
 
 def stream_station_silence_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    rows_per_delivery: int = ROWS_PER_DELIVERY,
 ) -> DataFrame:
     """Raise an alert when a station reports nothing for over six hours, and note its return."""
-    out = output_folder(spark, out_dir)
-    feed = Tables(spark, data_dir).feed.read().select("radio", "aired_at", "landed_at")
-    replay, _ = _replay(feed, deliveries, out)
+    out, pace = output_folder(spark, out_dir), Pace(deliveries, rows_per_delivery)
+    replay = _replay([Tables(spark, data_dir).feed], ["radio", "aired_at"], pace, out)
     alerts = FileTable(out / "alerts", silence.ALERTS)
     watch = silence.watch_for_silence(replay.stream(), alerts, out / "checkpoints/watch_silence")
-    play_back([replay], [watch])
+    play_back(replay, [watch])
     return silence.standing_alerts(alerts)
 
 
 def stream_play_milestones(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    rows_per_delivery: int = ROWS_PER_DELIVERY,
 ) -> DataFrame:
     """Announce the landing with which an artist's archived plays reach 10, 100, 1000 and so on."""
-    out = output_folder(spark, out_dir)
-    archive = Tables(spark, data_dir).archive.read().select("artist", "landed_at")
-    replay, _ = _replay(archive, deliveries, out)
+    out, pace = output_folder(spark, out_dir), Pace(deliveries, rows_per_delivery)
+    replay = _replay([Tables(spark, data_dir).archive], ["artist"], pace, out)
     announced = out / "milestones"
     announce = announce_milestones(replay.stream(), announced, out / "checkpoints/milestones")
-    play_back([replay], [announce])
+    play_back(replay, [announce])
     return announced.read(MILESTONE)
 
 
@@ -139,15 +155,14 @@ def approx_heavy_rotation_songs(
     return songs.read()
 
 
-def _replay(events: DataFrame, deliveries: int, out: Folder) -> tuple[Replay, Timetable]:
-    timetable = Timetable.covering(events, deliveries=deliveries)
-    return Replay(events, timetable.delivery(), out / "replay"), timetable
+def _replay(sources: list[EventFiles], columns: Sequence[str], pace: Pace, out: Folder) -> Replay:
+    return Replay(out / "replay", sources, lambda rows: rows.select(*columns, "landed_at"), pace)
 
 
 def _emitted(
-    rows: DataFrame, replays: list[Replay], timetable: Timetable, out: Folder
+    rows: DataFrame, replay: Replay, close: bool, out: Folder, *beside: Stream
 ) -> DataFrame:
-    """All that an append-mode stream emits from the start of the replays to their announced end."""
+    """All that an append-mode stream has emitted by the end of the replay."""
     stream = append_to(rows, out / "emitted", out / "checkpoints/emit")
-    play_back(replays, [stream], close_after=timetable)
+    play_back(replay, [stream], close, beside)
     return (out / "emitted").read(record(rows.schema))

@@ -1,23 +1,30 @@
 """From count messages to tables and totals, and what the log says about itself."""
 
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.maintenance.log_compaction import write_compacted
+from airtally.maintenance.topic_migration import migrate
 from airtally.operators import messages
 from airtally.operators.offsets import offsets_before, start_positions
 from airtally.plans.defaults import TOPIC, output_folder
 from airtally.records import LOG_PARTITION
 from airtally.reports import log_health
+from airtally.sources.intake import take_in
 from airtally.sources.tables import Tables
 from airtally.stores.tables import COUNTS, OFFSETS, FileTable
+from airtally.stores.topics import FileTopic
 from airtally.streaming import consumers, totals
 from airtally.streaming.queries import drain
 from airtally.streaming.sinks import append_to, upsert_into
 
 _POSITION = (*LOG_PARTITION, "msg_offset")
+_NO_OPTIONS = MappingProxyType({})
 
 
 def decoded_message_feed(
@@ -135,10 +142,54 @@ def compact_message_archive(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Copy the log with only the newest message of each key, and list the messages that remain."""
-    copy = write_compacted(Tables(spark, data_dir).log(), output_folder(spark, out_dir) / "log")
+    tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
+    log = tables.log()
+    lots = take_in(out / "intake", tables.location("topic_messages").files_of(log))
+    copy = write_compacted(log, out / f"log/generation-{lots[-1].name}")
     return copy.select(*_POSITION, "msg_ts", _value_bytes(), "superseded")
 
 
+def consume_topics_from_position(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    topics: Sequence[str] = (TOPIC, "staging"),
+    start: str = '{"test":{"0":23,"1":-1},"staging":{"0":-2}}',
+    source_options: Mapping[str, str] = _NO_OPTIONS,
+    sink_options: Mapping[str, str] = _NO_OPTIONS,
+) -> DataFrame:
+    """Decode several topics from a chosen position on, and tell what each partition gave."""
+    tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
+    sources = [replace(tables.topic(name), options=source_options) for name in sorted(set(topics))]
+    output, checkpoint = out / "decoded", out / "checkpoints/consume_topics"
+    decoded = messages.keep_valid(messages.decode(consumers.subscribe(sources, start, checkpoint)))
+    drain(append_to(decoded, output, checkpoint, options=sink_options))
+
+    partitions = tables.log().where(F.col("topic").isin(*topics)).select(*LOG_PARTITION)
+    consumed = output.read(consumers.DECODED_MESSAGE).select(*_POSITION)
+    return (
+        consumed.unionByName(partitions, allowMissingColumns=True)
+        .groupBy(*LOG_PARTITION)
+        .agg(
+            F.count("msg_offset").alias("consumed"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+        )
+    )
+
+
+def migrate_to_keyed_topic(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    topic: str = TOPIC,
+    partitions: int = 8,
+) -> DataFrame:
+    """Copy a topic's valid messages to one that is partitioned by key, and say where each went."""
+    source, out = Tables(spark, data_dir).topic(topic), output_folder(spark, out_dir)
+    return migrate(source, FileTopic(out / "topic", topic, partitions), out / "migration")
+
+
 def starting_offsets_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give, per topic, the start positions that a restarted Kafka consumer should be handed."""
     tables = Tables(spark, data_dir)

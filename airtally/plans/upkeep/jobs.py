@@ -1,6 +1,9 @@
 """Jobs that check, mend and refresh the stores."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import reduce
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +11,15 @@ from pyspark.sql import functions as F
 from airtally.maintenance.archive import merge_feed
 from airtally.maintenance.counts import backfill, republish
 from airtally.maintenance.daily_counts import DAILY_KEY, DailyCounts
-from airtally.maintenance.index_repair import repair_index
+from airtally.maintenance.index_repair import RepairedIndex
+from airtally.maintenance.purge import purge
 from airtally.operators.counts import by_artist
 from airtally.operators.keyed import lookup
 from airtally.plans.defaults import ARTIST, TOPIC, output_folder
 from airtally.records import COUNT_KEY, EVENT_IDENTITY, LOG_PARTITION
 from airtally.reports import store_health
 from airtally.reports.store_health import summary
+from airtally.sources.intake import take_in
 from airtally.sources.tables import Tables
 from airtally.stores.tables import COUNTS, FileTable
 from airtally.stores.topics import FileTopic
@@ -92,16 +97,22 @@ def refresh_daily_counts(
     built_at: datetime = datetime(2025, 1, 20, tzinfo=UTC),
 ) -> DataFrame:
     """Build the daily counts as of `built_at`, refresh them with what landed since, and compare."""
-    archive = Tables(spark, data_dir).archive.read()
-    table = DailyCounts(output_folder(spark, out_dir) / "daily_counts")
-    table.refresh(archive.where(F.col("landed_at") < built_at), "initial")
-    table.refresh(archive.where(F.col("landed_at") >= built_at), "later")
+    archive, out = Tables(spark, data_dir).archive, output_folder(spark, out_dir)
+    table = DailyCounts(out / "daily_counts")
+    for number, lot in enumerate(take_in(out / "intake", archive.landed_files())):
+        if table.has(lot.name):
+            continue
+        events = archive.read_files(*lot.files)
+        if number == 0:
+            table.refresh(events.where(F.col("landed_at") < built_at), "initial")
+            events = events.where(F.col("landed_at") >= built_at)
+        table.refresh(events, lot.name)
     before = table.read(as_of="initial").select(*DAILY_KEY, F.col("plays").alias("plays_before"))
     return lookup(table.read(), before, DAILY_KEY, "left").select(
         *DAILY_KEY,
         "plays",
         F.coalesce("plays_before", F.lit(0)).alias("plays_before"),
-        (F.col("delivery") == "later").alias("date_refreshed"),
+        (F.col("delivery") != "initial").alias("date_refreshed"),
     )
 
 
@@ -110,4 +121,34 @@ def repair_document_index(
 ) -> DataFrame:
     """Rewrite an artist's index with exactly one document per event, and report on each event."""
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
-    return repair_index(tables.documents(), by_artist(tables.archive.read(), artist), out / "index")
+    index = RepairedIndex(out / "index")
+    return index.repair(tables.documents(), by_artist(tables.archive.read(), artist))
+
+
+def purge_stations_from_stores(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    radios: Sequence[str] = ("ceznuvsyl am/fm", "ophzynquo_fm"),
+) -> DataFrame:
+    """Write every store anew without some stations, and count each station before and after.
+
+    The purged stores lie together under `out_dir/stores`, to take the place of the old ones.
+    """
+    tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
+    stores = {
+        "broadcasts": tables.archive.read(),
+        "live_broadcasts": tables.feed.read(),
+        "topic_messages": tables.log(),
+        "index_documents": tables.documents(),
+        "stored_counts": tables.stored_counts(),
+        "mirror_counts": tables.mirror_counts(),
+    }
+    files = (tables.location(name).files_of(rows) for name, rows in stores.items())
+    request = sha256(repr(sorted(radios)).encode()).hexdigest()[:16]
+    purged = out / f"stores/{take_in(out / 'intake', *files)[-1].name}-{request}"
+    reports = (
+        purge(rows, radios, purged / f"{name}.parquet").select(F.lit(name).alias("store_name"), "*")
+        for name, rows in stores.items()
+    )
+    return reduce(DataFrame.union, reports)

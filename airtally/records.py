@@ -88,3 +88,6 @@ LOG_PARTITION = ("topic", "partition_id")
 
 # Of two messages about one key, the later is the one that sorts higher on these columns.
 LOG_ORDER = ("msg_offset", "partition_id")
+
+# A row of an event stream that has a time in this column is no event. It only tells the time.
+HEARTBEAT = "heartbeat_at"

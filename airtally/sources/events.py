@@ -1,16 +1,20 @@
 """Folders of broadcast events, read with the declared schema."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import UTC, date, datetime, time
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airtally.folders import Folder
+from airtally.folders import FILES_PER_BATCH, Folder
+from airtally.functions.keys import station_folder
+from airtally.functions.times import DAY
 from airtally.records import LANDED_EVENT, record
 
-FILES_PER_BATCH = 1000
+_COMPACTED = "_compacted"
 
 # The column names of event files as station scrapers write them, where they differ from ours.
 SCRAPER_COLUMNS = {
@@ -39,21 +43,85 @@ class EventFiles:
     file_columns: Mapping[str, str] = field(default_factory=dict)
     landing_from_files: bool = False
 
-    def read(self) -> DataFrame:
-        """All events that are there now."""
-        reader = self.folder.spark.read.schema(self._file_schema())
-        return self._as_events(reader.parquet(self.folder.path))
+    def read(
+        self, radios: Sequence[str] | None = None, dates: tuple[date, date] | None = None
+    ) -> DataFrame:
+        """The events that are there now: all, or those of `radios` or of a first to last UTC date.
+
+        In a folder laid out by `station` or `air_date`, only the matching sub-folders are read.
+        """
+        if self.compacted.exists():
+            files = self.files_in_use()
+            large = [name for name in files if name.startswith(_COMPACTED)]
+            landed = self._scan(sorted(set(files) - set(large)))
+        else:
+            large, landed = [], self._scan()
+        wanted = F.lit(True)
+        if radios is not None:
+            wanted &= F.col("radio").isin(*radios)
+            if "station" in landed.columns:
+                stations = [station_folder(F.lit(radio)) for radio in radios]
+                landed = landed.where(F.col("station").isin(stations))
+        if dates is not None:
+            start, end = (datetime.combine(day, time.min, UTC) for day in dates)
+            wanted &= (F.col("aired_at") >= start) & (F.col("aired_at") < end + DAY)
+            if "air_date" in landed.columns:
+                landed = landed.where(F.col("air_date").between(*dates))
+        events = self._as_events(landed)
+        if large:
+            events = events.union(self.folder.read_only(large, LANDED_EVENT))
+        return events.where(wanted)
 
     def stream(self) -> DataFrame:
         """The events of present and future files, oldest files first."""
         rows = self.folder.stream(self._file_schema(), self.files_per_batch, nested=False)
         return self._as_events(rows)
 
+    @property
+    def compacted(self) -> Folder:
+        """Holds a folder of large files per compaction, with a note of the files they replace.
+
+        It is hidden from streams, which thus see every event once, in the file that brought it.
+        """
+        return self.folder / _COMPACTED
+
+    def landed_files(self) -> list[str]:
+        """The files that have landed, as paths relative to the folder."""
+        return self.folder.files_of(self._scan())
+
+    def files_in_use(self) -> list[str]:
+        """The landed and the compacted files that no compaction has replaced."""
+        files = set(self.landed_files())
+        for compaction in self.compacted.children():
+            files -= set(compaction.read_note())
+            files |= set(self.folder.files_of(compaction.read(LANDED_EVENT)))
+        return sorted(files)
+
+    def read_files(self, names: Sequence[str], *more: Column) -> DataFrame:
+        """The events of some of the files, and `more` columns such as those of `_metadata`."""
+        large = [name for name in names if name.startswith(_COMPACTED)]
+        landed = sorted(set(names) - set(large))
+        parts = [self._as_events(self._scan(landed), *more)] if landed or not large else []
+        if large:
+            parts.append(self.folder.read_only(large, LANDED_EVENT).select("*", *more))
+        return reduce(DataFrame.union, parts)
+
+    def _scan(self, names: Sequence[str] | None = None) -> DataFrame:
+        reader = self.folder.spark.read.schema(self._file_schema())
+        if names is None:
+            return reader.parquet(self.folder.path)
+        if not names:
+            return self._scan().where(F.lit(False))
+        if not self.folder.is_file():
+            reader = reader.option("basePath", self.folder.path)
+        return reader.parquet(*self.folder.paths_of(names))
+
     def _file_schema(self) -> StructType:
         return record(**{self.file_columns.get(c.name, c.name): c.dataType for c in LANDED_EVENT})
 
-    def _as_events(self, rows: DataFrame) -> DataFrame:
+    def _as_events(self, rows: DataFrame, *more: Column) -> DataFrame:
+        sources = dict(self.file_columns)
         if self.landing_from_files:
-            rows = rows.withColumn("landed_at", F.col("_metadata.file_modification_time"))
-        ours = {theirs: name for name, theirs in self.file_columns.items()}
-        return rows.withColumnsRenamed(ours).select(*LANDED_EVENT.names)
+            sources["landed_at"] = "_metadata.file_modification_time"
+        columns = (F.col(sources.get(name, name)).alias(name) for name in LANDED_EVENT.names)
+        return rows.select(*columns, *more)

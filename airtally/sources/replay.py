@@ -5,80 +5,181 @@ copied or compacted. Jobs with a watermark would then drop most of it as late. A
 the events into deliveries and lets these land in an inbox one after the other.
 """
 
-from __future__ import annotations
-
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.folders import Folder
-from airtally.functions.times import floor_div, micros
-from airtally.records import TEXT, TIME
+from airtally.folders import Folder, small_table
+from airtally.functions.times import DAY, MINUTE, micros, period_number
+from airtally.records import HEARTBEAT, LONG, TEXT, TIME, record
+from airtally.sources.events import EventFiles
+from airtally.sources.intake import Lot, take_in
 
+DELIVERIES = 3
+ROWS_PER_DELIVERY = 50_000_000
+
+# Far longer than any window or allowed lateness.
+_QUIET_AFTER_END = 365 * DAY
+
+
+class ReplayError(RuntimeError):
+    """New events cannot be added to what has been replayed; they need a new output folder."""
 
-@dataclass(frozen=True)
-class Timetable:
-    """Landing time from `first` to `last`, in microseconds since 1970, cut into equal parts."""
 
+class Delivery(NamedTuple):
+    lot: str
+    number: int
+
+
+class _Span(NamedTuple):
+    """A delivery's number, and its first and last landing in microseconds since 1970."""
+
+    number: int
     first: int
     last: int
-    deliveries: int
 
-    @classmethod
-    def covering(cls, *tables: DataFrame, deliveries: int) -> Timetable:
-        landings = reduce(DataFrame.union, (table.select("landed_at") for table in tables))
-        landed = F.unix_micros("landed_at")
-        first, last = landings.agg(F.min(landed), F.max(landed)).first()
-        return cls(first or 0, last or 0, deliveries)
 
-    def delivery(self) -> Column:
-        """The number, from 0, of the delivery that an event belongs to."""
-        length = (self.last - self.first) // self.deliveries + 1
-        return floor_div(F.unix_micros("landed_at") - self.first, length)
+@dataclass(frozen=True)
+class Pace:
+    """Equally large deliveries: `deliveries` of them, or more if each would exceed `rows`.
 
+    A watermark moves only between deliveries, so their size bounds a stream's state. The events of
+    one minute of landing stay together.
+    """
 
-class Replay:
-    """Events waiting in numbered deliveries, and the inbox in which they land.
+    deliveries: int = DELIVERIES
+    rows: int = ROWS_PER_DELIVERY
 
-    `delivery` gives an event's number, which must not decrease with `landed_at`. The events are
-    read and written once. A replay over the same folder continues where the last one stopped.
-    """
+    def delivery_of_each_minute(self, landings: DataFrame) -> DataFrame:
+        """The `first` and `last` landing of every minute, and the `delivery` that it falls into."""
+        landed, so_far = F.unix_micros("landed_at"), Window.orderBy("first")
+        minutes = landings.groupBy(period_number("landed_at", MINUTE)).agg(
+            F.min(landed).alias("first"), F.max(landed).alias("last"), F.count("*").alias("rows")
+        )
+        total = F.sum("rows").over(Window.partitionBy())
+        before = F.sum("rows").over(so_far) - F.col("rows")
+        deliveries = F.greatest(F.lit(self.deliveries), F.ceil(total / self.rows))
+        return minutes.withColumn("delivery", F.call_function("div", before * deliveries, total))
 
-    def __init__(self, events: DataFrame, delivery: Column, folder: Folder):
-        self.schema = events.schema
-        self._waiting = folder / "waiting"
-        self._inbox = (folder / "inbox").create()
-        self._waiting.write_once(events.withColumn("delivery", delivery), ["delivery"])
 
-    def stream(self) -> DataFrame:
-        """The inbox as a stream. A delivery appears at once, so no batch holds only part of it."""
-        return self._inbox.stream(self.schema)
+class Replay:
+    """The events of some `sources`, waiting in deliveries, and the inboxes in which they land.
 
-    def pending(self) -> list[int]:
-        """The numbers of the deliveries that have yet to land, in order."""
-        return sorted(int(part.name.removeprefix("delivery=")) for part in self._waiting.children())
+    `prepare` keeps the rows and columns that are needed, `landed_at` among them. Instead of a
+    `Pace`, a column may give each event's delivery; it must not decrease with `landed_at`.
 
-    def land(self, number: int) -> None:
-        """Move a delivery into the inbox, if there is one of that number."""
-        delivery = self._waiting / f"delivery={number}"
-        if delivery.exists():
-            delivery.move_to(self._inbox / f"delivery-{number}")
+    Events are read and written once. A replay over the same folder continues where the last one
+    stopped, and adds the files that have landed since. With several sources, every delivery brings
+    each of them a heartbeat, so that an idle one does not hold back the watermark of a join.
+    """
 
-    def announce_end(self, timetable: Timetable, quiet_for: timedelta) -> None:
-        """Tell the inbox's readers that `quiet_for` has passed since the last landing.
+    def __init__(
+        self,
+        folder: Folder,
+        sources: Sequence[EventFiles],
+        prepare: Callable[[DataFrame], DataFrame] = lambda events: events,
+        pace: Pace | Column = Pace(),
+    ):
+        self._sources, self._prepare, self._pace = sources, prepare, pace
+        self._schema = record(prepare(sources[0].read()).schema, **{HEARTBEAT: TIME})
+        self._waiting = folder / "waiting"
+        self._inboxes = [(folder / f"inbox-{number}").create() for number in range(len(sources))]
+        for lot in take_in(folder / "intake", *(source.landed_files() for source in sources)):
+            (self._waiting / lot.name).create_once(lambda draft, lot=lot: self._queue(lot, draft))
+
+    def stream(self, source: int = 0) -> DataFrame:
+        """An inbox as a stream. A delivery appears at once, so no batch holds only part of it."""
+        return self._inboxes[source].stream(self._schema)
+
+    def pending(self) -> list[Delivery]:
+        """The deliveries that have yet to land, in order."""
+        parts = (
+            Delivery(lot.name, int(part.name.removeprefix("delivery=")))
+            for lot in self._waiting.children()
+            for source in lot.children()
+            for part in source.children()
+        )
+        return sorted(set(parts))
+
+    def land(self, delivery: Delivery) -> None:
+        for inbox in self._inboxes:
+            part = self._waiting / f"{delivery.lot}/{inbox.name}/delivery={delivery.number}"
+            if part.exists():
+                part.move_to(inbox / f"delivery-{delivery.lot}-{delivery.number}")
+
+    def close(self) -> None:
+        """Tell the readers that a long time has passed since the last landing, for good.
 
         Spark moves a watermark only when it sees a row, so the last windows of a feed that has
-        ended would stay open. The announcement is a heartbeat: a row with that time and empty
-        names. Nothing follows that could close its own window, so it reaches no output.
+        ended would otherwise stay open.
         """
-        time = F.timestamp_micros(F.lit(timetable.last + micros(quiet_for)))
-        values = {TIME: time, TEXT: F.lit("")}
+        last = self._last_span()
+        end = self._heartbeats([(0, (last.last if last else 0) + micros(_QUIET_AFTER_END))])
+        for inbox in self._inboxes:
+            (inbox / "closed").write_once(end.drop("delivery"))
+
+    def _queue(self, lot: Lot, draft: Folder) -> None:
+        tables = [self._prepare(s.read_files(files)) for s, files in zip(self._sources, lot.files)]
+        spans = self._spans(reduce(DataFrame.union, tables))
+        if spans and (self._inboxes[0] / "closed").exists():
+            raise ReplayError("events have landed since this output was closed")
+        if spans and self._is_out_of_order(spans[0]):
+            raise ReplayError("the new events landed before some that have already been replayed")
+
+        if isinstance(self._pace, Pace):
+            spans = [span._replace(number=number) for number, span in enumerate(spans)]
+            delivery = _number_reached([span.first for span in spans[1:]], "landed_at")
+        else:
+            delivery = self._pace
+        for events, inbox in zip(tables, self._inboxes):
+            rows = events.withColumn("delivery", delivery)
+            if len(tables) > 1:
+                beats = self._heartbeats([(span.number, span.last) for span in spans])
+                rows = rows.unionByName(beats, allowMissingColumns=True)
+            rows.write.partitionBy("delivery").parquet((draft / inbox.name).path)
+        draft.write_note(spans[-1] if spans else self._last_span())
+
+    def _spans(self, events: DataFrame) -> list[_Span]:
+        if isinstance(self._pace, Pace):
+            parts = self._pace.delivery_of_each_minute(events)
+        else:
+            landed = F.unix_micros("landed_at")
+            parts = events.withColumns({"delivery": self._pace, "first": landed, "last": landed})
+        spans = parts.groupBy("delivery").agg(F.min("first"), F.max("last"))
+        return sorted(_Span(*row) for row in spans.collect())
+
+    def _is_out_of_order(self, span: _Span) -> bool:
+        before = self._last_span()
+        if before and isinstance(self._pace, Pace):
+            return span.first < before.last
+        return bool(before) and span.number < before.number
+
+    def _last_span(self) -> _Span | None:
+        notes = [lot.read_note() for lot in self._waiting.children()[-1:]]
+        return _Span(*notes[0]) if any(notes) else None
+
+    def _heartbeats(self, times: list[tuple[int, int]]) -> DataFrame:
+        """For each delivery and time, a timely row with that time and empty names."""
+        values = {TIME: F.timestamp_micros("time"), TEXT: F.lit("")}
         columns = [
             values.get(column.dataType, F.lit(None)).cast(column.dataType).alias(column.name)
-            for column in self.schema
+            for column in self._schema
         ]
-        heartbeat = self._inbox.spark.range(1, numPartitions=1).select(*columns)
-        (self._inbox / "heartbeat").write_once(heartbeat)
+        rows = small_table(self._waiting.spark, times, record(delivery=LONG, time=LONG))
+        return rows.select(*columns, "delivery")
+
+
+def _number_reached(starts: list[int], time: str) -> Column:
+    """How many of the ascending `starts` are at or before `time`, by binary search."""
+    listed = F.split(F.lit(",".join(map(str, starts))), ",").try_cast("array<bigint>")
+    steps = [1 << bit for bit in reversed(range(max(1, len(starts).bit_length())))]
+
+    def advance(reached: Column, step: Column) -> Column:
+        is_past = F.get(listed, reached + step - 1) <= F.unix_micros(time)
+        return F.when(is_past, reached + step).otherwise(reached)
+
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

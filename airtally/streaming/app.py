@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from airtally.folders import Folder
+from airtally.operators.counts import by_artist, count_plays
 from airtally.operators.messages import count_messages, decode, keep_valid
 from airtally.sources.events import EventFiles
 from airtally.stores.indexes import DocumentIndex, FileIndex
@@ -29,7 +30,8 @@ class AirplayApp:
     """Five named streams, each with its own checkpoint, so that each recovers on its own.
 
     If the checkpoints are lost, the producer counts and publishes everything again, and the
-    consumers start from the offset table.
+    consumers start from the offset table. `with_board` adds a sixth stream, which shows the
+    complete table of counts after every batch.
     """
 
     archive: EventFiles
@@ -41,6 +43,7 @@ class AirplayApp:
     index: DocumentIndex
     checkpoints: Folder
     total_seed: int = 1
+    with_board: bool = False
 
     @classmethod
     def on_files(
@@ -88,8 +91,13 @@ class AirplayApp:
         totals = additive_totals(count_messages(self._subscribe(checkpoint)), self.total_seed)
         return show_batches(totals, checkpoint, "update")
 
+    def show_board(self) -> Stream:
+        counts = count_plays(by_artist(self.archive.stream(), self.artist))
+        return show_batches(counts, self.checkpoints / "show_board", "complete")
+
     def producers(self) -> list[Stream]:
-        return [self.publish_counts(), self.index_events()]
+        board = [self.show_board()] if self.with_board else []
+        return [self.publish_counts(), self.index_events(), *board]
 
     def consumers(self) -> list[Stream]:
         return [self.store_counts(), self.show_messages(), self.show_totals()]
@@ -100,7 +108,7 @@ class AirplayApp:
         drain(*self.consumers())
 
     def run_until_stopped(self, **trigger) -> None:
-        """Run all five streams side by side until one of them ends."""
+        """Run all streams side by side until one of them ends."""
         run_until_stopped(*self.producers(), *self.consumers(), **trigger)
 
     def _subscribe(self, checkpoint: Folder, reread_last: bool = False) -> DataFrame:

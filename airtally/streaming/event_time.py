@@ -3,7 +3,6 @@
 Which rows Spark drops as late depends on where batches happen to end. So these operators first
 keep only timely rows, going by each row's own landing time. If rows arrive in order of landing,
 a timely row is never behind the watermark, and the results are the same for any batching.
-A watermark starts at 1970, so events have to be younger than that.
 """
 
 from datetime import timedelta
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.keys import present
 from airtally.functions.times import (
+    DAY,
     HOUR,
     MINUTE,
     floor_div,
@@ -21,12 +21,15 @@ from airtally.functions.times import (
     micros_between,
     period_number,
 )
-from airtally.records import EVENT_IDENTITY, RADIO_SONG
+from airtally.records import EVENT_IDENTITY, HEARTBEAT, RADIO_SONG
 
 ALLOWED_LATENESS = 10 * MINUTE
 ARCHIVE_LATENESS = 72 * HOUR
 REPORT_TOLERANCE = 2 * MINUTE
 
+# Carries the year 1 past 1970, and is a whole multiple of every usual length of window.
+_CLOCK_SHIFT = micros(720_720 * DAY)
+
 
 def is_timely(lateness: timedelta = ALLOWED_LATENESS) -> Column:
     """Whether an event landed after it aired, but less than `lateness` after. Never null."""
@@ -35,13 +38,33 @@ def is_timely(lateness: timedelta = ALLOWED_LATENESS) -> Column:
 
 
 def timely(events: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
-    """The timely events, under the watermark that goes with `lateness`."""
-    return events.where(is_timely(lateness)).withWatermark("aired_at", interval_text(lateness))
+    """The events that landed less than `lateness` after they aired."""
+    return events.where(is_timely(lateness))
+
+
+def under_watermark(events: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
+    """The timely events, under the watermark that goes with `lateness`.
+
+    A watermark starts at 1970 and would drop all that is older. So `aired_at` is shifted far ahead
+    here, and `true_time` gives it back. Heartbeats move the watermark and go no further.
+    """
+    shifted = F.timestamp_micros(F.unix_micros("aired_at") + _CLOCK_SHIFT)
+    marked = timely(events, lateness).withColumn("aired_at", shifted)
+    marked = marked.withWatermark("aired_at", interval_text(lateness))
+    if HEARTBEAT not in events.columns:
+        return marked
+    # A filter on the time itself is one that the optimizer leaves behind the watermark.
+    return marked.where(~true_time("aired_at").eqNullSafe(F.col(HEARTBEAT))).drop(HEARTBEAT)
+
+
+def true_time(shifted: Column | str) -> Column:
+    """The real instant for a time that comes from the `aired_at` of `under_watermark`."""
+    return F.timestamp_micros(F.unix_micros(shifted) - _CLOCK_SHIFT)
 
 
 def untimely(events: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
     """The events that `timely` leaves out, for a side output."""
-    return events.where(~is_timely(lateness))
+    return events.where(~is_timely(lateness)).drop(HEARTBEAT)
 
 
 def distinct_events(events: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
@@ -50,17 +73,19 @@ def distinct_events(events: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -
     An aggregate rather than `dropDuplicates`: copies are merged before the shuffle, and the event
     keeps its credits even if its first copy came without them.
     """
-    copies = timely(events, lateness).groupBy(*EVENT_IDENTITY)
-    return copies.agg(F.max("all_artists").alias("all_artists"))
+    copies = under_watermark(events, lateness).groupBy(*EVENT_IDENTITY)
+    merged = copies.agg(F.max("all_artists").alias("all_artists"))
+    return merged.withColumn("aired_at", true_time("aired_at"))
 
 
 def hourly_plays(
     events: DataFrame, artist: str, lateness: timedelta = ALLOWED_LATENESS
 ) -> DataFrame:
     """Timely plays per station and UTC hour, in all and by `artist`."""
-    hours = timely(events, lateness).groupBy(F.window("aired_at", interval_text(HOUR)), "radio")
+    hour = F.window("aired_at", interval_text(HOUR))
+    hours = under_watermark(events, lateness).groupBy(hour, "radio")
     return hours.agg(*_plays(artist)).select(
-        F.col("window.start").alias("window_start"), "radio", "plays", "artist_plays"
+        true_time("window.start").alias("window_start"), "radio", "plays", "artist_plays"
     )
 
 
@@ -72,11 +97,11 @@ def music_sessions(
 ) -> DataFrame:
     """Each station's stretches of timely events in which no pause is longer than `gap`."""
     return (
-        timely(events.where(present("radio")), lateness)
+        under_watermark(events.where(present("radio")), lateness)
         .groupBy("radio", F.session_window("aired_at", interval_text(gap)))
         .agg(
-            F.min("aired_at").alias("started_at"),
-            F.max("aired_at").alias("last_aired_at"),
+            true_time(F.min("aired_at")).alias("started_at"),
+            true_time(F.max("aired_at")).alias("last_aired_at"),
             *_plays(artist),
         )
         .drop("session_window")
@@ -99,14 +124,14 @@ def confirm_reports(
     near the border of a slot enters the next one too.
     """
     slot = max(10 * tolerance, MINUTE)
-    reports = timely(feed.where(present(*RADIO_SONG)), feed_lateness).select(
+    reports = under_watermark(feed.where(present(*RADIO_SONG)), feed_lateness).select(
         *RADIO_SONG,
         period_number("aired_at", slot).alias("slot"),
         F.col("aired_at").alias("feed_aired_at"),
     )
     reach = [F.unix_micros("aired_at") + sign * micros(tolerance) for sign in (-1, 1)]
     slots = F.sequence(*(floor_div(end, micros(slot)) for end in reach))
-    filed = timely(archive.where(present(*RADIO_SONG)), archive_lateness).select(
+    filed = under_watermark(archive.where(present(*RADIO_SONG)), archive_lateness).select(
         *(F.col(name).alias(f"archive_{name}") for name in EVENT_IDENTITY),
         F.explode(slots).alias("archive_slot"),
         F.col("landed_at").alias("confirmed_at"),
@@ -114,9 +139,9 @@ def confirm_reports(
     same_key = [F.col(name) == F.col(f"archive_{name}") for name in (*RADIO_SONG, "slot")]
     reported, margin = F.col("feed_aired_at"), F.expr(f"INTERVAL {interval_text(tolerance)}")
     close_in_time = F.col("archive_aired_at").between(reported - margin, reported + margin)
-    return reports.join(filed, [*same_key, close_in_time], "left").select(
-        *RADIO_SONG, "feed_aired_at", "archive_aired_at", "confirmed_at"
-    )
+    times = (true_time(name).alias(name) for name in ("feed_aired_at", "archive_aired_at"))
+    pairs = reports.join(filed, [*same_key, close_in_time], "left")
+    return pairs.select(*RADIO_SONG, *times, "confirmed_at")
 
 
 def _plays(artist: str) -> list[Column]:

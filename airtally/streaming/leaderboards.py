@@ -13,7 +13,7 @@ from airtally.operators.frequent import COUNTERS, add_to_summary, frequent_items
 from airtally.operators.ranking import top_per_group
 from airtally.records import LONG, SONG, TEXT, TIME, record
 from airtally.stores.tables import FileTable, Layout
-from airtally.streaming.event_time import ALLOWED_LATENESS, timely
+from airtally.streaming.event_time import ALLOWED_LATENESS, true_time, under_watermark
 from airtally.streaming.queries import Stream
 
 _CONTENDERS = Layout(
@@ -42,14 +42,15 @@ class TrendingArtists:
         """The stream that updates the boards. The watermark frees the state of closed windows."""
         window = F.window("aired_at", interval_text(self.length), interval_text(self.step))
         counts = (
-            timely(events.where(present("artist")), self.lateness)
+            under_watermark(events.where(present("artist")), self.lateness)
             .groupBy(window, "artist")
             .agg(F.count("*").alias("plays"))
-            .select(F.col("window.start").alias("window_start"), "artist", "plays")
+            .select(true_time("window.start").alias("window_start"), "artist", "plays")
         )
+        contenders = self._contenders()
 
         def keep_best(changed: DataFrame, _: int) -> None:
-            self._contenders().upsert(self._best(changed))
+            contenders.upsert(self._best(changed))
 
         return Stream(counts.writeStream.outputMode("update").foreachBatch(keep_best), checkpoint)
 

@@ -3,46 +3,36 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from airtally.functions.times import DAY
-from airtally.sources.replay import Replay, Timetable
+from airtally.sources.replay import Replay
 from airtally.streaming.queries import Stream, drain, running
 
-# Far longer than any window or allowed lateness.
-_QUIET_AFTER_END = 365 * DAY
-
 # A batch without data applies a new watermark. Until the end, the next delivery's does so anyway.
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 def play_back(
-    replays: Sequence[Replay], stages: Sequence[Stream], close_after: Timetable | None = None
+    replay: Replay, stages: Sequence[Stream], close: bool = False, beside: Sequence[Stream] = ()
 ) -> None:
     """Land the deliveries in order, and after each let the `stages` catch up one after the other.
 
     The stages stop before the last delivery, and restart from their checkpoints to drain it. With
-    `close_after`, the feeds are then also announced to have ended, which closes all open windows.
+    `close`, the feeds are then also announced to have ended, which closes all open windows. The
+    streams `beside` do not depend on the order of landing, and run along with the last stage.
     """
-
-    def land(number: int) -> None:
-        for replay in replays:
-            replay.land(number)
-
-    numbers = sorted({number for replay in replays for number in replay.pending()})
-    if len(numbers) > 1:
-        land(numbers[0])
+    deliveries = replay.pending()
+    if len(deliveries) > 1:
+        replay.land(deliveries[0])
         with running([_with_idle_batches(stage, False) for stage in stages]) as queries:
-            for number in numbers[:-1]:
-                land(number)
+            for delivery in deliveries[:-1]:
+                replay.land(delivery)
                 for query in queries:
                     query.processAllAvailable()
-    if numbers:
-        land(numbers[-1])
-    if close_after is not None:
-        # At different times, so that a join of two feeds cannot match their announcements.
-        for index, replay in enumerate(replays, start=1):
-            replay.announce_end(close_after, index * _QUIET_AFTER_END)
+    if deliveries:
+        replay.land(deliveries[-1])
+    if close:
+        replay.close()
     for stage in stages:
-        drain(_with_idle_batches(stage, close_after is not None))
+        drain(_with_idle_batches(stage, close), *(beside if stage is stages[-1] else ()))
 
 
 def _with_idle_batches(stage: Stream, wanted: bool) -> Stream:

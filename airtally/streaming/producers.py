@@ -1,10 +1,10 @@
 """Streams that start from events: running counts for a topic, documents, and the archive."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.folders import Folder
-from airtally.functions.keys import event_id, present
+from airtally.functions.keys import event_id, present, station_folder
 from airtally.functions.text import is_blank
 from airtally.functions.times import interval_text, utc_date
 from airtally.operators.counts import by_artist, count_plays
@@ -62,16 +62,6 @@ def songs_without_count(events: DataFrame, counts: DataFrame) -> DataFrame:
     return unknown.select(*RADIO_SONG, "first_landed_at", F.col("play_count").alias("plays"))
 
 
-def station_folder(radio: Column | str = "radio") -> Column:
-    """The value of the archive's `station` partition for a radio.
-
-    Station names can be too long for a folder name, or differ in ways that a file system ignores.
-    The folder gets a readable hint and a hash, and the exact name stays in the `radio` column.
-    """
-    hint = F.left(F.regexp_replace(radio, "[^A-Za-z0-9]+", "-"), F.lit(40))
-    return F.concat_ws("_", hint, F.hex(F.xxhash64(radio)))
-
-
 def archive_feed(
     feed: DataFrame, archive: Folder, quarantine: Folder, checkpoints: Folder
 ) -> tuple[Stream, Stream]:

@@ -1,11 +1,12 @@
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
 from airtally import cli
 from airtally.plans import catalog
 from airtally.stores.tables import COUNTS, FileTable
-from tests.builders import event, rows_of
+from tests.builders import event, message, payload, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -30,6 +31,7 @@ def test_run_passes_parameters_and_saves_the_result(spark, data, out):
     ("name", "assignment", "value"),
     [
         ("top_songs_per_radio", "places=3", 3),
+        ("stream_music_sessions", "close=False", False),
         ("search_indexed_broadcasts", "terms=a,b", ("a", "b")),
         ("next_week_plays_forecast", "cutoff=2025-01-06", datetime(2025, 1, 6, tzinfo=UTC)),
     ],
@@ -57,3 +59,45 @@ def test_options_move_the_stores_to_their_services(spark):
     app = cli.build_app(spark, cli.build_parser().parse_args(line.split()))
     assert (app.topic.servers, app.counts.keyspace, app.index.nodes) == ("k:9092", "space", "e")
     assert app.offsets.constants == {"topic": "test"}
+
+
+def test_connector_options_are_handed_on_as_they_are(spark):
+    line = (
+        "app --archive a --feed f --home h --kafka k --cassandra c --elasticsearch e "
+        "--kafka-option startingOffsets=latest --kafka-option a=b=c --cassandra-option ttl=9 "
+        "--elasticsearch-option es.nodes.wan.only=true"
+    )
+    app = cli.build_app(spark, cli.build_parser().parse_args(line.split()))
+    assert app.topic.options == {"startingOffsets": "latest", "a": "b=c"}
+    assert app.counts.options == app.offsets.options == {"ttl": "9"}
+    assert app.index.options == {"es.nodes.wan.only": "true"}
+
+
+def test_a_consumer_takes_its_position_and_options_but_a_checkpoint_wins(spark, data, out):
+    def consume(start: str) -> list[tuple]:
+        parameters = [f"out_dir={out.path}", "topics=a,b", 'sink_options={"compression":"gzip"}']
+        cli.main(["run", "consume_topics_from_position", data.path, *parameters, f"start={start}"])
+        return rows_of(spark.read.parquet((out / "decoded").path), "topic", "msg_offset")
+
+    data.land("topic_messages", [message(n, payload(n), topic=t) for t in "abc" for n in (1, 5)])
+    assert consume('{"a":{"0":3},"b":{"0":-1}}') == [("a", 5)]
+    data.land("topic_messages", [message(6, payload(6), topic="b")])
+    assert consume("earliest") == [("a", 5), ("b", 6)]
+    assert all(file.name.endswith(".gz.parquet") for file in (out / "decoded").children())
+
+
+def test_the_app_is_inspected_where_it_wrote_and_left_unchanged(data, out, capsys):
+    archive, feed = (f"{data.path}/{name}.parquet" for name in ("broadcasts", "live_broadcasts"))
+    folders = ["--archive", archive, "--feed", feed, "--home", out.path]
+    data.land("broadcasts", [event(), event(), event(title="two"), event(title=None)])
+    cli.main(["app", *folders, "--once", "--board"])
+    assert "show_board, batch 0" in capsys.readouterr().out
+
+    data.land("broadcasts", [event(title="three")])
+    cli.main(["compact", archive])
+    files = set(Path(out.path).rglob("*"))
+    cli.main(["inspect", *folders])
+    shown = capsys.readouterr().out.replace(" ", "")
+    for row in ("counts|false|2", "offsets|false|1", "current|2", "pending|1", "unstorable|1"):
+        assert f"|{row}|" in shown
+    assert set(Path(out.path).rglob("*")) == files

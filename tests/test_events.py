@@ -1,4 +1,4 @@
-"""Reading, binding and replaying events."""
+"""Reading and binding events."""
 
 import os
 from datetime import UTC, date, datetime
@@ -11,7 +11,6 @@ from airtally.functions.times import utc_date, utc_hour, utc_week
 from airtally.operators.conform import SchemaMismatch, conform, typed_broadcasts
 from airtally.records import EVENT, LANDED_EVENT, PLAY_COUNT, TYPED_BROADCAST
 from airtally.sources.events import SCRAPER_COLUMNS, EventFiles
-from airtally.sources.replay import Replay, Timetable
 from airtally.sources.tables import Tables
 from airtally.streaming.event_time import timely
 from airtally.streaming.queries import drain, for_each_batch
@@ -75,14 +74,3 @@ def test_a_batch_takes_no_more_files_than_allowed(spark, out):
     events = EventFiles(out / "events", files_per_batch=2).stream()
     drain(for_each_batch(events, lambda batch, _: sizes.append(batch.count()), out / "checkpoint"))
     assert max(sizes) == 2 and sum(sizes) == 5
-
-
-def test_a_replay_lands_in_order_and_can_be_picked_up_again(spark, out):
-    events = frame(spark, LANDED_EVENT, [event(at(hours=hour)) for hour in (11, 0, 5, 5, 10)])
-    delivery = Timetable.covering(events, deliveries=12).delivery()
-    Replay(events, delivery, out).land(0)
-    resumed = Replay(events, delivery, out)
-    assert resumed.pending() == [5, 10, 11]
-    resumed.land(5)
-    landed = (out / "inbox").read(LANDED_EVENT).agg(F.count("*"), F.max("landed_at"))
-    assert rows_of(landed) == [(3, at(hours=5))]

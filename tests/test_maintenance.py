@@ -2,19 +2,33 @@
 
 import pytest
 
+from airtally.folders import Folder
 from airtally.functions.keys import event_id
 from airtally.maintenance.archive import merge_feed
 from airtally.maintenance.counts import backfill, republish
 from airtally.maintenance.daily_counts import DailyCounts
-from airtally.maintenance.index_repair import repair_index
+from airtally.maintenance.event_compaction import compact_events, retired_files
+from airtally.maintenance.index_repair import RepairedIndex, repair_index
 from airtally.maintenance.log_compaction import survivors, write_compacted
+from airtally.maintenance.purge import purge
 from airtally.maintenance.song_sketches import SongSketches
 from airtally.operators.messages import count_messages
-from airtally.records import DOCUMENT, EVENT_IDENTITY, LANDED_EVENT, MESSAGE, STORED_COUNT
+from airtally.plans import catalog
+from airtally.records import (
+    DOCUMENT,
+    EVENT_IDENTITY,
+    LANDED_EVENT,
+    MESSAGE,
+    RADIO_SONG,
+    STORED_COUNT,
+)
+from airtally.sources.events import SCRAPER_COLUMNS, EventFiles
 from airtally.sources.tables import Tables
 from airtally.stores.tables import COUNTS, FileTable
 from airtally.stores.topics import FileTopic
-from tests.builders import at, event, frame, rows_of, stored_count
+from airtally.streaming.queries import drain, for_each_batch
+from tests.builders import at, event, frame, message, payload, rows_of, stored_count
+from tests.compare import duck
 
 
 def test_a_backfill_outlasts_replays_but_not_new_messages(spark, out):
@@ -102,3 +116,72 @@ def test_sketches_of_several_deliveries_merge(spark, out):
     for delivery, titles in (("one", "abc"), ("two", "cd"), ("two", "cd")):
         sketches.add(frame(spark, LANDED_EVENT, [event(title=title) for title in titles]), delivery)
     assert rows_of(sketches.breadth(), "plays", "songs_estimate") == [(5, 4)] * 4
+
+
+def test_a_repair_continues_from_the_last_generation(spark, data, out):
+    def repair() -> list[tuple]:
+        report = catalog.jobs()["repair_document_index"](spark, data.path, out.path)
+        return [(title, kept is None, n) for title, kept, n in rows_of(report, *columns)]
+
+    columns = ("title", "kept_doc_id", "removed")
+    data.land("index_documents", [event() | {"doc_id": name} for name in "ab"])
+    assert repair() == [("one", False, 1)]
+    data.land("broadcasts", [event(title="two")])
+    assert repair() == [("one", False, 0), ("two", True, 0)]
+    assert repair() == [("one", False, 0), ("two", False, 0)]
+    assert rows_of(RepairedIndex(out / "index").read(), "title") == [("one",), ("two",)]
+
+
+def test_a_purge_goes_by_the_last_radio_of_a_message_and_changes_nothing_else(spark, out):
+    gone = [payload(1, "gone"), b'{"radio":"\\u0067one"}', b'{"radio":"x","radio":"gone"}']
+    kept = [payload(1, "Gone"), b'{"radio":"gone","radio":null}', b'{"a":{"radio":"gone"}}', None]
+    kept += [b'{"radio":"gone"} trailing', b'{"Radio":"gone"}']
+    log = frame(spark, MESSAGE, [message(n, value) for n, value in enumerate(kept + gone)])
+    report = purge(log, ["gone"], out / "once")
+    assert rows_of(report) == [(None, 5, 5), ("Gone", 1, 1), ("gone", 3, 0)]
+    purge((out / "once").read(MESSAGE), ["gone"], out / "twice")
+    assert rows_of((out / "twice").read(MESSAGE)) == rows_of(log.where("msg_offset < 6"))
+
+
+def test_a_migration_puts_each_key_into_one_partition_in_order_of_time(spark, any_dir, out):
+    for _ in range(2):
+        moves = catalog.jobs()["migrate_to_keyed_topic"](spark, any_dir, out.path).toPandas()
+    valid = duck(any_dir).sql(catalog.sql("topic_counts")).df()
+    both = valid.merge(moves).sort_values(["msg_ts", "msg_offset", "partition_id"])
+    assert len(both) == len(moves) == len(valid)
+    keys = both.groupby(list(RADIO_SONG))
+    assert (keys["new_partition"].nunique() == 1).all()
+    assert both["new_partition"].between(0, 7).all()
+    assert (both["key_position"] == keys.cumcount() + 1).all()
+    assert (both["new_offset"] == both.groupby("new_partition").cumcount()).all()
+
+    old, new = Tables(spark, any_dir).topic("test"), FileTopic(out / "topic", "test")
+    content = ("msg_value", "msg_ts")
+    assert rows_of(new.read(), *content) == rows_of(count_messages(old.read()), *content)
+    assert new.read().select("msg_key").distinct().count() == keys.ngroups
+
+
+def test_compaction_keeps_every_row_and_shows_none_to_a_stream_again(spark, out, monkeypatch):
+    store, seen = EventFiles(out / "small files", file_columns=SCRAPER_COLUMNS), []
+    events = frame(spark, LANDED_EVENT, [event()] * 4 + [event(None), event(at(days=1))])
+
+    def land_and_stream() -> None:
+        scraped = events.withColumnsRenamed(SCRAPER_COLUMNS).coalesce(1).write.mode("append")
+        scraped.option("maxRecordsPerFile", 1).parquet(store.folder.path)
+        count = for_each_batch(store.stream(), lambda rows, _: seen.append(rows.count()), out / "c")
+        drain(count)
+
+    def compact() -> list[tuple]:
+        return [row[1:4] for row in rows_of(compact_events(store, rows_per_file=3))]
+
+    land_and_stream()
+    with monkeypatch.context() as broken, pytest.raises(TypeError):
+        broken.setattr(Folder, "write_note", None)
+        compact()
+    assert compact() == [(1, 1, 1), (4, 2, 4), (1, 1, 1)]
+    land_and_stream()
+    assert compact() == [(2, 1, 2), (6, 3, 8), (2, 1, 2)]
+    files = store.files_in_use()
+    assert compact() == [(1, 1, 2), (3, 3, 8), (1, 1, 2)] and store.files_in_use() == files
+    assert rows_of(store.read()) == rows_of(events.union(events))
+    assert seen == [6, 6] and len(retired_files(store)) == 14

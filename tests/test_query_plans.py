@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.operators.keyed import lookup
+from airtally.operators.offsets import unread
 from airtally.plans import catalog
+from airtally.sources.events import EventFiles
+from airtally.sources.tables import Tables
+from tests.builders import at, event, rows_of
 
 
 @pytest.fixture
@@ -36,6 +40,31 @@ def test_a_message_is_parsed_once_and_only_after_cheaper_filters(plan_of):
     assert plan.index("Generate") < plan.rindex("BroadcastHashJoin", 0, plan.index("(1) Scan"))
 
 
+def test_resume_offsets_reach_the_scan(spark, data_root, plan_of, configure):
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    tables = Tables(spark, str(data_root / "sf0.001"))
+    plan = plan_of(unread(tables.log(), tables.stored_offsets()))
+    assert re.search(r"PushedFilters: .*GreaterThan\(msg_offset,", plan) and "Join" not in plan
+
+
+def test_one_station_and_date_of_the_archive_are_one_folder(spark, data, out, plan_of):
+    events = [event(at(days=day), radio) for day in range(3) for radio in ("a/b", "A/B")]
+    data.land("live_broadcasts", events)
+    catalog.jobs()["archive_feed_by_radio_and_date"](spark, data.path, out.path)
+    day = at(days=1).date()
+    for files in (Tables(spark, data.path).feed, EventFiles(out / "archive")):
+        found = files.read(radios=["a/b"], dates=(day, day))
+        assert rows_of(found, "radio", "aired_at") == [("a/b", at(days=1))]
+    assert re.search(r"PartitionFilters: .*station#\d+ = a-b_.*air_date#\d+ >=", plan_of(found))
+
+
+@pytest.mark.parametrize("name", ["top_songs_per_radio", "topic_health_by_hour"])
+def test_the_input_is_scanned_and_parsed_once(spark, data_root, plan_of, name):
+    result = catalog.jobs()[name](spark, str(data_root / "sf0.001"))
+    result.collect()
+    assert plan_of(result).partition("== Initial Plan ==")[0].count("Scan parquet") == 1
+
+
 @pytest.mark.parametrize("name", ["top_songs_per_radio", "weekly_airplay_chart"])
 def test_charts_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
