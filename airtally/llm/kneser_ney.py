@@ -1,6 +1,6 @@
 """Two Kneser-Ney bigram models, one per class, that back off to counts which they share.
 
-A text is read as pieces: its words, with A-Z in lower case, cut every five bytes. The inflected
+A text is read as pieces: its words, with A-Z in lower case, cut every six bytes. The inflected
 forms of a word thus share their first piece, and a long word is a bigram. For class `c`:
 
     P_c(w | v) = max(N_c(. v w) - D, 0) / N_c(. v .) + gamma_c(v) * P_c(w)
@@ -8,8 +8,8 @@ forms of a word thus share their first piece, and a long word is a bigram. For c
 
 `N` counts the distinct pieces that an n-gram continues. A context that occurs in both classes is
 divided between them by use, so a thousand copies of a text count no more than one. An n-gram keeps
-its own counts only where the classes clearly differ. The rare and the unremarkable ones give their
-whole mass to `gamma`, and are then judged by the shared counts, which cancel out of the ratio.
+counts of its own only if it clearly marks the positive class. The rare and the unremarkable ones
+give their whole mass to `gamma`, and so to the shared counts, which cancel out of the ratio.
 """
 
 from dataclasses import dataclass
@@ -38,13 +38,14 @@ from airtally.llm.tasks import apply_in_slices
 from airtally.operators.keyed import lookup
 
 _WORD_BYTES = (ascii_letters + digits).encode() + bytes(range(0x80, 0x100))
-_PIECE_BYTES = 5
+_PIECE_BYTES = 6
 _DISCOUNT = 0.75
 _CLASSES = ("positive", "negative")
 
-# Classes differ on an n-gram if one uses it twice as often, with a G statistic of p < 0.0001.
-_MIN_RATE_RATIO = 2
+# An n-gram marks the positive class if that uses it far more often, with a G statistic of
+# p < 0.0001. A smaller ratio comes about when a class merely has more of one language.
 _MIN_EVIDENCE = 15.1
+_MIN_RATE_RATIO = 8
 
 
 @dataclass(frozen=True)
@@ -82,8 +83,8 @@ class LikelihoodRatios:
 def fit_likelihood_ratios(examples: DataFrame, max_ngrams: int = 100_000) -> LikelihoodRatios:
     """Fit both models to the `text` of examples that are `positive` or not.
 
-    Spark counts all n-grams. Of each order, the `max_ngrams` that differ most clearly between the
-    classes keep counts of their own, which bounds the size of the model.
+    Spark counts all n-grams. Of each order, the `max_ngrams` that mark the positive class most
+    clearly keep counts of their own, which bounds the size of the model.
     """
     found = apply_in_slices(
         _trigrams, utf8("text"), "array<struct<first: bigint, context: bigint, piece: bigint>>"
@@ -143,7 +144,7 @@ def _continuations(ngrams: DataFrame) -> DataFrame:
 
 
 def _distinctive(ngrams: DataFrame, most: int) -> DataFrame:
-    """The n-grams on which the classes differ, with the totals of their contexts."""
+    """The n-grams that mark the positive class, with the totals of their contexts."""
     totals = ngrams.groupBy("context").agg(*(F.sum(name).alias(f"all_{name}") for name in _CLASSES))
     uses = F.col("positive") + F.col("negative")
     common_rate = uses / (F.col("all_positive") + F.col("all_negative"))
@@ -154,12 +155,11 @@ def _distinctive(ngrams: DataFrame, most: int) -> DataFrame:
     def surprise(name: str) -> Column:
         return F.coalesce(2 * F.col(name) * F.log(rate(name) / common_rate), F.lit(0.0))
 
-    rates = [rate(name) for name in _CLASSES]
     return (
         lookup(ngrams.where(F.col("shared") > 1).drop("shared"), totals, ["context"])
         .withColumn("evidence", surprise("positive") + surprise("negative"))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
-        .where(F.greatest(*rates) >= _MIN_RATE_RATIO * F.least(*rates))
+        .where(rate("positive") >= _MIN_RATE_RATIO * rate("negative"))
         .orderBy(F.desc("evidence"), "context", "piece")
         .limit(most)
     )
