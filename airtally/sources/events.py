@@ -120,8 +120,7 @@ class EventFiles:
         return record(**{self.file_columns.get(c.name, c.name): c.dataType for c in LANDED_EVENT})
 
     def _as_events(self, rows: DataFrame, *more: Column) -> DataFrame:
-        sources = dict(self.file_columns)
         if self.landing_from_files:
-            sources["landed_at"] = "_metadata.file_modification_time"
-        columns = (F.col(sources.get(name, name)).alias(name) for name in LANDED_EVENT.names)
-        return rows.select(*columns, *more)
+            rows = rows.withColumn("landed_at", F.col("_metadata.file_modification_time"))
+        ours = {theirs: name for name, theirs in self.file_columns.items()}
+        return rows.withColumnsRenamed(ours).select(*LANDED_EVENT.names, *more)

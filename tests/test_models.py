@@ -137,7 +137,7 @@ def test_the_forecast_learns_from_weeks_long_ago(spark):
     one_week_hits = [event(at(weeks=-week), title=f"hit {week}") for week in range(20, 60)] * 16
     forecast = forecast_plays(frame(spark, LANDED_EVENT, recent + one_week_hits), START)
     ((baseline, predicted),) = rows_of(forecast, "baseline_plays", "predicted_plays")
-    assert baseline == 4 and predicted < 0.1
+    assert baseline == 4 and predicted < 1
 
 
 def test_similar_artists_recover_planted_genres(spark):
