@@ -27,7 +27,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 def prose(seed: int, words: int) -> str:
     chance = random.Random(seed)
     syllables = "an ble chi dor é fen gu hal ing jo ka lu mer ñu os pra".split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(words))
+    spelled = (chance.choices(syllables, k=chance.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:

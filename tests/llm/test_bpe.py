@@ -65,8 +65,9 @@ def test_tricky_texts_are_encoded_like_the_library_and_come_back(spark, codec, l
 
 def test_any_ids_are_decoded_like_the_library(spark, codec, library):
     chance = random.Random(1)
-    lists = [[chance.randrange(400) for _ in range(20)] for _ in range(50)] + [[], [50256, 70000, 5]]
-    rows = spark.createDataFrame([(ids,) for ids in [*lists, None, [None, -1, 5]]], "ids array<int>")
+    lists = [[chance.randrange(400) for _ in range(20)] for _ in range(50)]
+    lists += [[], [50256, 70000, 5]]
+    rows = spark.createDataFrame(zip([*lists, None, [None, -1, 5]]), "ids array<int>")
     decoded = [row[0] for row in rows.select(codec.decode(F.col("ids"))).collect()]
     assert decoded == [*(library.decode(ids, skip_special_tokens=False) for ids in lists), "", "&"]
 

@@ -29,7 +29,7 @@ ODD_ROWS = [
 @pytest.mark.parametrize("fan_in", [2, 3, 16])
 def test_trees_of_any_height_find_the_same_groups(spark, configure, fan_in):
     configure({"spark.sql.shuffle.partitions": "8"})
-    rows = [(number, "hot" if number % 3 == 0 else f"text {number % 700}") for number in range(1500)]
+    rows = [(n, "hot" if n % 3 == 0 else f"text {n % 700}") for n in range(1500)]
     ids = defaultdict(list)
     for number, text in rows:
         ids[text].append(number)

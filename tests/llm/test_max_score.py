@@ -25,7 +25,8 @@ def test_shards_and_blocks_give_the_exact_best_rows(spark, values):
     chance = random.Random(2)
     rows = [(n, chance.choices(values, k=12)) for n in range(-50, 1450)]
     queries = rows[::5]
-    hits = top_k(vectors(spark, queries), vectors(spark, rows), 5, shard_rows=400, block_queries=200)
+    asked, searched = vectors(spark, queries), vectors(spark, rows)
+    hits = top_k(asked, searched, 5, shard_rows=400, block_queries=200)
     assert rows_of(hits) == brute_force(queries, rows, 5)
 
 

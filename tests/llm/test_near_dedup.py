@@ -13,7 +13,8 @@ from tests.llm.corpus import documents, prose, rows_of
 def brute_force(texts: list[str], minhash: MinHash) -> list[tuple]:
     def shingles(text: str) -> set:
         words, width = text.encode().lower().split(), minhash.shingle_words
-        return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
+        starts = range(max(len(words) - width + 1, bool(words)))
+        return {tuple(words[start : start + width]) for start in starts}
 
     sets, component = list(map(shingles, texts)), list(range(len(texts)))
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
@@ -39,7 +40,8 @@ def test_no_link_is_lost_in_loose_groups_and_chains(spark, minhash, block_size):
     texts += [f"{prose(10, 60)} {prose(100 + n, n)}" for n in range(40)]
     texts += chance.sample(texts, 30)
     chance.shuffle(texts)
-    groups = near_duplicate_groups(documents(spark, enumerate(texts)), minhash, block_size=block_size)
+    docs = documents(spark, enumerate(texts))
+    groups = near_duplicate_groups(docs, minhash, block_size=block_size)
     expected = brute_force(texts, minhash)
     assert 20 < sum(kept for *_, kept in expected) < 250
     assert rows_of(groups) == expected

@@ -56,7 +56,8 @@ def test_odd_rows_are_cut_packed_and_assembled_without_loss(spark, tokenizer_fil
 def test_every_capacity_holds_and_the_scarcest_is_used_well(spark, choice, pieces, attention):
     rule = PackingRule(100, pieces, attention, weights=(1, 1, 1), choice=choice)
     lengths = np.array(random.Random(4).choices(range(1, 51), k=2000))
-    table = spark.createDataFrame([(n, 1, 1) for n in lengths.tolist()], "length int, row int, offset int")
+    rows = [(length, 1, 1) for length in lengths.tolist()]
+    table = spark.createDataFrame(rows, "length int, row int, offset int")
     used = assert_valid(pack(table, rule, group_size=700), rule)
     needed = np.array([lengths.sum(), len(lengths), lengths @ lengths]) / rule.capacity
     assert used <= 1.3 * needed.max()

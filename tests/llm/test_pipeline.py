@@ -13,7 +13,8 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, sample_dir,
     toxic = " ".join(sample_texts[doc_id] for doc_id, label in labels.items() if label == 1)
     essay = " ".join(f"word{number}" for number in range(200))
     rows = [(1, toxic), (2, "Same text"), (3, "same TEXT"), (4, essay), (5, f"{essay} more")]
-    rows += [(6, "my password=hunter2hunter2 é"), (7, None), (8, "twice"), (8, "twice"), (None, "x")]
+    rows += [(6, "my password=hunter2hunter2 é"), (7, None)]
+    rows += [(8, "twice"), (8, "twice"), (None, "x")]
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("bigint"))
     columns, staying = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -19,8 +19,9 @@ from airtally.llm.secret_scan import MIN_EVIDENCE, SecretScanner
 from tests.llm.corpus import documents, rows_of
 
 KEY = "q7ZrX2mKp9LwT4vBn8YcH3sD"
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 FORMS = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 12),
+    ("assign", ASSIGNMENT, 12),
     ("access", "(AKIA[A-Z0-9]+)", 18),
     ("hex", "([0-9a-f]+)", 16),
 ]

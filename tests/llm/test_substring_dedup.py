@@ -41,7 +41,7 @@ def test_previous_factors_are_the_longest_earlier_matches(letters):
     text = np.frombuffer(letters.encode(), np.uint8)
     lengths, sources = longest_previous_factors(text, np.arange(len(text)), 1, 64)
     for start, (length, source) in enumerate(zip(lengths, sources)):
-        matches = [len(commonprefix([letters[earlier:], letters[start:]])) for earlier in range(start)]
+        matches = [len(commonprefix([letters[at:], letters[start:]])) for at in range(start)]
         assert length == max(matches, default=0)
         assert length == 0 or matches[source] == length
 
