@@ -14,8 +14,9 @@ from airtally.folders import FILES_PER_BATCH, Folder
 from airtally.maintenance.event_compaction import ROWS_PER_FILE, compact_events
 from airtally.plans import catalog, defaults
 from airtally.reports.inspection import inspect_app
-from airtally.session import build_session
+from airtally.session import build_session, changed_settings
 from airtally.sources.events import SCRAPER_COLUMNS, EventFiles
+from airtally.sources.tables import SCRAPER_COLUMNS_SETTING
 from airtally.stores.indexes import ElasticsearchIndex
 from airtally.stores.tables import COUNTS, OFFSETS, CassandraTable
 from airtally.stores.topics import KafkaTopic
@@ -41,6 +42,7 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="folder with one <table>.parquet per table")
     run.add_argument("parameters", nargs="*", metavar="NAME=VALUE", help="such as artist=...")
     run.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
+    run.add_argument("--scraper-columns", action="store_true", help="files have humanDate etc.")
 
     app = commands.add_parser("app", help="run the five streams of the counting application")
     app.set_defaults(command=_run_app)
@@ -163,7 +165,10 @@ def _list_jobs(_: argparse.Namespace) -> None:
 def _run_job(options: argparse.Namespace) -> None:
     job = catalog.jobs()[options.job]
     parameters = parse_parameters(job, options.parameters)
-    result = job(build_session(options.master), options.data_dir, **parameters)
+    spark = build_session(options.master)
+    settings = {SCRAPER_COLUMNS_SETTING: "true"} if options.scraper_columns else {}
+    with changed_settings(spark, settings):
+        result = job(spark, options.data_dir, **parameters)
     if options.save:
         result.write.parquet(options.save)
     else:

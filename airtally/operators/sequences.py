@@ -36,15 +36,15 @@ def with_neighbours(
     local = rows.withColumn("_bucket", bucket).withColumns(
         {"previous": F.lag(value).over(inside), "following": F.lead(value).over(inside)}
     )
-    # The first and last rows of all buckets now meet in one group. The others stay in theirs.
-    unless_at_border = F.when(present("previous", "following"), F.col("_bucket"))
-    stitched = local.withColumn("_bucket", unless_at_border).withColumns(
+    # Only the first and last rows of the buckets are shuffled again, to meet each other.
+    is_inner, across = present("previous", "following"), Window.partitionBy(*keys).orderBy(*order)
+    stitched = local.where(~is_inner).withColumns(
         {
-            "previous": F.coalesce("previous", F.lag(value).over(inside)),
-            "following": F.coalesce("following", F.lead(value).over(inside)),
+            "previous": F.coalesce("previous", F.lag(value).over(across)),
+            "following": F.coalesce("following", F.lead(value).over(across)),
         }
     )
-    return stitched.drop("_bucket")
+    return local.where(is_inner).union(stitched).drop("_bucket")
 
 
 def with_next_within(

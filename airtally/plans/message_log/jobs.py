@@ -92,7 +92,7 @@ def quarantine_malformed_messages(
     out = output_folder(spark, out_dir)
     received = Tables(spark, data_dir).stream_log()
     passed, quarantine = out / "passed", out / "quarantine"
-    drain(*consumers.sort_out_malformed(received, passed, quarantine, out / "checkpoints"))
+    drain(consumers.sort_out_malformed(received, passed, quarantine, out / "checkpoints/sort_out"))
     rejected = quarantine.read(consumers.REJECTED_MESSAGE)
     return rejected.select(*_POSITION, "reason", _value_bytes())
 

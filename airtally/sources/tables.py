@@ -4,25 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally import records
 from airtally.folders import FILES_PER_BATCH, Folder
-from airtally.sources.events import EventFiles
+from airtally.sources.events import SCRAPER_COLUMNS, EventFiles
 from airtally.stores.topics import FileTopic
 
+# Set to "true" in a session whose data folders hold event files as the scrapers write them.
+SCRAPER_COLUMNS_SETTING = "spark.airtally.scraperColumns"
+
 
 class Tables:
     """The input tables of the ready-made jobs, each with its declared schema."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._folder = Folder(spark, str(data_dir))
+        is_scraped = spark.conf.get(SCRAPER_COLUMNS_SETTING, "false") == "true"
+        self._event_columns = SCRAPER_COLUMNS if is_scraped else {}
 
     @property
     def archive(self) -> EventFiles:
         """Events as the stations deliver them in daily files."""
-        return EventFiles(self.location("broadcasts"))
+        return EventFiles(self.location("broadcasts"), file_columns=self._event_columns)
 
     @property
     def feed(self) -> EventFiles:
         """Events as the stations report them live."""
-        return EventFiles(self.location("live_broadcasts"))
+        return EventFiles(self.location("live_broadcasts"), file_columns=self._event_columns)
 
     def topic(self, name: str) -> FileTopic:
         """One topic of the message log."""

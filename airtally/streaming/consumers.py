@@ -24,7 +24,7 @@ from airtally.stores.tables import COUNTS, KeyedTable
 from airtally.stores.topics import Topic
 from airtally.stores.writers import RecordWriter
 from airtally.streaming.queries import Stream
-from airtally.streaming.sinks import append_to, write_records
+from airtally.streaming.sinks import write_records
 
 DECODED_MESSAGE = record(MESSAGE, payload=COUNT_PAYLOAD)
 REJECTED_MESSAGE = record(MESSAGE, reason=TEXT)
@@ -97,11 +97,13 @@ def track_offsets(messages: DataFrame, offsets: KeyedTable, checkpoint: Folder)
 
 
 def sort_out_malformed(
-    messages: DataFrame, passed: Folder, quarantine: Folder, checkpoints: Folder
-) -> tuple[Stream, Stream]:
+    messages: DataFrame, passed: Folder, quarantine: Folder, checkpoint: Folder
+) -> Stream:
     """Append every message once: to `passed`, decoded, or else to `quarantine`, with the reason."""
-    decoded = codec.decode(messages)
-    return (
-        append_to(codec.keep_valid(decoded), passed, checkpoints / "pass_messages"),
-        append_to(codec.rejected(decoded), quarantine, checkpoints / "quarantine_messages"),
-    )
+
+    def sort_out(decoded: DataFrame, batch_id: int) -> None:
+        with cached(decoded):
+            BatchFolders(passed, DECODED_MESSAGE).write(codec.keep_valid(decoded), batch_id)
+            BatchFolders(quarantine, REJECTED_MESSAGE).write(codec.rejected(decoded), batch_id)
+
+    return Stream(codec.decode(messages).writeStream.foreachBatch(sort_out), checkpoint)

@@ -5,8 +5,10 @@ import pytest
 
 from airtally import cli
 from airtally.plans import catalog
+from airtally.records import LANDED_EVENT
+from airtally.sources.events import SCRAPER_COLUMNS
 from airtally.stores.tables import COUNTS, FileTable
-from tests.builders import event, message, payload, rows_of
+from tests.builders import event, frame, message, payload, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -27,6 +29,13 @@ def test_run_passes_parameters_and_saves_the_result(spark, data, out):
     assert rows_of(spark.read.parquet(out.path), "artist") == [("A=B",)]
 
 
+def test_run_reads_files_with_the_scrapers_column_names(spark, out):
+    scraped = frame(spark, LANDED_EVENT, [event(air_hour=7)]).withColumnsRenamed(SCRAPER_COLUMNS)
+    (out / "broadcasts.parquet").write_once(scraped)
+    cli.main(["run", "scan_events", out.path, "--scraper-columns", "--save", (out / "rows").path])
+    assert rows_of((out / "rows").read(LANDED_EVENT), "air_hour") == [(7,)]
+
+
 @pytest.mark.parametrize(
     ("name", "assignment", "value"),
     [

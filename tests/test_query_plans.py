@@ -58,7 +58,9 @@ def test_one_station_and_date_of_the_archive_are_one_folder(spark, data, out, pl
     assert re.search(r"PartitionFilters: .*station#\d+ = a-b_.*air_date#\d+ >=", plan_of(found))
 
 
-@pytest.mark.parametrize("name", ["top_songs_per_radio", "topic_health_by_hour"])
+@pytest.mark.parametrize(
+    "name", ["count_history_with_deltas", "top_songs_per_radio", "topic_health_by_hour"]
+)
 def test_the_input_is_scanned_and_parsed_once(spark, data_root, plan_of, name):
     result = catalog.jobs()[name](spark, str(data_root / "sf0.001"))
     result.collect()

@@ -61,9 +61,10 @@ def test_a_second_run_takes_in_new_files(spark, data, out, name):
 
 
 def test_the_trace_of_totals_goes_on_with_new_files(spark, data, out):
+    job = catalog.jobs()["artist_total_update_trace"]
     for number in range(2):
         land(data, number)
-        trace = catalog.jobs()["artist_total_update_trace"](spark, data.path, out.path, deliveries=1)
+        trace = job(spark, data.path, out.path, deliveries=1)
     assert rows_of(trace, "batch_id", "play_total") == [(0, 7), (1, 13)]
 
 
