@@ -4,7 +4,7 @@
 2. Every node is posted under each (coordinate, value) token of its signature, and the tokens are
    counted. Two signatures that collide often enough share one of their few rarest tokens, so only
    that prefix stays posted. This leaves out unique texts, and the long lists of common phrases.
-3. The remaining nodes are dealt into blocks of bounded size by the longest list that they are in.
+3. The remaining nodes are dealt into blocks of bounded size, beside others from their lists.
    A task takes a tile of two blocks, counts collisions, confirms links on the full sets and gives a
    spanning forest. Pairs never become rows.
 4. Chaining each block to the next connects most of a large group in linear work. A second pass then
@@ -108,7 +108,8 @@ def _prefix_postings(sketches: DataFrame, nodes: DataFrame, min_collisions: int)
     """Each `node` under its rarest tokens: all but `min_collisions - 1`, less the unshared ones."""
     postings = sketches.select(F.col("row").alias("node"), F.explode("signature").alias("token"))
     rarest_first = F.sort_array(F.collect_list(F.struct("list_size", "token")))["token"]
-    shared = _in_shared_lists(postings).groupBy("node").agg(rarest_first.alias("tokens"))
+    sized = postings.join(save(_shared_lists(postings)), "token")
+    shared = sized.groupBy("node").agg(rarest_first.alias("tokens"))
     prefix = F.slice("tokens", 1, F.size("tokens") - min_collisions + 1)
     return (
         shared.where(F.size("tokens") >= min_collisions)
@@ -117,19 +118,22 @@ def _prefix_postings(sketches: DataFrame, nodes: DataFrame, min_collisions: int)
     )
 
 
-def _in_shared_lists(postings: DataFrame) -> DataFrame:
-    """The postings that are not alone under their token, with their `list_size`."""
-    sizes = postings.groupBy("token").agg(F.count("*").alias("list_size"))
-    return postings.join(save(sizes.where(F.col("list_size") > 1)), "token")
+def _shared_lists(postings: DataFrame, *facts: Column) -> DataFrame:
+    """The tokens under which several nodes are posted, with their `list_size` and more `facts`."""
+    lists = postings.groupBy("token").agg(F.count("*").alias("list_size"), *facts)
+    return lists.where(F.col("list_size") > 1)
 
 
 def _in_families(postings: DataFrame) -> DataFrame:
-    """Each node's `prefix` of shared tokens, and its `family`: the token with the longest list."""
-    longest = F.max(F.struct("list_size", "token"))["token"]
+    """Each node's `prefix` of shared tokens, and its `family`: the least hash in any of its lists.
+
+    All near copies of the node with that hash share a list with it, so a group stays together.
+    """
+    lists = _shared_lists(postings, F.min(F.xxhash64("node")).alias("least"))
     return (
-        _in_shared_lists(postings)
+        lookup(postings, lists, ["token"])
         .groupBy("node")
-        .agg(longest.alias("family"), F.collect_list("token").alias("prefix"))
+        .agg(F.min("least").alias("family"), F.collect_list("token").alias("prefix"))
     )
 
 
@@ -179,7 +183,7 @@ def _chained_tiles(placed: DataFrame) -> DataFrame:
 def _unsettled(postings: DataFrame) -> DataFrame:
     """The postings of the lists whose nodes are neither all connected nor have shared a tile.
 
-    `main_root` is the root that most nodes of the list have.
+    `main_root` is the root that most nodes of the list have, and `family` is the least of theirs.
     """
     block = F.struct("family", "part")
     by_root = postings.groupBy("token", "root").agg(
@@ -192,8 +196,9 @@ def _unsettled(postings: DataFrame) -> DataFrame:
         F.max("high").alias("high"),
     )
     apart = F.expr("low.family != high.family OR high.part - low.part > 1")
-    open_lists = lists.where((F.col("roots") > 1) & apart).select("token", "main_root")
-    return lookup(postings.drop("part", "parts"), open_lists, ["token"])
+    open_lists = lists.where((F.col("roots") > 1) & apart)
+    own = postings.select("token", "node", "root", "n_shingles")
+    return lookup(own, open_lists.select("token", "main_root", "low.family"), ["token"])
 
 
 def _remaining_tiles(postings: DataFrame, block_size: int) -> DataFrame:
@@ -202,7 +207,7 @@ def _remaining_tiles(postings: DataFrame, block_size: int) -> DataFrame:
     A large component gets blocks of its own. Only blocks with a node outside a list's main
     component look for partners in it, so the blocks of that component never meet each other.
     """
-    nodes = postings.select("node", "root", "family", "n_shingles").distinct()
+    nodes = postings.groupBy("node", "root", "n_shingles").agg(F.min("family").alias("family"))
     sizes = nodes.groupBy("family", "root").agg(_places().alias("places"))
     cohort = F.when(F.col("places") >= block_size, F.col("root"))
     in_cohorts = save(lookup(nodes, sizes, ["family", "root"]).withColumn("cohort", cohort))
