@@ -96,7 +96,7 @@ def pack(pieces: DataFrame, rule: PackingRule = PackingRule(), group_size: int =
     )
     numbered, totals = save_with_totals(rows, pieces=F.count("*"))
     groups = max(1, ceil(totals["pieces"] / group_size))
-    # Numbers run on within a task, and every task starts its round at another group.
+    # Numbers run on within a task, and every task starts dealing at another group.
     turn = F.col("number") + F.hash(F.shiftright("number", 33))
     schema = StructType([numbered.schema["row"]])
     schema = schema.add("sequence_id", LongType()).add("offset", LongType())
