@@ -9,7 +9,6 @@ make it. The best rows of all shards are then merged.
 """
 
 from collections.abc import Iterator
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from airtally.llm.arrays import Ragged, ranges
 from airtally.llm.scratch import save_with_totals
+from airtally.session import shuffle_width
 
 _HITS = "query_id bigint, id bigint, score bigint"
 _QUERIES_AT_A_TIME = 256
@@ -38,13 +38,13 @@ def top_k(
     id_col: str = "vec_id",
     vector_col: str = "vector",
     exclude_own_id: bool = True,
-    shard_rows: int = 8_192,
-    block_queries: int = 8_192,
+    shard_rows: int = 32_768,
+    block_queries: int = 32_768,
 ) -> DataFrame:
     """Each query's `k` best rows, or all if there are fewer: `query_id`, `rank`, id and `score`.
 
     Both tables have an integer id and a vector of integers. Ties go to the smaller id. A task holds
-    about `shard_rows` rows and `block_queries` queries; neither changes the result.
+    up to about `shard_rows` rows and `block_queries` queries; neither changes the result.
 
     Rows with a null id, vector or component take no part. Missing trailing components are zero, and
     a repeated id counts once, with its greatest vector. A score beyond 64 bits is the nearest that
@@ -56,33 +56,35 @@ def top_k(
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_tile(block, shard, k, exclude_own_id)
 
-    asked, blocks = _dealt(queries, id_col, vector_col, "block", block_queries)
-    indexed, shards = _dealt(rows, id_col, vector_col, "shard", shard_rows)
-    tiles = _copied(asked, "shard", shards).cogroup(_copied(indexed, "block", blocks))
+    asked, n_queries = _usable(queries, id_col, vector_col)
+    indexed, n_rows = _usable(rows, id_col, vector_col)
+    # Large tiles keep the copies few. A small table still gets shards for the tasks there are.
+    shards = max(n_rows // shard_rows + 1, min(shuffle_width(rows), n_rows // _WIDEST_WINDOW))
+    parts = {"block": n_queries // block_queries + 1, "shard": shards}
+    tiles = _tiled(asked, parts, "block", "shard").cogroup(_tiled(indexed, parts, "shard", "block"))
     hits = tiles.applyInArrow(search, _HITS)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     ranked = hits.select("query_id", rank.alias("rank"), F.col("id").alias(id_col), "score")
     return ranked.where(F.col("rank") <= k)
 
 
-def _dealt(
-    rows: DataFrame, id_col: str, vector_col: str, part: str, part_size: int
-) -> tuple[DataFrame, int]:
+def _usable(rows: DataFrame, id_col: str, vector_col: str) -> tuple[DataFrame, int]:
     vectors = rows.select(
         F.col(id_col).cast("bigint").alias("id"),
         F.col(vector_col).cast("array<bigint>").alias("vector"),
     )
-    usable = vectors.dropna().where(F.size(F.array_compact("vector")) == F.size("vector"))
+    complete = vectors.dropna().where(F.size(F.array_compact("vector")) == F.size("vector"))
     saved, totals = save_with_totals(
-        usable.groupBy("id").agg(F.max("vector").alias("vector")), rows=F.count("*")
+        complete.groupBy("id").agg(F.max("vector").alias("vector")), rows=F.count("*")
     )
-    parts = max(1, ceil(totals["rows"] / part_size))
-    return saved.withColumn(part, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")), parts
+    return saved, totals["rows"]
 
 
-def _copied(rows: DataFrame, part: str, parts: int) -> GroupedData:
-    copies = rows.withColumn(part, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    return copies.groupBy("block", "shard")
+def _tiled(rows: DataFrame, parts: dict[str, int], own: str, other: str) -> GroupedData:
+    """Each row in one part of its `own` kind, once for every part of the `other`."""
+    own_part = F.pmod(F.xxhash64("id"), F.lit(parts[own])).cast("int").alias(own)
+    other_parts = F.explode(F.sequence(F.lit(0), F.lit(parts[other] - 1))).alias(other)
+    return rows.select("id", "vector", own_part, other_parts).groupBy(*parts)
 
 
 def _search_tile(block: pa.Table, shard: pa.Table, k: int, exclude_own_id: bool) -> pa.Table:
