@@ -15,8 +15,7 @@ _STRICT = {
 }
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
-_SEAL_FIELD = "_seal"
-_SEAL = token_hex(8)
+_SEAL = f"_{token_hex(8)}"
 
 
 def utf8_text(value: Column) -> Column:
@@ -30,23 +29,21 @@ def with_json_object(
     """Add `text` parsed as `shape`; null unless it is exactly one JSON object that fits `shape`.
 
     `from_json` stops at the end of the first value and ignores what follows. Nesting the text in
-    an array makes it read to the end, so that trailing bytes are an error as well. The array starts
-    and ends with a seal that no sender can know, so a text that closes the array is noticed.
+    an array makes it read to the end, so that trailing bytes are an error as well. The array's name
+    and last element are a seal that no sender can know, so a text that closes it early is noticed.
     """
-    seal = f'{{"{_SEAL_FIELD}":"{_SEAL}"}}'
-    document = F.concat(F.lit(f'{{"objects":[{seal},'), text, F.lit(f",{seal}]}}"))
+    document = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
     is_struct = isinstance(shape, StructType)
-    element = record(shape, **{_SEAL_FIELD: TEXT}) if is_struct else shape
-    schema = record(objects=ArrayType(element), error=TEXT)
+    element = record(shape, **{_SEAL: TEXT}) if is_struct else shape
+    schema = record(**{_SEAL: ArrayType(element)}, error=TEXT)
     parsed = F.col(name)
-    first, found, last = (F.get(parsed["objects"], place) for place in range(3))
-    sealed = (first[_SEAL_FIELD] == _SEAL) & (last[_SEAL_FIELD] == _SEAL)
-    sound = sealed & parsed["error"].isNull()
+    found, last = (F.get(parsed[_SEAL], place) for place in range(2))
+    sound = last[_SEAL].isNotNull() & parsed["error"].isNull()
     # Filters cannot be pushed through explode, so they share one parse instead of repeating it.
     return (
         rows.withColumn(name, F.from_json(document, schema, _STRICT))
         .withColumn(name, F.explode(F.array(parsed)))
-        .withColumn(name, F.when(sound, found.dropFields(_SEAL_FIELD) if is_struct else found))
+        .withColumn(name, F.when(sound, found.dropFields(_SEAL) if is_struct else found))
     )
 
 

@@ -140,10 +140,12 @@ class FileTable:
         ]
 
     def _in_buckets_of(self, keys: DataFrame, parts: list[str]) -> list[str]:
-        """Of each part the buckets that `keys` fall into. A record writer's file has all keys."""
+        """Of each part the buckets that `keys` fall into, or all of one that has plain files."""
         wanted = [row[0] for row in keys.select(self._bucket()).distinct().collect()]
+        if len(wanted) == self.buckets:
+            return parts
         narrowed = (f"{part}/_bucket={bucket}" for part in parts for bucket in wanted)
-        whole = [part for part in parts if part.endswith(".parquet")]
+        whole = [part for part in parts if (self.folder / part).children()]
         return whole + [part for part in narrowed if (self.folder / part).exists()]
 
     def _write(self, rows: DataFrame, part: str, generation: int) -> None:

@@ -5,7 +5,6 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from airtally.functions.times import utc_date, utc_hour, utc_week
 from airtally.operators.conform import SchemaMismatch, conform, typed_broadcasts
