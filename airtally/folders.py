@@ -16,6 +16,7 @@ from functools import cache
 from typing import Any
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 FILES_PER_BATCH = 1000
 
 _NOTE = "_note.json"
+_SCRATCH_TABLES: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
@@ -244,9 +246,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     the table's true size when it chooses a join.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "table").path
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "table")
+    rows.write.mode("append").parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _SCRATCH_TABLES[table] = folder
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Free the room of a table that is not read again, if it is one that `materialize` gave."""
+    if table in _SCRATCH_TABLES:
+        files, location = _resolve(_SCRATCH_TABLES.pop(table))
+        files.delete(location, True)
 
 
 def materialize_with_totals(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.folders import materialize, materialize_with_totals
+from airtally.folders import discard, materialize, materialize_with_totals
 from airtally.operators.keyed import lookup
 from airtally.records import record
 from airtally.session import ship_with_tasks
@@ -41,16 +41,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def with_roots(nodes: DataFrame, edges: DataFrame, edges_per_task: int = 250_000) -> DataFrame:
     """Add `root`: some node of each node's component, the same for all of its nodes."""
     merges = []
-    remaining = edges.select("src", "dst")
+    remaining, left = materialize_with_totals(edges.select("src", "dst"), edges=F.count("*"))
     for attempt in count():
-        remaining = _in_full_tasks(remaining, edges_per_task)
+        # Ever fewer tasks read the edges as they dwindle, which keeps chains whole.
+        in_full_tasks = remaining.coalesce(left["edges"] // edges_per_task + 1)
         merged, totals = materialize_with_totals(
-            _merge_targets(remaining, attempt), disputed=F.count_if("disputed")
+            _merge_targets(in_full_tasks, attempt), disputed=F.count_if("disputed")
         )
         merges.append(merged.select("node", "root"))
         if not totals["disputed"]:
             break
-        remaining = _contract(remaining, merges[-1])
+        spent, contracted = remaining, _contract(remaining, merges[-1])
+        remaining, left = materialize_with_totals(contracted, edges=F.count("*"))
+        discard(spent)
+    discard(remaining)
 
     roots = merges.pop()
     for earlier in reversed(merges):
@@ -58,12 +62,6 @@ def with_roots(nodes: DataFrame, edges: DataFrame, edges_per_task: int = 250_000
     return _follow(nodes.withColumn("root", F.col("node")), "root", roots)
 
 
-def _in_full_tasks(edges: DataFrame, edges_per_task: int) -> DataFrame:
-    """Store the edges, and read them with fewer tasks as they dwindle, to keep chains whole."""
-    stored, totals = materialize_with_totals(edges, edges=F.count("*"))
-    return stored.coalesce(totals["edges"] // edges_per_task + 1)
-
-
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """The `root` to merge each node into, and whether tasks `disputed` it.
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.folders import materialize, materialize_with_totals
+from airtally.folders import discard, materialize, materialize_with_totals
 from airtally.operators.keyed import lookup
 from airtally.session import default_settings
 
@@ -72,12 +72,14 @@ def page_rank(nodes: DataFrame, graph: Graph, iterations: int, damping: float) -
     )
     outward = materialize(outward.union(_links(weights, anywhere, "node", F.lit(1 / size))))
 
-    scores = weights.select("node", F.lit(1 / size).alias("amount"))
+    scores = saved = weights.select("node", F.lit(1 / size).alias("amount"))
     with default_settings(nodes.sparkSession, _KEEP_SCORES_SPREAD):
         for iteration in range(1, iterations + 1):
             scores = _send(_send(scores, inward), outward)
             if iteration % _ITERATIONS_PER_QUERY == 0:
                 scores = materialize(scores)
+                discard(saved)
+                saved = scores
     return scores.toDF("node", "score").join(weights.drop("weight_out"), "node")
 
 

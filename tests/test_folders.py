@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from airtally.folders import (
     BatchFolders,
+    Folder,
+    discard,
     local_scratch_space,
+    materialize,
     materialize_with_totals,
     scratch_folder,
 )
@@ -54,6 +57,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in file for file in stored.inputFiles())
 
 
+def test_only_scratch_tables_can_be_discarded(spark, out):
+    out.write_once(spark.range(1))
+    for rows, stays in ((materialize(spark.range(1)), False), (out.read(NUMBERS), True)):
+        file = Folder(spark, rows.inputFiles()[0])
+        discard(rows)
+        assert file.exists() == stays
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
