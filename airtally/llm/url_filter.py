@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 
 from airtally.llm.bloom_cascade import build_cascade
 from airtally.llm.documents import lower_ascii, or_empty
+from airtally.llm.scratch import save
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, url_col: str = "url", default: str = "allow"
+    pages: DataFrame,
+    rules: DataFrame,
+    url_col: str = "url",
+    default: str = "allow",
+    rules_per_pass: int = 5_000_000,
 ) -> DataFrame:
     """Add `host`, `path`, the deciding `rule` and the `verdict` to every page.
 
@@ -27,23 +32,44 @@ def judge_urls(
     A page that no rule fits has a null `rule` and the `default` verdict. A URL that is null or has
     no `://` has an empty host and path. Repeated pages are judged alike, either table may be empty,
     and input columns with the names of the four new ones are replaced.
+
+    The cascades are sent to every task. To bound them, a list of more than `rules_per_pass` rules
+    is applied in several passes over the pages, with the same result.
     """
     url = or_empty(url_col)
-    parsed = pages.withColumns(
+    judged = pages.withColumns(
         {
             "host": lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)),
             "path": F.regexp_extract(url, _HOST_AND_PATH, 2),
+            "rule": F.lit(None),
         }
     )
     listed = _parse_rules(rules)
+    passes = listed.count() // rules_per_pass + 1
+    for number in range(passes):
+        part = listed.where(F.pmod(F.xxhash64("key"), F.lit(passes)) == number)
+        judged = save(judged) if number else judged
+        judged = judged.withColumn("rule", F.greatest("rule", _best_rule(judged, part)))
+    blocks = F.col("rule.blocks")
+    verdict = F.when(blocks, "block").when(~blocks, "allow").otherwise(default)
+    return judged.withColumns({"rule": F.col("rule.key"), "verdict": verdict})
+
+
+def _best_rule(pages: DataFrame, listed: DataFrame) -> Column:
+    """The `key` of the fitting rule that takes precedence, and whether it `blocks`."""
     keys = _possible_rules(listed)
-    is_rule = build_cascade(listed, parsed.select(F.explode(keys).alias("key")))
-    blocks = build_cascade(listed.where(F.col("verdict") == "block"), listed)
+    is_rule = build_cascade(listed, pages.select(F.explode(keys).alias("key")))
+    blocking = build_cascade(listed.where(F.col("verdict") == "block"), listed)
+
+    def by_precedence(key: Column) -> Column:
+        return F.struct(
+            F.length(key).alias("length"),
+            F.length(F.substring_index(key, "/", 1)).alias("host_length"),
+            key.alias("key"),
+            blocking.contains(key).alias("blocks"),
+        )
 
-    fitting = F.transform(F.filter(keys, is_rule.contains), _with_precedence)
-    rule = F.col("rule")
-    verdict = F.when(rule.isNull(), default).when(blocks.contains(rule), "block").otherwise("allow")
-    return parsed.withColumn("rule", F.array_max(fitting)["key"]).withColumn("verdict", verdict)
+    return F.array_max(F.transform(F.filter(keys, is_rule.contains), by_precedence))
 
 
 def _parse_rules(rules: DataFrame) -> DataFrame:
@@ -66,8 +92,3 @@ def _possible_rules(listed: DataFrame) -> Column:
         return F.concat(ending, F.left("path", shape[1]))
 
     return F.transform(F.from_json(F.lit(shapes), "array<array<int>>"), key)
-
-
-def _with_precedence(key: Column) -> Column:
-    host_length = F.length(F.substring_index(key, "/", 1))
-    return F.struct(F.length(key).alias("length"), host_length.alias("host"), key.alias("key"))

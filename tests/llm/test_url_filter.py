@@ -56,6 +56,11 @@ def test_the_longest_fitting_rule_decides_without_a_join_or_python(pages, rules,
     assert not any(step in plan for step in ("Join", "Exchange", "Python"))
 
 
+def test_a_long_list_is_applied_in_passes_with_the_same_result(pages, rules):
+    judged = judge_urls(pages, rules, rules_per_pass=3)
+    assert rows_of(judged, "url", "host", "path", "rule", "verdict") == in_order(CASES * 2)
+
+
 def test_without_rules_the_default_holds_and_without_pages_nothing(pages, rules):
     judged = judge_urls(pages, rules.limit(0), default="block")
     assert set(rows_of(judged, "rule", "verdict")) == {(None, "block")}
