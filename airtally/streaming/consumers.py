@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from airtally.folders import Folder, small_table
+from airtally.folders import BatchFolders, Folder, small_table
 from airtally.operators import messages as codec
 from airtally.operators.keyed import latest_per_key
 from airtally.operators.offsets import EARLIEST, highest_offsets
