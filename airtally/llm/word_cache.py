@@ -8,7 +8,7 @@ import pyarrow as pa
 from airtally.llm.arrays import WHITE_SPACE, Ragged, is_among
 
 # Slices of this many bytes make the lookup of the known words a small share of the work.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 4 << 20
 
 
 class WordCache:
@@ -31,6 +31,8 @@ class WordCache:
         """The token ids of each text."""
         borders = _word_borders(texts)
         ids = Ragged.from_arrow(self._look_up(Ragged(texts.values, borders).to_binary()))
+        # Arrow would hold on to the room of the lookup's hash table, which NumPy cannot use.
+        pa.default_memory_pool().release_unused()
         return Ragged(ids.values, ids.offsets[np.searchsorted(borders, texts.offsets)])
 
     def _look_up(self, words: pa.Array) -> pa.Array:
