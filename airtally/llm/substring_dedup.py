@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.folders import discard
 from airtally.llm.arrays import Ragged, ranges, true_runs
 from airtally.llm.documents import document_key, utf8
 from airtally.llm.fragments import FRAGMENTS, cut_into_fragments
@@ -66,9 +67,10 @@ def drop_repeated_passages(
         runs = _search_buckets(fetched.where(~F.col("crowded")), buckets, window, keep_first)
         runs = save(runs).union(middle_copies.select(*_RUN))
         found = runs if found is None else found.union(runs)
+        passages = save(fetched.where("crowded").select("doc", "text", "start"))
+        discard(fetched)
         if not totals["crowded"]:
             break
-        passages = fetched.where("crowded").select("doc", "text", "start")
     return _cut_out(texts.join(save(_byte_spans(found, window)), "doc", "left"), id_col)
 
 
@@ -79,7 +81,9 @@ def _with_repeated_anchors(passages: DataFrame, window: int, anchor_bytes: int)
     fragments = passages.select("doc", F.col("start").alias("origin"), found)
     fragments = save(fragments.withColumn("start", F.col("origin") + F.col("start")))
     repeated = fragments.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    return save(fragments.join(save(repeated), "anchor", "semi"))
+    suspects = save(fragments.join(save(repeated), "anchor", "semi"))
+    discard(fragments)
+    return suspects
 
 
 def _split_off_middle_copies(fragments: DataFrame) -> tuple[DataFrame, DataFrame]:
