@@ -68,7 +68,8 @@ def drop_exact_duplicates(
 ) -> DataFrame:
     """Exactly one unchanged row of each group of `exact_duplicate_groups`."""
     groups = _grouped(docs, id_col, text_col, normalise, keep_largest, fan_in)
-    chosen = groups.where("kept").select("doc", F.col("fingerprint").alias("group"))
+    # Grouping by the join's own key would keep Spark from splitting a large group's join.
+    chosen = groups.where("kept").select("doc", F.hex("fingerprint").alias("group"))
     return one_row_per_group(docs, chosen, id_col, text_col)
 
 
