@@ -9,16 +9,20 @@ from pyspark.sql import Column, DataFrame
 from airtally.folders import materialize, materialize_with_totals
 from airtally.session import default_settings
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over on its way into Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
 
 
 def save(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, and read them from the shared folder from then on."""
-    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with default_settings(rows.sparkSession, _SETTINGS):
         return materialize(rows)
 
 
 def save_with_totals(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
     """Like `save`, and evaluate the aggregates in `totals` during the same pass."""
-    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with default_settings(rows.sparkSession, _SETTINGS):
         return materialize_with_totals(rows, **totals)
