@@ -37,6 +37,10 @@ class MinHash:
     coordinates: int = 96
     miss_rate: float = 1e-7
 
+    @property
+    def exact_similarity(self) -> Fraction:
+        return Fraction(self.similarity).limit_denominator()
+
     @property
     def min_collisions(self) -> int:
         """The coordinates in which two signatures must agree for their sets to be compared."""
@@ -53,7 +57,8 @@ class MinHash:
 
     def sets_and_signatures(self, texts: Ragged) -> pa.Array:
         sets = self.shingle_sets(texts)
-        return structs(shingles=sets.to_binary(), signature=self._signatures(sets))
+        shingles = Ragged(sets.values.view(np.int64), sets.offsets).to_lists()
+        return structs(shingles=shingles, signature=self._signatures(sets))
 
     def shingle_sets(self, texts: Ragged) -> Ragged:
         """The distinct 64-bit hashes of each text's shingles."""
@@ -87,7 +92,7 @@ class MinHash:
         nodes, roots = tile["node"].to_numpy(), tile["root"].to_numpy().copy()
         signatures = Ragged.from_arrow(tile["signature"]).values.reshape(len(tile), -1)
         postings, sets = _Postings(Ragged.from_arrow(tile["prefix"])), _Sets(tile["shingles"])
-        spare, similarity = self.coordinates - self.min_collisions, Fraction(str(self.similarity))
+        spare, similarity = self.coordinates - self.min_collisions, self.exact_similarity
         found = []
         for doc in range(probing):
             others = postings.sharing_with(doc)
@@ -126,9 +131,9 @@ class _Sets:
     """The full shingle sets of a tile."""
 
     def __init__(self, shingles: pa.ChunkedArray):
-        packed = Ragged.from_arrow(shingles)
-        coded = pa.array(packed.values.view(np.uint64)).dictionary_encode()
-        self._sets = Ragged(coded.indices.to_numpy(), packed.offsets // 8)
+        hashes = Ragged.from_arrow(shingles)
+        coded = pa.array(hashes.values).dictionary_encode()
+        self._sets = Ragged(coded.indices.to_numpy(), hashes.offsets)
         self._marks = np.zeros(len(coded.dictionary), np.int32)
 
     def similar_to(self, doc: int, others: np.ndarray, similarity: Fraction) -> np.ndarray:

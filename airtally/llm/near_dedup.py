@@ -4,13 +4,16 @@
 2. Every node is posted under each (coordinate, value) token of its signature, and the tokens are
    counted. Two signatures that collide often enough share one of their few rarest tokens, so only
    that prefix stays posted. This leaves out unique texts, and the long lists of common phrases.
-3. The remaining nodes are dealt into blocks of bounded size, beside others from their lists.
+3. Nodes with too many shingles of their own to reach the similarity, such as pages that share
+   only a template, drop out. The rest are dealt into blocks, beside others from their lists.
    A task takes a tile of two blocks, counts collisions, confirms links on the full sets and gives a
    spanning forest. Pairs never become rows.
 4. Chaining each block to the next connects most of a large group in linear work. A second pass then
    visits every pair of blocks that still share a list without being connected, so no link is lost.
 """
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +25,7 @@ from airtally.operators.components import with_roots
 from airtally.operators.keyed import lookup
 
 _SKETCH = "n_shingles bigint, digest binary, signature array<bigint>"
-_FULL_SET = "shingles binary, signature array<bigint>"
+_FULL_SET = "shingles array<bigint>, signature array<bigint>"
 _LINKS = "src bigint, dst bigint"
 
 # A set of this size takes up the room of one more document in a block.
@@ -79,10 +82,10 @@ def _grouped(
     suspects = _in_families(save(_prefix_postings(sketches, nodes, minhash.min_collisions)))
     full_set = apply_in_slices(minhash.sets_and_signatures, F.col("text"), _FULL_SET)
     suspects = save(
-        texts.join(save(suspects.join(nodes, "node")), "doc")
+        texts.join(save(suspects), "doc")
         .dropDuplicates(["doc"])
         .withColumn("full", full_set)
-        .select("node", "family", "prefix", "n_shingles", "full.*")
+        .select("node", "family", "prefix", "n_shingles", "smallest", "full.*")
     )
     roots = _connect(suspects, minhash, block_size)
 
@@ -113,8 +116,8 @@ def _prefix_postings(sketches: DataFrame, nodes: DataFrame, min_collisions: int)
     prefix = F.slice("tokens", 1, F.size("tokens") - min_collisions + 1)
     return (
         shared.where(F.size("tokens") >= min_collisions)
-        .join(nodes, "node", "semi")
-        .select("node", F.explode(prefix).alias("token"))
+        .join(nodes, "node")
+        .select("node", "doc", "n_shingles", F.explode(prefix).alias("token"))
     )
 
 
@@ -128,12 +131,37 @@ def _in_families(postings: DataFrame) -> DataFrame:
     """Each node's `prefix` of shared tokens, and its `family`: the least hash in any of its lists.
 
     All near copies of the node with that hash share a list with it, so a group stays together.
+    `smallest` is the least size of a set in any of its lists.
     """
-    lists = _shared_lists(postings, F.min(F.xxhash64("node")).alias("least"))
+    facts = {"family": F.xxhash64("node"), "smallest": F.col("n_shingles")}
+    lists = _shared_lists(postings, *(F.min(fact).alias(name) for name, fact in facts.items()))
     return (
         lookup(postings, lists, ["token"])
+        .groupBy("node", "doc", "n_shingles")
+        .agg(*(F.min(name).alias(name) for name in facts), F.collect_list("token").alias("prefix"))
+    )
+
+
+def _able_to_link(suspects: DataFrame, similarity: Fraction) -> DataFrame:
+    """The nodes that would reach the similarity with the best partner that they could have.
+
+    That one has all their shingles that any other node has, and is as small as their lists allow.
+    """
+    own_shingles = (
+        suspects.select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where(F.col("holders") == 1)
         .groupBy("node")
-        .agg(F.min("least").alias("family"), F.collect_list("token").alias("prefix"))
+        .agg(F.count("*").alias("own"))
+    )
+    own = F.coalesce("own", F.lit(0))
+    common = F.col("n_shingles") - own
+    union = own + F.greatest("smallest", common)
+    return (
+        suspects.join(own_shingles, "node", "left")
+        .where(common * similarity.denominator >= union * similarity.numerator)
+        .select("node", "family", "n_shingles")
     )
 
 
@@ -144,7 +172,7 @@ def _connect(suspects: DataFrame, minhash: MinHash, block_size: int) -> DataFram
         filled = tiles.join(suspects, "node")
         return save(filled.groupBy("tile").applyInArrow(lambda tile: minhash.links(tile), _LINKS))
 
-    nodes = suspects.select("node", "family", "n_shingles")
+    nodes = save(_able_to_link(suspects, minhash.exact_similarity))
     placed = save(_with_parts(nodes, ["family"], block_size))
     links = links_in(_chained_tiles(placed))
     placed = save(with_roots(placed, links))

@@ -65,6 +65,13 @@ def test_a_large_tight_group_needs_no_pairs_of_blocks(spark, monkeypatch):
     assert set(rows_of(groups, "component_id")) == {(0,)}
 
 
+def test_pages_that_share_only_a_long_template_need_no_pairs_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_remaining_tiles", None)
+    rows = [(n, f"{prose(1, 100)} page{n} {prose(n + 2, 16)}") for n in range(1500)]
+    groups = near_duplicate_groups(documents(spark, rows), block_size=50)
+    assert groups.where("kept").count() == len(rows)
+
+
 def test_odd_rows_get_defined_groups_and_one_row_of_each_stays(spark):
     long, text = prose(1, 200_000), prose(2, 50)
     rows = [(1, None), (2, ""), (3, " \n"), (None, text), (4, text), (4, text), (None, "alone")]
