@@ -6,6 +6,7 @@ Texts are scanned where they are read, without a shuffle.
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +30,16 @@ _FORMS = (
     ("hex", "[0-9a-f]{16,}", 0, 16),
 )
 _KINDS = (*(form[0] for form in _FORMS), RANDOM)
+_SPANS = "array<struct<kind: string, start: bigint, end: bigint, value_start: bigint>>"
 
 
 class SecretScanner:
     """Column functions that find the secrets of whole texts.
 
-    Three kinds are found by their form: the value that is assigned to a password, secret, token or
-    API key (`assign`), access key ids (`access`) and long hexadecimal numbers (`hex`). Kinds may
-    overlap. Any other run of `min_length` or more letters, digits and `+/_-` is `random` if `model`
-    favours that by `min_evidence` nats, unless it lies within a span of the other kinds.
+    Three kinds are found by their form: assignments to a password, secret, token or API key
+    (`assign`), access key ids (`access`) and long hexadecimal numbers (`hex`). Kinds may overlap.
+    Any other run of `min_length` or more letters, digits and `+/_-` is `random` if `model` favours
+    that by `min_evidence` nats, unless it lies within a span of the other kinds.
 
     Null and empty texts have no secrets. Each row is scanned alone and in linear time, whatever
     other rows and columns there are.
@@ -53,13 +55,15 @@ class SecretScanner:
         self._finder = Shared(spark, _Finder(model, min_length, min_evidence))
 
     def spans(self, text: Column | str) -> Column:
-        """`kind`, `start` and exclusive `end` of each secret in code points, by start and kind."""
+        """`kind`, `start` and exclusive `end` of each finding in code points, by start and kind.
+
+        An assignment starts at its name. The secret itself runs from `value_start` to `end`.
+        """
         finder = self._finder
-        result_type = "array<struct<kind: string, start: bigint, end: bigint>>"
-        return apply_in_slices(lambda texts: finder.value.spans(texts), utf8(text), result_type)
+        return apply_in_slices(lambda texts: finder.value.spans(texts), utf8(text), _SPANS)
 
     def redact(self, text: Column | str, placeholder: str = "[SECRET]") -> Column:
-        """The text with `placeholder` for each stretch of secrets. A null text stays null."""
+        """The text with `placeholder` for each stretch of secret values. Null stays null."""
         finder, mark = self._finder, placeholder.encode()
         redacted = apply_in_slices(
             lambda texts: finder.value.redact(texts, mark), utf8(text), "binary"
@@ -67,6 +71,15 @@ class SecretScanner:
         return F.when(F.isnotnull(text), redacted.cast("string"))
 
 
+class _Span(NamedTuple):
+    """A finding in bytes, with the number of its kind."""
+
+    start: int
+    kind: int
+    end: int
+    value_start: int
+
+
 @dataclass(frozen=True)
 class _Finder:
     model: RandomnessModel
@@ -75,30 +88,34 @@ class _Finder:
 
     def spans(self, texts: Ragged) -> pa.Array:
         found = [(row, *span) for row, spans in self._byte_spans(texts).items() for span in spans]
-        rows, starts, kinds, ends = np.array(sorted(found), np.int64).reshape(-1, 4).T
+        rows, starts, kinds, ends, value_starts = np.array(sorted(found), np.int64).reshape(-1, 5).T
         trailing_bytes_before = np.flatnonzero(texts.values >> 6 == 0b10).searchsorted
 
         def code_points(size: np.ndarray) -> np.ndarray:
             base = texts.offsets[rows]
             return size - (trailing_bytes_before(base + size) - trailing_bytes_before(base))
 
-        names = pa.array(_KINDS).take(np.ascontiguousarray(kinds))
-        spans = structs(kind=names, start=code_points(starts), end=code_points(ends))
+        spans = structs(
+            kind=pa.array(_KINDS).take(np.ascontiguousarray(kinds)),
+            start=code_points(starts),
+            end=code_points(ends),
+            value_start=code_points(value_starts),
+        )
         return nested(spans, np.searchsorted(rows, np.arange(len(texts) + 1)))
 
     def redact(self, texts: Ragged, mark: bytes) -> pa.Array:
         results = texts.to_binary().to_pylist()
         for row, spans in self._byte_spans(texts).items():
             kept, reach = [], 0
-            for start, _, end in spans:
+            for start, end in sorted((span.value_start, span.end) for span in spans):
                 if start > reach or not kept:
                     kept.append(results[row][reach:start])
                 reach = max(reach, end)
             results[row] = mark.join([*kept, results[row][reach:]])
         return pa.array(results, pa.binary())
 
-    def _byte_spans(self, texts: Ragged) -> dict[int, list[tuple[int, int, int]]]:
-        """Start, number of the kind and end, in order, for each row that has secrets."""
+    def _byte_spans(self, texts: Ragged) -> dict[int, list[_Span]]:
+        """The findings, in order, of each row that has any."""
         found = defaultdict(list)
         as_arrow = texts.to_binary()
         for kind, (_, pattern, group, min_length) in enumerate(_FORMS):
@@ -106,9 +123,9 @@ class _Finder:
                 for match in re.finditer(pattern.encode(), as_arrow[row].as_py()):
                     start, end = match.span(group)
                     if end - start >= min_length:
-                        found[row].append((start, kind, end))
+                        found[row].append(_Span(match.start(), kind, end, start))
         for row, start, end in self._random_tokens(texts):
-            found[row].append((start, _KINDS.index(RANDOM), end))
+            found[row].append(_Span(start, _KINDS.index(RANDOM), end, start))
         return {row: _without_covered(sorted(spans)) for row, spans in found.items()}
 
     def _random_tokens(self, texts: Ragged) -> list[list[int]]:
@@ -122,11 +139,11 @@ class _Finder:
         return np.column_stack([rows, starts, starts + lengths])[is_random].tolist()
 
 
-def _without_covered(spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+def _without_covered(spans: list[_Span]) -> list[_Span]:
     """Leave out the random spans that add nothing to those before them."""
     kept, reach = [], 0
-    for start, kind, end in spans:
-        if _KINDS[kind] != RANDOM or end > reach:
-            kept.append((start, kind, end))
-        reach = max(reach, end)
+    for span in spans:
+        if _KINDS[span.kind] != RANDOM or span.end > reach:
+            kept.append(span)
+        reach = max(reach, span.end)
     return kept

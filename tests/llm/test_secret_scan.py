@@ -35,7 +35,7 @@ def model(spark, sample_dir) -> RandomnessModel:
 
 def known_forms(text: str) -> list[tuple]:
     found = [
-        (kind, *match.span(match.lastindex))
+        (kind, *match.span(), match.start(match.lastindex))
         for kind, pattern, least in FORMS
         for match in re.finditer(pattern, text)
         if len(match[match.lastindex]) >= least
@@ -71,11 +71,15 @@ def test_spans_count_code_points_and_the_model_adds_to_the_known_forms(spark, mo
     docs = documents(spark, [*enumerate(texts), (None, f"é {KEY}."), (None, f"é {KEY}.")])
     found = docs.select("doc_id", SecretScanner(spark, model).spans("text").alias("spans"))
     assert [list(map(tuple, spans)) for _, spans in rows_of(found)] == [
-        [("random", 2, 26)],
-        [("random", 2, 26)],
+        [("random", 2, 26, 2)],
+        [("random", 2, 26, 2)],
         *(known_forms(text or "") for text in texts),
     ]
-    assert known_forms(texts[0]) == [("assign", 14, 30), ("hex", 14, 30), ("access", 32, 50)]
+    assert known_forms(texts[0]) == [
+        ("assign", 3, 30, 14),
+        ("hex", 14, 30, 14),
+        ("access", 32, 50, 32),
+    ]
 
 
 def test_redaction_replaces_each_stretch_once_and_leaves_the_rest(spark, model):
@@ -100,7 +104,7 @@ def test_the_job_reports_the_known_forms_exactly(spark, sample_dir, sample_texts
     assert len(rows) == len(sample_texts)
     for doc_id, *counts, digest, spans in rows:
         expected = known_forms(sample_texts[doc_id])
-        listed = [":".join(map(str, span)) for span in expected]
+        listed = [":".join(map(str, span[:3])) for span in expected]
         assert counts == [sum(span[0] == kind for span in expected) for kind, *_ in FORMS]
         assert digest == sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(spans.split(","))
