@@ -234,7 +234,7 @@ def archive_feed_by_radio_and_date(
 
 def typed_broadcast_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bind the live feed to typed records with time in epoch seconds; fail if it does not fit."""
-    return typed_broadcasts(Tables(spark, data_dir).as_written("live_broadcasts"))
+    return typed_broadcasts(Tables(spark, data_dir).feed.as_written())
 
 
 def _songs_and_landings(events: DataFrame, artist: str | None = None) -> DataFrame:

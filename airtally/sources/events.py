@@ -77,6 +77,10 @@ class EventFiles:
         rows = self.folder.stream(self._file_schema(), self.files_per_batch, nested=False)
         return self._as_events(rows)
 
+    def as_written(self) -> DataFrame:
+        """The landed rows under our column names, with only the columns and types of the files."""
+        return self._with_our_names(self.folder.spark.read.parquet(self.folder.path))
+
     @property
     def compacted(self) -> Folder:
         """Holds a folder of large files per compaction, with a note of the files they replace.
@@ -122,5 +126,7 @@ class EventFiles:
     def _as_events(self, rows: DataFrame, *more: Column) -> DataFrame:
         if self.landing_from_files:
             rows = rows.withColumn("landed_at", F.col("_metadata.file_modification_time"))
-        ours = {theirs: name for name, theirs in self.file_columns.items()}
-        return rows.withColumnsRenamed(ours).select(*LANDED_EVENT.names, *more)
+        return self._with_our_names(rows).select(*LANDED_EVENT.names, *more)
+
+    def _with_our_names(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumnsRenamed({theirs: ours for ours, theirs in self.file_columns.items()})

@@ -29,10 +29,14 @@ def test_run_passes_parameters_and_saves_the_result(spark, data, out):
     assert rows_of(spark.read.parquet(out.path), "artist") == [("A=B",)]
 
 
-def test_run_reads_files_with_the_scrapers_column_names(spark, out):
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [("scan_events", "broadcasts"), ("typed_broadcast_records", "live_broadcasts")],
+)
+def test_run_reads_files_with_the_scrapers_column_names(spark, out, job, table):
     scraped = frame(spark, LANDED_EVENT, [event(air_hour=7)]).withColumnsRenamed(SCRAPER_COLUMNS)
-    (out / "broadcasts.parquet").write_once(scraped)
-    cli.main(["run", "scan_events", out.path, "--scraper-columns", "--save", (out / "rows").path])
+    (out / f"{table}.parquet").write_once(scraped)
+    cli.main(["run", job, out.path, "--scraper-columns", "--save", (out / "rows").path])
     assert rows_of((out / "rows").read(LANDED_EVENT), "air_hour") == [(7,)]
 
 
