@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from airtally.records import TEXT, record
+from airtally.records import LONG, TEXT, record
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -17,6 +17,9 @@ _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 _SEAL = f"_{token_hex(8)}"
 
+# Values that mean just what they spell: strings without escapes, and integers that surely fit.
+_PLAIN_VALUES = {TEXT: r'"[^"\\\x00-\x1f]*+"', LONG: "-?(?:0|[1-9][0-9]{0,17})"}
+
 
 def utf8_text(value: Column) -> Column:
     """Bytes as text, or null if they are not UTF-8."""
@@ -28,6 +31,44 @@ def with_json_object(
 ) -> DataFrame:
     """Add `text` parsed as `shape`; null unless it is exactly one JSON object that fits `shape`.
 
+    Most texts are laid out as `to_json` writes them, and their values can be cut out between the
+    quotes. Only the others go through the JSON parser, which takes several times as long.
+    """
+    source, plain = f"{_SEAL}_text", f"{_SEAL}_plain"
+    cut = rows.withColumn(source, text).withColumn(plain, _plain_object(F.col(source), shape))
+    parsed = _with_parsed_object(cut, name, F.when(F.isnull(plain), F.col(source)), shape)
+    return parsed.withColumn(name, F.coalesce(plain, name)).drop(source, plain)
+
+
+def _plain_object(text: Column, shape: StructType | MapType) -> Column:
+    """The object, if it has just the fields of `shape`: in order, unspaced, with plain values."""
+    if isinstance(shape, MapType) or not all(
+        field.name.isidentifier() and field.dataType in _PLAIN_VALUES for field in shape
+    ):
+        return F.lit(None)
+    members, values, quotes = [], [], 0
+    for field in shape:
+        members.append(f'"{field.name}":{_PLAIN_VALUES[field.dataType]}')
+        if field.dataType == TEXT:
+            quotes += 4
+            value = _before_quote(text, quotes)
+        else:
+            quotes += 2
+            value = F.btrim(_before_quote(text, quotes + 1), F.lit(":,}")).try_cast(LONG)
+        values.append(value.alias(field.name))
+    return F.when(text.rlike(r"\A\{" + ",".join(members) + r"\}\z"), F.struct(*values))
+
+
+def _before_quote(text: Column, number: int) -> Column:
+    """What stands between a quote and the one before it, or after the last if there are fewer."""
+    return F.substring_index(F.substring_index(text, '"', number), '"', -1)
+
+
+def _with_parsed_object(
+    rows: DataFrame, name: str, text: Column, shape: StructType | MapType
+) -> DataFrame:
+    """Like `with_json_object`, with every text read by the JSON parser.
+
     `from_json` stops at the end of the first value and ignores what follows. Nesting the text in
     an array makes it read to the end, so that trailing bytes are an error as well. The array's name
     and last element are a seal that no sender can know, so a text that closes it early is noticed.

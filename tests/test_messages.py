@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from airtally.operators import messages
 from airtally.operators.offsets import start_positions
-from airtally.records import DOUBLE, MESSAGE, PLAY_COUNT, STORED_OFFSET, TEXT, record
+from airtally.records import DOUBLE, LONG, MESSAGE, PLAY_COUNT, STORED_OFFSET, TEXT, record
 from tests.awkward import BROKEN_VALUES
 from tests.builders import frame, message, rows_of, stored_count, stored_offset
 
@@ -82,6 +82,20 @@ def test_other_payloads_decode_with_their_own_schema(spark):
     assert rows_of(messages.flatten(messages.keep_valid(decoded))) == [("x", 0.5)]
 
 
+def test_a_payload_means_the_same_with_and_without_spaces(spark):
+    bodies = [
+        {"first": number, "name": name, "last": -number}
+        for number in (0, 7, 10**18 - 1, 10**18, 2**63 - 1)
+        for name in ("", " a ", ":,}", "é😀", 'a"b', "a\\", "a\nb")
+    ]
+    for separators in ((",", ":"), (", ", ": ")):
+        texts = [json.dumps(body, separators=separators, ensure_ascii=False) for body in bodies]
+        log = frame(spark, MESSAGE, [message(n, text.encode()) for n, text in enumerate(texts)])
+        decoded = messages.decode(log, record(first=LONG, name=TEXT, last=LONG))
+        assert decoded.columns == [*log.columns, "payload"]
+        assert [row["payload"].asDict() for row in decoded.sort("msg_offset").collect()] == bodies
+
+
 def test_start_positions_name_every_partition_in_numeric_order(spark):
     stored = frame(spark, STORED_OFFSET, [stored_offset(9, 10), stored_offset(171, 0)])
     log = frame(spark, MESSAGE, [message(0, None, partition=2), message(0, None, topic="new")])
