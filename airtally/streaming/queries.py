@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from threading import Lock
 from zlib import crc32
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airtally.folders import Folder
@@ -15,6 +15,9 @@ from airtally.session import cached, changed_settings, default_settings, stream_
 BatchHandler = Callable[[DataFrame, int], None]
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_DIRECT_RENAMES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 _POLL_SECONDS = 1
 
 # A query copies the session's settings as it starts, so two must not start at the same time.
@@ -42,7 +45,7 @@ class Stream:
         spark = self.checkpoint.spark
         writer = self.writer.trigger(**(trigger or {"processingTime": "0 seconds"}))
         writer = writer.queryName(self.name).option("checkpointLocation", self.checkpoint.path)
-        defaults = _stream_settings(spark)
+        defaults = _stream_settings(self.checkpoint)
         with _STARTING, default_settings(spark, defaults), changed_settings(spark, self.settings):
             return writer.start()
 
@@ -96,10 +99,10 @@ def run_until_stopped(*streams: Stream, **trigger) -> None:
             continue
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
+def _stream_settings(checkpoint: Folder) -> dict[str, str]:
     """Defaults for a query. A checkpoint keeps the state settings that it was started with."""
-    return {
-        "spark.sql.shuffle.partitions": str(stream_width(spark)),
+    settings = {
+        "spark.sql.shuffle.partitions": str(stream_width(checkpoint.spark)),
         # Running counts never expire, so their state belongs on disk rather than on the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -108,3 +111,7 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
         # A cached micro-batch lives too briefly to repay its compression.
         "spark.sql.inMemoryColumnarStorage.compressed": "false",
     }
+    if checkpoint.uri.startswith("file:"):
+        # On a mounted disk, Spark's usual way starts several processes for every file it renames.
+        settings["spark.sql.streaming.checkpointFileManagerClass"] = _DIRECT_RENAMES
+    return settings
