@@ -4,9 +4,12 @@ A saved table outlives any executor, so the shuffle files that led to it are rel
 it is written. An operator then needs the local disk of its largest step, not of all its steps.
 """
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame
 
-from airtally.folders import materialize, materialize_with_totals
+from airtally.folders import discard, materialize, materialize_with_totals
 from airtally.session import default_settings
 
 _SETTINGS = {
@@ -15,14 +18,40 @@ _SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
 }
 
+# The tables saved so far by the step that `save_step` is running.
+_STEP_TABLES: ContextVar[list[DataFrame]] = ContextVar("step_tables")
+
 
 def save(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, and read them from the shared folder from then on."""
     with default_settings(rows.sparkSession, _SETTINGS):
-        return materialize(rows)
+        return _noted(materialize(rows))
 
 
 def save_with_totals(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
     """Like `save`, and evaluate the aggregates in `totals` during the same pass."""
     with default_settings(rows.sparkSession, _SETTINGS):
-        return materialize_with_totals(rows, **totals)
+        table, values = materialize_with_totals(rows, **totals)
+    return _noted(table), values
+
+
+def save_step(step: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Save what `step(*arguments)` gives, and free the tables that it saved on the way.
+
+    They are freed also if the step fails. Tables that were saved before it are left alone.
+    """
+    intermediate = []
+    outer = _STEP_TABLES.set(intermediate)
+    try:
+        result = save(step(*arguments))
+        intermediate.remove(result)
+    finally:
+        _STEP_TABLES.reset(outer)
+        for table in intermediate:
+            discard(table)
+    return _noted(result)
+
+
+def _noted(table: DataFrame) -> DataFrame:
+    _STEP_TABLES.get([]).append(table)
+    return table

@@ -88,7 +88,7 @@ class _Finder:
 
     def spans(self, texts: Ragged) -> pa.Array:
         found = [(row, *span) for row, spans in self._byte_spans(texts).items() for span in spans]
-        rows, starts, kinds, ends, value_starts = np.array(sorted(found), np.int64).reshape(-1, 5).T
+        rows, starts, kinds, ends, values = np.array(sorted(found), np.int64).reshape(-1, 5).T
         trailing_bytes_before = np.flatnonzero(texts.values >> 6 == 0b10).searchsorted
 
         def code_points(size: np.ndarray) -> np.ndarray:
@@ -99,7 +99,7 @@ class _Finder:
             kind=pa.array(_KINDS).take(np.ascontiguousarray(kinds)),
             start=code_points(starts),
             end=code_points(ends),
-            value_start=code_points(value_starts),
+            value_start=code_points(values),
         )
         return nested(spans, np.searchsorted(rows, np.arange(len(texts) + 1)))
 

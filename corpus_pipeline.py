@@ -7,13 +7,14 @@ the stage before it kept. All but the last return the columns of `docs`.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.folders import discard
 from airtally.llm.documents import lower_ascii
 from airtally.llm.exact_dedup import drop_exact_duplicates
 from airtally.llm.jobs import packing_layout
 from airtally.llm.minhash import MinHash
 from airtally.llm.near_dedup import drop_near_duplicates
 from airtally.llm.randomness import RandomnessModel, labelled_samples
-from airtally.llm.scratch import save
+from airtally.llm.scratch import save_step
 from airtally.llm.secret_scan import SecretScanner
 from airtally.llm.toxicity import ToxicityModel, drop_toxic
 from airtally.sources.tables import Tables
@@ -63,8 +64,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is saved as Parquet and read back."""
+    """Apply the stages to the folder's documents. Each result is saved as Parquet and read back.
+
+    Once it is, the stage's own tables and the result before it are freed, so the shared folder
+    needs room for one stage at a time. The folder's documents are never touched.
+    """
     docs = Tables(spark, sf_dir).as_written("documents")
     for _, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir))
+        result = save_step(stage, spark, docs, sf_dir)
+        discard(docs)
+        docs = result
     return docs

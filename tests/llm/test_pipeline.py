@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from airtally.folders import scratch_folder
 from airtally.llm.scratch import save
 from tests.llm.corpus import documents, rows_of
 
@@ -42,8 +43,12 @@ def test_no_documents_give_no_rows(spark, sample_dir, name):
 
 
 def test_the_sample_loses_its_toxic_documents_and_copies(spark, sample_dir, sample_texts):
+    shared = scratch_folder(spark, "test").parent
+    earlier = shared.children()
     kept = {doc_id for (doc_id,) in rows_of(corpus_pipeline.run(spark, sample_dir), "doc_id")}
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
     toxic = {doc_id for (doc_id,) in rows_of(labels.where("toxic = 1"), "doc_id")}
     assert len(kept & toxic) <= 0.15 * len(toxic)
     assert len({sample_texts[doc_id] for doc_id in kept}) == len(kept) >= 0.7 * len(sample_texts)
+    left = [spark.read.parquet(table.path) for table in shared.children() if table not in earlier]
+    assert left and not any("text" in table.columns for table in left)
