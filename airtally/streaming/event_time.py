@@ -21,12 +21,15 @@ from airtally.functions.times import (
     micros_between,
     period_number,
 )
+from airtally.operators.bundles import bundle
 from airtally.records import EVENT_IDENTITY, HEARTBEAT, RADIO_SONG
 
 ALLOWED_LATENESS = 10 * MINUTE
 ARCHIVE_LATENESS = 72 * HOUR
 REPORT_TOLERANCE = 2 * MINUTE
 
+_TOLERANCES_PER_SLOT = 30
+
 # Carries the year 1 past 1970, and is a whole multiple of every usual length of window.
 _CLOCK_SHIFT = micros(720_720 * DAY)
 
@@ -48,13 +51,7 @@ def under_watermark(events: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -
     A watermark starts at 1970 and would drop all that is older. So `aired_at` is shifted far ahead
     here, and `true_time` gives it back. Heartbeats move the watermark and go no further.
     """
-    shifted = F.timestamp_micros(F.unix_micros("aired_at") + _CLOCK_SHIFT)
-    marked = timely(events, lateness).withColumn("aired_at", shifted)
-    marked = marked.withWatermark("aired_at", interval_text(lateness))
-    if HEARTBEAT not in events.columns:
-        return marked
-    # A filter on the time itself is one that the optimizer leaves behind the watermark.
-    return marked.where(~true_time("aired_at").eqNullSafe(F.col(HEARTBEAT))).drop(HEARTBEAT)
+    return _watermarked(timely(events, lateness), lateness)
 
 
 def true_time(shifted: Column | str) -> Column:
@@ -119,29 +116,59 @@ def confirm_reports(
 
     A report that finds none is emitted with nulls once none can arrive any more.
 
-    The join key includes a slot of time. That spreads a song in heavy rotation over many tasks,
-    and compares a report with the rows of its slot rather than with days of state. An archive row
-    near the border of a slot enters the next one too.
+    The join key is the station and a slot of time. That spreads a busy station over many tasks,
+    and compares a report with the rows of its slot rather than with days of state. The archive
+    enters in bundles, so a station's daily file takes a few entries of state, not one per row.
     """
-    slot = max(10 * tolerance, MINUTE)
+    slot = max(_TOLERANCES_PER_SLOT * tolerance, MINUTE)
     reports = under_watermark(feed.where(present(*RADIO_SONG)), feed_lateness).select(
         *RADIO_SONG,
-        period_number("aired_at", slot).alias("slot"),
+        period_number(true_time("aired_at"), slot).alias("slot"),
         F.col("aired_at").alias("feed_aired_at"),
     )
+    usable = timely(archive.where(present(*RADIO_SONG)), archive_lateness)
+    filed = _watermarked(_slot_bundles(usable, slot, tolerance), archive_lateness).select(
+        *(F.col(name).alias(f"archive_{name}") for name in ("slot", "radio")),
+        F.col("aired_at").alias("first_aired_at"),
+        "airings",
+    )
+    reported = F.col("feed_aired_at")
+
+    def confirms(airing: Column) -> Column:
+        apart = F.abs(micros_between(true_time(reported), airing["aired_at"]))
+        same_song = (airing["title"] == F.col("title")) & (airing["artist"] == F.col("artist"))
+        return (apart <= micros(tolerance)) & same_song
+
+    same_key = [F.col(name) == F.col(f"archive_{name}") for name in ("slot", "radio")]
+    # Follows from the other conditions, and tells Spark when a row can be forgotten.
+    back, ahead = (F.expr(f"INTERVAL {interval_text(s)}") for s in (slot + tolerance, tolerance))
+    in_reach = F.col("first_aired_at").between(reported - back, reported + ahead)
+    pairs = reports.join(filed, [*same_key, in_reach, F.exists("airings", confirms)], "left")
+    return pairs.withColumn("airing", F.explode_outer(F.filter("airings", confirms))).select(
+        *RADIO_SONG,
+        true_time(reported).alias("feed_aired_at"),
+        F.col("airing.aired_at").alias("archive_aired_at"),
+        F.col("airing.landed_at").alias("confirmed_at"),
+    )
+
+
+def _watermarked(rows: DataFrame, lateness: timedelta) -> DataFrame:
+    shifted = F.timestamp_micros(F.unix_micros("aired_at") + _CLOCK_SHIFT)
+    marked = rows.withColumn("aired_at", shifted).withWatermark("aired_at", interval_text(lateness))
+    if HEARTBEAT not in rows.columns:
+        return marked
+    # A filter on the time itself is one that the optimizer leaves behind the watermark.
+    return marked.where(~true_time("aired_at").eqNullSafe(F.col(HEARTBEAT))).drop(HEARTBEAT)
+
+
+def _slot_bundles(events: DataFrame, slot: timedelta, tolerance: timedelta) -> DataFrame:
+    """Bundles of a station's `airings` within `tolerance` of a `slot`; `aired_at` is the first."""
     reach = [F.unix_micros("aired_at") + sign * micros(tolerance) for sign in (-1, 1)]
     slots = F.sequence(*(floor_div(end, micros(slot)) for end in reach))
-    filed = under_watermark(archive.where(present(*RADIO_SONG)), archive_lateness).select(
-        *(F.col(name).alias(f"archive_{name}") for name in EVENT_IDENTITY),
-        F.explode(slots).alias("archive_slot"),
-        F.col("landed_at").alias("confirmed_at"),
-    )
-    same_key = [F.col(name) == F.col(f"archive_{name}") for name in (*RADIO_SONG, "slot")]
-    reported, margin = F.col("feed_aired_at"), F.expr(f"INTERVAL {interval_text(tolerance)}")
-    close_in_time = F.col("archive_aired_at").between(reported - margin, reported + margin)
-    times = (true_time(name).alias(name) for name in ("feed_aired_at", "archive_aired_at"))
-    pairs = reports.join(filed, [*same_key, close_in_time], "left")
-    return pairs.select(*RADIO_SONG, *times, "confirmed_at")
+    airing = F.struct("artist", "title", "aired_at", "landed_at")
+    placed = events.withColumn("slot", F.explode(slots)).withColumn("airings", airing)
+    keys = [name for name in ("radio", "slot", HEARTBEAT) if name in placed.columns]
+    return bundle(placed, keys, "airings").withColumn("aired_at", F.array_min("airings.aired_at"))
 
 
 def _plays(artist: str) -> list[Column]:

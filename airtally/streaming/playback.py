@@ -9,6 +9,18 @@ from airtally.streaming.queries import Stream, drain, running
 # A batch without data applies a new watermark. Until the end, the next delivery's does so anyway.
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
+# A delivery can bring more state than fits in memory. So all state stores of an executor share one
+# budget, and each writes its buffer to disk as its task ends. With a changelog, every store of
+# every partition would instead hold its buffer outside the heap for several batches.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "384",
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+    # This metric costs a read from disk before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def play_back(
     replay: Replay, stages: Sequence[Stream], close: bool = False, beside: Sequence[Stream] = ()
@@ -19,6 +31,7 @@ def play_back(
     `close`, the feeds are then also announced to have ended, which closes all open windows. The
     streams `beside` do not depend on the order of landing, and run along with the last stage.
     """
+    stages = [replace(stage, defaults={**_STATE_ON_DISK, **stage.defaults}) for stage in stages]
     deliveries = replay.pending()
     if len(deliveries) > 1:
         replay.land(deliveries[0])

@@ -28,12 +28,14 @@ _STARTING = Lock()
 class Stream:
     """A streaming query that is ready to start, and the folder in which it keeps its progress.
 
-    `settings` apply to this query alone, whatever the session says.
+    `settings` apply to this query alone, whatever the session says; `defaults` do so where the
+    session says nothing.
     """
 
     writer: DataStreamWriter
     checkpoint: Folder
     settings: Mapping[str, str] = field(default_factory=dict)
+    defaults: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def name(self) -> str:
@@ -45,7 +47,7 @@ class Stream:
         spark = self.checkpoint.spark
         writer = self.writer.trigger(**(trigger or {"processingTime": "0 seconds"}))
         writer = writer.queryName(self.name).option("checkpointLocation", self.checkpoint.path)
-        defaults = _stream_settings(self.checkpoint)
+        defaults = {**_stream_settings(self.checkpoint), **self.defaults}
         with _STARTING, default_settings(spark, defaults), changed_settings(spark, self.settings):
             return writer.start()
 

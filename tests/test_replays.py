@@ -1,6 +1,7 @@
 """Replays come in balanced deliveries, and a job that is run again takes in what has landed."""
 
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -110,6 +111,34 @@ def test_the_join_forgets_the_archive_while_the_feed_is_idle(spark, data, out):
     assert 2 * 20 <= max(held) <= 2 * 25
 
 
+def test_a_daily_file_takes_few_entries_of_the_joins_state(spark, data, out):
+    day = [event(at(minutes=3 * n), title=f"t{n}", landed_at=at(days=1)) for n in range(480)]
+    data.land("broadcasts", day)
+    tables = Tables(spark, data.path)
+    pairs = confirm_reports(tables.feed.stream(), tables.archive.stream())
+    with running([append_to(pairs, out / "pairs", out / "checkpoint")]) as (query,):
+        query.processAllAvailable()
+        assert query.recentProgress[0].stateOperators[0].numRowsTotal == 25
+
+
+@pytest.mark.parametrize("rows_per_batch", ["2", "10000"])
+def test_every_pair_is_found_however_the_archive_is_bundled(spark, data, configure, rows_per_batch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch})
+    reports = [event(at(minutes=n), "", title=f"t{n % 2}") for n in range(50, 130)]
+    filed = [row | {"landed_at": at(hours=70)} for row in reports[5:40]]
+    data.land("live_broadcasts", [*reports, *reports[8:12], event(at(hours=1), "", "other", "t0")])
+    data.land("broadcasts", [*filed, *filed[:10], *reports[60:]])
+    name = "stream_confirm_feed_in_archive"
+    assert_matches_sql(catalog.jobs()[name](spark, data.path), catalog.sql(name), data.path)
+
+
+def test_a_replay_writes_its_state_to_disk_with_every_delivery(spark, data, out):
+    land(data, 0)
+    catalog.jobs()["stream_confirm_feed_in_archive"](spark, data.path, out.path)
+    kinds = {file.suffix for file in Path(out.path, "checkpoints/emit/state").rglob("*")}
+    assert ".sst" in kinds and ".changelog" not in kinds
+
+
 @pytest.mark.parametrize("name", [*CLOSING_JOBS, "stream_trending_artists"])
 def test_timely_events_from_before_1970_count(spark, data, name):
     land(data, 0, datetime(1969, 7, 20, 20, 17, tzinfo=UTC))
