@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from airtally.folders import materialize, materialize_with_totals
 from airtally.functions.keys import present
-from airtally.functions.times import HOUR
+from airtally.functions.times import DAY, HOUR, period_number
 from airtally.operators.embedding import embed
-from airtally.operators.keyed import lookup
+from airtally.operators.keyed import lookup, split_off_busy_keys
 from airtally.operators.neighbours import nearest_neighbours
 from airtally.operators.sequences import with_next_within
 from airtally.records import AIRING
 
-_KINDS = ("radio", "artist")
+_MOST_AIRINGS_A_DAY = 100_000
 
 
 def similar_artists(events: DataFrame, neighbours: int = 5, within: timedelta = HOUR) -> DataFrame:
@@ -33,41 +33,62 @@ def artist_vectors(events: DataFrame, within: timedelta = HOUR) -> DataFrame:
     Two artists are next to each other if one follows the other `within` the given time. Those that
     share an instant follow one another by name.
     """
-    return materialize(embed(materialize(_weighted(_contexts(events, within)))))
+    plays = events.where(present("radio", "artist"))
+    weights = _on_stations(plays).union(_beside_artists(plays, within))
+    return materialize(embed(materialize(weights)))
 
 
-def _contexts(events: DataFrame, within: timedelta) -> DataFrame:
-    """How often each artist aired on or beside each `name`, whose `kind` is radio or artist."""
-    plays = events.where(present("radio", "artist"))
-    on_stations = plays.groupBy("artist", F.col("radio").alias("name")).count()
-    airings = plays.where(present("aired_at")).select(*AIRING).distinct()
-    either_way = F.create_map("artist", "following", "following", "artist")
-    beside_artists = (
-        with_next_within(airings, F.col("artist"), ["radio"], "aired_at", within)
-        .where(F.col("artist") != F.col("following"))
-        .select(F.explode(either_way).alias("artist", "name"))
-        .groupBy("artist", "name")
-        .count()
+def _on_stations(plays: DataFrame) -> DataFrame:
+    """The weight of each station for the artists that it plays."""
+    counts, totals = materialize_with_totals(
+        plays.groupBy("artist", F.col("radio").alias("name")).count(), plays=F.sum("count")
     )
-    return on_stations.withColumn("kind", F.lit("radio")).unionByName(
-        beside_artists.withColumn("kind", F.lit("artist"))
+    rows = counts
+    for key in ("artist", "name"):
+        rows = lookup(rows, counts.groupBy(key).agg(F.sum("count").alias(f"of_{key}")), [key])
+    return _weighted(rows, "radio", totals["plays"] or 1)
+
+
+def _beside_artists(plays: DataFrame, within: timedelta) -> DataFrame:
+    """The weight of each artist for those beside it. Until the end, one row serves both ways."""
+    ends = (F.least("artist", "following"), F.greatest("artist", "following"))
+    pairs, totals = materialize_with_totals(
+        with_next_within(_airings(plays), F.col("artist"), ["radio"], "aired_at", within)
+        .where(F.col("artist") != F.col("following"))
+        .groupBy(ends[0].alias("artist"), ends[1].alias("name"))
+        .count(),
+        segues=F.sum("count"),
     )
+    either_end = pairs.select(F.explode(F.array("artist", "name")).alias("end"), "count")
+    sums = materialize(either_end.groupBy("end").agg(F.sum("count").alias("segues")))
+    for key in ("artist", "name"):
+        pairs = lookup(pairs, sums.toDF(key, f"of_{key}"), [key])
+    swaps = {"artist": "name", "name": "artist", "of_artist": "of_name", "of_name": "of_artist"}
+    mirrored = F.struct(*(F.col(other).alias(own) for own, other in swaps.items()))
+    either_way = pairs.select(F.inline(F.array(F.struct(*swaps), mirrored)), "count")
+    return _weighted(either_way, "artist", 2 * (totals["segues"] or 1))
+
+
+def _airings(plays: DataFrame) -> DataFrame:
+    """The airings to put in order.
+
+    Copies of one follow each other and make no pair, so they are merged only where a station's day
+    has so many rows that they would flood a task.
+    """
+    day = period_number("aired_at", DAY).alias("day")
+    airings = plays.where(present("aired_at")).select(*AIRING, day)
+    usual, busy = split_off_busy_keys(airings, ["radio", "day"], _MOST_AIRINGS_A_DAY)
+    return (usual if busy is None else usual.union(busy.distinct())).drop("day")
 
 
-def _weighted(contexts: DataFrame) -> DataFrame:
+def _weighted(counts: DataFrame, kind: str, of_all: int) -> DataFrame:
     """Weigh each context by how much more or less often than by chance the artist occurs in it.
 
     Plain counts would make everyone resemble the hits, which are played everywhere.
     """
-    sums = {kind: F.sum(F.when(F.col("kind") == kind, F.col("count"))) for kind in _KINDS}
-    contexts, totals = materialize_with_totals(contexts, **sums)
-    of_all = F.when(F.col("kind") == "radio", totals["radio"] or 1).otherwise(totals["artist"] or 1)
-    rows = contexts
-    for total, keys in {"of_artist": ["kind", "artist"], "of_name": ["kind", "name"]}.items():
-        rows = lookup(rows, contexts.groupBy(*keys).agg(F.sum("count").alias(total)), keys)
     lift = (F.col("count") / F.col("of_artist")) / (F.col("of_name") / of_all)
-    return rows.select(
+    return counts.select(
         F.col("artist").alias("item"),
-        F.concat_ws(":", "kind", "name").alias("context"),
+        F.concat_ws(":", F.lit(kind), "name").alias("context"),
         (F.log(lift) * F.log1p("count")).alias("weight"),
     )

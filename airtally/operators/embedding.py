@@ -3,13 +3,29 @@
 Contexts start with random signs. Items then take the weighted sum of their contexts' vectors, and
 contexts that of their items', a few times over. Like a power iteration this brings out the strong
 patterns and damps the noise (Chen et al., "Fast and Accurate Network Embeddings via Very Sparse
-Random Projection", 2019). Every step is a join and a sum, so no item or context is too popular.
+Random Projection", 2019).
+
+The weights are cut into tiles, by blocks of items and blocks of contexts. Vectors and partial sums
+travel once per block rather than once per weight, and a popular item or context is spread over a
+whole row or column of tiles.
 """
 
-from pyspark.sql import DataFrame
+from math import ceil, sqrt
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from airtally.records import DOUBLE, record
+from airtally.session import ship_with_tasks
 
-from airtally.operators.keyed import lookup
+ship_with_tasks(__name__)
+
+_WEIGHTS_PER_TILE = 1_000_000
+_TILE = ("item_block", "context_block")
 
 # One for each of that many bits of a context's hash.
 _DIMENSIONS = 32
@@ -24,17 +40,45 @@ def embed(weights: DataFrame, refinements: int = 1) -> DataFrame:
     Vectors have length 1, or 0 if the item's weights say nothing. `weights` is read several
     times, so it should be a stored table.
     """
+    cores = weights.sparkSession.sparkContext.defaultParallelism
+    blocks = ceil(sqrt(max(weights.count() / _WEIGHTS_PER_TILE, cores)))
     signs = F.array(*(2 * F.getbit("code", F.lit(bit)) - 1 for bit in range(_DIMENSIONS)))
-    seeded = weights.withColumn("code", F.xxhash64("context")).withColumn("vector", signs)
-    items = _direction_per(seeded, "item")
+    coded = weights.select("context").distinct().withColumn("code", F.xxhash64("context"))
+    contexts = coded.select("context", signs.cast("array<tinyint>").alias("vector"))
+    items = _direction_per(_tile_sums(weights, contexts, "context", "item", blocks), "item")
     for _ in range(refinements):
-        contexts = _direction_per(lookup(weights, items, ["item"]), "context")
-        items = _direction_per(lookup(weights, contexts, ["context"]), "item")
+        contexts = _direction_per(_tile_sums(weights, items, "item", "context", blocks), "context")
+        items = _direction_per(_tile_sums(weights, contexts, "context", "item", blocks), "item")
     return items
 
 
+def _tile_sums(
+    weights: DataFrame, vectors: DataFrame, source: str, target: str, blocks: int
+) -> DataFrame:
+    """Per tile and `target`, the weighted sum of the `vectors`, which belong to each `source`."""
+
+    def block_of(key: str) -> Column:
+        return F.pmod(F.hash(key), F.lit(blocks)).alias(f"{key}_block")
+
+    def multiply(tile: pa.Table, known: pa.Table) -> pa.Table:
+        targets = tile[target].combine_chunks().dictionary_encode(null_encoding="encode")
+        sources = pc.index_in(tile[source], known[source].combine_chunks()).to_numpy()
+        matrix = known["vector"].combine_chunks().flatten().to_numpy().reshape(-1, _DIMENSIONS)
+        places, weight = targets.indices.to_numpy(), tile["weight"].fill_null(0).to_numpy()
+        sums = np.column_stack([np.bincount(places, weight * x[sources]) for x in matrix.T.copy()])
+        offsets = np.arange(0, sums.size + 1, _DIMENSIONS, dtype=np.int32)
+        summed = pa.ListArray.from_arrays(offsets, pa.array(sums.ravel(), pa.float64()))
+        return pa.table({target: targets.dictionary, "vector": summed})
+
+    tiles = weights.select("item", "context", "weight", block_of("item"), block_of("context"))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(f"{target}_block")
+    copies = vectors.select(source, "vector", block_of(source), every_block)
+    schema = record(**{target: weights.schema[target].dataType}, vector=ArrayType(DOUBLE))
+    return tiles.groupBy(*_TILE).cogroup(copies.groupBy(*_TILE)).applyInArrow(multiply, schema)
+
+
 def _direction_per(rows: DataFrame, key: str) -> DataFrame:
-    sums = (F.expr(f"sum(weight * vector[{n}])") for n in range(_DIMENSIONS))
+    sums = (F.expr(f"sum(vector[{n}])") for n in range(_DIMENSIONS))
     unit = F.aggregate(
         "sums",
         F.lit(_TINY),

@@ -76,7 +76,8 @@ def _tiled(rows: DataFrame, tiles: DataFrame, side: str, other: str) -> GroupedD
     """Each row in one part of its own side, once for every part of the other."""
     own_part = F.pmod(F.xxhash64("item", "cell"), f"{side}_parts").alias(side)
     other_parts = F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(other)
-    placed = rows.join(tiles, "cell").select(*rows.columns, own_part, other_parts)
+    # There is at most one row of `tiles` per pivot.
+    placed = rows.join(F.broadcast(tiles), "cell").select(*rows.columns, own_part, other_parts)
     return placed.groupBy("cell", "visitor", "resident")
 
 
