@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.folders import materialize
+from airtally.functions.times import floor_div
 from airtally.operators.keyed import lookup
 from airtally.session import shuffle_width
 
@@ -14,6 +15,7 @@ Order = Sequence[Column | str]
 
 # monotonically_increasing_id keeps a row's number within its partition in the low 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
+_ROWS_PER_BLOCK = 1 << 14
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
@@ -38,11 +40,19 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
 def number_rows_per_group(
     rows: DataFrame, group: Sequence[str], order: Order, name: str
 ) -> DataFrame:
-    """Like `number_rows`, but from 0 within each `group`, however large that is."""
+    """Like `number_rows`, but from 0 within each `group`, however large that is.
+
+    A group's start is listed once for each block of its rows. Looking it up by the group alone
+    would leave the work to as many tasks as there are groups.
+    """
     numbered = number_rows(rows, [*group, *order], name)
-    starts = numbered.groupBy(*group).agg(F.min(name).alias("_start"))
-    placed = lookup(numbered, starts, group)
-    return placed.withColumn(name, F.col(name) - F.col("_start")).drop("_start")
+    block = floor_div(F.col(name), _ROWS_PER_BLOCK)
+    spans = numbered.groupBy(*group).agg(
+        F.min(name).alias("_start"), F.sequence(F.min(block), F.max(block)).alias("_block")
+    )
+    starts = materialize(spans.withColumn("_block", F.explode("_block")))
+    placed = lookup(numbered.withColumn("_block", block), starts, [*group, "_block"])
+    return placed.withColumn(name, F.col(name) - F.col("_start")).drop("_start", "_block")
 
 
 def first_rows(rows: DataFrame, order: Order, limit: int, name: str) -> DataFrame:

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from airtally.functions.times import floor_div
 from airtally.operators.keyed import latest_per_key, lookup
-from airtally.operators.ranking import number_rows, top_per_group, with_rank_by_count
+from airtally.operators.ranking import (
+    number_rows,
+    number_rows_per_group,
+    top_per_group,
+    with_rank_by_count,
+)
 from airtally.operators.sequences import (
     sessionize,
     with_max_before,
@@ -17,6 +22,7 @@ from airtally.operators.sequences import (
     with_sum_before,
 )
 from tests.builders import at, rows_of, table
+from tests.costs import most_rows_fetched, task_metrics
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -40,6 +46,16 @@ def test_rows_are_numbered_across_ranges_without_gaps(steps):
     assert rows_of(numbered) == [(number, *row) for number, row in enumerate(ROWS, start=2**40)]
 
 
+def test_no_task_gets_a_whole_group_to_number(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"})
+    rows = spark.range(400_000).withColumn("key", F.when(F.col("id") % 2 == 1, "odd"))
+    with task_metrics(spark, tmp_path) as tasks:
+        numbered = number_rows_per_group(rows, ["key"], ["id"], "place").toArrow().to_pandas()
+    assert sorted(numbered["id"]) == list(range(400_000))
+    assert (numbered["place"] == numbered["id"] // 2).all()
+    assert most_rows_fetched(tasks) < 100_000
+
+
 @pytest.mark.parametrize("threshold", ["1000", "2"])
 def test_top_rows_per_group_with_and_without_salting(steps, configure, threshold):
     configure({"spark.sql.optimizer.windowGroupLimitThreshold": threshold})
