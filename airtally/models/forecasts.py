@@ -18,17 +18,18 @@ from airtally.functions.keys import present
 from airtally.functions.times import DAY, WEEK, floor_div, micros, micros_between
 from airtally.operators.keyed import lookup
 from airtally.records import RADIO_SONG, SONG
-from airtally.session import cached
+from airtally.session import cached, shuffle_width, shuffles_sized_for
 
-# The periods that are counted, as first and last day; day 0 starts the week to predict.
+# The periods that are counted: how many weeks before the one to predict, and which of its plays.
 _PERIODS = {
-    "next_week": (0, 6),
-    "last_days": (-3, -1),
-    "week_1": (-7, -1),
-    "week_2": (-14, -8),
-    "week_3": (-21, -15),
-    "week_4": (-28, -22),
+    "next_week": (0, "plays"),
+    "last_days": (1, "late_plays"),
+    "week_1": (1, "plays"),
+    "week_2": (2, "plays"),
+    "week_3": (3, "plays"),
+    "week_4": (4, "plays"),
 }
+_LATE_DAYS = 3
 _WEEKS = ["week_1", "week_2", "week_3", "week_4"]
 _HISTORY = ["last_days", *_WEEKS]
 _SCOPES = {"song": SONG, "radio": ("radio",)}
@@ -43,7 +44,8 @@ def forecast_plays(events: DataFrame, cutoff: datetime) -> DataFrame:
     there are, the less of the learned departure is applied.
     """
     baseline = _recent_plays() / len(_WEEKS)
-    counts = materialize(_period_counts(events, SONG, cutoff))
+    with shuffles_sized_for(events):
+        counts = materialize(_period_counts(events, SONG, cutoff))
     examples, totals = materialize_with_totals(
         lookup(counts, _completeness(counts), ["weeks_back"]),
         known=F.sum(F.when(_is_known(), F.col("weight"))),
@@ -71,16 +73,16 @@ def predict_drops(events: DataFrame, cutoff: datetime, training_weeks: int = 3)
     Its labelled examples are bounded to the playlists of the last `training_weeks` weeks.
     """
     needed = events.where(F.col("aired_at") >= cutoff - (training_weeks + len(_WEEKS)) * WEEK)
-    counts = _period_counts(needed, RADIO_SONG, cutoff)
-    counts = materialize(counts.where(F.col("weeks_back") <= training_weeks))
-    examples = counts.where(F.col("week_1") > 0)
-    for scope, keys in _SCOPES.items():
-        examples = lookup(examples, _trend(counts, scope, keys), [*keys, "weeks_back"])
-
     dropped = F.col("next_week") == 0
-    examples, totals = materialize_with_totals(
-        examples, known=F.count_if(_is_known()), drops=F.count_if(_is_known() & dropped)
-    )
+    with shuffles_sized_for(needed):
+        counts = _period_counts(needed, RADIO_SONG, cutoff)
+        counts = materialize(counts.where(F.col("weeks_back") <= training_weeks))
+        examples = counts.where(F.col("week_1") > 0)
+        for scope, keys in _SCOPES.items():
+            examples = lookup(examples, _trend(counts, scope, keys), [*keys, "weeks_back"])
+        examples, totals = materialize_with_totals(
+            examples, known=F.count_if(_is_known()), drops=F.count_if(_is_known() & dropped)
+        )
     probability = F.lit((totals["drops"] + 1) / (totals["known"] + 2))
     if 0 < totals["drops"] < totals["known"]:
         log_odds = _fit("binomial", examples, _drop_features(), dropped, F.lit(1.0))
@@ -99,24 +101,30 @@ def _is_known() -> Column:
 
 def _period_counts(events: DataFrame, keys: Sequence[str], cutoff: datetime) -> DataFrame:
     """Plays in each of the periods, and days since the last play, per key and `weeks_back`."""
-    day_number = floor_div(micros_between(F.lit(cutoff), "aired_at"), micros(DAY))
-    daily = (
+    day = floor_div(micros_between(F.lit(cutoff), "aired_at"), micros(DAY))
+    weekly = (
         events.where(present(*keys) & (F.col("aired_at") < cutoff + WEEK))
-        .groupBy(*keys, day_number.alias("day"))
-        .count()
+        .groupBy(*keys, (-floor_div(day, 7)).alias("own_view"))
+        .agg(
+            F.count("*").alias("plays"),
+            F.count_if(F.pmod(day, F.lit(7)) >= 7 - _LATE_DAYS).alias("late_plays"),
+            F.max(day).alias("last_day"),
+        )
     )
-    # A day lies in the week to predict of one view, and in the history of the four after it.
-    own_view = -floor_div(F.col("day"), 7)
+    # A week is the one to predict in one view, and in the history of the four after it.
+    own_view = F.col("own_view")
     views = F.explode(F.sequence(F.greatest(own_view - len(_WEEKS), F.lit(0)), own_view))
-    day = F.col("day") + 7 * F.col("weeks_back")
+    age, last_day = own_view - F.col("weeks_back"), F.col("last_day") + 7 * F.col("weeks_back")
     return (
-        daily.withColumn("weeks_back", views)
+        # A key's weeks meet before they are multiplied, so the views need no shuffle.
+        weekly.repartition(shuffle_width(events), *keys)
+        .withColumn("weeks_back", views)
         .groupBy(*keys, "weeks_back")
         .agg(
-            (-1 - F.max(F.when(day < 0, day))).alias("days_idle"),
+            (-1 - F.max(F.when(age > 0, last_day))).alias("days_idle"),
             *(
-                F.sum(F.when(day.between(*days), F.col("count")).otherwise(0)).alias(period)
-                for period, days in _PERIODS.items()
+                F.sum(F.when(age == weeks, F.col(plays)).otherwise(0)).alias(period)
+                for period, (weeks, plays) in _PERIODS.items()
             ),
         )
         .where(_recent_plays() > 0)

@@ -3,11 +3,13 @@
 import sys
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from math import ceil
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 _LEAST_CLUSTER_PARTITIONS = 200
+_ROWS_PER_TASK = 250_000
 
 
 def build_session(
@@ -57,6 +59,12 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def shuffles_sized_for(rows: DataFrame) -> AbstractContextManager:
+    """Within the block, add tasks to shuffles if `rows` are too many for the session's number."""
+    width = max(shuffle_width(rows), ceil(rows.count() / _ROWS_PER_TASK))
+    return changed_settings(rows.sparkSession, {"spark.sql.shuffle.partitions": str(width)})
+
+
 def stream_width(spark: SparkSession) -> int:
     """The number of parts for a stream's state: as the session says, or to suit the cluster."""
     context = spark.sparkContext

@@ -20,6 +20,7 @@ from airtally.records import EVENT_IDENTITY, LANDED_EVENT, RADIO_SONG, SONG
 from airtally.sources.tables import Tables
 from tests.builders import START, at, event, frame, rows_of, table
 from tests.compare import assert_matches_sql, duck
+from tests.costs import most_rows_fetched, task_metrics
 
 SUGGESTED_AT = datetime(2025, 1, 13, tzinfo=UTC)
 LEARNING_JOBS = [name for name, job in catalog.jobs().items() if ".learning." in job.__module__]
@@ -132,6 +133,20 @@ def test_without_history_the_forecasts_fall_back(spark):
     assert rows_of(predict_drops(events, START), "drop_probability") == [(0.5,)]
 
 
+def test_drops_are_counted_in_more_tasks_as_the_archive_grows(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    events = spark.range(600_000).select(
+        (F.col("id") % 1000).cast("string").alias("radio"),
+        F.lit("artist").alias("artist"),
+        F.floor(F.col("id") / 1000).cast("string").alias("title"),
+        F.lit(at(days=-1)).alias("aired_at"),
+    )
+    with task_metrics(spark, tmp_path) as tasks:
+        assert predict_drops(events, START).count() == 600_000
+    assert most_rows_fetched(tasks) <= 450_000
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
 def test_the_forecast_learns_from_weeks_long_ago(spark):
     recent = [event(at(days=-1), title="new")] * 16
     one_week_hits = [event(at(weeks=-week), title=f"hit {week}") for week in range(20, 60)] * 16
