@@ -102,8 +102,10 @@ def test_the_join_forgets_the_archive_while_the_feed_is_idle(spark, data, out):
     tables = Tables(spark, data.path)
     replay = Replay(out / "replay", [tables.feed, tables.archive], pace=Pace(3))
     pairs = confirm_reports(replay.stream(0), replay.stream(1))
+    deliveries = replay.pending()
+    replay.land(deliveries[0])
     with running([append_to(pairs, out / "pairs", out / "checkpoint")]) as (query,):
-        for delivery in replay.pending():
+        for delivery in deliveries:
             replay.land(delivery)
             query.processAllAvailable()
         held = [progress.stateOperators[0].numRowsTotal for progress in query.recentProgress]
