collapse_repeated_reports: shuffle ordinary songs' reports once

Symptom: Merging reports into plays wrote over five times its input to the shuffle and read back eleven times.
Evidence: On 0.05 GB, the aggregate before the shuffle kept 3,861,780 of 3,961,207 rows but added a bucket, a window and three totals to each; its 265 MB were read twice, for plays inside an hour and for those at its borders.
Fix: sessionize counts rows per hash slot first. Only frequent keys are still cut into hours; the rest go as key and time, sorted so that they compress, through one shuffle whose task count follows the rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 672 -> 643 s, shuffle 3.19 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.76 GB, longest task 17 -> 27 s, peak JVM execution memory of a task 738 -> 503 MB; at 6 GB of input CPU 2812 -> 2745 s, shuffle 18.11 -> 7.04 GB, spill 10.78 -> 2.26 GB, read 2.28 -> 4.56 GB, longest task 37 -> 42 s, peak JVM execution memory of a task 1074 -> 1275 MB; with hot keys, at 1 GB of input CPU 641 -> 485 s, shuffle 3.20 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.75 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 738 -> 503 MB.

@@ -1,11 +1,15 @@
 """Working by key when some keys are far more frequent than others."""
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.folders import materialize_with_totals
+from airtally.session import shuffle_width
+
+_SLOTS_PER_PARTITION = 16
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -46,3 +50,21 @@ def split_off_busy_keys(
     if not totals["keys"]:
         return rows, None
     return lookup(rows, busy, keys, "anti"), lookup(rows, busy, keys, "semi")
+
+
+def measure_load(
+    rows: DataFrame, keys: Sequence[str], rows_per_task: int = 250_000
+) -> tuple[Column, int]:
+    """A test for the rows whose key may overload a task, and the number of tasks for the others.
+
+    This scans `rows` once. It counts them per hash slot and not per key, so that it shuffles and
+    collects little however many keys there are. A slot with over twice its share is crowded, and
+    the test holds for all rows of all keys in it.
+    """
+    slots = _SLOTS_PER_PARTITION * shuffle_width(rows)
+    slot = F.pmod(F.xxhash64(*keys), F.lit(slots))
+    sizes = dict(rows.groupBy(slot).count().collect())
+    most_rows = 2 * sum(sizes.values()) / slots
+    crowded = [number for number, size in sizes.items() if size > most_rows]
+    tasks = ceil(sum(size for size in sizes.values() if size <= most_rows) / rows_per_task)
+    return slot.isin(crowded), max(tasks, rows.sparkSession.sparkContext.defaultParallelism)

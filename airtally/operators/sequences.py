@@ -23,7 +23,7 @@ from airtally.functions.times import (
     micros_between,
     period_number,
 )
-from airtally.operators.keyed import lookup
+from airtally.operators.keyed import lookup, measure_load
 
 _REACHES_PER_BUCKET = 20
 
@@ -104,7 +104,43 @@ def sessionize(
     """Merge each key's rows that follow one another within `gap`, a pause of just `gap` included.
 
     Gives one row per session: the keys, `first_at`, `last_at` and its number of `events`.
+    The keys are counted at once, because buckets are worth their cost only for the frequent ones.
     """
+    # Like a session window, this has no place for a row without a time, or for any without a gap.
+    timed = rows.select(*keys, time).where(present(time) & F.lit(micros(gap) > 0))
+    is_crowded, tasks = measure_load(timed, keys)
+    # Equal keys side by side compress far better in the shuffle.
+    quiet = timed.where(~is_crowded).sortWithinPartitions(*keys, time).repartition(tasks, *keys)
+    return _sessions_of_whole_keys(quiet, keys, time, gap).unionByName(
+        _sessions_by_bucket(timed.where(is_crowded), keys, time, gap, bucket_length)
+    )
+
+
+def _sessions_of_whole_keys(
+    rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta
+) -> DataFrame:
+    """Keep the last row of each session; the session began right after the one kept before."""
+    in_order = Window.partitionBy(*keys).orderBy(time)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = rows.withColumns(
+        {
+            "_next": F.lead(time).over(in_order),
+            "_earliest": F.first(time).over(so_far),
+            "_seen": F.count("*").over(so_far),
+        }
+    ).where(F.col("_next").isNull() | (micros_between(time, "_next") > micros(gap)))
+    return ends.select(
+        *keys,
+        F.coalesce(F.lag("_next").over(in_order), "_earliest").alias("first_at"),
+        F.col(time).alias("last_at"),
+        (F.col("_seen") - F.lag("_seen", default=0).over(in_order)).alias("events"),
+    )
+
+
+def _sessions_by_bucket(
+    rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta, bucket_length: timedelta
+) -> DataFrame:
+    """Find the sessions inside each bucket, and join up those that come near its borders."""
     bucket = period_number(time, bucket_length).alias("_bucket")
     pieces = rows.groupBy(*keys, bucket, F.session_window(time, interval_text(gap))).agg(
         F.min(time).alias("first_at"), F.max(time).alias("last_at"), F.count("*").alias("events")

@@ -28,8 +28,9 @@ from airtally.records import EVENT_IDENTITY, RADIO_SONG, SONG
 
 def actual_plays(events: DataFrame, gap: timedelta = 4 * MINUTE) -> DataFrame:
     """Merge a station's reports of one song that follow each other within `gap` into one play."""
-    plays = sessionize(events.where(present(*EVENT_IDENTITY)), RADIO_SONG, "aired_at", gap)
-    return plays.withColumnsRenamed(
+    # The song leads the key: it is the longer text, so its repeats are the ones worth compressing.
+    plays = sessionize(events.where(present(*EVENT_IDENTITY)), (*SONG, "radio"), "aired_at", gap)
+    return plays.select(*RADIO_SONG, "first_at", "last_at", "events").withColumnsRenamed(
         {"first_at": "started_at", "last_at": "last_report_at", "events": "reports"}
     )
 

@@ -37,5 +37,9 @@ def most_rows_fetched(tasks: list[dict]) -> int:
     return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
 
 
+def rows_fetched(tasks: list[dict]) -> int:
+    return sum(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+
+
 def bytes_shuffled(tasks: list[dict]) -> int:
     return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)

@@ -3,12 +3,13 @@
 import random
 from datetime import timedelta
 from itertools import accumulate
+from math import ceil
 
 import pytest
 from pyspark.sql import functions as F
 
 from airtally.functions.times import floor_div
-from airtally.operators.keyed import latest_per_key, lookup
+from airtally.operators.keyed import latest_per_key, lookup, measure_load
 from airtally.operators.ranking import (
     number_rows,
     number_rows_per_group,
@@ -22,7 +23,7 @@ from airtally.operators.sequences import (
     with_sum_before,
 )
 from tests.builders import at, rows_of, table
-from tests.costs import most_rows_fetched, task_metrics
+from tests.costs import most_rows_fetched, rows_fetched, task_metrics
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -99,6 +100,49 @@ def test_sessions_join_up_across_buckets(spark, bucket_minutes):
     assert rows_of(found) == expected
 
 
+def test_the_rows_of_ordinary_keys_are_fetched_once_for_their_sessions(spark, tmp_path):
+    rows = spark.range(50_000).select(
+        (F.col("id") % 25_000).alias("key"), F.timestamp_seconds("id").alias("time")
+    )
+    with task_metrics(spark, tmp_path) as tasks:
+        assert len(sessionize(rows, ["key"], "time", timedelta(minutes=3)).toArrow()) == 50_000
+    assert rows_fetched(tasks) < 75_000
+
+
+@pytest.mark.parametrize("seconds_apart", [0, 1])
+def test_no_task_gets_a_frequent_key_for_its_sessions(spark, configure, tmp_path, seconds_apart):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    key = F.when(F.col("id") % 5 == 4, F.col("id"))
+    time = F.timestamp_seconds(F.col("id") * seconds_apart)
+    rows = spark.range(100_000).select(key.alias("key"), time.alias("time"))
+    with task_metrics(spark, tmp_path) as tasks:
+        found = rows_of(sessionize(rows, ["key"], "time", timedelta(minutes=3)), "key", "events")
+    assert found == [(None, 80_000), *((key, 1) for key in range(4, 100_000, 5))]
+    assert most_rows_fetched(tasks) < 25_000
+
+
+@pytest.mark.parametrize("copies", [1, 1000])
+def test_odd_rows_make_the_same_sessions_for_rare_and_frequent_keys(spark, copies):
+    gap, later = timedelta(minutes=3), at(minutes=6, microseconds=1)
+    odd = [(None, time) for time in (None, at(minutes=-1), at(), at(), at(minutes=3), later, later)]
+    others = [(key, at()) for key in range(10_000)]
+    rows = table(spark, "key long, time timestamp", [*odd * copies, *others, (-1, None)])
+    assert rows_of(sessionize(rows, ["key"], "time", gap)) == [
+        (None, at(minutes=-1), at(minutes=3), 4 * copies),
+        (None, later, later, 2 * copies),
+        *((key, time, time, 1) for key, time in others),
+    ]
+    assert rows_of(sessionize(rows.limit(0), ["key"], "time", gap)) == []
+    assert rows_of(sessionize(rows, ["key"], "time", timedelta(0))) == []
+
+
+def test_the_number_of_tasks_follows_the_rows_of_ordinary_keys(spark):
+    rows = spark.range(200_000).select(F.when(F.col("id") % 2 == 1, F.col("id")).alias("key"))
+    is_crowded, tasks = measure_load(rows, ["key"], rows_per_task=100)
+    assert rows.where(~is_crowded & F.col("key").isNull()).isEmpty()
+    assert tasks == ceil(rows.where(~is_crowded).count() / 100) > 900
+
+
 def test_the_latest_row_joins_back_to_null_keys_too(steps):
     latest = latest_per_key(steps, ["key"], ["step"]).toDF("key", "last_step", "last_value")
     assert rows_of(lookup(steps, latest, ["key"])) == [(*row, *STEPS[row[0]][-1]) for row in ROWS]
