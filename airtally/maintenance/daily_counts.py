refresh_daily_counts: leave unaffected dates out of shuffles

Symptom: Refreshing the daily counts shuffled six times its input, and the cost grew with the whole stored table instead of the dates delivered.
Evidence: On 0.05 GB, all 1,757,258 stored rows (44 MB) were shuffled just to pick the affected dates, and the before-and-after comparison shuffled both versions of every date (124 MB).
Fix: DailyCounts.read takes a set of dates and opens only their folders. A refresh collects its delivery's dates, one value each, and the comparison joins only rewritten dates; on the others the count before is the count now.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 516 -> 515 s, shuffle 3.81 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.31 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 2068 -> 2014 s, shuffle 23.21 -> 8.87 GB, spill 0.14 -> 0.00 GB, read 6.22 -> 8.69 GB, longest task 35 -> 6 s, peak JVM execution memory of a task 977 -> 537 MB; with hot keys, at 1 GB of input CPU 474 -> 510 s, shuffle 3.39 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.25 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -1,6 +1,7 @@
 """A table of daily play counts that is refreshed one delivery at a time."""
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -26,21 +27,25 @@ class DailyCounts:
 
     folder: Folder
 
-    def read(self, as_of: str | None = None) -> DataFrame:
-        """The counts now or after delivery `as_of`, with the `delivery` that last wrote them."""
-        refreshes, current = self._refreshes(), {}
-        if as_of is not None and as_of not in refreshes:
-            raise KeyError(f"no delivery named {as_of} has been added")
-        for delivery, refresh in refreshes.items():
-            current |= {day.name: day.path for day in refresh.children()}
-            if delivery == as_of:
-                break
+    def read(self, as_of: str | None = None, dates: Collection[str] | None = None) -> DataFrame:
+        """The counts now or after delivery `as_of`, with the `delivery` that last wrote them.
+
+        With `dates`, such as `{"2025-01-20"}`, only the folders of these are read.
+        """
+        days = self._days(as_of)
+        paths = [day.path for date, day in days.items() if dates is None or date in dates]
         spark = self.folder.spark
         reader = spark.read.schema(_STORED).option("basePath", self.folder.path)
-        rows = reader.parquet(*current.values()) if current else no_rows(spark, _STORED)
+        rows = reader.parquet(*paths) if paths else no_rows(spark, _STORED)
         written_by = F.regexp_replace("refresh", "^[0-9]+-", "")
         return rows.select(*DAILY_KEY, "plays", written_by.alias("delivery"))
 
+    def split_dates(self, since: str) -> tuple[set[str], set[str]]:
+        """The dates that were added or written anew after delivery `since`, and the others."""
+        before, now = self._days(since), self._days()
+        changed = {date for date, day in now.items() if day != before.get(date)}
+        return changed, now.keys() - changed
+
     def refresh(self, events: DataFrame, delivery: str) -> None:
         """Add a delivery's events, unless one of that name has been added before."""
         if not re.fullmatch(r"[\w.-]+", delivery):
@@ -51,7 +56,8 @@ class DailyCounts:
         plays = events.where(present("aired_at")).select(
             utc_date("aired_at").alias("air_date"), "radio", "artist", F.lit(1).alias("plays")
         )
-        affected = self.read().join(plays.select("air_date").distinct(), "air_date", "semi")
+        dates = plays.select("air_date").distinct().select(F.col("air_date").cast(TEXT))
+        affected = self.read(dates={date for (date,) in dates.collect()} if done else ())
         counts = (
             plays.unionByName(affected.drop("delivery"))
             .groupBy(*DAILY_KEY)
@@ -63,5 +69,16 @@ class DailyCounts:
     def has(self, delivery: str) -> bool:
         return delivery in self._refreshes()
 
+    def _days(self, as_of: str | None = None) -> dict[str, Folder]:
+        """The folder that holds each date, now or after delivery `as_of`."""
+        refreshes, days = self._refreshes(), {}
+        if as_of is not None and as_of not in refreshes:
+            raise KeyError(f"no delivery named {as_of} has been added")
+        for delivery, refresh in refreshes.items():
+            days |= {day.name.removeprefix("air_date="): day for day in refresh.children()}
+            if delivery == as_of:
+                break
+        return days
+
     def _refreshes(self) -> dict[str, Folder]:
         return {refresh.name.partition("-")[2]: refresh for refresh in self.folder.children()}

@@ -107,13 +107,16 @@ def refresh_daily_counts(
             table.refresh(events.where(F.col("landed_at") < built_at), "initial")
             events = events.where(F.col("landed_at") >= built_at)
         table.refresh(events, lot.name)
-    before = table.read(as_of="initial").select(*DAILY_KEY, F.col("plays").alias("plays_before"))
-    return lookup(table.read(), before, DAILY_KEY, "left").select(
+    changed, kept = table.split_dates("initial")
+    before = table.read("initial", changed).select(*DAILY_KEY, F.col("plays").alias("plays_before"))
+    compared = lookup(table.read(dates=changed), before, DAILY_KEY, "left").select(
         *DAILY_KEY,
         "plays",
         F.coalesce("plays_before", F.lit(0)).alias("plays_before"),
-        (F.col("delivery") != "initial").alias("date_refreshed"),
+        F.lit(True).alias("date_refreshed"),
     )
+    as_before = {"plays_before": F.col("plays"), "date_refreshed": F.lit(False)}
+    return compared.unionByName(table.read(dates=kept).drop("delivery").withColumns(as_before))
 
 
 def repair_document_index(

@@ -1,6 +1,7 @@
 """Upkeep jobs write what they report, and a second run changes nothing."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from airtally.folders import Folder
 from airtally.functions.keys import event_id
@@ -29,6 +30,7 @@ from airtally.stores.topics import FileTopic
 from airtally.streaming.queries import drain, for_each_batch
 from tests.builders import at, event, frame, message, payload, rows_of, stored_count
 from tests.compare import duck
+from tests.costs import rows_fetched, task_metrics
 
 
 def test_a_backfill_outlasts_replays_but_not_new_messages(spark, out):
@@ -84,6 +86,48 @@ def test_a_refresh_rewrites_only_its_dates_and_only_once(spark, out):
     assert "air_date=2025-01-20" in untouched
 
 
+def test_dates_that_no_delivery_affects_are_not_shuffled(spark, data, out, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    job = catalog.jobs()["refresh_daily_counts"]
+    days = [at(days=-day) for day in range(1, 11)]
+    data.land("broadcasts", [event(day, f"radio {n}") for day in days for n in range(100)])
+    job(spark, data.path, out.path)
+    data.land("broadcasts", [event(days[0], "radio 0", landed_at=at())])
+    with task_metrics(spark, tmp_path) as tasks:
+        found = rows_of(job(spark, data.path, out.path), "plays", "plays_before", "date_refreshed")
+    assert found == [(1, 1, False)] * 900 + [(1, 1, True)] * 99 + [(2, 1, True)]
+    assert rows_fetched(tasks) < 500
+
+
+def test_daily_counts_keep_nulls_and_repeats_over_several_deliveries(spark, data, out):
+    def deliver(*events: dict) -> list[tuple]:
+        data.land("broadcasts", events)
+        counts = catalog.jobs()["refresh_daily_counts"](spark, data.path, out.path)
+        return [(day.day, *rest) for day, *rest in rows_of(counts)]
+
+    nameless = event(at(days=-1), None, None)
+    deliver(nameless, nameless, event(at(days=-1), "", ""), event(at(days=-2), artist="x"))
+    deliver(nameless | {"landed_at": at()})
+    deliver(event(None))
+    deliver()
+    assert deliver(event(artist=None), event(artist=None)) == [
+        (18, "alpha", "x", 1, 1, False),
+        (19, None, None, 3, 2, True),
+        (19, "", "", 1, 1, True),
+        (20, "alpha", None, 2, 0, True),
+    ]
+
+
+def test_a_refresh_finds_the_stored_counts_of_absurd_dates(spark, out):
+    years = F.explode(F.lit([-5, 0, 1, 1582, 1969, 9999, 12345]))
+    noon = F.make_timestamp("year", *map(F.lit, (10, 10, 12, 0, 0, "UTC")))
+    events = frame(spark, LANDED_EVENT, [event()]).withColumn("year", years)
+    table = DailyCounts(out)
+    for delivery in ("first", "second"):
+        table.refresh(events.withColumn("aired_at", noon), delivery)
+    assert rows_of(table.read(), "plays", "delivery") == [(2, "second")] * 7
+
+
 def test_unusable_and_unknown_delivery_names_are_refused(spark, out):
     with pytest.raises(ValueError, match="folder name"):
         DailyCounts(out).refresh(frame(spark, LANDED_EVENT, [event()]), "2025/01/20")
