@@ -17,16 +17,21 @@ from airtally.functions.times import (
     period_number,
     utc_date,
 )
-from airtally.operators.keyed import lookup
+from airtally.operators.keyed import lookup, measure_load
 from airtally.operators.sequences import with_max_before
-from airtally.records import EVENT
+from airtally.records import EVENT, EVENT_IDENTITY
 
 _LAG_MINUTES = (1, 10, 60)
 _DELAY_PERCENTILES = (50, 90, 99)
 
 
 def quality_per_radio(events: DataFrame, late_after: timedelta = 48 * HOUR) -> DataFrame:
-    """Per station, how many rows are incomplete, dated after their landing, late or repeated."""
+    """Per station, how many rows are incomplete, dated after their landing, late or repeated.
+
+    Most events occur once, so merging copies before the shuffle would only fill memory. That is
+    left to very frequent events, which a scan finds at once. The others meet their copies in a
+    sort, in as many tasks as their number calls for.
+    """
     delay = micros_between("aired_at", "landed_at")
     faults = {
         "no_time": F.col("aired_at").isNull(),
@@ -35,15 +40,26 @@ def quality_per_radio(events: DataFrame, late_after: timedelta = 48 * HOUR) -> D
         "dated_ahead": delay < 0,
         "late_rows": delay > micros(late_after),
     }
-    distinct = events.groupBy(*EVENT.names).agg(
-        F.count("*").alias("copies"),
+    counts = [
+        F.count("*").alias("total_rows"),
         *(F.count_if(test).alias(name) for name, test in faults.items()),
+    ]
+    is_crowded, tasks = measure_load(events, EVENT_IDENTITY)
+    copies = Window.partitionBy(*EVENT.names).orderBy("landed_at")
+    quiet = (
+        events.where(~is_crowded)
+        .repartition(tasks, *EVENT_IDENTITY)
+        .withColumn("_is_repeat", F.row_number().over(copies) > 1)
+        .groupBy("radio")
+        .agg(*counts, F.count_if("_is_repeat").alias("repeats"))
     )
-    return distinct.groupBy("radio").agg(
-        F.sum("copies").alias("total_rows"),
-        *(F.sum(name).alias(name) for name in faults),
-        F.sum(F.col("copies") - 1).alias("repeats"),
+    crowded = (
+        events.where(is_crowded)
+        .groupBy(*EVENT.names)
+        .agg(*counts, (F.count("*") - 1).alias("repeats"))
     )
+    totals = (F.sum(name).alias(name) for name in ("total_rows", *faults, "repeats"))
+    return quiet.union(crowded.select(quiet.columns)).groupBy("radio").agg(*totals)
 
 
 def clock_offsets(events: DataFrame) -> DataFrame:
