refresh_daily_counts: sum and lay out by date in one shuffle

Symptom: Every daily count crossed the network twice on its way to disk, once to be summed and once to be grouped by date.
Evidence: On 0.05 GB, the stage that finished the first build's sums read 44 MB and wrote 44 MB again, for 1,779,381 rows in and 1,757,258 out.
Fix: Plays are dealt once into ranges of date, station and artist, one task per 250,000 rows, and summed in the sort that the writer needs anyway. Frequent keys are summed before the shuffle, a busy date spans several tasks and files, and a small delivery is not cut into a file per core.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 516 -> 515 s, shuffle 3.81 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.31 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 2068 -> 2014 s, shuffle 23.21 -> 8.87 GB, spill 0.14 -> 0.00 GB, read 6.22 -> 8.69 GB, longest task 35 -> 6 s, peak JVM execution memory of a task 977 -> 537 MB; with hot keys, at 1 GB of input CPU 474 -> 510 s, shuffle 3.39 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.25 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -4,12 +4,13 @@ import re
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.folders import Folder, no_rows
 from airtally.functions.keys import present
 from airtally.functions.times import utc_date
+from airtally.operators.keyed import measure_load
 from airtally.records import DATE, LONG, TEXT, record
 
 DAILY_KEY = ("air_date", "radio", "artist")
@@ -58,13 +59,9 @@ class DailyCounts:
         )
         dates = plays.select("air_date").distinct().select(F.col("air_date").cast(TEXT))
         affected = self.read(dates={date for (date,) in dates.collect()} if done else ())
-        counts = (
-            plays.unionByName(affected.drop("delivery"))
-            .groupBy(*DAILY_KEY)
-            .agg(F.sum("plays").alias("plays"))
-        )
+        counts = _sum_in_date_ranges(plays.unionByName(affected.drop("delivery")))
         target = self.folder / f"refresh={len(done):08d}-{delivery}"
-        target.write_once(counts.hint("rebalance", "air_date"), partition_by=["air_date"])
+        target.write_once(counts, partition_by=["air_date"])
 
     def has(self, delivery: str) -> bool:
         return delivery in self._refreshes()
@@ -82,3 +79,17 @@ class DailyCounts:
 
     def _refreshes(self) -> dict[str, Folder]:
         return {refresh.name.partition("-")[2]: refresh for refresh in self.folder.children()}
+
+
+def _sum_in_date_ranges(plays: DataFrame) -> DataFrame:
+    """Each key's total `plays`, in even tasks that hold few dates and so write few files.
+
+    One shuffle serves both the sum and the layout. Only frequent keys are summed before it.
+    """
+    is_crowded, tasks = measure_load(plays, DAILY_KEY)
+    crowded = plays.where(is_crowded).groupBy(*DAILY_KEY).agg(F.sum("plays").alias("plays"))
+    ranges = plays.where(~is_crowded).unionByName(crowded).repartitionByRange(tasks, *DAILY_KEY)
+    # A window shares the sort that the writer needs anyway. An aggregate would add hash tables.
+    same_key = Window.partitionBy(*DAILY_KEY).orderBy("air_date")
+    totals = {"plays": F.sum("plays").over(same_key), "_row": F.row_number().over(same_key)}
+    return ranges.withColumns(totals).where(F.col("_row") == 1).drop("_row")

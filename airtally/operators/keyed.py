@@ -66,5 +66,7 @@ def measure_load(
     sizes = dict(rows.groupBy(slot).count().collect())
     most_rows = 2 * sum(sizes.values()) / slots
     crowded = [number for number, size in sizes.items() if size > most_rows]
-    tasks = ceil(sum(size for size in sizes.values() if size <= most_rows) / rows_per_task)
-    return slot.isin(crowded), max(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    full_tasks = sum(size for size in sizes.values() if size <= most_rows) / rows_per_task
+    # Idle cores help with a small table, but not for less than a quarter of a task or file each.
+    helping = min(rows.sparkSession.sparkContext.defaultParallelism, 4 * full_tasks)
+    return slot.isin(crowded), ceil(max(1, full_tasks, helping))

@@ -30,7 +30,7 @@ from airtally.stores.topics import FileTopic
 from airtally.streaming.queries import drain, for_each_batch
 from tests.builders import at, event, frame, message, payload, rows_of, stored_count
 from tests.compare import duck
-from tests.costs import rows_fetched, task_metrics
+from tests.costs import most_rows_fetched, rows_fetched, task_metrics
 
 
 def test_a_backfill_outlasts_replays_but_not_new_messages(spark, out):
@@ -99,6 +99,27 @@ def test_dates_that_no_delivery_affects_are_not_shuffled(spark, data, out, confi
     assert rows_fetched(tasks) < 500
 
 
+def test_one_shuffle_sums_a_delivery_and_lays_it_out_in_few_files(spark, out, tmp_path):
+    days = [at(days=day) for day in range(20)]
+    events = frame(spark, LANDED_EVENT, [event(day, str(n)) for n in range(1000) for day in days])
+    with task_metrics(spark, tmp_path) as tasks:
+        DailyCounts(out).refresh(events, "first")
+    counts = DailyCounts(out).read()
+    assert rows_of(counts, "plays") == [(1,)] * 20_000
+    assert len(counts.inputFiles()) == len(days)
+    assert rows_fetched(tasks) < 25_000
+
+
+def test_no_task_gets_a_whole_busy_date_or_artist_to_count(spark, out, tmp_path):
+    name = F.when(F.col("id") % 2 == 0, F.col("id").cast("string"))
+    fields = {"aired_at": F.timestamp_micros("id"), "radio": name, "artist": name}
+    with task_metrics(spark, tmp_path) as tasks:
+        DailyCounts(out).refresh(spark.range(1_200_000).withColumns(fields), "first")
+    sizes = DailyCounts(out).read().groupBy("plays").count()
+    assert rows_of(sizes) == [(1, 600_000), (600_000, 1)]
+    assert most_rows_fetched(tasks) < 350_000
+
+
 def test_daily_counts_keep_nulls_and_repeats_over_several_deliveries(spark, data, out):
     def deliver(*events: dict) -> list[tuple]:
         data.land("broadcasts", events)
